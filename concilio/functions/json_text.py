@@ -18,11 +18,12 @@ _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 def parse_json(text: ColumnLike) -> Column:
     """The whole text as strict JSON, or null.
 
-    Spark stops reading after the first value and would accept '[1] and more'. Nesting the text in an
-    envelope makes whatever follows the value a syntax error.
+    Spark stops reading after the first value and would accept '[1] and more'. Inside an envelope, whatever
+    follows the value is either a syntax error or a second list element.
     """
-    enveloped = F.concat(F.lit('[{"v":[{"v":'), text, F.lit("}]}]"))
-    return F.try_variant_get(F.try_parse_json(enveloped), "$[0].v[0].v", "variant")
+    enveloped = F.try_parse_json(F.concat(F.lit('[{"v":[['), text, F.lit("]]}]")))
+    lists = F.try_variant_get(enveloped, "$[0].v", "array<array<variant>>")
+    return F.get(F.flatten(F.filter(lists, lambda values: F.size(values) == 1)), 0)
 
 
 def parse_embedded_json(text: ColumnLike) -> Column:

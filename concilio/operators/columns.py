@@ -1,10 +1,11 @@
-"""Bringing hand-kept tables into the shape a job expects."""
+"""Finding, adding and checking columns."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from concilio.functions.text import is_blank, quoted
 from concilio.sources.delimited import Field
@@ -32,6 +33,14 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
+def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """``withColumn`` for a costly value that is filtered or joined on later.
+
+    Spark would push such a filter down together with a copy of the expression. It stops at a generator.
+    """
+    return rows.withColumn(name, costly).withColumn(name, F.expr(f"explode(array({quoted(name)}))"))
+
+
 def drop_blank(rows: DataFrame, *keys: str) -> DataFrame:
     """Drop the rows in which any of the key columns is null or only white space."""
     for key in keys:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
-from concilio.operators.signatures import MOST_COMMON_LETTERS, MinHash, Names, check_threshold, lacking, sketch
+from concilio.operators.signatures import (
+    LETTER_SKETCHES,
+    MOST_COMMON_LETTERS,
+    PAIR_SKETCHES,
+    MinHash,
+    Names,
+    check_threshold,
+    lacking,
+)
 from concilio.workspace import Checkpoint
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
@@ -24,11 +32,6 @@ from concilio.workspace import Checkpoint
 _MOST_PIECES = 33
 _LENGTHS_PER_BAND = 4
 
-_PAIR_BITS = """
-    zip_with(array_prepend(characters, ''), array_append(characters, ''),
-             (one, next) -> pmod(hash(one, next), 128))"""
-_PAIR_SKETCHES = {f"pairs_{word}": sketch(_PAIR_BITS, word) for word in range(2)}
-
 
 def indel_join(
     left: DataFrame,
@@ -42,11 +45,13 @@ def indel_join(
     Both sides hold distinct values of ``name``, and meet only within equal non-null ``block`` columns.
     """
     check_threshold(threshold)
-    names = Names.of(left, right, block, more_sketches=_PAIR_SKETCHES)
+    names = Names.of(left, right, block, "name", LETTER_SKETCHES | PAIR_SKETCHES)
     if minhash:
-        index = names.signed(minhash.of(names.all.where("on_left")), "sign")
-        probes = names.signed(minhash.of(names.all.where("on_right")), "sign")
-        met = names.meet(index, probes, _reachable(threshold), names.stored.rows * minhash.bands)
+        index, probes = (
+            names.signed(names.all.where(side).withColumn("band", F.explode(minhash.of("text"))), "band")
+            for side in ("on_left", "on_right")
+        )
+        met = names.meet(index, probes, _reachable(threshold), names.stored.measures["left_names"] * minhash.bands)
         ids = met.selectExpr("a.id AS left_id", "b.id AS right_id")
     else:
         sided = names.all.selectExpr("*", "explode(array(true, false)) AS is_left").where(
@@ -54,7 +59,7 @@ def indel_join(
         )
         index = names.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
         probes = names.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
-        index_rows = min(names.stored.rows * _MOST_PIECES, names.stored.size_bytes)
+        index_rows = (names.stored.measures["characters"] + names.stored.measures["left_characters"]) / 2
         met = names.meet(index, probes, f"a.size >= b.size AND {_reachable(threshold)}", index_rows)
         ids = met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
     return with_indel_score(names.spelled_out(ids), "left_name", "right_name").where(f"score >= {threshold}D")
@@ -87,8 +92,8 @@ def _reachable(threshold: float) -> str:
     needed = f"ceil({threshold}D * (a.size + b.size) / 200)"
     return f"""
         {MOST_COMMON_LETTERS} * 200 >= {threshold}D * (a.size + b.size)
-        AND {lacking("a", "b", _PAIR_SKETCHES)} <= 2 * a.size + b.size - 3 * {needed}
-        AND {lacking("b", "a", _PAIR_SKETCHES)} <= 2 * b.size + a.size - 3 * {needed}"""
+        AND {lacking("a", "b", PAIR_SKETCHES)} <= 2 * a.size + b.size - 3 * {needed}
+        AND {lacking("b", "a", PAIR_SKETCHES)} <= 2 * b.size + a.size - 3 * {needed}"""
 
 
 def _edits(size: str, threshold: float) -> str:

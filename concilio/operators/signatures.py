@@ -10,14 +10,27 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.functions.kernels import minhash_bands
 from concilio.settings import HOT_SIGNATURE_ROWS
 from concilio.workspace import Checkpoint, checkpoint, fits_broadcast
 
-LETTER_SKETCHES = ("letters_0", "letters_1")
+# Tallies of a name's characters, in 32 classes of four bits each: one more bit is set per occurrence.
+LETTER_SKETCHES = {
+    f"letters_{half}": f"""
+        aggregate(filter(codes, code -> code % 2 = {half}), 0L, (tallies, code) ->
+            tallies | (shiftleft(tallies, 1) | {0x1111111111111111}L) & shiftleft(15L, (code - {half}) * 2))"""
+    for half in range(2)
+}
+# Which of 128 hash values occur among a name's pairs of neighbouring characters, its two ends included.
+PAIR_SKETCHES = {
+    f"pairs_{half}": f"""
+        aggregate(filter(pair_hashes, pair -> pair & 1 = {half}), 0L, (seen, pair) ->
+            seen | shiftleft(1L, shiftright(pair, 1)))"""
+    for half in range(2)
+}
 
 
 @dataclass(frozen=True)
@@ -27,9 +40,9 @@ class MinHash:
     bands: int
     rows: int
 
-    def of(self, names: DataFrame) -> DataFrame:
-        """One row per name and band, with the band's hash of ``text`` as ``sign``."""
-        return names.withColumn("sign", F.explode(minhash_bands("text", self.bands, self.rows)))
+    def of(self, text: str) -> Column:
+        """The array of a text column's band hashes."""
+        return minhash_bands(text, self.bands, self.rows)
 
 
 def check_threshold(threshold: float) -> None:
@@ -37,11 +50,6 @@ def check_threshold(threshold: float) -> None:
         raise ValueError(f"A similarity threshold must be above 0 and at most 100, not {threshold}")
 
 
-def sketch(bits: str, word: int) -> str:
-    """SQL for the 64 flags number ``word`` of a bit set, given as an array of bit numbers."""
-    return f"aggregate({bits}, 0L, (flags, bit) -> flags | IF(bit DIV 64 = {word}, shiftleft(1L, bit), 0L))"
-
-
 def lacking(side: str, other: str, sketches: Sequence[str]) -> str:
     """SQL for a lower bound on the sketched items that one side of the join has and the other lacks."""
     return "(" + " + ".join(f"bit_count({side}.{name} & ~{other}.{name})" for name in sketches) + ")"
@@ -63,51 +71,32 @@ class Names:
 
     @classmethod
     def of(
-        cls,
-        left: DataFrame,
-        right: DataFrame | None,
-        block: Sequence[str],
-        text: str = "name",
-        more_sketches: Mapping[str, str] | None = None,
+        cls, left: DataFrame, right: DataFrame | None, block: Sequence[str], text: str, sketches: Mapping[str, str]
     ) -> Names:
-        """Index the column ``name``; without ``right``, every name is on both sides.
-
-        ``text`` is the SQL for the form in which a name is compared. ``more_sketches`` is SQL over that
-        text's ``characters``.
-        """
+        """Index the column ``name`` by the SQL ``text``. Without ``right``, every name is on both sides."""
         sides = left.selectExpr(*block, "name", "true AS on_left", f"{right is None} AS on_right")
         if right is not None:
             sides = sides.union(right.selectExpr(*block, "name", "false", "true"))
-        spark = left.sparkSession
-        # Names are few bytes but much work, so their partitions must not be merged by size.
-        tasks = max(spark.sparkContext.defaultParallelism, 2)
-        # One bit for each character, modulo 32, and each of its first four occurrences.
-        letter_bits = """
-            transform(sorted, (letter, place) ->
-                int(ascii(letter) % 32 + 32 * ((place + 1 - array_position(sorted, letter)) % 4)))"""
-        sketches = {name: sketch("letter_bits", word) for word, name in enumerate(LETTER_SKETCHES)}
-        sketches.update(more_sketches or {})
         profiles = (
-            sides.where("name IS NOT NULL")
-            .repartition(tasks, *block, "name")
+            _spread(sides.where("name IS NOT NULL"), *block, "name")
             .groupBy(*block, "name")
-            .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"))
-            .selectExpr("*", f"{text} AS text")
-            .selectExpr("*", "array_remove(split(text, ''), '') AS characters")
-            .selectExpr("*", "sort_array(characters) AS sorted")
-            .selectExpr("*", f"{letter_bits} AS letter_bits")
+            .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"), F.expr(f"{text} AS text"))
+            .selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
+            .selectExpr("*", "zip_with(array_prepend(codes, -1), codes, (one, next) -> hash(one, next)) AS pair_hashes")
             .selectExpr(
                 "monotonically_increasing_id() AS id",
-                *block,
-                "name",
-                "on_left",
-                "on_right",
-                "text",
+                "* EXCEPT (codes, pair_hashes)",
                 "length(text) AS size",
                 *(f"{sql} AS {name}" for name, sql in sketches.items()),
             )
         )
-        return cls(checkpoint(profiles), block, list(sketches))
+        stored = checkpoint(
+            profiles,
+            left_names="count_if(on_left)",
+            left_characters="coalesce(sum(IF(on_left, size + 1, 0)), 0)",
+            characters="coalesce(sum(size + 1), 0)",
+        )
+        return cls(stored, block, list(sketches))
 
     @property
     def all(self) -> DataFrame:
@@ -142,9 +131,8 @@ class Names:
         """The distinct pairs of ``left_id`` and ``right_id`` as the block, ``left_name`` and ``right_name``."""
         left = self.all.selectExpr("id AS left_id", *self.block, "name AS left_name")
         right = self.all.selectExpr("id AS right_id", *self.block, "name AS right_name")
-        tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, 2)
         return (
-            pairs.repartition(tasks, "left_id", "right_id")
+            _spread(pairs, "left_id", "right_id")
             .distinct()
             .join(self.stored.hint(left), "left_id")
             .join(self.stored.hint(right), ["right_id", *self.block])
@@ -152,6 +140,11 @@ class Names:
         )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core. These rows are few bytes but much work, so Spark must not merge them by size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _on_grid(signed: DataFrame, hot: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
     return signed.join(hot, "signature", "left").selectExpr(
         *signed.columns,

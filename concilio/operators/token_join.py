@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.operators.scoring import with_token_set_score
-from concilio.operators.signatures import MOST_COMMON_LETTERS, MinHash, Names, check_threshold
+from concilio.operators.signatures import LETTER_SKETCHES, MOST_COMMON_LETTERS, MinHash, Names, check_threshold
+from concilio.settings import HOT_SIGNATURE_ROWS
 
 _SORTED_WORDS = "array_join(sort_array(array_distinct(array_remove(split(name, ' '), ''))), ' ')"
 _WIDEST_PIECE = 4
@@ -58,27 +59,30 @@ def _scored_pairs(
     left: DataFrame, right: DataFrame | None, threshold: float, block: Sequence[str], minhash: MinHash | None
 ) -> DataFrame:
     check_threshold(threshold)
-    names = Names.of(left, right, block, _SORTED_WORDS)
+    names = Names.of(left, right, block, _SORTED_WORDS, LETTER_SKETCHES)
     worded = _with_words(names, threshold)
-    lefts, rights = worded.where("on_left"), worded.where("on_right")
-    if minhash:
-        left_signs, right_signs = minhash.of(lefts), minhash.of(rights)
-        spelling_rows = names.stored.rows * minhash.bands
-    else:
-        left_signs, right_signs = _pieces(lefts, threshold), _substrings(rights, threshold)
-        spelling_rows = names.stored.rows + names.stored.size_bytes * _edits_per_character(threshold)
-    index = names.signed(left_signs, "sign", "false AS by_word").union(
-        names.signed(_word_signs(lefts, "left", "right"), "word, shorter", "true")
-    )
-    probes = names.signed(right_signs, "sign").union(
-        names.signed(_word_signs(rights, "right", "left"), "word, shorter")
-    )
+
+    def signed(side: str, other_side: str, spelling_signs: Column) -> DataFrame:
+        # A name offers its telling words in case it is the shorter one, and all of them in case it is not.
+        word_signs = f"""
+            concat(transform(slice(words.word, 1, telling), word -> xxhash64(word, '{side} is shorter')),
+                   transform(words.word, word -> xxhash64(word, '{other_side} is shorter')))"""
+        signs = (
+            worded.where(f"on_{side}")
+            .withColumns({"word_signs": F.expr(word_signs), "spelling_signs": spelling_signs})
+            .selectExpr("*", "posexplode(concat(word_signs, spelling_signs)) AS (place, sign)")
+        )
+        return names.signed(signs, "sign", "place < size(word_signs) AS by_word")
+
+    index = signed("left", "right", minhash.of("text") if minhash else _pieces(threshold))
+    probes = signed("right", "left", minhash.of("text") if minhash else _substrings(threshold)).drop("by_word")
+    # No name has more word signatures, or more pieces, than characters.
+    characters, count = names.stored.measures["left_characters"], names.stored.measures["left_names"]
+    index_rows = characters + (count * minhash.bands if minhash else count + characters * _edits_per_character(threshold))
     reachable = f"""
-        IF(a.by_word,
-           {200 - threshold}D * {MOST_COMMON_LETTERS} >= {threshold}D * least(a.size, b.size),
-           200D * {MOST_COMMON_LETTERS} >= {threshold}D * (a.size + b.size))"""
-    condition = reachable if right is not None else f"a.id < b.id AND {reachable}"
-    met = names.meet(index, probes, condition, spelling_rows + names.stored.size_bytes / 8)
+        {MOST_COMMON_LETTERS} * IF(by_word, {200 - threshold}D, 200D)
+            >= {threshold}D * IF(by_word, least(a.size, b.size), a.size + b.size)"""
+    met = names.meet(index, probes, reachable if right is not None else f"a.id < b.id AND {reachable}", index_rows)
     pairs = names.spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"))
     return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {threshold}D")
 
@@ -106,60 +110,46 @@ def _with_words(names: Names, threshold: float) -> DataFrame:
         ).words"""
     return (
         names.all.where("size > 0")
-        .withColumn("shares", _frequent_words(names))
+        .withColumn("shares", F.from_json(F.lit(json.dumps(_frequent_words(names))), "map<string, double>"))
         .selectExpr("*", f"{words} AS words")
         .selectExpr("*", f"{telling} AS telling")
     )
 
 
-def _frequent_words(names: Names) -> Column:
-    """A map from each of the few most frequent words to the share of names that have it."""
+def _frequent_words(names: Names) -> dict[str, float]:
+    """The few most frequent words with the share of names that have each. Among few names none is hot."""
     total = names.stored.rows
-    frequent = (
-        names.all.selectExpr("explode(split(text, ' ')) AS word")
-        .groupBy("word")
-        .count()
-        .where(f"word != '' AND count > {max(8, int(total * _FREQUENT_FROM_SHARE))}")
-        .orderBy(F.desc("count"), "word")
-        .take(_FREQUENT_WORDS)
-    )
-    return F.from_json(F.lit(json.dumps({word: count / total for word, count in frequent})), "map<string,double>")
+    if total <= HOT_SIGNATURE_ROWS.of(names.all.sparkSession):
+        return {}
+    counts = names.all.selectExpr("explode(split(text, ' ')) AS word").groupBy("word").count()
+    frequent = counts.where(f"count > {total * _FREQUENT_FROM_SHARE}").orderBy(F.desc("count"), "word")
+    return {word: count / total for word, count in frequent.take(_FREQUENT_WORDS)}
 
 
-def _word_signs(names: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Every word in case the other side has the ``shorter`` name, and the telling ones in case this has."""
-    cases = f"IF(place < telling, array('{side}', '{other_side}'), array('{other_side}'))"
-    return names.selectExpr("*", "posexplode(words.word) AS (place, word)").selectExpr(
-        "*", f"explode({cases}) AS shorter"
-    )
-
-
-def _pieces(names: DataFrame, threshold: float) -> DataFrame:
-    """Cut each name into one more piece than it may have edits, where pieces are least likely to recur.
+def _pieces(threshold: float) -> Column:
+    """A name cut into one more piece than it may have edits, where pieces are least likely to recur.
 
     A word owns the space before it. Each word bids for its first, second, ... piece with the share of
-    names that such a piece would meet, and the lowest bids win.
+    names that such a piece would meet. The lowest bids win, and each word is cut evenly into as many pieces
+    as it has won.
     """
     bids = f"""
         flatten(transform(words, entry ->
             transform(sequence(1, (length(entry.word) + 1) DIV {_narrowest_piece(threshold)}), cuts -> struct(
                 entry.share + cuts * pow({_CHANCE_PER_CHARACTER}, (length(entry.word) + 1) / cuts) AS meets,
-                entry.word AS word))))"""
-    needed = f"int(size * {2 * (100 - threshold)}D / {threshold}D) + 1"
-    start, end = "cut * width DIV cuts", "(cut + 1) * width DIV cuts"
-    return (
-        names.selectExpr("*", f"slice(sort_array({bids}), 1, {needed}).word AS won")
-        .selectExpr("*", "explode(array_distinct(won)) AS word")
-        .selectExpr("*", "size(won) - size(array_remove(won, word)) AS cuts", "length(word) + 1L AS width")
-        .selectExpr("*", "explode(sequence(0, cuts - 1)) AS cut")
-        .selectExpr("*", f"substring(' ' || word, {start} + 1, least({end} - {start}, {_WIDEST_PIECE})) AS sign")
-    )
+                ' ' || entry.word AS word,
+                cuts AS cut))))"""
+    won = f"slice(sort_array({bids}), 1, int(size * {2 * (100 - threshold)}D / {threshold}D) + 1)"
+    cuts = "size(filter(won, other -> other.word = bid.word))"
+    start, end = (f"{cut} * length(bid.word) DIV {cuts}" for cut in ("(bid.cut - 1)", "bid.cut"))
+    piece = f"substring(left(bid.word, {end}), {start} + 1, {_WIDEST_PIECE})"
+    return F.expr(f"flatten(transform(array({won}), won -> transform(won, bid -> xxhash64({piece}))))")
 
 
-def _substrings(names: DataFrame, threshold: float) -> DataFrame:
+def _substrings(threshold: float) -> Column:
     """Everything in a name that could be another name's piece."""
     by_width = [
         f"regexp_extract_all(' ' || text, '(?s)(?=(.[^ ]{{{width - 1}}})).', 1)"
         for width in range(_narrowest_piece(threshold), _WIDEST_PIECE + 1)
     ]
-    return names.selectExpr("*", f"explode(array_distinct(concat({', '.join(by_width)}))) AS sign")
+    return F.expr(f"array_distinct(transform(concat({', '.join(by_width)}), part -> xxhash64(part)))")

@@ -129,7 +129,7 @@ def weekly_rows(listings: Listings, report_files: DataFrame, year: int = YEAR) -
 
 def _files_of(expected: DataFrame, report_files: DataFrame) -> DataFrame:
     titles = expected.select("title", "file_name").distinct()
-    return titles.join(report_files.select("file_name", "file_text"), "file_name")
+    return titles.join(report_files.select("file_name", "file_text"), "file_name").select(*titles.columns, "file_text")
 
 
 def _weekly_rows(lines: DataFrame) -> DataFrame:

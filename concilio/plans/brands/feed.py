@@ -6,7 +6,7 @@ number of names and not with the number of lines.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from concilio.sources.warehouse import Connection, WarehouseTable, tagged
 DESCRIPTIONS = (
     "feed_advertiser", "feed_brand", "brand_id", "raw_brand", "brand", "legal_name", "advertiser_id", "advertiser",
 )
+# The two of them that later steps need: the names as the monitoring feed saw them.
+FEED_NAMES = ("feed_advertiser", "feed_brand")
 _NUMERIC = ("brand_id", "advertiser_id")
 
 # The name that stands for a line's advertiser: the warehouse's spelling unless that is null or ''.
@@ -87,40 +89,32 @@ def pair_scores(feed: DataFrame) -> DataFrame:
     return with_token_set_score(overlap, "key_a", "key_b", "token_set_score")
 
 
-def collapse_variants(feed: DataFrame) -> DataFrame:
+def distinct_lines(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of some descriptions, with its number of lines ``n`` and its first ``row_id``."""
+    return conform_feed(feed).groupBy(*columns).agg(F.expr("count(*) AS n"), F.expr("min(row_id) AS row_id"))
+
+
+def collapse_variants(feed: DataFrame, descriptions: Sequence[str] = DESCRIPTIONS) -> DataFrame:
     """One row per ``brand_key`` of the named lines: each description's first known value, and the count ``n``.
 
     ``advertiser_key`` comes from the brand's first line alone.
     """
 
-    def first_known(name: str) -> list[Column]:
+    def first_known(name: str) -> Column:
         known = f"{name} IS NOT NULL" + (f" AND NOT isnan({name})" if name in _NUMERIC else "")
-        place = f"IF({known}, row_id, NULL)"
-        return [F.expr(f"min_by({name}, {place}) AS {name}"), F.expr(f"min({place}) AS {name}_row")]
+        return F.expr(f"min_by({name}, IF({known}, row_id, NULL)) AS {name}")
 
-    others = [name for name in DESCRIPTIONS if name != "feed_brand"]
-    spellings = (
-        conform_feed(feed)
-        .where(~is_unnamed())
-        .groupBy("feed_brand")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(row_id) AS first_row"),
-            F.expr(f"min_by({ADVERTISER_NAME}, row_id) AS advertiser_name"),
-            *(aggregate for name in others for aggregate in first_known(name)),
-        )
-        .selectExpr("*", "IF(feed_brand IS NULL, NULL, first_row) AS feed_brand_row")
-    )
     return (
-        spellings.withColumn("brand_key", match_key("feed_brand"))
+        distinct_lines(feed, sorted({*descriptions, *FEED_NAMES, "advertiser"}))
+        .withColumn("brand_key", match_key("feed_brand"))
+        .where(~is_unnamed())
         .groupBy("brand_key")
         .agg(
-            *(F.expr(f"min_by({name}, {name}_row) AS {name}") for name in DESCRIPTIONS),
+            *map(first_known, descriptions),
             F.expr("sum(n) AS n"),
-            F.expr("min_by(advertiser_name, first_row) AS advertiser_name"),
+            F.expr(f"min_by({ADVERTISER_NAME}, row_id) AS advertiser_key"),
         )
-        .withColumn("advertiser_key", match_key("advertiser_name"))
-        .drop("advertiser_name")
+        .withColumn("advertiser_key", match_key("advertiser_key"))
     )
 
 

@@ -19,7 +19,7 @@ from concilio.workspace import Checkpoint, checkpoint, checkpoint_all
 def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Write the master with every alias that can be learned appended, and return how each was reached."""
     variants, candidates = checkpoint_all(
-        collapse_variants(feed).select("brand_key", "feed_brand"),
+        collapse_variants(feed, ["feed_brand"]).select("brand_key", "feed_brand"),
         match_candidates(master).where("match_scope = 'brand'").select("name", "clean_brand", "advertiser"),
     )
     learned = learn_to_fixpoint(variants.frame, candidates, threshold)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import shared_tokens, token_jaccard
 from concilio.operators.token_join import token_set_join
-from concilio.plans.brands.feed import collapse_spellings, collapse_variants
+from concilio.plans.brands.feed import DESCRIPTIONS, collapse_spellings, collapse_variants
 from concilio.plans.brands.master import NAMES, aliases, flag_new_aliases, learn_aliases, match_candidates
-from concilio.sources.sinks import write_table, write_tables
+from concilio.sources.sinks import write_tables
 from concilio.workspace import Checkpoint, checkpoint, checkpoint_all
 
 THRESHOLD = 90
@@ -32,9 +34,15 @@ def standardize(
     return write_tables(outputs, out_dir)["brand_matches"]
 
 
-def match_brands(feed: DataFrame, master: DataFrame, threshold: float = THRESHOLD, guard: bool = True) -> DataFrame:
-    """The match table: one row per brand of the feed, with what the master knows about it."""
-    variants, candidates = checkpoint_all(collapse_variants(feed), match_candidates(master))
+def match_brands(
+    feed: DataFrame,
+    master: DataFrame,
+    threshold: float = THRESHOLD,
+    guard: bool = True,
+    descriptions: Sequence[str] = DESCRIPTIONS,
+) -> DataFrame:
+    """The match table: one row per brand of the feed, with its ``descriptions`` and what the master knows."""
+    variants, candidates = checkpoint_all(collapse_variants(feed, descriptions), match_candidates(master))
     return match_variants(variants.frame, candidates, threshold, guard)
 
 

@@ -66,7 +66,7 @@ def brand_fuzzy_match(spark: SparkSession, data_dir: str, threshold: float = THR
     """Show each inexact name's fuzzy winner and whether the guard accepts it."""
     tables = Tables(spark, data_dir)
     variants, candidates = checkpoint_all(
-        feed.collapse_variants(tables["ad_brands"]).select("brand_key", "advertiser_key"),
+        feed.collapse_variants(tables["ad_brands"], descriptions=[]),
         master.match_candidates(tables["brand_master"]).select("match_scope", "name"),
     )
     return matching.fuzzy_winners(variants.frame, candidates, threshold)
@@ -136,7 +136,8 @@ def brand_review_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_leader_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the pool's names around their most frequent spellings."""
-    return review.cluster_names(brand_review_pool(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return review.cluster_names(review.compact_pool(tables["ad_brands"], match_table(tables)))
 
 
 def brand_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def ad_spend_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_table(tables: Tables) -> DataFrame:
-    return matching.match_brands(tables["ad_brands"], tables["brand_master"])
+    """The match table as later steps need it, without the warehouse's own descriptions."""
+    return matching.match_brands(tables["ad_brands"], tables["brand_master"], descriptions=feed.FEED_NAMES)
 
 
 def _alias_matches(tables: Tables) -> tuple[DataFrame, Checkpoint]:

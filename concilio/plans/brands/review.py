@@ -9,11 +9,12 @@ from concilio.functions.names import cluster_key
 from concilio.functions.text import first_non_blank, title_case, word_set
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.clustering import leader_clusters
+from concilio.operators.columns import with_computed
 from concilio.operators.lookup import attach
 from concilio.operators.ordering import take_first
 from concilio.operators.signatures import MinHash
 from concilio.operators.token_join import token_set_join, token_set_pairs
-from concilio.plans.brands.feed import conform_feed, is_unclassified
+from concilio.plans.brands.feed import FEED_NAMES, conform_feed, distinct_lines, is_unclassified
 from concilio.plans.brands.matching import THRESHOLD, unmatched
 from concilio.sources.sinks import write_table
 from concilio.workspace import Checkpoint, checkpoint
@@ -40,19 +41,21 @@ def review_queue(matches: DataFrame, size: int = 50) -> DataFrame:
 
 def review_pool(feed: DataFrame, matches: DataFrame) -> DataFrame:
     """The unmatched brands, weighted by their lines, and each unclassified line, with a ``cluster_key``."""
+    return _pool(conform_feed(feed).where(is_unclassified()).withColumn("n", F.lit(1)), matches)
+
+
+def compact_pool(feed: DataFrame, matches: DataFrame) -> DataFrame:
+    """The pool with equal unclassified lines merged into their first, which carries their weight."""
+    lines = distinct_lines(feed, [*FEED_NAMES, "raw_brand", "brand"])
+    return _pool(with_computed(lines, "unclassified", is_unclassified()).where("unclassified"), matches)
+
+
+def _pool(unclassified: DataFrame, matches: DataFrame) -> DataFrame:
     brands = unmatched(matches).selectExpr(
-        "'nuevo_revisar' AS origin",
-        "brand_key",
-        "bigint(NULL) AS row_id",
-        "feed_advertiser",
-        "feed_brand",
-        "n AS weight",
+        "'nuevo_revisar' AS origin", "brand_key", "bigint(NULL) AS row_id", *FEED_NAMES, "n AS weight"
     )
-    lines = (
-        conform_feed(feed)
-        .where(is_unclassified())
-        .withColumn("best_name", first_non_blank("feed_brand", "raw_brand", "brand"))
-        .selectExpr("'not_classified'", "NULL", "row_id", "feed_advertiser", "best_name", "1")
+    lines = unclassified.withColumn("feed_brand", first_non_blank("feed_brand", "raw_brand", "brand")).selectExpr(
+        "'not_classified'", "NULL", "row_id", *FEED_NAMES, "n"
     )
     return brands.union(lines).withColumn("cluster_key", cluster_key("feed_brand")).where("cluster_key != ''")
 
@@ -109,16 +112,12 @@ def review_table(
     feed: DataFrame, matches: DataFrame, threshold: float = THRESHOLD, min_share: float = 0.6, max_tokens: int = 3
 ) -> DataFrame:
     """Each advertiser and brand spelling of the pool with the label and suggestion of its cluster."""
-    spellings = checkpoint(
-        review_pool(feed, matches)
-        .groupBy("feed_advertiser", "feed_brand", "cluster_key")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("min(struct(row_id, brand_key)) AS earliest"))
-        .select("feed_advertiser", "feed_brand", "cluster_key", "weight", "earliest.*")
-    ).frame
-    members = cluster_names(spellings, threshold)
+    pool = checkpoint(compact_pool(feed, matches)).frame
+    members = cluster_names(pool, threshold)
     labels = cluster_labels(members, min_share, max_tokens).select("leader_key", "label", "suggestion")
-    named = attach(members.select("cluster_key", "leader_key"), labels, ["leader_key"])
-    return attach(spellings, named, ["cluster_key"]).select("feed_advertiser", "feed_brand", "label", "suggestion")
+    spellings = pool.select(*FEED_NAMES, "cluster_key").distinct()
+    clustered = spellings.join(members.select("cluster_key", "leader_key"), "cluster_key")
+    return attach(clustered, labels, ["leader_key"]).select(*FEED_NAMES, "label", "suggestion")
 
 
 def write_review_table(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from concilio.functions.dates import from_epoch
 from concilio.functions.json_text import json_integer, json_is_true, json_number, json_text, parse_json
+from concilio.operators.columns import with_computed
 from concilio.sources.sinks import write_tables
 
 # Loosely typed fields stay VARIANT, so that one odd value cannot make the whole payload null.
@@ -14,7 +15,7 @@ PAYLOAD_SCHEMA = "struct<success: variant, timestamp: variant, source: string, q
 
 def with_payload(calls: DataFrame) -> DataFrame:
     """Add the parsed ``payload`` and ``succeeded``: the reply is valid JSON that reports success."""
-    parsed = calls.withColumn("payload", parse_json("reply").try_cast(PAYLOAD_SCHEMA))
+    parsed = with_computed(calls, "payload", parse_json("reply").try_cast(PAYLOAD_SCHEMA))
     return parsed.withColumn("succeeded", json_is_true("payload.success"))
 
 

@@ -13,6 +13,7 @@ from concilio.functions.text import fold_text
 from concilio.functions.titles import title_key
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.chains import chain_ends
+from concilio.operators.columns import with_computed
 from concilio.operators.indel_join import best_indel_match
 from concilio.operators.lookup import attach
 from concilio.operators.signatures import MinHash
@@ -28,6 +29,7 @@ CRAWL_DAYS = (date(2021, 1, 1), date(2024, 12, 31))
 
 _SIMILAR_TITLES = MinHash(bands=48, rows=3)
 _JSON_COLUMNS = ("episode_info", "cast_members", "genres")
+_LEAD = "$[0].nameId"
 
 
 def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
@@ -38,7 +40,7 @@ def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
         json_integer("episode_info", "$.episodeNumber", "int", or_text=True).alias("episode_number"),
         json_integer("episode_info", "$.seasonNumber", "int", or_text=True).alias("season_number"),
         json_string("episode_info", "$.seriesTitleId").alias("series_title_id"),
-        json_text("cast_members", "$[0].nameId").alias("lead_name_id"),
+        json_text("cast_members", _LEAD).alias("lead_name_id"),
         json_text("genres", "$[0]").alias("first_genre"),
         flatten_json_list("countries").alias("country_list"),
     )
@@ -46,9 +48,9 @@ def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
 
 def works(titles: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
     """Films, shorts and series under their current id, with their lead actor; ``how='left'`` if optional."""
-    chosen = titles.where(F.col("title_type").isin(*WORK_TYPES))
+    chosen = titles.where(F.col("title_type").isin(*WORK_TYPES)).withColumn("cast_members", parse_json("cast_members"))
     return (
-        json_fields(chosen, "remapped_to", "title_type", "original_title", "release_year")
+        with_computed(chosen, "lead_name_id", json_text("cast_members", _LEAD))
         .join(people, F.expr("lead_name_id = name_id"), how)
         .selectExpr(
             "coalesce(remapped_to, title_id) AS external_id",

@@ -23,6 +23,6 @@ BROADCAST_BYTES = Limit("spark.concilio.broadcastBytes", 128 * 1024 * 1024)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.concilio.hotKeyRows", 1_000_000)
 # A signature of a similarity join that more names than this share is spread over a grid of tasks.
-HOT_SIGNATURE_ROWS = Limit("spark.concilio.hotSignatureRows", 8192)
+HOT_SIGNATURE_ROWS = Limit("spark.concilio.hotSignatureRows", 16_384)
 # Clustering finishes in one task once no more than this many similar pairs are still undecided.
 CLUSTER_TAIL_PAIRS = Limit("spark.concilio.clusterTailPairs", 100_000)

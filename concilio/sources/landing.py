@@ -70,12 +70,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile").selectExpr(
+    source = spark.read.load(folder, "binaryFile")
+    files = source.selectExpr(
         "_metadata.file_path AS uri",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS modified_millis",
         "content",
     )
+    # Spark lists an empty file but makes no row of it.
+    listed = spark.createDataFrame([(uri,) for uri in source.inputFiles()], "uri string").selectExpr("*", _NAME_IN_URI)
+    empty = listed.join(files.selectExpr(_NAME_IN_URI), "file_name", "left_anti")
+    return files.union(empty.selectExpr("uri", "0", "NULL", "X''"))
 
 
 def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
