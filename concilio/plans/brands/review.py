@@ -115,9 +115,9 @@ def review_table(
     pool = checkpoint(compact_pool(feed, matches)).frame
     members = cluster_names(pool, threshold)
     labels = cluster_labels(members, min_share, max_tokens).select("leader_key", "label", "suggestion")
+    named = attach(members.select("cluster_key", "leader_key"), labels, ["leader_key"])
     spellings = pool.select(*FEED_NAMES, "cluster_key").distinct()
-    clustered = spellings.join(members.select("cluster_key", "leader_key"), "cluster_key")
-    return attach(clustered, labels, ["leader_key"]).select(*FEED_NAMES, "label", "suggestion")
+    return attach(spellings, named, ["cluster_key"]).select(*FEED_NAMES, "label", "suggestion")
 
 
 def write_review_table(

@@ -49,18 +49,10 @@ def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
 def works(titles: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
     """Films, shorts and series under their current id, with their lead actor; ``how='left'`` if optional."""
     chosen = titles.where(F.col("title_type").isin(*WORK_TYPES)).withColumn("cast_members", parse_json("cast_members"))
-    return (
-        with_computed(chosen, "lead_name_id", json_text("cast_members", _LEAD))
-        .join(people, F.expr("lead_name_id = name_id"), how)
-        .selectExpr(
-            "coalesce(remapped_to, title_id) AS external_id",
-            "title_type",
-            "original_title",
-            "release_year",
-            "lead_name_id",
-            "full_name AS lead_name",
-        )
+    led = with_computed(chosen, "lead_name_id", json_text("cast_members", _LEAD)).selectExpr(
+        "coalesce(remapped_to, title_id) AS external_id", "title_type", "original_title", "release_year", "lead_name_id"
     )
+    return attach(led, people.selectExpr("name_id AS lead_name_id", "full_name AS lead_name"), ["lead_name_id"], how)
 
 
 def cast_index(titles: DataFrame, people: DataFrame) -> DataFrame:

@@ -82,6 +82,14 @@ def test_rules_then_consensus_then_overrides(spark, either_size):
     ]
 
 
+def test_an_episode_under_two_agreeing_seasons_counts_once(spark):
+    episodes = [("both", 1), ("both", 2), ("first", 1), ("first", 1), ("second", 2), (None, 1), (None, 3)]
+    programs = table(spark, "programs", [{"program_id": name, "season_ref": ref} for name, ref in episodes], series_id="s")
+    claims = claims_of(spark, *agreed("x", "s", 1), *agreed("x", "s", 2), *agreed("y", "s", 2), *agreed("z", "s", 3))
+    counted = consensus.series_consensus(programs, consensus.votes(claims))
+    assert tuples(counted) == [("season", "s", "x", 3), ("season", "s", "y", 2), ("season", "s", "z", 0)]
+
+
 def test_verdicts_on_programs_with_several_refs(spark, either_size):
     refs = {"agreed": [0, 1, 2], "ambiguous": [0], "conflict": [0, None], "incomplete": [1], "silent": [None]}
     programs = table(spark, "programs", [{"program_id": name, "program_ref": ref} for name in refs for ref in refs[name]])
