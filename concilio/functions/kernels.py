@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 # These functions travel inside the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GAP = 0xFFFFFFFF
+_GAP = 0
 
 
 def lcs_length(left: Column | str, right: Column | str) -> Column:
@@ -44,25 +44,18 @@ def minhash_bands(text: Column | str, bands: int, rows: int) -> Column:
 def pairwise_lcs(lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
     """The subsequence length of each left text with the right text in the same place."""
     lengths = np.zeros(len(lefts), np.int32)
-    if not any(rights):
-        return lengths
-    # Longest right text first: the pairs that still have characters to read are then always the first ones.
-    order = np.argsort([-len(text) for text in rights], kind="stable")
-    codes, starts, widths = _side_by_side([lefts[place] for place in order])
-    right_codes, right_starts, right_widths = _side_by_side([rights[place] for place in order])
-    unfinished = np.searchsorted(-right_widths, -np.arange(1, right_widths[0]))
-    unmatched = letters = _as_integer(codes != _GAP)
-    for step, count in enumerate(unfinished):
-        facing = np.repeat(right_codes[right_starts[:count] + step], widths[:count])
-        unmatched = _advance(unmatched, _as_integer(codes[: facing.size] == facing), letters)
-    lengths[order] = _bits_per_text(letters ^ unmatched, starts, codes.size)
+    # Pairs of like length go together, so that one long text does not keep a whole batch stepping.
+    magnitudes = np.array([len(text).bit_length() for text in rights])
+    for magnitude in np.unique(magnitudes[magnitudes > 0]):
+        places = sorted(np.flatnonzero(magnitudes == magnitude).tolist(), key=lambda place: -len(rights[place]))
+        lengths[places] = _lcs_in_step([lefts[place] for place in places], [rights[place] for place in places])
     return lengths
 
 
 def lcs_with_each(names: Sequence[str], others: Sequence[str]) -> Iterator[np.ndarray]:
     """For each of ``others`` in turn, its subsequence length with every one of ``names``."""
     codes, starts, _ = _side_by_side(names)
-    places = {chr(code): _as_integer(codes == code) for code in np.unique(codes[codes != _GAP])}
+    places = {chr(code - 1): _as_integer(codes == code) for code in np.unique(codes[codes != _GAP])}
     letters = _as_integer(codes != _GAP)
     for other in others:
         unmatched = letters
@@ -86,15 +79,28 @@ def letter_pair_minhash(texts: Sequence[str], bands: int, rows: int) -> np.ndarr
     return hashes.view(np.int64)
 
 
+def _lcs_in_step(lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
+    """The right texts come longest first, so the pairs with characters left to read are always the first ones."""
+    codes, starts, widths = _side_by_side(lefts)
+    right_codes, right_starts, right_widths = _side_by_side(rights)
+    unmatched = letters = _as_integer(codes != _GAP)
+    narrowest = np.min_scalar_type(max(codes.max(), right_codes.max()))
+    codes, right_codes = codes.astype(narrowest), right_codes.astype(narrowest)
+    for step, unfinished in enumerate(np.searchsorted(-right_widths, -np.arange(1, right_widths[0]))):
+        facing = np.repeat(right_codes[right_starts[:unfinished] + step], widths[:unfinished])
+        unmatched = _advance(unmatched, _as_integer(codes[: facing.size] == facing), letters)
+    return _bits_per_text(letters ^ unmatched, starts, codes.size)
+
+
 def _texts(batch: pa.Array) -> list[str]:
     return [text or "" for text in batch.to_pylist()]
 
 
 def _side_by_side(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All code points in one array, a gap after each text, with each text's start and width."""
+    """All code points, plus one, in one array with a gap after each text, with each text's start and width."""
     widths = np.fromiter((len(text) + 1 for text in texts), np.int64, len(texts))
     ends = np.cumsum(widths)
-    codes = np.frombuffer((" ".join(texts) + " ").encode("utf-32-le"), "<u4").copy()
+    codes = np.frombuffer((" ".join(texts) + " ").encode("utf-32-le"), "<u4") + 1
     codes[ends - 1] = _GAP
     return codes, ends - widths, widths
 

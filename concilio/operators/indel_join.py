@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
-from concilio.operators.signatures import (
-    LETTER_SKETCHES,
-    MOST_COMMON_LETTERS,
-    PAIR_SKETCHES,
-    MinHash,
-    Names,
-    check_threshold,
-    lacking,
-)
+from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet
 from concilio.workspace import Checkpoint
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
@@ -45,23 +37,8 @@ def indel_join(
     Both sides hold distinct values of ``name``, and meet only within equal non-null ``block`` columns.
     """
     check_threshold(threshold)
-    names = Names.of(left, right, block, "name", LETTER_SKETCHES | PAIR_SKETCHES)
-    if minhash:
-        index, probes = (
-            names.signed(names.all.where(side).withColumn("band", F.explode(minhash.of("text"))), "band")
-            for side in ("on_left", "on_right")
-        )
-        met = names.meet(index, probes, _reachable(threshold), names.stored.measures["left_names"] * minhash.bands)
-        ids = met.selectExpr("a.id AS left_id", "b.id AS right_id")
-    else:
-        sided = names.all.selectExpr("*", "explode(array(true, false)) AS is_left").where(
-            "IF(is_left, on_left, on_right)"
-        )
-        index = names.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
-        probes = names.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
-        index_rows = (names.stored.measures["characters"] + names.stored.measures["left_characters"]) / 2
-        met = names.meet(index, probes, f"a.size >= b.size AND {_reachable(threshold)}", index_rows)
-        ids = met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
+    names = Names(left, right, block)
+    ids = _met_by_bands(names, threshold, minhash) if minhash else _met_by_pieces(names, threshold)
     return with_indel_score(names.spelled_out(ids), "left_name", "right_name").where(f"score >= {threshold}D")
 
 
@@ -84,16 +61,23 @@ def best_indel_match(
     return exact.union(first_per_key(similar, ["name"], ["-score", "tie_order"]))
 
 
-def _reachable(threshold: float) -> str:
-    """Whether the sketches allow a long enough common subsequence.
-
-    A dropped character breaks two letter pairs of its own text and one of the other.
-    """
-    needed = f"ceil({threshold}D * (a.size + b.size) / 200)"
-    return f"""
-        {MOST_COMMON_LETTERS} * 200 >= {threshold}D * (a.size + b.size)
-        AND {lacking("a", "b", PAIR_SKETCHES)} <= 2 * a.size + b.size - 3 * {needed}
-        AND {lacking("b", "a", PAIR_SKETCHES)} <= 2 * b.size + a.size - 3 * {needed}"""
+def _met_by_bands(names: Names, threshold: float, minhash: MinHash) -> DataFrame:
+    index, probes = (
+        names.signed(names.all.where(side).withColumn("band", F.explode(minhash.of("text"))), "band")
+        for side in ("on_left", "on_right")
+    )
+    met = meet(index, probes, may_align(threshold), names.left_count * minhash.bands)
+    return met.selectExpr("a.id AS left_id", "b.id AS right_id")
+
+
+def _met_by_pieces(names: Names, threshold: float) -> DataFrame:
+    """Either side may have the longer text, so both are cut, and each looks for the other's pieces."""
+    sided = names.all.selectExpr("*", "explode(array(true, false)) AS is_left").where("IF(is_left, on_left, on_right)")
+    index = names.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
+    probes = names.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
+    pieces = 2 * names.count + (names.left_characters + names.right_characters) * (100 - threshold) / 50
+    met = meet(index, probes, f"a.size >= b.size AND {may_align(threshold)}", pieces)
+    return met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
 
 
 def _edits(size: str, threshold: float) -> str:

@@ -54,25 +54,20 @@ def nearest_by_indel(names: Checkpoint, candidates: Checkpoint, per: Sequence[st
             .append_column("score", scores)
         )
 
-    asked = names.frame.selectExpr(
-        "name",
-        f"pmod(hash(name), {name_slices}) AS name_slice",
-        f"explode(sequence(0, {candidate_slices - 1})) AS candidate_slice",
-    )
+    cells = name_slices * candidate_slices
+    name_row, candidate_column = f"pmod(hash(name), {name_slices})", f"pmod(hash(name), {candidate_slices})"
+    asked = names.frame.selectExpr("name", f"explode(sequence({name_row}, {cells - 1}, {name_slices})) AS cell")
     offered = candidates.frame.selectExpr(
         *per,
         "tie_order",
         "name",
-        f"explode(sequence(0, {name_slices - 1})) AS name_slice",
-        f"pmod(hash(name), {candidate_slices}) AS candidate_slice",
+        f"explode(sequence({candidate_column} * {name_slices}, ({candidate_column} + 1) * {name_slices} - 1)) AS cell",
     )
-    cell, tasks = ("name_slice", "candidate_slice"), 2 * name_slices * candidate_slices
-    schema = offered.select(*per, "tie_order", "name").schema.toDDL() + ", left_name string, score double"
     per_slice = (
-        asked.repartition(tasks, *cell)
-        .groupBy(*cell)
-        .cogroup(offered.repartition(tasks, *cell).groupBy(*cell))
-        .applyInArrow(winners, schema)
+        asked.repartitionById(cells, "cell")
+        .groupBy("cell")
+        .cogroup(offered.repartitionById(cells, "cell").groupBy("cell"))
+        .applyInArrow(winners, offered.drop("cell").schema.toDDL() + ", left_name string, score double")
     )
     return first_per_key(per_slice, [*per, "left_name"], ["-score", "tie_order"]).selectExpr(
         *per, "left_name", "name AS right_name", "score"

@@ -1,13 +1,14 @@
 """The filter step that all similarity joins share.
 
-Each distinct name gets a number and a few 64-bit sketches. A join turns names into signatures, chosen so
+Each distinct name gets a number and four 64-bit sketches. A join turns names into signatures, chosen so
 that similar names share one, and meets them in an equi-join of narrow fixed-width rows. The sketches are
 compared inside the join condition, so nearly all names that share a signature by chance never form a row.
+In that condition the two sides are called ``a`` and ``b``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,22 +16,24 @@ from pyspark.sql import functions as F
 
 from concilio.functions.kernels import minhash_bands
 from concilio.settings import HOT_SIGNATURE_ROWS
-from concilio.workspace import Checkpoint, checkpoint, fits_broadcast
+from concilio.workspace import checkpoint, fits_broadcast
 
-# Tallies of a name's characters, in 32 classes of four bits each: one more bit is set per occurrence.
-LETTER_SKETCHES = {
+# Tallies of a name's characters in 32 classes of four bits each; every occurrence sets one more bit.
+_LETTERS = {
     f"letters_{half}": f"""
         aggregate(filter(codes, code -> code % 2 = {half}), 0L, (tallies, code) ->
-            tallies | (shiftleft(tallies, 1) | {0x1111111111111111}L) & shiftleft(15L, (code - {half}) * 2))"""
+            tallies | ((shiftleft(tallies, 1) | {0x1111111111111111}L) & shiftleft(15L, (code - {half}) * 2)))"""
     for half in range(2)
 }
-# Which of 128 hash values occur among a name's pairs of neighbouring characters, its two ends included.
-PAIR_SKETCHES = {
+# Which of 128 hash values occur among its pairs of neighbouring characters. With a space added at both ends,
+# these pairs do not depend on the order of the words.
+_PAIRS = {
     f"pairs_{half}": f"""
         aggregate(filter(pair_hashes, pair -> pair & 1 = {half}), 0L, (seen, pair) ->
             seen | shiftleft(1L, shiftright(pair, 1)))"""
     for half in range(2)
 }
+_PAIR_HASHES = "zip_with(array_prepend(codes, 32), array_append(codes, 32), (one, next) -> hash(one, next))"
 
 
 @dataclass(frozen=True)
@@ -50,30 +53,33 @@ def check_threshold(threshold: float) -> None:
         raise ValueError(f"A similarity threshold must be above 0 and at most 100, not {threshold}")
 
 
-def lacking(side: str, other: str, sketches: Sequence[str]) -> str:
-    """SQL for a lower bound on the sketched items that one side of the join has and the other lacks."""
-    return "(" + " + ".join(f"bit_count({side}.{name} & ~{other}.{name})" for name in sketches) + ")"
+def may_align(threshold: float) -> str:
+    """SQL for whether the sketches allow the threshold as an indel score, in any order of the words.
 
+    A character that one side lacks must be dropped. A dropped character breaks two pairs of its own text
+    and one of the other.
+    """
+    kept = f"ceil({threshold}D * (a.size + b.size) / 200)"
+    return f"""(
+        {_most_in_common(_LETTERS)} * 200 >= {threshold}D * (a.size + b.size)
+        AND {_lacking("a", "b", _PAIRS)} <= 2 * a.size + b.size - 3 * {kept}
+        AND {_lacking("b", "a", _PAIRS)} <= 2 * b.size + a.size - 3 * {kept})"""
 
-# No common subsequence, in any word order, is longer than this.
-MOST_COMMON_LETTERS = (
-    f"least(a.size - {lacking('a', 'b', LETTER_SKETCHES)}, b.size - {lacking('b', 'a', LETTER_SKETCHES)})"
-)
+
+def may_contain(threshold: float) -> str:
+    """SQL for whether the sketches allow shared words that reach the threshold with the shorter name."""
+    shared = f"least({_most_in_common(_LETTERS)}, {_most_in_common(_PAIRS)})"
+    return f"{shared} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
 
 
-@dataclass(frozen=True)
 class Names:
-    """The distinct names of both sides of a join, stored with ``id``, ``text``, ``size`` and sketches."""
+    """The distinct values of ``name`` on both sides of a join. Without ``right``, each is on both sides.
 
-    stored: Checkpoint
-    block: Sequence[str]
-    sketches: Sequence[str]
+    ``all`` has their ``id``, ``on_left``, ``on_right``, the ``text`` that is compared (given as SQL), its
+    ``size`` and the sketches.
+    """
 
-    @classmethod
-    def of(
-        cls, left: DataFrame, right: DataFrame | None, block: Sequence[str], text: str, sketches: Mapping[str, str]
-    ) -> Names:
-        """Index the column ``name`` by the SQL ``text``. Without ``right``, every name is on both sides."""
+    def __init__(self, left: DataFrame, right: DataFrame | None, block: Sequence[str], text: str = "name"):
         sides = left.selectExpr(*block, "name", "true AS on_left", f"{right is None} AS on_right")
         if right is not None:
             sides = sides.union(right.selectExpr(*block, "name", "false", "true"))
@@ -82,64 +88,76 @@ class Names:
             .groupBy(*block, "name")
             .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"), F.expr(f"{text} AS text"))
             .selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
-            .selectExpr("*", "zip_with(array_prepend(codes, -1), codes, (one, next) -> hash(one, next)) AS pair_hashes")
+            .selectExpr("*", f"{_PAIR_HASHES} AS pair_hashes")
             .selectExpr(
                 "monotonically_increasing_id() AS id",
                 "* EXCEPT (codes, pair_hashes)",
                 "length(text) AS size",
-                *(f"{sql} AS {name}" for name, sql in sketches.items()),
+                *(f"{sql} AS {name}" for name, sql in (_LETTERS | _PAIRS).items()),
             )
         )
-        stored = checkpoint(
+        self._block = block
+        self._stored = checkpoint(
             profiles,
-            left_names="count_if(on_left)",
+            left_count="count_if(on_left)",
             left_characters="coalesce(sum(IF(on_left, size + 1, 0)), 0)",
-            characters="coalesce(sum(size + 1), 0)",
+            right_characters="coalesce(sum(IF(on_right, size + 1, 0)), 0)",
         )
-        return cls(stored, block, list(sketches))
-
-    @property
-    def all(self) -> DataFrame:
-        return self.stored.frame
+        self.all, self.count = self._stored.frame, self._stored.rows
+        self.left_count = self._stored.measures["left_count"]
+        self.left_characters = self._stored.measures["left_characters"]
+        self.right_characters = self._stored.measures["right_characters"]
 
     def signed(self, rows: DataFrame, parts: str, *kept: str) -> DataFrame:
         """Narrow rows derived from the names to a ``signature`` over ``parts`` and what the join compares."""
-        signature = f"xxhash64({', '.join([*self.block, parts])}) AS signature"
-        return rows.selectExpr(signature, "id", "size", *self.sketches, *kept)
-
-    def meet(self, index: DataFrame, probes: DataFrame, condition: str, index_rows: float) -> DataFrame:
-        """Join signed rows, ``index`` as ``a`` and ``probes`` as ``b``, on signature and ``condition``.
-
-        ``index_rows`` is an upper bound. A small index is broadcast, and the probes are never shuffled.
-        Otherwise a hot signature's names are dealt into the rows and columns of a grid, one task per cell.
-        """
-        spark = index.sparkSession
-        keys = ["signature"]
-        if fits_broadcast(spark, index_rows * 8 * (len(index.columns) + 1)):
-            index = F.broadcast(index)
-        else:
-            splits = f"int(ceil(count(*) / {HOT_SIGNATURE_ROWS.of(spark)})) AS splits"
-            hot = checkpoint(index.groupBy("signature").agg(F.expr(splits)).where("splits > 1")).hint()
-            index = _on_grid(index, hot, "grid_row", "grid_column")
-            probes = _on_grid(probes, hot, "grid_column", "grid_row")
-            keys += ["grid_row", "grid_column"]
-            index = index.hint("merge")
-        same = " AND ".join(f"a.{key} = b.{key}" for key in keys)
-        return probes.alias("b").join(index.alias("a"), F.expr(f"{same} AND {condition}"))
+        signature = f"xxhash64({', '.join([*self._block, parts])}) AS signature"
+        return rows.selectExpr(signature, "id", "size", *_LETTERS, *_PAIRS, *kept)
 
     def spelled_out(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ``left_id`` and ``right_id`` as the block, ``left_name`` and ``right_name``."""
-        left = self.all.selectExpr("id AS left_id", *self.block, "name AS left_name")
-        right = self.all.selectExpr("id AS right_id", *self.block, "name AS right_name")
+        left = self.all.selectExpr("id AS left_id", *self._block, "name AS left_name")
+        right = self.all.selectExpr("id AS right_id", *self._block, "name AS right_name")
         return (
             _spread(pairs, "left_id", "right_id")
             .distinct()
-            .join(self.stored.hint(left), "left_id")
-            .join(self.stored.hint(right), ["right_id", *self.block])
-            .select(*self.block, "left_name", "right_name")
+            .join(self._stored.hint(left), "left_id")
+            .join(self._stored.hint(right), ["right_id", *self._block])
+            .select(*self._block, "left_name", "right_name")
         )
 
 
+def meet(index: DataFrame, probes: DataFrame, condition: str, most_index_rows: float) -> DataFrame:
+    """Join signed rows, ``index`` as ``a`` and ``probes`` as ``b``, on signature and ``condition``.
+
+    A small index is broadcast, and the probes are never shuffled. Otherwise a hot signature's names are
+    dealt into the rows and columns of a grid, one task per cell.
+    """
+    spark = index.sparkSession
+    keys = ["signature"]
+    if fits_broadcast(spark, most_index_rows * 8 * (len(index.columns) + 1)):
+        index = F.broadcast(index)
+    else:
+        splits = f"int(ceil(count(*) / {HOT_SIGNATURE_ROWS.of(spark)})) AS splits"
+        hot = checkpoint(index.groupBy("signature").agg(F.expr(splits)).where("splits > 1"))
+        if hot.rows:
+            index = _on_grid(index, hot.hint(), "grid_row", "grid_column")
+            probes = _on_grid(probes, hot.hint(), "grid_column", "grid_row")
+            keys += ["grid_row", "grid_column"]
+        # Spark does not know how much exploding has grown the two sides, and might broadcast one.
+        index = index.hint("merge")
+    same = " AND ".join(f"a.{key} = b.{key}" for key in keys)
+    return probes.alias("b").join(index.alias("a"), F.expr(f"{same} AND {condition}"))
+
+
+def _lacking(side: str, other: str, sketches: Iterable[str]) -> str:
+    """SQL for a lower bound on the sketched items that one side has and the other lacks."""
+    return "(" + " + ".join(f"bit_count({side}.{name} & ~{other}.{name})" for name in sketches) + ")"
+
+
+def _most_in_common(sketches: Iterable[str]) -> str:
+    return f"least(a.size - {_lacking('a', 'b', sketches)}, b.size - {_lacking('b', 'a', sketches)})"
+
+
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """One partition per core. These rows are few bytes but much work, so Spark must not merge them by size."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.operators.scoring import with_token_set_score
-from concilio.operators.signatures import LETTER_SKETCHES, MOST_COMMON_LETTERS, MinHash, Names, check_threshold
+from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, may_contain, meet
 from concilio.settings import HOT_SIGNATURE_ROWS
 
 _SORTED_WORDS = "array_join(sort_array(array_distinct(array_remove(split(name, ' '), ''))), ' ')"
@@ -59,7 +59,7 @@ def _scored_pairs(
     left: DataFrame, right: DataFrame | None, threshold: float, block: Sequence[str], minhash: MinHash | None
 ) -> DataFrame:
     check_threshold(threshold)
-    names = Names.of(left, right, block, _SORTED_WORDS, LETTER_SKETCHES)
+    names = Names(left, right, block, _SORTED_WORDS)
     worded = _with_words(names, threshold)
 
     def signed(side: str, other_side: str, spelling_signs: Column) -> DataFrame:
@@ -76,13 +76,14 @@ def _scored_pairs(
 
     index = signed("left", "right", minhash.of("text") if minhash else _pieces(threshold))
     probes = signed("right", "left", minhash.of("text") if minhash else _substrings(threshold)).drop("by_word")
-    # No name has more word signatures, or more pieces, than characters.
-    characters, count = names.stored.measures["left_characters"], names.stored.measures["left_names"]
-    index_rows = characters + (count * minhash.bands if minhash else count + characters * _edits_per_character(threshold))
-    reachable = f"""
-        {MOST_COMMON_LETTERS} * IF(by_word, {200 - threshold}D, 200D)
-            >= {threshold}D * IF(by_word, least(a.size, b.size), a.size + b.size)"""
-    met = names.meet(index, probes, reachable if right is not None else f"a.id < b.id AND {reachable}", index_rows)
+    # A word gives at most two signatures and takes at least two characters.
+    most_by_word = names.left_characters
+    most_pieces = names.left_count + names.left_characters * _edits_per_character(threshold)
+    most_by_spelling = names.left_count * minhash.bands if minhash else most_pieces
+    condition = f"IF(by_word, {may_contain(threshold)}, {may_align(threshold)})"
+    if right is None:
+        condition = f"a.id < b.id AND {condition}"
+    met = meet(index, probes, condition, most_by_word + most_by_spelling)
     pairs = names.spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"))
     return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {threshold}D")
 
@@ -118,7 +119,7 @@ def _with_words(names: Names, threshold: float) -> DataFrame:
 
 def _frequent_words(names: Names) -> dict[str, float]:
     """The few most frequent words with the share of names that have each. Among few names none is hot."""
-    total = names.stored.rows
+    total = names.count
     if total <= HOT_SIGNATURE_ROWS.of(names.all.sparkSession):
         return {}
     counts = names.all.selectExpr("explode(split(text, ' ')) AS word").groupBy("word").count()

@@ -6,9 +6,7 @@ Files come from the ``landing_files`` table or, where ``landing_dir`` is given,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +55,12 @@ def report_file_status(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reports.write_status(listed, _files(tables, "weekly"), output_folder(spark, out_dir), year)
 
 
+def report_misnamed_files(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Find the pending reports that were in fact delivered, under a slightly different name."""
+    tables = Tables(spark, data_dir)
+    return reports.misnamed_reports(Listings(_files(tables, "listings")), _files(tables, "weekly"), year)
+
+
 def report_fetch_log(
     spark: SparkSession,
     data_dir: str,
@@ -84,21 +88,22 @@ def box_office_ingest(
 
 
 def box_office_reprocess(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, catch_up: Sequence[date] = (RUN_DATE,)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_no: int = 2, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Update the stored weekly table, reloading only the titles that are due.
 
-    A table that does not exist yet is first built up by one run per ``catch_up`` day, each from the files
-    that had landed before that day.
+    Where there is no table yet, the run before is made up for first, from the files of before ``run_date``.
     """
     tables = Tables(spark, data_dir)
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/box_office")
-    earlier_runs = max(table.versions(), default=0)
-    cutoffs = [None] if earlier_runs else [*catch_up, None]
-    listed = concurrently(spark, *(partial(Listings, _files(tables, "listings", before=day)) for day in cutoffs))
-    for run_no, (day, listed_then) in enumerate(zip(cutoffs, listed), earlier_runs + 1):
-        stored = reports.reprocess(table, listed_then, _files(tables, "weekly", before=day), run_no)
-    return stored
+
+    def run_before() -> None:
+        if not table.exists():
+            listed, delivered = (_files(tables, folder, before=run_date) for folder in ("listings", "weekly"))
+            reports.reprocess(table, Listings(listed), delivered, run_no - 1, run_date.year)
+
+    today, _ = concurrently(spark, lambda: Listings(_files(tables, "listings")), run_before)
+    return reports.reprocess(table, today, _files(tables, "weekly"), run_no, run_date.year)
 
 
 def box_office_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concilio.functions.text import fold_text
 from concilio.functions.titles import front_article, report_file_name, title_key
 from concilio.operators.aggregates import first_per_key, value_counts
+from concilio.operators.indel_join import best_indel_match
 from concilio.operators.lookup import attach
 from concilio.plans.box_office.listings import Listings
 from concilio.sources.delimited import Field, Layout, malformed, well_formed
 from concilio.sources.sinks import write_tables
 from concilio.sources.versioned import VersionedTable
-from concilio.workspace import checkpoint
+from concilio.workspace import checkpoint, checkpoint_all
 
 YEAR = 2025
 # A report's status, as the team's sheets spell it.
 DELIVERED, PENDING = "descargado", "no se descargo"
+MISNAMED_FROM = 90
 
 REPORT = Layout(
     [
@@ -55,10 +58,30 @@ def titles_with(status: DataFrame, wanted: str) -> DataFrame:
 def write_status(listings: Listings, report_files: DataFrame, out_dir: str, year: int = YEAR) -> DataFrame:
     """Write the done and the pending titles as separate lists, and return the status of every record."""
     status = file_status(listings, report_files, year)
-    write_tables({"done_titles": titles_with(status, DELIVERED), "pending_titles": titles_with(status, PENDING)}, out_dir)
+    lists = {"done_titles": titles_with(status, DELIVERED), "pending_titles": titles_with(status, PENDING)}
+    write_tables(lists, out_dir)
     return status
 
 
+def misnamed_reports(
+    listings: Listings, report_files: DataFrame, year: int = YEAR, threshold: float = MISNAMED_FROM
+) -> DataFrame:
+    """For each pending title, the most similar delivered file that no title expects, as ``delivered_as``.
+
+    Such a report needs renaming, not fetching. Names are compared by their letters and digits alone.
+    """
+    stem = F.regexp_replace("file_name", rf"(?i)_{year}\.csv\z", "")
+    plain = F.regexp_replace(fold_text(stem), r"[^\p{L}\p{N}]+", "")
+    status = file_status(listings, report_files, year)
+    unexpected = report_files.select("file_name").subtract(status.select("file_name").distinct())
+    offered = unexpected.select(plain.alias("name"), F.col("file_name").alias("tie_order"))
+    pending, candidates = checkpoint_all(
+        titles_with(status, PENDING).withColumn("name", plain), first_per_key(offered, ["name"], ["tie_order"])
+    )
+    best = best_indel_match(pending.frame.select("name"), candidates, threshold)
+    return pending.frame.join(best, "name").selectExpr("title", "file_name", "tie_order AS delivered_as", "score")
+
+
 def ingest(listings: Listings, report_files: DataFrame, out_dir: str, year: int = YEAR) -> DataFrame:
     """Stack the listed titles' reports into the year's table and return it.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from concilio.functions.names import match_key
 from concilio.operators.aggregates import first_per_key, nulls_last
 from concilio.operators.columns import drop_blank, resolve_columns
+from concilio.operators.lookup import attach
 from concilio.sources.delimited import Field, Layout
 from concilio.sources.sinks import write_tables
+from concilio.workspace import checkpoint
 
 NAMES = ("brand_alias", "clean_brand", "advertiser")
 
@@ -66,6 +68,21 @@ def match_candidates(master: DataFrame) -> DataFrame:
     return first_per_key(scoped, ["match_scope", "name"], ["kind != 'alias'", "row_id"]).drop("kind", "row_id")
 
 
+def alias_conflicts(master: DataFrame) -> DataFrame:
+    """The rows that matching ignores for an earlier one with their alias key, although the two disagree."""
+    keyed = checkpoint(
+        _keyed(master)
+        .where("alias_key != ''")
+        .withColumns({"clean_key": match_key("clean_brand"), "advertiser_key": match_key("advertiser")})
+    ).frame
+    in_force = keyed.groupBy("alias_key").agg(F.expr("min_by(struct(* EXCEPT (alias_key)), row_id) AS kept"))
+    return (
+        attach(keyed, in_force, ["alias_key"], "inner")
+        .where("clean_key != kept.clean_key OR advertiser_key != kept.advertiser_key")
+        .selectExpr("alias_key", "row_id", *NAMES, *(f"kept.{name} AS kept_{name}" for name in ("row_id", *NAMES[1:])))
+    )
+
+
 def learn_aliases(known: DataFrame, alias_matches: DataFrame, modes: Sequence[str]) -> DataFrame:
     """For each ``learn_mode``, the ``aliases`` of a master together with the spellings that mode accepts.
 

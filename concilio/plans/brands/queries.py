@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +62,11 @@ def brand_master_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.master_index(Tables(spark, data_dir)["brand_master"])
 
 
+def brand_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the master rows that an earlier, disagreeing row with the same alias silently overrules."""
+    return master.alias_conflicts(Tables(spark, data_dir)["brand_master"])
+
+
 def brand_fuzzy_match(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Show each inexact name's fuzzy winner and whether the guard accepts it."""
     tables = Tables(spark, data_dir)
@@ -104,10 +109,12 @@ def brand_alias_match(
     )
 
 
-def brand_learn_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the master as each learning mode would leave it, one folder per mode."""
+def brand_learn_aliases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, modes: Sequence[str] = tuple(master.LEARN_MODES)
+) -> DataFrame:
+    """Write the master as each of the chosen learning modes leaves it, one folder per mode."""
     matches, known = _alias_matches(Tables(spark, data_dir))
-    learned = master.learn_aliases(known.frame, matches, list(master.LEARN_MODES))
+    learned = master.learn_aliases(known.frame, matches, modes)
     path = f"{output_folder(spark, out_dir)}/learned_masters"
     return write_table(learned, path, partition_by=["learn_mode"]).select(*learned.columns)
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from concilio.operators.intersection import Postings
 from concilio.plans.catalog import consensus, mapping, model, refresh, rules
 from concilio.services.search import RecordedSearch, Search
 from concilio.sources.landing import current_files, deliveries
@@ -65,9 +66,9 @@ def catalog_id_mapping(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def catalog_mapping_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add new programs and series to the published mapping."""
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/published_mapping")
-    merged, _ = refresh.append_new(*_published_and_fresh(Tables(spark, data_dir), table))
-    return table.replace(merged)
+    out_dir = output_folder(spark, out_dir)
+    published, fresh = _published_and_fresh(Tables(spark, data_dir), out_dir)
+    return refresh.append_to_table(published, fresh, out_dir)
 
 
 def catalog_mapping_refresh(
@@ -75,10 +76,11 @@ def catalog_mapping_refresh(
 ) -> DataFrame:
     """Append new content, search for the missing ids, and publish the mapping and its replica."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    table = VersionedTable(spark, f"{out_dir}/published_mapping")
-    destinations = [table, VersionedTable(spark, f"{out_dir}/replica_mapping")]
+    published, fresh = _published_and_fresh(tables, out_dir)
+    destinations = [published, VersionedTable(spark, f"{out_dir}/replica_mapping")]
     search = search or RecordedSearch(tables["search_results"])
-    return refresh.refresh_mapping(*_published_and_fresh(tables, table), search, destinations, out_dir)
+    run_id = f"after_version_{published.latest()}"
+    return refresh.refresh_mapping(published.read(), fresh, search, destinations, out_dir, run_id)
 
 
 def catalog_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def _evidence(tables: Tables) -> mapping.Evidence:
     return mapping.Evidence.gather(tables["titles"], tables["people"], tables["id_claims"])
 
 
-def _open_programs_and_votes(tables: Tables) -> tuple[DataFrame, consensus.Postings]:
+def _open_programs_and_votes(tables: Tables) -> tuple[DataFrame, Postings]:
     programs, evidence = tables["programs"], _evidence(tables)
     films = rules.rule_matches(programs, evidence.offers).where(rules.IS_FILM)
     return consensus.open_programs(programs, films), evidence.claimed
@@ -120,19 +122,21 @@ def _evidence_and_overrides(tables: Tables) -> list[mapping.Evidence | Checkpoin
     return concurrently(tables.spark, lambda: _evidence(tables), overrides)
 
 
-def _published_and_fresh(tables: Tables, table: VersionedTable) -> list[DataFrame | Checkpoint]:
+def _published_and_fresh(tables: Tables, out_dir: str) -> tuple[VersionedTable, Checkpoint]:
+    published = VersionedTable(tables.spark, f"{out_dir}/published_mapping")
     programs, sources = tables["programs"], _evidence_and_overrides(tables)
 
-    def published() -> DataFrame:
-        if table.exists():
-            return table.read()
-        earlier = programs.where(f"added_at < TIMESTAMP_NTZ '{FIRST_PUBLISHED}'")
-        return table.replace(mapping.id_mapping(earlier, *sources))
+    def publish_first() -> None:
+        if not published.exists():
+            earlier = programs.where(f"added_at < TIMESTAMP_NTZ '{FIRST_PUBLISHED}'")
+            published.replace(mapping.id_mapping(earlier, *sources))
 
-    return concurrently(tables.spark, published, lambda: checkpoint(mapping.id_mapping(programs, *sources)))
+    fresh, _ = concurrently(tables.spark, lambda: checkpoint(mapping.id_mapping(programs, *sources)), publish_first)
+    return published, fresh
 
 
 def _refreshed(tables: Tables) -> DataFrame:
-    scratch = VersionedTable(tables.spark, output_folder(tables.spark))
-    merged, _ = refresh.append_new(*_published_and_fresh(tables, scratch))
+    """What a first refresh would publish."""
+    published, fresh = _published_and_fresh(tables, output_folder(tables.spark))
+    merged, _ = refresh.append_new(published.read(), fresh)
     return refresh.search_missing_ids(merged, RecordedSearch(tables["search_results"]))

@@ -15,9 +15,10 @@ from concilio.operators.lookup import attach
 from concilio.operators.ordering import number_rows
 from concilio.plans.catalog.mapping import MAPPING_COLUMNS
 from concilio.services.search import SITE_NAME, Search, Stage, resumable
-from concilio.sources.sinks import CSV_OPTIONS, Destination, publish
+from concilio.sources.sinks import CSV_OPTIONS, Destination, publish, write_table
+from concilio.sources.versioned import VersionedTable
 from concilio.sources.warehouse import Connection
-from concilio.workspace import Checkpoint, checkpoint
+from concilio.workspace import Checkpoint, checkpoint, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,14 @@ def append_new(published: DataFrame, fresh: DataFrame | Checkpoint) -> tuple[Dat
     return merged, counts
 
 
+def append_to_table(table: VersionedTable, fresh: DataFrame | Checkpoint, out_dir: str) -> DataFrame:
+    """Merge a fresh mapping into the stored one, write how many programs and series were new, and read it back."""
+    merged, counts = append_new(table.read(), fresh)
+    report = table.spark.sql("SELECT bigint(:program_id) AS new_programs, bigint(:series_id) AS new_series", counts)
+    steps = (partial(table.replace, merged), partial(write_table, report, f"{out_dir}/new_content"))
+    return concurrently(table.spark, *steps)[0]
+
+
 def search_missing_ids(mapping: DataFrame, search: Search, stage_dir: str | None = None) -> DataFrame:
     """Fill the null ids from web searches, and add ``id_source``: 'mapping', the stage, or null.
 
@@ -72,13 +81,15 @@ def refresh_mapping(
     search: Search,
     destinations: Sequence[Destination],
     out_dir: str,
+    run_id: str,
 ) -> DataFrame:
     """Append, search, and publish to ``destinations`` and to a Parquet and a CSV copy in ``out_dir``.
 
     One destination may be the table that ``published`` reads; none is touched before the rows are complete.
+    A restart with the same ``run_id`` repeats no search; a later refresh tries the missing ids anew.
     """
     merged, _ = append_new(published, fresh)
-    completed = search_missing_ids(merged, search, f"{out_dir}/search_stages")
+    completed = search_missing_ids(merged, search, f"{out_dir}/search_stages/{run_id}")
     copies = [
         Connection("parquet", {"path": out_dir}).table("id_mapping_parquet"),
         Connection("csv", {"path": out_dir, **CSV_OPTIONS}).table("id_mapping_csv"),

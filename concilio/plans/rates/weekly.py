@@ -65,7 +65,8 @@ def history(
 ) -> DataFrame:
     """One row per Monday and pair, from the Monday's last good payload, with the change since the row before."""
     good = with_payload(_monday_calls(calls, year, run_date)).where("succeeded")
-    latest = last_per_key(good.selectExpr("date(request) AS week_date", *CALL_ORDER, "reply"), ["week_date"], CALL_ORDER)
+    dated = good.selectExpr("try_cast(request AS date) AS week_date", *CALL_ORDER, "reply")
+    latest = last_per_key(dated, ["week_date"], CALL_ORDER)
     rates = (
         quotes(latest, "week_date")
         .where(F.expr("rate IS NOT NULL") & F.col("currency").isin(*currencies))

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concilio.operators.ordering import page
 from concilio.plans.retail import dashboard, datasets
+from concilio.plans.retail.dashboard import DATE_RANGE, Dashboard, DateRange
 from concilio.sources.tables import Tables
+from concilio.workspace import output_folder
+
+
+def retail_dashboard_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_range: DateRange = DATE_RANGE
+) -> DataFrame:
+    """Write every widget of the dashboard for one date range."""
+    tables = Tables(spark, data_dir)
+    board = Dashboard(tables["orders"], tables["lineitem"], tables["customer"], tables["nation"], tables["region"])
+    return board.refresh(output_folder(spark, out_dir), date_range)
 
 
 def retail_headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

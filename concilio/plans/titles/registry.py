@@ -65,8 +65,10 @@ def remap_resolution(titles: DataFrame) -> DataFrame:
     current = titles.where("remapped_to IS NULL").select("title_id")
     ends = chain_ends(titles.where("remapped_to IS NOT NULL").selectExpr("title_id AS source", "remapped_to AS target"))
     status = "CASE WHEN target IS NULL THEN 'cycle' WHEN title_id IS NULL THEN 'dangling' ELSE 'remapped' END"
-    replaced = ends.join(current, F.expr("target = title_id"), "left").selectExpr("source", status, "target", "int(hops)")
-    return current.selectExpr("title_id", "'current' AS status", "title_id AS final_id", "0 AS hops").union(replaced)
+    replaced = ends.join(current, F.expr("target = title_id"), "left")
+    return current.selectExpr("title_id", "'current' AS status", "title_id AS final_id", "0 AS hops").union(
+        replaced.selectExpr("source", status, "target", "int(hops)")
+    )
 
 
 def regional_ids(wanted: DataFrame, titles: DataFrame) -> DataFrame:
@@ -95,7 +97,9 @@ def propose_registry_titles(wanted: DataFrame, titles: DataFrame, threshold: flo
     )
     keyed, candidates = checkpoint_all(distinct_titles(wanted), first_per_key(originals, ["name"], ["tie_order"]))
     best = best_indel_match(keyed.frame.select("name"), candidates, threshold, _SIMILAR_TITLES)
-    return keyed.frame.join(best, "name", "left").selectExpr("title", "tie_order AS title_id", "original_title", "score")
+    return keyed.frame.join(best, "name", "left").selectExpr(
+        "title", "tie_order AS title_id", "original_title", "score"
+    )
 
 
 def offered_seasons(

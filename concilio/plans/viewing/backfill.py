@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from concilio.functions.numbers import year_text
 from concilio.functions.text import WHITE_SPACE, first_non_blank

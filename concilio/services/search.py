@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilio.functions.titles import ID_RULES, title_id_in
@@ -107,20 +107,20 @@ class LiveSearch:
         unresolved = stored.frame
         results = empty_table(variants.sparkSession, SCHEMAS["search_results"])
         for stage in stages:
-            service = self._service(stored.frame, stage)
+            service = self._service(variants.sparkSession, stage)
             most = stored.measures["most"]
             for variant_no in range(1, min(most, stage.max_variants or most) + 1):
-                service.ask(unresolved.where(f"variant_no = {variant_no}").selectExpr("query_text AS request"))
                 tried = unresolved.where(f"variant_no = {variant_no}")
+                service.ask(tried.selectExpr("query_text AS request"))
                 found = RecordedSearch(_results(service, stage)).first_ids(tried, keys, [stage], id_rule)
                 unresolved = checkpoint(join_on(unresolved, found, keys, "left_anti", null_safe=True)).frame
             results = results.unionByName(_results(service, stage))
         return RecordedSearch(results).first_ids(stored.frame, keys, stages, id_rule)
 
-    def _service(self, variants: DataFrame, stage: Stage) -> LiveService:
+    def _service(self, spark: SparkSession, stage: Stage) -> LiveService:
         search = self.providers[stage.provider]
         return LiveService(
-            variants.sparkSession,
+            spark,
             lambda query_text: (200, json.dumps(list(search(query_text)))),
             f"{self.log_dir}/{stage.provider}{stage.attempt}",
             self.calls_per_minute,

@@ -17,6 +17,8 @@ from concilio.functions.dates import month_day_year
 from concilio.functions.numbers import plain_number
 from concilio.functions.text import WHITE_SPACE
 
+# The lines after any byte-order mark. A file that was cut may end in half a CRLF.
+_LINES = r"split(regexp_replace(file_text, r'^\x{FEFF}', ''), r'\r?\n|\r\z')"
 # One field with the comma before it: in double quotes, with inner quotes doubled, or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?![^,])|[^,]*)'
 
@@ -86,7 +88,7 @@ class Layout:
         header_line = f"get(lines, {self.preamble_lines})"
         required = [f"place_{number} > 0" for number, field in enumerate(self.fields) if field.required]
         return (
-            files.selectExpr("*", r"split(regexp_replace(file_text, r'^\x{FEFF}', ''), r'\r?\n') AS lines")
+            files.selectExpr("*", f"{_LINES} AS lines")
             .selectExpr("*", f"transform({_cells(header_line)}, cell -> {_unquoted('cell')}) AS headers")
             .selectExpr("*", f"transform(headers, name -> lower(btrim(name, '{WHITE_SPACE}'))) AS names")
             .withColumns({f"place_{number}": _place(field) for number, field in enumerate(self.fields)})

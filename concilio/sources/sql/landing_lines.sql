@@ -1,7 +1,7 @@
 -- Every non-empty line below the header of a current file, split into cells, with the header's tidied names.
 WITH texts AS (
     SELECT folder, file_id, file_name, CASE folder WHEN 'listings' THEN 3 WHEN 'weekly' THEN 4 ELSE 1 END AS header_no,
-           regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+           regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n|\r$') AS lines
     FROM current_landing_files
 ), numbered AS (
     SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM texts

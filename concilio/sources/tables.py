@@ -51,7 +51,7 @@ SCHEMAS = {
     "lineitem": """
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
         l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,
-        l_shipdate timestamp_ntz""",
+        l_shipdate timestamp_ntz, l_shipmode string""",
 }
 
 

@@ -33,7 +33,7 @@ class _Versions:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def _latest(self) -> int:
+    def latest(self) -> int:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.path}")
@@ -48,7 +48,7 @@ class VersionedTable(_Versions):
     """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._folder(self._latest()))
+        return self.spark.read.parquet(self._folder(self.latest()))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be derived from the present version, and return them as read back."""
@@ -67,7 +67,7 @@ class UpsertTable(_Versions):
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        return self._as_of(self._latest()).drop("batch_id")
+        return self._as_of(self.latest()).drop("batch_id")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a micro-batch of at most one row per key. A batch that is replayed is stored only once."""

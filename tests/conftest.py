@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("concilio-tests", "local[4]", config)

@@ -4,6 +4,8 @@ import math
 from datetime import datetime, timedelta, timezone
 from itertools import zip_longest
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from concilio.sources.tables import SCHEMAS
@@ -20,10 +22,10 @@ def table(spark, name, rows, **shared):
     def complete(number, row):
         assert set(row) | set(shared) <= set(schema.names), f"unknown column in {row}"
         defaults = dict.fromkeys(_COUNTED, number) | dict.fromkeys(_TIMED, START + timedelta(minutes=number))
-        values = defaults | shared | row
-        return [values.get(column) for column in schema.names]
+        return defaults | shared | row
 
-    return spark.createDataFrame([complete(number, row) for number, row in enumerate(rows, 1)], schema)
+    completed = [complete(number, row) for number, row in enumerate(rows, 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(completed, to_arrow_schema(schema)), schema)
 
 
 def records(result):
@@ -64,7 +66,8 @@ def _plain(value):
 
 
 def _order(row):
-    return [(0, 0) if value is None else (1, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
+    rounded = [float(f"{value:.7g}") if isinstance(value, float) else value for value in row]
+    return [(0, 0) if value is None else (1, value) for value in rounded]
 
 
 def _close(one, other):

@@ -115,7 +115,8 @@ def test_learning_runs_along_a_chain_of_spellings(spark, tmp_path):
 
 
 def test_unmatched_rows_are_recognised_in_edited_tables(spark):
-    marks = [("brand", "COINCIDE", "EXACTA"), (None, "", ""), ("brand", " nuevo/revisar", ""), ("brand", "", "Sin Match ")]
+    marks = [("brand", "COINCIDE", "EXACTA"), (None, "", "")]
+    marks += [("brand", " nuevo/revisar", ""), ("brand", "", "Sin Match ")]
     assert matching.unmatched(spark.createDataFrame(marks, ["match_scope", "decision", "label"])).count() == 3
 
 
@@ -178,7 +179,8 @@ def test_requests_hold_instructions_examples_and_cases_in_order(spark, matches,
 
 
 def test_sheets_that_do_not_fit_are_reported_with_their_headers(spark, tmp_path):
-    sheets = [("good", "Grupo anunciante,Marca limpia, marca\nHalden,Norvik,norvik\nx,y, \n"), ("bad", "MARCA,Notas\na,b")]
+    good = "Grupo anunciante,Marca limpia, marca\nHalden,Norvik,norvik\nx,y, \n"
+    sheets = [("good", good), ("bad", "MARCA,Notas\na,b")]
     rows = master.import_sheets(spark.createDataFrame(sheets, ["file_name", "file_text"]), str(tmp_path))
     assert tuples(rows) == [("good", 2, "norvik", "Norvik", "Halden")]
     assert tuples(spark.read.parquet(f"{tmp_path}/rejected_sheets")) == [("bad", ["MARCA", "Notas"])]

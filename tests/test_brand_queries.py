@@ -56,6 +56,16 @@ class Expected:
             for key, row in entries.items()
         ]
 
+    @cached_property
+    def brand_master_conflicts(self):
+        in_force = brands.index(self.master)["alias"]
+        return [
+            row | {"alias_key": key} | {f"kept_{name}": in_force[key][name] for name in ("row_id", *NAMES[1:])}
+            for row in self.master
+            if (key := match_key(row["brand_alias"]))
+            if any(match_key(row[name]) != match_key(in_force[key][name]) for name in NAMES)
+        ]
+
     @cached_property
     def brand_variant_collapse(self):
         return brands.variants(self.feed)

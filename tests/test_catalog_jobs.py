@@ -84,7 +84,8 @@ def test_rules_then_consensus_then_overrides(spark, either_size):
 
 def test_an_episode_under_two_agreeing_seasons_counts_once(spark):
     episodes = [("both", 1), ("both", 2), ("first", 1), ("first", 1), ("second", 2), (None, 1), (None, 3)]
-    programs = table(spark, "programs", [{"program_id": name, "season_ref": ref} for name, ref in episodes], series_id="s")
+    rows = [{"program_id": name, "season_ref": ref} for name, ref in episodes]
+    programs = table(spark, "programs", rows, series_id="s")
     claims = claims_of(spark, *agreed("x", "s", 1), *agreed("x", "s", 2), *agreed("y", "s", 2), *agreed("z", "s", 3))
     counted = consensus.series_consensus(programs, consensus.votes(claims))
     assert tuples(counted) == [("season", "s", "x", 3), ("season", "s", "y", 2), ("season", "s", "z", 0)]
@@ -92,12 +93,14 @@ def test_an_episode_under_two_agreeing_seasons_counts_once(spark):
 
 def test_verdicts_on_programs_with_several_refs(spark, either_size):
     refs = {"agreed": [0, 1, 2], "ambiguous": [0], "conflict": [0, None], "incomplete": [1], "silent": [None]}
-    programs = table(spark, "programs", [{"program_id": name, "program_ref": ref} for name in refs for ref in refs[name]])
+    rows = [{"program_id": name, "program_ref": ref} for name in refs for ref in refs[name]]
+    programs = table(spark, "programs", rows)
     claims = claims_of(
         spark,
         *agreed("x", "ambiguous", 0),
         *agreed("y", "ambiguous", 0),
-        *[("a", "z", "agreed"), ("b", "z", 1), ("c", "z", 2), ("b", "x", 1), ("a", "", "conflict"), ("a", None, "silent")],
+        *[("a", "z", "agreed"), ("b", "z", 1), ("c", "z", 2), ("b", "x", 1)],
+        *[("a", "", "conflict"), ("a", None, "silent")],
     )
     assert tuples(consensus.source_conflicts(programs, claims)) == [
         ("agreed", 1, 3, 3, 1, "agreed"),
@@ -126,13 +129,16 @@ def test_a_stopped_refresh_keeps_the_old_mapping_and_resumes(spark, tmp_path):
     old = published.replace(mapping_of(spark, ("p1", None, "Kept", "by hand"), ("p2", None, "Old", None)))
     fresh = mapping_of(spark, ("p1", None, "Changed", "tt1"), ("p3", "s3", "New", None), ("p4", None, "Lost", None))
 
+    def run(search):
+        return refresh.refresh_mapping(published.read(), fresh, search, [published, replica], str(tmp_path), "today")
+
     first_results = results(("Old", "a", 1, 2, "/tt_too_deep/"), ("Old", "b", 1, 2, "/title/tt2/"))
     with pytest.raises(ConnectionError):
-        refresh.refresh_mapping(published.read(), fresh, FailingRetry(first_results), [published, replica], str(tmp_path))
+        run(FailingRetry(first_results))
     assert tuples(published.read()) == tuples(old)
 
     later_results = results(("New", "a", 1, 1, "/tt_asked_again"), ("New", "a", 2, 1, "/tt3"))
-    final = refresh.refresh_mapping(published.read(), fresh, RecordedSearch(later_results), [published, replica], str(tmp_path))
+    final = run(RecordedSearch(later_results))
     assert tuples(final, "title", "external_id", "is_new", "id_source") == [
         ("Kept", "by hand", False, "mapping"),
         ("Lost", None, True, None),

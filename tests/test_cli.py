@@ -38,7 +38,7 @@ def test_a_query_without_outputs_of_its_own_is_written_under_its_name(spark, tmp
     assert tuples(written, "week_date", "status") == [(date(2025, 1, 6), "missing")]
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["brand_standardize", "--data=.", "--out=.", "--set", "typo=1"]])
+@pytest.mark.parametrize("arguments", [["no_such_job"], ["brand_standardize", "--data=.", "--out=.", "--set=typo=1"]])
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments)

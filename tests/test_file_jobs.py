@@ -71,7 +71,8 @@ def test_reprocessing_reloads_only_what_is_due_and_can_be_repeated(spark, tmp_pa
     new = {f"{title}_2025.csv": report("5,5") for title in ("Same", "Grown", "Gone", "Late")}
     for _ in range(2):
         rows = reports.reprocess(stored, Listings(files(spark, pages)), files(spark, new), run_no=2)
-        assert tuples(rows, "title", "week_no", "run_no") == [("Grown", 5, 2), ("Late", 5, 2), ("Same", 1, 1), ("Same", 2, 1)]
+        weeks = tuples(rows, "title", "week_no", "run_no")
+        assert weeks == [("Grown", 5, 2), ("Late", 5, 2), ("Same", 1, 1), ("Same", 2, 1)]
 
 
 def test_market_shares_with_unknown_distributors_and_empty_markets(spark):

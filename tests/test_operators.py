@@ -103,14 +103,16 @@ def test_snapshot_diff_tells_absent_from_null(spark):
 
 def test_a_row_with_two_new_keys_is_new_once(spark, either_size):
     existing = spark.createDataFrame([("p1", "s1")], "p string, s string")
-    fresh = spark.createDataFrame([("p1", "s1"), ("p2", "s2"), ("p3", "s1"), (None, None), (None, "s1")], existing.schema)
+    keys = [("p1", "s1"), ("p2", "s2"), ("p3", "s1"), (None, None), (None, "s1")]
+    fresh = spark.createDataFrame(keys, existing.schema)
     rows, counts = changes.rows_with_new_keys(fresh, existing, ["p", "s"])
     assert (tuples(rows), counts) == ([("p2", "s2"), ("p3", "s1")], {"p": 2, "s": 1})
 
 
 def test_only_an_accepted_row_takes_up_its_unique_value(spark, either_size):
     values = [(None, "a"), ("ok", "a"), ("too long", "a"), ("ok", None), ("ok", None), ("ok", "old"), ("ok", "A")]
-    rows = spark.createDataFrame([(place, *row) for place, row in enumerate(values)], "place int, name string, code string")
+    numbered = [(place, *row) for place, row in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "place int, name string, code string")
     stored = spark.createDataFrame([("old",), (None,)], "code string")
     checked = Constraints(["name"], {"name": 2}, unique="code").check(rows, ["place"], stored)
     expected = [["name_null"], [], ["name_too_long", "code_duplicate"], [], [], ["code_duplicate"], []]

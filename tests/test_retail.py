@@ -16,7 +16,7 @@ def dashboard(spark):
     lines = [{"l_orderkey": key, "l_suppkey": key, "l_shipdate": day} for key, day in enumerate(days)]
     return Dashboard(
         table(spark, "orders", rows, o_custkey=1, o_totalprice=5.0),
-        table(spark, "lineitem", lines * 2, l_extendedprice=100.0, l_discount=0.5).selectExpr("*", "'AIR' AS l_shipmode"),
+        table(spark, "lineitem", lines * 2, l_extendedprice=100.0, l_discount=0.5, l_shipmode="AIR"),
         table(spark, "customer", [{"c_custkey": 1, "c_nationkey": 0}]),
         table(spark, "nation", [{"n_nationkey": 0, "n_name": "PERU"}]),
         table(spark, "region", [{"r_regionkey": 0}]),

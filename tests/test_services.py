@@ -82,7 +82,7 @@ def test_a_reply_answers_only_its_own_cases_and_each_once(spark):
         return {"request": request, "reply": reply}
 
     calls = [
-        call({0: "old", 1: "twice"}, 'Sure: [7, {"id": 1, "brand": "A", "confidence": "0.5"}, {"id": 1, "brand": "B"}]'),
+        call({0: "old", 1: "twice"}, 'Sure: [7, {"id": 1, "brand": "A", "confidence": "0.5"}, {"id": 1}]'),
         call({1: "silent", 2: "old"}, '[{"id": 2, "brand": 5, "confidence": "alta"}, {"id": 9, "brand": "stray"}]'),
         call({0: "failed"}, "No puedo."),
         {"request": "not a list", "reply": "[]"},
@@ -136,7 +136,8 @@ def test_a_live_resolver_hears_of_each_unmatched_brand_once(spark, tmp_path, ask
 
 
 def test_a_live_resolver_sees_the_suggestions(spark, tmp_path, model):
-    review = spark.createDataFrame([(None, "0.8", "Norvik")], "feed_advertiser string, feed_brand string, suggestion string")
+    columns = "feed_advertiser string, feed_brand string, suggestion string"
+    review = spark.createDataFrame([(None, "0.8", "Norvik")], columns)
     resolved = enrichment.resolve_suggestions(review, live(spark, model, tmp_path), str(tmp_path))
     assert tuples(resolved) == [("", "0.8", "Norvik", "", "Norvik", 0.8, "")]
 
@@ -178,11 +179,13 @@ def test_fetching_carries_on_after_failures_and_keeps_what_it_got(spark, tmp_pat
             raise TimeoutError("Timed out\nat step 7")
         return (None, None) if title == "Mute" else (200, f"report of {title}")
 
-    pending = spark.createDataFrame([(title, f"{title}.csv") for title in ("Fine", "Flaky", "Mute")], ["title", "file_name"])
+    titles = [(title, f"{title}.csv") for title in ("Fine", "Flaky", "Mute")]
+    pending = spark.createDataFrame(titles, ["title", "file_name"])
     service = live(spark, portal, tmp_path, max_attempts=1)
     for day, flaky in ((1, "Error: Timed out"), (2, "Archivo guardado")):
         log = fetch_reports(pending, service, str(tmp_path), date(2025, 5, day))
-        assert dict(tuples(log, "title", "status")) == {"Fine": "Archivo guardado", "Flaky": flaky, "Mute": "Error: no reply"}
+        statuses = dict(tuples(log, "title", "status"))
+        assert statuses == {"Fine": "Archivo guardado", "Flaky": flaky, "Mute": "Error: no reply"}
         assert (tmp_path / f"fetch_log_2025-05-0{day}").exists()
     assert asked.entries().count("Fine") == 1
     stored = tuples(spark.read.parquet(f"{tmp_path}/fetched_reports"), "file_name", "file_text")
@@ -201,7 +204,8 @@ def test_rates_are_fetched_up_to_the_run_date_and_gaps_are_reported(spark, tmp_p
     assert not (tmp_path / "weekly_rate_history").exists()
 
     history = weekly.build_history(service, str(tmp_path), run_date=run_date, currencies=["MXN", "BRL"])
-    assert tuples(history, "pair", "rate", "ts_local", "delta") == [("USDBRL", 6.0, None, None), ("USDBRL", 20.0, None, 14.0)]
+    rates = tuples(history, "pair", "rate", "ts_local", "delta")
+    assert rates == [("USDBRL", 6.0, None, None), ("USDBRL", 20.0, None, 14.0)]
     wide = tuples(spark.read.parquet(f"{tmp_path}/weekly_change_wide"))
     assert wide == [(date(2025, 1, 6), None, None), (date(2025, 1, 20), 233.333, None)]
     gaps = tuples(spark.read.parquet(f"{tmp_path}/failed_mondays"))

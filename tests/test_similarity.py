@@ -23,7 +23,8 @@ def crowd(seed, size=150):
     words = ["".join(dice.choices("ABCDEFGH1É", k=dice.randint(1, 11))) for _ in range(25)]
     names = {"", " ", "A", "🛒", " ".join(words), " ".join(words[:14])}
     while len(names) < size:
-        name = list(dice.choice(sorted(names)) if dice.random() < 0.8 else " ".join(dice.sample(words, dice.randint(1, 4))))
+        is_variant = dice.random() < 0.8
+        name = list(dice.choice(sorted(names)) if is_variant else " ".join(dice.sample(words, dice.randint(1, 4))))
         for _ in range(dice.randint(0, 2 + len(name) // 6)):
             place = dice.randint(0, len(name))
             name[place : place + dice.randint(0, 1)] = dice.choices("ABCDEFGH ", k=dice.randint(0, 1))

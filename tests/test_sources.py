@@ -26,7 +26,7 @@ def test_each_file_is_read_by_its_own_header(spark):
     delivered = files(
         spark,
         quoted='\N{BYTE ORDER MARK}note\r\n" Title ",COUNT\r\n"a, ""b""",1\r\n\r\n"",x\r\n pad ,\r\nonly\r\n5" disk,2',
-        reordered="\nday,extra,title\n1/2/2025,,c\n1/2/2025,,c\n,,,\n",
+        reordered="\nday,extra,title\n1/2/2025,,c\n1/2/2025,,c\n,,,\r",
         html="<html>\n<p>Session expired</p>\n</html>",
         short="note",
         missing=None,
@@ -40,7 +40,8 @@ def test_each_file_is_read_by_its_own_header(spark):
         ("reordered", 4, date(2025, 1, 2), "c", None),
     ]
     assert tuples(malformed(LAYOUT.lines(delivered))) == [("quoted", 7, "only"), ("reordered", 5, ",,,")]
-    assert tuples(LAYOUT.unreadable(delivered)) == [("html", ["<p>Session expired</p>"]), ("missing", None), ("short", None)]
+    headers = dict(tuples(LAYOUT.unreadable(delivered)))
+    assert headers == {"html": ["<p>Session expired</p>"], "missing": None, "short": None}
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

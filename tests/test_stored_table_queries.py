@@ -39,7 +39,8 @@ def regional(duck):
     entries = duck.sql("SELECT title_id, unnest(alternate_titles).title FROM titles").fetchall()
     owners = grouped(entries, lambda entry: fold(entry[1]) or None)
     rows = []
-    for (title,) in duck.sql("SELECT DISTINCT title FROM viewing WHERE external_id IS NULL AND title NOTNULL").fetchall():
+    viewed = duck.sql("SELECT DISTINCT title FROM viewing WHERE external_id IS NULL AND title IS NOT NULL")
+    for (title,) in viewed.fetchall():
         ids = {title_id for title_id, _ in owners[fold(title)]}
         only = min(ids) if len(ids) == 1 else None
         rows.append({"title": title, "folded_title": fold(title), "n_ids": len(ids), "external_id": only})
@@ -49,7 +50,8 @@ def regional(duck):
 @pytest.fixture(scope="module")
 def found(duck, data_dir, regional):
     """A function from a row without an id to the id it should get, with its source."""
-    retries = with_view(data_dir, "search_results", "SELECT * REPLACE (attempt - 1 AS attempt) FROM original", "viewing")
+    second_attempts = "SELECT * REPLACE (attempt - 1 AS attempt) FROM original"
+    retries = with_view(data_dir, "search_results", second_attempts, "viewing")
     by_title = {row["title"]: (row["external_id"], "regional") for row in regional if row["external_id"]}
     by_case = {
         case_of(row): (row["external_id"], f"{row['provider']}{attempt}")

@@ -72,17 +72,20 @@ def test_only_a_newer_delivery_replaces_a_report(spark, tmp_path, deliver, run):
     assert run(queries.stream_report_arrivals).count() == 6
     second = [delivery(3, "shrinks", 5, 9), delivery(4, "breaks", 6), delivery(5, "stays", 4, 8)]
     deliver("landing_files", *second, folder="weekly")
-    assert tuples(run(queries.stream_report_arrivals), "file_name", "week_no") == [("shrinks", 9), ("stays", 1), ("stays", 2)]
+    weeks = tuples(run(queries.stream_report_arrivals), "file_name", "week_no")
+    assert weeks == [("shrinks", 9), ("stays", 1), ("stays", 2)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/unreadable_reports"), "file_name") == [("breaks",)]
 
 
 def test_a_stale_quote_counts_but_does_not_replace(spark, tmp_path, deliver, run):
     def call(call_id, second, rate):
-        return {"call_id": call_id, "reply": json.dumps({"success": True, "timestamp": second, "quotes": {"USDBRL": rate}})}
+        payload = {"success": True, "timestamp": second, "quotes": {"USDBRL": rate}}
+        return {"call_id": call_id, "reply": json.dumps(payload)}
 
     deliver("service_calls", call(5, 86_399, 0), {"call_id": 6, "reply": '{"success": tr'}, service="rates_live")
     run(queries.stream_daily_rates)
-    deliver("service_calls", call(7, 100, 1.0), call(4, 86_399, 2.0), call(8, 86_400, 3.0), call(9, 86_401, None), service="rates_live")
+    later = [call(7, 100, 1.0), call(4, 86_399, 2.0), call(8, 86_400, 3.0), call(9, 86_401, None)]
+    deliver("service_calls", *later, service="rates_live")
     days = tuples(run(queries.stream_daily_rates), "rate_date", "rate", "n_quotes")
     assert days == [(date(1970, 1, 1), 0.0, 3), (date(1970, 1, 2), 3.0, 1)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/failed_rate_calls"), "call_id") == [(6,)]

@@ -4,12 +4,13 @@ import math
 
 import pytest
 
+from concilio.plans.box_office.queries import report_misnamed_files
 from concilio.plans.catalog.model import predict_films
 from concilio.plans.catalog.queries import catalog_match_model
 from concilio.plans.titles import queries
 from concilio.sources.tables import Tables
 from concilio.sql import statements
-from tests.brute_force.text import best, grouped, indel, title_key
+from tests.brute_force.text import best, grouped, indel, title_key, unaccented
 from tests.helpers import assert_same_rows, records
 
 
@@ -51,6 +52,21 @@ def test_best_match(spark, data_dir, lists):
     assert_same_rows(queries.title_best_match(spark, data_dir), expected)
 
 
+def test_misnamed_reports(spark, data_dir, duck):
+    def plain(file_name):
+        return "".join(filter(str.isalnum, unaccented(file_name).lower().removesuffix("_2025.csv")))
+
+    status = records(duck.sql(statements()["report_file_status"]).select("title, file_name, status").distinct())
+    delivered = {name for (name,) in duck.sql("SELECT file_name FROM landing_files WHERE folder = 'weekly'").fetchall()}
+    unexpected = grouped(sorted(delivered - {row["file_name"] for row in status}), plain)
+    expected = [
+        {"title": row["title"], "file_name": row["file_name"], "delivered_as": unexpected[top[0]][0], "score": top[1]}
+        for row in status
+        if row["file_name"] not in delivered and (top := best(plain(row["file_name"]), unexpected, indel, 90))
+    ]
+    assert_same_rows(report_misnamed_files(spark, data_dir), expected)
+
+
 def test_registry_proposals_are_true_and_nearly_always_the_best(spark, data_dir, duck):
     registry = dict(duck.sql("SELECT title_id, original_title FROM titles WHERE original_title IS NOT NULL").fetchall())
     keys = {title_key(title) for title in registry.values()}
@@ -89,7 +105,7 @@ def test_film_matcher_beats_the_rules_on_held_out_labels(spark, data_dir, duck,
     predictions = catalog_match_model(spark, data_dir, str(tmp_path))
     assert_same_rows(predictions.select("program_id", "label_id", "fold"), films)
 
-    by_rules = dict(duck.sql(f"SELECT program_id, min(external_id) FROM {query('catalog_tiered_match')} GROUP BY 1").fetchall())
+    by_rules = dict(duck.sql(query("catalog_tiered_match")).aggregate("program_id, min(external_id)").fetchall())
     labelled = records(predictions.where("label_id IS NOT NULL"))
     right = sum(row["predicted_id"] == row["label_id"] for row in labelled)
     precision = right / sum(row["predicted_id"] is not None for row in labelled)
