@@ -8,11 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concilio.functions.text import word_set
 from concilio.operators.lookup import attach
-from concilio.settings import CLUSTER_TAIL_PAIRS
+from concilio.operators.token_join import TokenSetSearch
+from concilio.settings import CLUSTER_TAIL_PAIRS, CROWD_NAMES
 from concilio.workspace import Checkpoint, checkpoint
 
 
+def cluster_similar_names(names: DataFrame, threshold: float) -> DataFrame:
+    """``leader_clusters`` of distinct, weighted names by their token-set score.
+
+    A crowd of near copies would be similar in all its pairs, but pairs of two followers never matter. So
+    the best-ranked name with each crowded word goes first. If it has no better-ranked neighbour it leads,
+    and the names that it gathers need not be compared with each other.
+    """
+    stored = checkpoint(names)
+    search = TokenSetSearch(stored.frame, None, threshold)
+    heads = _heads_of_crowds(stored)
+    if heads is None:
+        return leader_clusters(stored, search.pairs(each_once=True))
+    around_heads = checkpoint(_ranked(search.pairs(left_among=heads, each_once=True), stored))
+    gathered = _led_by_top(around_heads).join(heads.hint(heads.frame.toDF("senior")), "senior", "left_semi")
+    others = checkpoint(stored.frame.select("name").subtract(gathered.select("junior")))
+    return leader_clusters(stored, search.pairs(left_among=others, each_once=True))
+
+
 def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFrame:
     """Add the ``leader`` of each ``name``, given its ``weight`` and the similar ``left_name``, ``right_name``.
 
@@ -22,12 +42,38 @@ def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFram
     Fineman and Shun 2012). Every other name then joins the best-ranked leader it is similar to.
     """
     names = checkpoint(names)
+    edges = checkpoint(_ranked(pairs, names))
+    led = (
+        _without(edges, edges.frame, "senior", _followers(edges))
+        .groupBy(F.col("junior").alias("name"))
+        .agg(F.expr("min(struct(lightness, senior)).senior AS leader"))
+    )
+    return attach(names.frame, led, ["name"]).withColumn("leader", F.expr("coalesce(leader, name)"))
+
+
+def _heads_of_crowds(names: Checkpoint) -> Checkpoint | None:
+    crowd = CROWD_NAMES.of(names.frame.sparkSession)
+    if names.rows <= crowd:
+        return None
+    heads = checkpoint(
+        names.frame.withColumn("word", F.explode(word_set("name")))
+        .groupBy("word")
+        .agg(F.expr("count(*) AS names"), F.expr("min(struct(-weight, name)).name AS name"))
+        .where(f"names > {crowd}")
+        .select("name")
+        .distinct()
+    )
+    return heads if heads.rows else None
+
+
+def _ranked(pairs: DataFrame, names: Checkpoint) -> DataFrame:
+    """Each pair as its better-ranked ``senior``, that one's negated weight, and its ``junior``."""
 
     def ranks(side: str) -> DataFrame:
         rank = f"struct(-weight AS lightness, name) AS {side}_rank"
         return names.hint(names.frame.selectExpr(f"name AS {side}_name", rank))
 
-    edges = checkpoint(
+    return (
         pairs.join(ranks("left"), "left_name")
         .join(ranks("right"), "right_name")
         .selectExpr(
@@ -36,12 +82,11 @@ def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFram
             "greatest(left_rank, right_rank).name AS junior",
         )
     )
-    led = (
-        _without(edges, edges.frame, "senior", _followers(edges))
-        .groupBy(F.col("junior").alias("name"))
-        .agg(F.expr("min(struct(lightness, senior)).senior AS leader"))
-    )
-    return attach(names.frame, led, ["name"]).withColumn("leader", F.expr("coalesce(leader, name)"))
+
+
+def _led_by_top(edges: Checkpoint) -> DataFrame:
+    """The edges whose senior is nobody's junior."""
+    return _without(edges, edges.frame, "senior", edges.frame.select("junior").distinct())
 
 
 def _followers(edges: Checkpoint) -> DataFrame:
@@ -53,9 +98,7 @@ def _followers(edges: Checkpoint) -> DataFrame:
     tail_pairs = CLUSTER_TAIL_PAIRS.of(edges.frame.sparkSession)
     followers = edges.frame.select("junior").limit(0)
     while edges.rows:
-        juniors = edges.frame.select("junior").distinct()
-        newly_led = _without(edges, edges.frame, "senior", juniors).select("junior").distinct()
-        decided = checkpoint(followers.union(newly_led))
+        decided = checkpoint(followers.union(_led_by_top(edges).select("junior").distinct()))
         followers = decided.frame
         open_seniors = _without(decided, edges.frame, "senior", followers)
         edges = checkpoint(_without(decided, open_seniors, "junior", followers))

@@ -45,47 +45,76 @@ def token_set_join(
 
     Both sides hold distinct values of ``name``, and meet only within equal non-null ``block`` columns.
     """
-    return _scored_pairs(left, right, threshold, block, minhash)
+    return TokenSetSearch(left, right, threshold, block, minhash).pairs()
 
 
 def token_set_pairs(names: DataFrame, threshold: float, minhash: MinHash | None = None) -> DataFrame:
     """Every similar pair of different values of ``name``, once, with ``left_name`` before ``right_name``."""
-    return _scored_pairs(names, None, threshold, (), minhash).selectExpr(
+    return TokenSetSearch(names, None, threshold, minhash=minhash).pairs(each_once=True).selectExpr(
         "least(left_name, right_name) AS left_name", "greatest(left_name, right_name) AS right_name", "score"
     )
 
 
-def _scored_pairs(
-    left: DataFrame, right: DataFrame | None, threshold: float, block: Sequence[str], minhash: MinHash | None
-) -> DataFrame:
-    check_threshold(threshold)
-    names = Names(left, right, block, _SORTED_WORDS)
-    worded = _with_words(names, threshold)
+class TokenSetSearch:
+    """Names that are prepared once, so that a loop can join one part of them after another.
+
+    Without ``right``, every name of ``left`` is on both sides.
+    """
 
-    def signed(side: str, other_side: str, spelling_signs: Column) -> DataFrame:
-        # A name offers its telling words in case it is the shorter one, and all of them in case it is not.
+    def __init__(
+        self,
+        left: DataFrame,
+        right: DataFrame | None,
+        threshold: float,
+        block: Sequence[str] = (),
+        minhash: MinHash | None = None,
+    ):
+        check_threshold(threshold)
+        self._threshold, self._minhash = threshold, minhash
+        self._names = Names(left, right, block, _SORTED_WORDS)
+        self._worded = _with_words(self._names, threshold)
+
+    def pairs(
+        self, left_among: Checkpoint | None = None, right_except: Checkpoint | None = None, each_once: bool = False
+    ) -> DataFrame:
+        """The similar pairs, optionally only of some left names and without some right ones.
+
+        With ``each_once``, two names that are both on the left pair up in one direction only, and no name
+        pairs with itself.
+        """
+        names, threshold, minhash = self._names, self._threshold, self._minhash
+        worded = self._worded
+        if left_among is not None:
+            chosen = left_among.hint(left_among.frame.selectExpr("name", "true AS chosen"))
+            worded = worded.join(chosen, "name", "left").withColumn("on_left", F.expr("on_left AND chosen IS TRUE"))
+        lefts, rights = worded.where("on_left"), worded.where("on_right")
+        if right_except is not None:
+            rights = rights.join(right_except.hint(), "name", "left_anti")
+
+        index = self._signed(lefts, "left", "right", minhash.of("text") if minhash else _pieces(threshold))
+        probes = self._signed(rights, "right", "left", minhash.of("text") if minhash else _substrings(threshold))
+        condition = f"IF(a.by_word, {may_contain(threshold)}, {may_align(threshold)})"
+        if each_once:
+            condition = f"(a.id < b.id OR NOT b.on_left) AND {condition}"
+        met = meet(index, probes, condition, self._most_index_rows())
+        pairs = names.spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"))
+        return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {threshold}D")
+
+    def _signed(self, worded: DataFrame, side: str, other_side: str, spelling_signs: Column) -> DataFrame:
+        """A name offers its telling words in case it is the shorter one, and all of them in case it is not."""
         word_signs = f"""
             concat(transform(slice(words.word, 1, telling), word -> xxhash64(word, '{side} is shorter')),
                    transform(words.word, word -> xxhash64(word, '{other_side} is shorter')))"""
-        signs = (
-            worded.where(f"on_{side}")
-            .withColumns({"word_signs": F.expr(word_signs), "spelling_signs": spelling_signs})
-            .selectExpr("*", "posexplode(concat(word_signs, spelling_signs)) AS (place, sign)")
+        signs = worded.withColumns({"word_signs": F.expr(word_signs), "spelling_signs": spelling_signs}).selectExpr(
+            "*", "posexplode(concat(word_signs, spelling_signs)) AS (place, sign)"
         )
-        return names.signed(signs, "sign", "place < size(word_signs) AS by_word")
-
-    index = signed("left", "right", minhash.of("text") if minhash else _pieces(threshold))
-    probes = signed("right", "left", minhash.of("text") if minhash else _substrings(threshold)).drop("by_word")
-    # A word gives at most two signatures and takes at least two characters.
-    most_by_word = names.left_characters
-    most_pieces = names.left_count + names.left_characters * _edits_per_character(threshold)
-    most_by_spelling = names.left_count * minhash.bands if minhash else most_pieces
-    condition = f"IF(by_word, {may_contain(threshold)}, {may_align(threshold)})"
-    if right is None:
-        condition = f"a.id < b.id AND {condition}"
-    met = meet(index, probes, condition, most_by_word + most_by_spelling)
-    pairs = names.spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"))
-    return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {threshold}D")
+        return self._names.signed(signs, "sign", "on_left", "place < size(word_signs) AS by_word")
+
+    def _most_index_rows(self) -> float:
+        count, characters = self._names.left_count, self._names.left_characters
+        pieces = count + characters * _edits_per_character(self._threshold)
+        # A word gives at most two signatures and takes at least two characters.
+        return characters + (count * self._minhash.bands if self._minhash else pieces)
 
 
 def _edits_per_character(threshold: float) -> float:

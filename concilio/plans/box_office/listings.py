@@ -1,4 +1,4 @@
-"""The daily listings of films on release. A day's snapshot arrives as several pages."""
+"""The daily listings of films on release. A day's snapshot arrives as pages, whose latest deliveries count."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from concilio.functions.dates import day_stamp, from_day_stamp
 from concilio.operators.changes import snapshot_diff
 from concilio.sources.delimited import Field, Layout, malformed, well_formed
+from concilio.sources.landing import current_files
 from concilio.sources.sinks import write_tables
 from concilio.workspace import checkpoint, concurrently
 
@@ -78,7 +79,7 @@ def compare_snapshots(listings: Listings, out_dir: str) -> DataFrame:
 
 def _lines(files: DataFrame, layout: Layout) -> DataFrame:
     day = from_day_stamp(F.regexp_extract("file_name", _PAGE_NAME, 1))
-    pages = files.select("file_name", day.alias("snapshot_date"), "file_text")
+    pages = current_files(files).select("file_name", day.alias("snapshot_date"), "file_text")
     return layout.lines(pages.where("snapshot_date IS NOT NULL"))
 
 

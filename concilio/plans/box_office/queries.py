@@ -117,4 +117,4 @@ def _files(tables: Tables, folder: str, landing_dir: str | None = None, before:
     if landing_dir:
         return landing.read_folder(tables.spark, f"{landing_dir}/{folder}")
     delivered = landing.deliveries(tables["landing_files"], folder)
-    return landing.current_files(delivered.where(f"landed_at < TIMESTAMP_NTZ '{before}'") if before else delivered)
+    return delivered.where(f"landed_at < TIMESTAMP_NTZ '{before}'") if before else delivered

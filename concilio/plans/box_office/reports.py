@@ -1,4 +1,7 @@
-"""The weekly reports, one file per listed film: which have arrived, and what they say."""
+"""The weekly reports, one file per listed film: which have arrived, and what they say.
+
+``report_files`` holds the deliveries; where a name has landed more than once, the latest counts.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from concilio.operators.indel_join import best_indel_match
 from concilio.operators.lookup import attach
 from concilio.plans.box_office.listings import Listings
 from concilio.sources.delimited import Field, Layout, malformed, well_formed
+from concilio.sources.landing import latest_deliveries
 from concilio.sources.sinks import write_tables
 from concilio.sources.versioned import VersionedTable
 from concilio.workspace import checkpoint, checkpoint_all
@@ -88,7 +92,7 @@ def ingest(listings: Listings, report_files: DataFrame, out_dir: str, year: int
     Next to it go the status table with its counts, the pending titles, and whatever could not be read.
     """
     status = file_status(listings, report_files, year)
-    files = checkpoint(_files_of(expected_reports(listings, year), report_files)).frame
+    files = _files_of(expected_reports(listings, year), report_files)
     lines = REPORT.lines(files)
     outputs = {
         f"box_office_{year}": _weekly_rows(lines),
@@ -151,8 +155,10 @@ def weekly_rows(listings: Listings, report_files: DataFrame, year: int = YEAR) -
 
 
 def _files_of(expected: DataFrame, report_files: DataFrame) -> DataFrame:
-    titles = expected.select("title", "file_name").distinct()
-    return titles.join(report_files.select("file_name", "file_text"), "file_name").select(*titles.columns, "file_text")
+    """Each title with its latest delivery, picked by id so that the texts need not be shuffled."""
+    chosen = expected.select("title", "file_name").distinct().join(latest_deliveries(report_files), "file_name")
+    files = attach(report_files, chosen.select("file_id", "title"), ["file_id"], "inner")
+    return files.select("title", "file_name", "file_text")
 
 
 def _weekly_rows(lines: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.ordering import number_rows
-from concilio.operators.token_join import token_set_join
+from concilio.operators.token_join import TokenSetSearch
 from concilio.plans.brands.feed import collapse_variants
 from concilio.plans.brands.master import conform_master, match_candidates
 from concilio.plans.brands.matching import THRESHOLD, with_guard
@@ -36,30 +37,31 @@ def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: flo
 def learn_to_fixpoint(variants: DataFrame, candidates: Checkpoint, threshold: float = THRESHOLD) -> DataFrame:
     """Each brand key that repeated matching and learning adds, with the pass and the key that brought it in.
 
-    Whatever is learned is itself a key of the feed, so one similarity join up front holds every pair that
-    any pass could need. A pass then only offers the keys learned last to their neighbours, each of which
-    remembers its best offer: a winner that the guard rejects goes on blocking weaker ones.
+    The names are prepared once. A pass then only offers the keys learned last to the names that are still
+    unknown. Each of those remembers its best offer, because a winner that the guard rejects goes on
+    blocking weaker ones.
     """
     known = candidates.frame.select("name")
     unknown = variants.selectExpr("brand_key AS name").join(candidates.hint(known), "name", "left_anti")
-    similar = token_set_join(unknown, known.union(unknown), threshold).where("left_name != right_name")
-    neighbours = checkpoint(
-        with_guard(similar).selectExpr("left_name AS brand_key", "right_name AS via_key", "score", "accepted")
-    ).frame
+    search = TokenSetSearch(known.union(unknown), unknown, threshold)
 
-    best, newest = None, candidates.hint(candidates.frame.toDF("via_key", "clean_brand", "advertiser"))
+    best, learned, newest = None, None, candidates
     for number in count(1):
-        offers = neighbours.join(newest, "via_key").selectExpr("*", f"{number} AS round_no")
-        still_open = f"NOT (accepted AND round_no < {number})"
-        contest = offers if best is None else best.frame.unionByName(offers)
+        offers = (
+            search.pairs(left_among=newest, right_except=learned)
+            .join(newest.hint(), F.expr("left_name = name"))
+            .selectExpr("left_name", "right_name", "score", "clean_brand", "advertiser", f"{number} AS round_no")
+        )
+        contest = offers if best is None else offers.unionByName(best.frame.drop("accepted"))
         best = checkpoint(
-            first_per_key(contest, ["brand_key"], [still_open, "-score", "via_key"]),
-            learned=f"count_if(accepted AND round_no = {number})",
+            with_guard(first_per_key(contest, ["right_name"], ["-score", "left_name"])),
+            just_learned=f"count_if(accepted AND round_no = {number})",
         )
-        if not best.measures["learned"]:
+        accepted = best.frame.where("accepted").withColumnRenamed("right_name", "name")
+        if not best.measures["just_learned"]:
             break
-        just_learned = best.frame.where(f"accepted AND round_no = {number}")
-        newest = best.hint(just_learned.selectExpr("brand_key AS via_key", "clean_brand", "advertiser"))
-    return best.frame.where("accepted").selectExpr(
-        "brand_key", "round_no", "via_key", "int(score) AS score", "clean_brand", "advertiser"
+        learned = best.part(accepted.select("name"))
+        newest = best.part(accepted.where(f"round_no = {number}").select(*candidates.frame.columns))
+    return accepted.selectExpr(
+        "name AS brand_key", "round_no", "left_name AS via_key", "int(score) AS score", "clean_brand", "advertiser"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from concilio.functions.names import cluster_key
 from concilio.functions.text import first_non_blank, title_case, word_set
 from concilio.operators.aggregates import first_per_key
-from concilio.operators.clustering import leader_clusters
+from concilio.operators.clustering import cluster_similar_names
 from concilio.operators.columns import with_computed
 from concilio.operators.lookup import attach
 from concilio.operators.ordering import take_first
@@ -62,12 +62,10 @@ def _pool(unclassified: DataFrame, matches: DataFrame) -> DataFrame:
 
 def cluster_names(pool: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each ``cluster_key`` of the pool with its first spelling, its weight and its ``leader_key``."""
-    names = checkpoint(
-        pool.groupBy(F.expr("cluster_key AS name")).agg(
-            F.expr("min_by(feed_brand, struct(row_id, brand_key)) AS raw_brand"), F.expr("sum(weight) AS weight")
-        )
+    names = pool.groupBy(F.expr("cluster_key AS name")).agg(
+        F.expr("min_by(feed_brand, struct(row_id, brand_key)) AS raw_brand"), F.expr("sum(weight) AS weight")
     )
-    clustered = leader_clusters(names, token_set_pairs(names.frame, threshold))
+    clustered = cluster_similar_names(names, threshold)
     return clustered.selectExpr("name AS cluster_key", "raw_brand", "weight", "leader AS leader_key")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import last_per_key
+from concilio.operators.lookup import attach
 from concilio.operators.ordering import number_rows
 from concilio.sources.paths import find_files
 
@@ -25,9 +26,14 @@ def deliveries(landing_files: DataFrame, folder: str) -> DataFrame:
     return landing_files.where(F.col("folder") == folder).drop("folder")
 
 
+def latest_deliveries(delivered: DataFrame) -> DataFrame:
+    """The time and id of the latest delivery of each file name."""
+    return last_per_key(delivered.select("file_name", *DELIVERY_ORDER), ["file_name"], DELIVERY_ORDER)
+
+
 def current_files(delivered: DataFrame) -> DataFrame:
-    """The latest delivery of each file name."""
-    return last_per_key(delivered, ["file_name"], DELIVERY_ORDER)
+    """Those deliveries with their texts. They are picked by id, so that the texts need not be shuffled."""
+    return attach(delivered, latest_deliveries(delivered).select("file_id"), ["file_id"], "left_semi")
 
 
 def inventory(landing_files: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from concilio.plans.box_office.reports import REPORT, REPORT_COLUMNS
-from concilio.sources.landing import DELIVERY_ORDER, current_files
+from concilio.sources.landing import current_files, latest_deliveries
 from concilio.sources.sinks import write_tables
 from concilio.sources.versioned import UpsertTable
 from concilio.streaming.runner import StreamJob
-from concilio.workspace import checkpoint
 
 
 def report_arrivals(delivered: DataFrame, out_dir: str) -> StreamJob:
@@ -21,10 +20,10 @@ def report_arrivals(delivered: DataFrame, out_dir: str) -> StreamJob:
     table = UpsertTable(delivered.sparkSession, f"{out_dir}/current_reports", ["file_name"])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        files = checkpoint(current_files(batch)).frame
+        files = current_files(batch)
         outputs = {"report_records": REPORT.records(files), "unreadable_reports": REPORT.unreadable(files)}
         write_tables({f"{name}/batch_id={batch_id}": rows for name, rows in outputs.items()}, out_dir)
-        table.merge(files.select("file_name", *DELIVERY_ORDER), batch_id, current_files)
+        table.merge(batch, batch_id, latest_deliveries)
 
     return StreamJob(delivered, load_batch, table)
 

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -59,6 +59,10 @@ class Checkpoint:
     def is_small(self) -> bool:
         return fits_broadcast(self.frame.sparkSession, self.size_bytes)
 
+    def part(self, derived: DataFrame) -> Checkpoint:
+        """Some of the rows or columns. The measurements carry over as upper bounds."""
+        return replace(self, frame=derived)
+
     def hint(self, derived: DataFrame | None = None) -> DataFrame:
         """The frame, or one ``derived`` from it that is no larger, marked for broadcast if it is small."""
         frame = self.frame if derived is None else derived

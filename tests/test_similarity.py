@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from concilio.operators import nearest
+from concilio.operators import clustering, nearest
 from concilio.operators.clustering import leader_clusters
 from concilio.operators.indel_join import best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
@@ -124,6 +124,22 @@ def test_clusters_equal_one_ordered_pass(spark, either_size):
     assert clustered(spark, weights, pairs) == leaders(weights, lambda *pair: pair in pairs or pair[::-1] in pairs)
 
 
+def test_a_crowd_of_near_copies_is_clustered_without_pairing_it_up(spark, monkeypatch):
+    copies = {f"VULOUVA GUAZAR SEGUROS {number}": 2 for number in range(600)}
+    # The outsider outranks the crowd's head and takes one of its members.
+    weights = {name.strip(): len(name) % 4 for name in crowd(5, size=60)} | copies | {"599": 3}
+    compared = []
+
+    def counting(names, pairs):
+        compared.append(pairs.count())
+        return leader_clusters(names, pairs)
+
+    monkeypatch.setattr(clustering, "leader_clusters", counting)
+    found = clustering.cluster_similar_names(spark.createDataFrame(list(weights.items()), ["name", "weight"]), 90)
+    assert dict(tuples(found, "name", "leader")) == leaders(weights, lambda *pair: token_set(*pair, 90) >= 90)
+    assert compared[0] < 2 * len(weights)
+
+
 def test_a_long_chain_is_clustered_in_a_few_passes(spark):
     chain = [f"N{number:04}" for number in range(3000)]
     found = clustered(spark, dict.fromkeys(chain, 1), pairwise(chain))
