@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import count
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
-from concilio.sources.sinks import write_table
-from concilio.workspace import output_folder
+from concilio.workspace import checkpoint_as_table
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -18,23 +14,20 @@ def chain_ends(links: DataFrame) -> DataFrame:
     a row jump as far as its target has come, so a chain of n links takes about log2(n) passes, and only
     unfinished rows are written again. Once a pass finishes no row, the remaining ones run in circles.
     """
-    folder = output_folder(links.sparkSession)
     reached = unfinished = links.selectExpr("source", "target", "1L AS hops", "false AS ended")
     finished = reached.limit(0)
-    for number in count():
+    while True:
         onward = reached.toDF("target", "next_target", "next_hops", "next_ended")
-        jumped = unfinished.join(onward, "target", "left").selectExpr(
-            "source",
-            "coalesce(next_target, target) AS target",
-            "hops + coalesce(next_hops, 0) AS hops",
-            "coalesce(next_ended, true) AS ended",
+        jumped = checkpoint_as_table(
+            unfinished.join(onward, "target", "left").selectExpr(
+                "source",
+                "coalesce(next_target, target) AS target",
+                "hops + coalesce(next_hops, 0) AS hops",
+                "coalesce(next_ended, true) AS ended",
+            ),
+            ended="count_if(ended)",
         )
-        progress = Observation()
-        counted = jumped.observe(progress, F.expr("count_if(ended) AS ended"), F.expr("count(*) AS rows"))
-        # A table, unlike a checkpoint, gives the next pass true sizes instead of estimates that square.
-        stored = write_table(counted, f"{folder}/pass_{number}")
-        finished, unfinished = finished.union(stored.where("ended")), stored.where("NOT ended")
+        finished, unfinished = finished.union(jumped.frame.where("ended")), jumped.frame.where("NOT ended")
         reached = finished.union(unfinished)
-        if progress.get["ended"] in (0, progress.get["rows"]):
-            break
-    return reached.selectExpr("source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")
+        if jumped.measures["ended"] in (0, jumped.rows):
+            return reached.selectExpr("source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops")

@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concilio.functions.text import word_set
 from concilio.operators.lookup import attach
-from concilio.operators.token_join import TokenSetSearch
-from concilio.settings import CLUSTER_TAIL_PAIRS, CROWD_NAMES
+from concilio.operators.token_join import TokenSetSearch, crowd_heads
+from concilio.settings import CLUSTER_TAIL_PAIRS
 from concilio.workspace import Checkpoint, checkpoint
 
 
@@ -24,7 +23,7 @@ def cluster_similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """
     stored = checkpoint(names)
     search = TokenSetSearch(stored.frame, None, threshold)
-    heads = _heads_of_crowds(stored)
+    heads = crowd_heads(stored, "weight")
     if heads is None:
         return leader_clusters(stored, search.pairs(each_once=True))
     around_heads = checkpoint(_ranked(search.pairs(left_among=heads, each_once=True), stored))
@@ -44,28 +43,13 @@ def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFram
     names = checkpoint(names)
     edges = checkpoint(_ranked(pairs, names))
     led = (
-        _without(edges, edges.frame, "senior", _followers(edges))
+        _without(edges.frame, "senior", edges.part(_followers(edges)))
         .groupBy(F.col("junior").alias("name"))
         .agg(F.expr("min(struct(lightness, senior)).senior AS leader"))
     )
     return attach(names.frame, led, ["name"]).withColumn("leader", F.expr("coalesce(leader, name)"))
 
 
-def _heads_of_crowds(names: Checkpoint) -> Checkpoint | None:
-    crowd = CROWD_NAMES.of(names.frame.sparkSession)
-    if names.rows <= crowd:
-        return None
-    heads = checkpoint(
-        names.frame.withColumn("word", F.explode(word_set("name")))
-        .groupBy("word")
-        .agg(F.expr("count(*) AS names"), F.expr("min(struct(-weight, name)).name AS name"))
-        .where(f"names > {crowd}")
-        .select("name")
-        .distinct()
-    )
-    return heads if heads.rows else None
-
-
 def _ranked(pairs: DataFrame, names: Checkpoint) -> DataFrame:
     """Each pair as its better-ranked ``senior``, that one's negated weight, and its ``junior``."""
 
@@ -86,7 +70,7 @@ def _ranked(pairs: DataFrame, names: Checkpoint) -> DataFrame:
 
 def _led_by_top(edges: Checkpoint) -> DataFrame:
     """The edges whose senior is nobody's junior."""
-    return _without(edges, edges.frame, "senior", edges.frame.select("junior").distinct())
+    return _without(edges.frame, "senior", edges.part(edges.frame.select("junior").distinct()))
 
 
 def _followers(edges: Checkpoint) -> DataFrame:
@@ -100,16 +84,15 @@ def _followers(edges: Checkpoint) -> DataFrame:
     while edges.rows:
         decided = checkpoint(followers.union(_led_by_top(edges).select("junior").distinct()))
         followers = decided.frame
-        open_seniors = _without(decided, edges.frame, "senior", followers)
-        edges = checkpoint(_without(decided, open_seniors, "junior", followers))
+        edges = checkpoint(_without(_without(edges.frame, "senior", decided), "junior", decided))
         if 0 < edges.rows <= tail_pairs:
             return followers.union(_followers_in_rank_order(edges.frame))
     return followers
 
 
-def _without(bound: Checkpoint, edges: DataFrame, end: str, names: DataFrame) -> DataFrame:
-    """The edges whose ``end`` is not among ``names``, a table that is no larger than ``bound``."""
-    return edges.join(bound.hint(names.toDF(end)), end, "left_anti")
+def _without(edges: DataFrame, end: str, names: Checkpoint) -> DataFrame:
+    """The edges whose ``end`` is not among the names."""
+    return edges.join(names.hint().toDF(end), end, "left_anti")
 
 
 def _followers_in_rank_order(few_edges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def indel_join(
 ) -> DataFrame:
     """All ``left_name``, ``right_name`` and ``score`` at or above the threshold.
 
-    Both sides hold distinct values of ``name``, and meet only within equal non-null ``block`` columns.
+    The distinct values of ``name`` on the two sides meet only within equal non-null ``block`` columns.
     """
     check_threshold(threshold)
     names = Names(left, right, block)

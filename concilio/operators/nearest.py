@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -11,64 +10,59 @@ from pyspark.sql import DataFrame
 
 from concilio.functions.kernels import lcs_with_each
 from concilio.operators.aggregates import first_per_key
-from concilio.workspace import Checkpoint
+from concilio.operators.indel_join import best_indel_match
+from concilio.workspace import Checkpoint, checkpoint
 
 _NAMES_PER_TASK = 1024
 _CANDIDATES_PER_TASK = 50_000
+# From this score up, signatures find a name's best candidate with far less work than a scan.
+_JOIN_FROM = 80
 
 
-def nearest_by_indel(names: Checkpoint, candidates: Checkpoint, per: Sequence[str] = ()) -> DataFrame:
-    """For each distinct ``name`` and each group ``per`` of candidates: ``left_name``, ``right_name``, ``score``.
+def nearest_by_indel(names: Checkpoint, candidates: Checkpoint) -> DataFrame:
+    """``best_indel_match`` without a threshold, for distinct values of ``name``.
 
-    Candidates have ``name`` and ``tie_order``, of which the smallest wins among equal scores. Without a
-    threshold no signature can rule a candidate out, so each task streams a slice of the candidates past a
-    slice of the names and keeps only one winner per name; pairs never become rows. The work is one pass
-    over the candidates per 1,024 names. For two large lists use ``indel_join``.
+    No signature can rule a candidate out for a name that resembles none, so the candidates have to be
+    scanned. One scan serves 1,024 names; of a longer list only those without a good match are scanned for.
     """
-    spark = names.frame.sparkSession
-    name_slices = max(1, ceil(names.rows / _NAMES_PER_TASK))
-    candidate_slices = max(
-        ceil(candidates.rows / _CANDIDATES_PER_TASK), ceil(spark.sparkContext.defaultParallelism / name_slices)
-    )
+    if names.rows <= _NAMES_PER_TASK:
+        return _scan(names, candidates)
+    good = checkpoint(best_indel_match(names.frame, candidates, _JOIN_FROM))
+    rest = checkpoint(names.frame.join(good.hint(), "name", "left_anti"))
+    return good.frame.unionByName(_scan(rest, candidates))
+
+
+def _scan(names: Checkpoint, candidates: Checkpoint) -> DataFrame:
+    """Each task streams a slice of the candidates past a slice of the names and emits one winner per name."""
 
     def winners(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        texts = asked["name"].to_pylist()
-        sizes = np.array([len(text) for text in texts])
         offered = offered.sort_by("tie_order")
-        others = offered["name"].to_pylist() if texts else []
-        groups = zip(*(offered[name].to_pylist() for name in per)) if per else [()] * len(others)
-        best = {}
-        for place, (other, group, common) in enumerate(zip(others, groups, lcs_with_each(texts, others))):
+        texts, others = asked["name"].to_pylist() if len(offered) else [], offered["name"].to_pylist()
+        sizes = np.array([len(text) for text in texts])
+        top_scores, top_places = np.full(len(texts), -1.0), np.zeros(len(texts), np.int64)
+        for place, (other, common) in enumerate(zip(others, lcs_with_each(texts, others))):
             scores = 200.0 * common / (sizes + len(other)) if other else np.where(sizes, 0.0, 100.0)
-            if group not in best:
-                best[group] = (scores, np.full(len(texts), place))
-            top_scores, top_places = best[group]
             top_places[scores > top_scores] = place
-            np.maximum(top_scores, scores, out=top_scores)
-        places = pa.array([place for _, top_places in best.values() for place in top_places], pa.int64())
-        scores = pa.array([score for top_scores, _ in best.values() for score in top_scores], pa.float64())
-        return (
-            offered.select([*per, "tie_order", "name"])
-            .take(places)
-            .append_column("left_name", pa.array(texts * len(best), asked["name"].type))
-            .append_column("score", scores)
-        )
+            top_scores = np.maximum(top_scores, scores)
+        best = offered.drop_columns("name").take(top_places).append_column("score", pa.array(top_scores))
+        return best.add_column(0, "name", pa.array(texts, asked["name"].type))
 
-    cells = name_slices * candidate_slices
-    name_row, candidate_column = f"pmod(hash(name), {name_slices})", f"pmod(hash(name), {candidate_slices})"
-    asked = names.frame.selectExpr("name", f"explode(sequence({name_row}, {cells - 1}, {name_slices})) AS cell")
-    offered = candidates.frame.selectExpr(
-        *per,
-        "tie_order",
-        "name",
-        f"explode(sequence({candidate_column} * {name_slices}, ({candidate_column} + 1) * {name_slices} - 1)) AS cell",
+    cores = names.frame.sparkSession.sparkContext.defaultParallelism
+    name_slices = max(1, ceil(names.rows / _NAMES_PER_TASK))
+    candidate_slices = max(ceil(candidates.rows / _CANDIDATES_PER_TASK), ceil(cores / name_slices))
+    tasks = name_slices * candidate_slices
+    # Task number t gets name slice t % name_slices and candidate slice t DIV name_slices.
+    asked = names.frame.selectExpr(
+        "name", f"explode(sequence(pmod(hash(name), {name_slices}), {tasks - 1}, {name_slices})) AS task"
     )
-    per_slice = (
-        asked.repartitionById(cells, "cell")
-        .groupBy("cell")
-        .cogroup(offered.repartitionById(cells, "cell").groupBy("cell"))
-        .applyInArrow(winners, offered.drop("cell").schema.toDDL() + ", left_name string, score double")
+    first_task = f"pmod(hash(name), {candidate_slices}) * {name_slices}"
+    offered = candidates.frame.selectExpr(
+        "*", f"explode(sequence({first_task}, {first_task} + {name_slices - 1})) AS task"
     )
-    return first_per_key(per_slice, [*per, "left_name"], ["-score", "tie_order"]).selectExpr(
-        *per, "left_name", "name AS right_name", "score"
+    per_task = (
+        asked.repartitionById(tasks, "task")
+        .groupBy("task")
+        .cogroup(offered.repartitionById(tasks, "task").groupBy("task"))
+        .applyInArrow(winners, f"name string, {offered.drop('name').schema.toDDL()}, score double")
     )
+    return first_per_key(per_task.drop("task"), ["name"], ["-score", "tie_order"])

@@ -83,10 +83,14 @@ class Names:
         sides = left.selectExpr(*block, "name", "true AS on_left", f"{right is None} AS on_right")
         if right is not None:
             sides = sides.union(right.selectExpr(*block, "name", "false", "true"))
-        profiles = (
-            _spread(sides.where("name IS NOT NULL"), *block, "name")
+        distinct = (
+            sides.where("name IS NOT NULL")
             .groupBy(*block, "name")
-            .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"), F.expr(f"{text} AS text"))
+            .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"))
+        )
+        profiles = (
+            _spread(distinct, F.xxhash64("name"))
+            .selectExpr("*", f"{text} AS text")
             .selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
             .selectExpr("*", f"{_PAIR_HASHES} AS pair_hashes")
             .selectExpr(
@@ -158,7 +162,7 @@ def _most_in_common(sketches: Iterable[str]) -> str:
     return f"least(a.size - {_lacking('a', 'b', sketches)}, b.size - {_lacking('b', 'a', sketches)})"
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """One partition per core. These rows are few bytes but much work, so Spark must not merge them by size."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

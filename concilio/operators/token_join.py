@@ -21,9 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concilio.functions.text import word_set
 from concilio.operators.scoring import with_token_set_score
 from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, may_contain, meet
-from concilio.settings import HOT_SIGNATURE_ROWS
+from concilio.settings import CROWD_NAMES, HOT_SIGNATURE_ROWS
+from concilio.workspace import Checkpoint, checkpoint
 
 _SORTED_WORDS = "array_join(sort_array(array_distinct(array_remove(split(name, ' '), ''))), ' ')"
 _WIDEST_PIECE = 4
@@ -43,7 +45,7 @@ def token_set_join(
 ) -> DataFrame:
     """All ``left_name``, ``right_name`` and ``score`` at or above the threshold.
 
-    Both sides hold distinct values of ``name``, and meet only within equal non-null ``block`` columns.
+    The distinct values of ``name`` on the two sides meet only within equal non-null ``block`` columns.
     """
     return TokenSetSearch(left, right, threshold, block, minhash).pairs()
 
@@ -55,6 +57,25 @@ def token_set_pairs(names: DataFrame, threshold: float, minhash: MinHash | None
     )
 
 
+def crowd_heads(names: Checkpoint, weight: str) -> Checkpoint | None:
+    """The heaviest ``name`` with each word that very many share, or None if there is no such word.
+
+    Behind such a word there may be a crowd of near copies, in which every name pairs with every other.
+    """
+    crowd = CROWD_NAMES.of(names.frame.sparkSession)
+    if names.rows <= crowd:
+        return None
+    heads = checkpoint(
+        names.frame.withColumn("word", F.explode(word_set("name")))
+        .groupBy("word")
+        .agg(F.expr("count(*) AS names"), F.expr(f"min(struct(-{weight}, name)).name AS name"))
+        .where(f"names > {crowd}")
+        .select("name")
+        .distinct()
+    )
+    return heads if heads.rows else None
+
+
 class TokenSetSearch:
     """Names that are prepared once, so that a loop can join one part of them after another.
 

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.ordering import number_rows
-from concilio.operators.token_join import TokenSetSearch
+from concilio.operators.token_join import TokenSetSearch, crowd_heads
 from concilio.plans.brands.feed import collapse_variants
 from concilio.plans.brands.master import conform_master, match_candidates
 from concilio.plans.brands.matching import THRESHOLD, with_guard
 from concilio.sources.sinks import write_table
-from concilio.workspace import Checkpoint, checkpoint, checkpoint_all
+from concilio.workspace import Checkpoint, checkpoint, checkpoint_all, checkpoint_as_table
 
 
 def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Write the master with every alias that can be learned appended, and return how each was reached."""
     variants, candidates = checkpoint_all(
-        collapse_variants(feed, ["feed_brand"]).select("brand_key", "feed_brand"),
+        collapse_variants(feed, ["feed_brand"]).drop("advertiser_key"),
         match_candidates(master).where("match_scope = 'brand'").select("name", "clean_brand", "advertiser"),
     )
-    learned = learn_to_fixpoint(variants.frame, candidates, threshold)
+    learned = learn_to_fixpoint(variants, candidates, threshold)
     present = conform_master(master)
     last_row = present.selectExpr("coalesce(max(row_id), 0)").first()[0]
     appended = number_rows(
@@ -34,26 +34,31 @@ def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: flo
     return learned
 
 
-def learn_to_fixpoint(variants: DataFrame, candidates: Checkpoint, threshold: float = THRESHOLD) -> DataFrame:
+def learn_to_fixpoint(variants: Checkpoint, candidates: Checkpoint, threshold: float = THRESHOLD) -> DataFrame:
     """Each brand key that repeated matching and learning adds, with the pass and the key that brought it in.
 
-    The names are prepared once. A pass then only offers the keys learned last to the names that are still
-    unknown. Each of those remembers its best offer, because a winner that the guard rejects goes on
-    blocking weaker ones.
+    A pass only offers the keys learned last to the names that are still unknown. Each of those remembers
+    its best offer, because a winner that the guard rejects goes on blocking weaker ones.
+
+    Whatever is learned is itself a key of the feed, so one join up front can serve all passes. That join
+    would pair up a crowd of near copies, though; where there may be one, each pass joins just what it needs.
     """
     known = candidates.frame.select("name")
-    unknown = variants.selectExpr("brand_key AS name").join(candidates.hint(known), "name", "left_anti")
-    search = TokenSetSearch(known.union(unknown), unknown, threshold)
+    unknown = variants.frame.selectExpr("brand_key AS name", "n").join(candidates.hint(known), "name", "left_anti")
+    search = TokenSetSearch(known.union(unknown.select("name")), unknown, threshold)
+    up_front = None if crowd_heads(variants.part(unknown), "n") else checkpoint(search.pairs()).frame
 
-    best, learned, newest = None, None, candidates
+    best, learned, newest = None, candidates.part(known.limit(0)), candidates
     for number in count(1):
-        offers = (
-            search.pairs(left_among=newest, right_except=learned)
-            .join(newest.hint(), F.expr("left_name = name"))
-            .selectExpr("left_name", "right_name", "score", "clean_brand", "advertiser", f"{number} AS round_no")
+        if up_front is None:
+            similar = search.pairs(left_among=newest, right_except=learned)
+        else:
+            similar = up_front.join(learned.hint().toDF("right_name"), "right_name", "left_anti")
+        offers = similar.join(newest.hint(), F.expr("left_name = name")).selectExpr(
+            "left_name", "right_name", "score", "clean_brand", "advertiser", f"{number} AS round_no"
         )
         contest = offers if best is None else offers.unionByName(best.frame.drop("accepted"))
-        best = checkpoint(
+        best = checkpoint_as_table(
             with_guard(first_per_key(contest, ["right_name"], ["-score", "left_name"])),
             just_learned=f"count_if(accepted AND round_no = {number})",
         )

@@ -24,22 +24,21 @@ def title_list(title_lists: DataFrame, list_name: str) -> DataFrame:
     return title_lists.where(F.col("list_name") == list_name)
 
 
-def list_candidates(title_lists: DataFrame, list_names: Sequence[str]) -> DataFrame:
-    """One row per list and title key, as ``name``, ranked by first appearance in ``tie_order``.
+def list_candidates(title_lists: DataFrame, list_name: str) -> DataFrame:
+    """One row per title key of a list, as ``name``, ranked by first appearance in ``tie_order``.
 
     The key's last spelling is its ``matched_title``, and that spelling's first row gives the ``company``.
     """
-    company = " ".join(f"WHEN '{name}' THEN {COMPANY_COLUMNS[name]}" for name in list_names)
     return (
-        title_lists.where(F.col("list_name").isin(*list_names))
+        title_list(title_lists, list_name)
         .where("title IS NOT NULL")
-        .groupBy("list_name", "title")
+        .groupBy("title")
         .agg(
             F.expr("min(row_id) AS first_row"),
             F.expr("max(row_id) AS last_row"),
-            F.expr(f"min_by(CASE list_name {company} END, row_id) AS company"),
+            F.expr(f"min_by({COMPANY_COLUMNS[list_name]}, row_id) AS company"),
         )
-        .groupBy("list_name", title_key("title").alias("name"))
+        .groupBy(title_key("title").alias("name"))
         .agg(
             F.expr("min(first_row) AS tie_order"),
             F.expr("max_by(title, last_row) AS matched_title"),
@@ -58,22 +57,20 @@ def attribute_titles(
     """
     if not isinstance(wanted, DataFrame):
         wanted = literal_table(title_lists.sparkSession, wanted, "title")
-    keyed = wanted.select("row_id", "title", title_key("title").alias("left_name"))
-    names, candidates = checkpoint_all(
-        keyed.selectExpr("left_name AS name").where("name IS NOT NULL").distinct(),
-        list_candidates(title_lists, list(COMPANY_COLUMNS)),
+    attributed = wanted.select("row_id", "title", title_key("title").alias("name"))
+    names, *lists = checkpoint_all(
+        attributed.select("name").where("name IS NOT NULL").distinct(),
+        *(list_candidates(title_lists, list_name) for list_name in COMPANY_COLUMNS),
     )
-    winners = nearest_by_indel(names, candidates, per=["list_name"]).withColumnRenamed("right_name", "name")
-    findings = []
-    for name, company in COMPANY_COLUMNS.items():
-        in_list = f"list_name = '{name}'"
-        findings += [
-            f"max(matched_title) FILTER (WHERE {in_list} AND score >= {threshold}D) AS {name}_match",
-            f"max(score) FILTER (WHERE {in_list}) AS {name}_score",
-            f"max(company) FILTER (WHERE {in_list} AND score >= {threshold}D) AS {company}",
-        ]
-    per_name = winners.join(candidates.hint(), ["list_name", "name"]).groupBy("left_name").agg(*map(F.expr, findings))
-    return keyed.join(per_name, "left_name", "left").drop("left_name")
+    for (list_name, company), candidates in zip(COMPANY_COLUMNS.items(), lists):
+        findings = nearest_by_indel(names, candidates).selectExpr(
+            "name",
+            f"IF(score >= {threshold}D, matched_title, NULL) AS {list_name}_match",
+            f"score AS {list_name}_score",
+            f"IF(score >= {threshold}D, company, NULL) AS {company}",
+        )
+        attributed = attributed.join(findings, "name", "left")
+    return attributed.drop("name")
 
 
 def export_attribution(
@@ -94,7 +91,7 @@ def link_titles(
     titles: DataFrame, title_lists: DataFrame, list_name: str = "box_office", threshold: float = THRESHOLD
 ) -> DataFrame:
     """Each distinct ``title`` of a table of any size with its best match in one list, if that is good enough."""
-    keyed, candidates = checkpoint_all(distinct_titles(titles), list_candidates(title_lists, [list_name]))
+    keyed, candidates = checkpoint_all(distinct_titles(titles), list_candidates(title_lists, list_name))
     best = best_indel_match(keyed.frame.select("name"), candidates, threshold)
     return keyed.frame.join(best, "name", "left").selectExpr(
         "title", "matched_title", "score", f"company AS {COMPANY_COLUMNS[list_name]}"

@@ -32,6 +32,7 @@ RATE_LIMITED = 429
 _LOG_SCHEMA = """
     call_id bigint, called_at timestamp_ntz, request string, http_status int, reply string, attempt int"""
 _RETRY_DELAY = r"""retryDelay['"]?\s*:\s*['"]?0*([1-9][0-9]*)(?:\.[0-9]+)?s"""
+_CALLS_PER_LANE_MINUTE = 30
 _MOST_LANES = 1000
 
 
@@ -112,8 +113,10 @@ class LiveService:
             if not due.rows:
                 return
             commits = ceil(due.rows / (self.calls_per_minute * self.minutes_per_commit))
+            # A lane is one task that calls in sequence, with an equal share of the rate.
+            lanes = min(ceil(min(self.calls_per_minute, due.rows) / _CALLS_PER_LANE_MINUTE), _MOST_LANES)
             for commit in range(commits):
-                self._call(due.frame.where(f"pmod(hash(request), {commits}) = {commit}"), attempt)
+                self._call(due.frame.where(f"pmod(hash(request), {commits}) = {commit}"), attempt, lanes)
             pending = due.frame.select("request")
 
     def calls(self) -> DataFrame:
@@ -138,9 +141,7 @@ class LiveService:
             .selectExpr("request", "coalesce(not_before, 0) AS not_before")
         )
 
-    def _call(self, due: DataFrame, attempt: int) -> None:
-        # A lane is one task that calls in sequence, with an equal share of the rate.
-        lanes = min(max(1, self.calls_per_minute // 30), _MOST_LANES)
+    def _call(self, due: DataFrame, attempt: int, lanes: int) -> None:
         interval = 60 / (self.calls_per_minute // lanes)
         provider, sleep = self.provider, self.sleep
 

@@ -77,17 +77,22 @@ def checkpoint(frame: DataFrame | Checkpoint, **measures: str) -> Checkpoint:
     if isinstance(frame, Checkpoint):
         return frame
     shared_folder(frame.sparkSession)
-    widths = [f"{_FIELD_BYTES * (len(frame.schema) + 1)}L"] + [
-        f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
-        for field in frame.schema
-        if isinstance(field.dataType, _VARIABLE_WIDTH)
-    ]
-    aggregates = {"_rows": "count(*)", "_bytes": f"coalesce(sum({' + '.join(widths)}), 0)", **measures}
-    observation = Observation()
-    observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    stored = observed.checkpoint()
-    measured = observation.get
-    return Checkpoint(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)
+    return _measured(frame, measures, lambda observed: observed.checkpoint())
+
+
+def checkpoint_as_table(frame: DataFrame, **measures: str) -> Checkpoint:
+    """``checkpoint`` for a loop that joins a result with itself.
+
+    A checkpoint inherits the optimiser's size estimate, which would then be squared in every pass until
+    planning chokes on the digits. A table has its true size.
+    """
+
+    def write(observed: DataFrame) -> DataFrame:
+        path = output_folder(frame.sparkSession)
+        observed.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    return _measured(frame, measures, write)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -101,3 +106,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def checkpoint_all(*frames: DataFrame) -> list[Checkpoint]:
     """Checkpoint several independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(lambda frame=frame: checkpoint(frame) for frame in frames))
+
+
+def _measured(frame: DataFrame, measures: Mapping[str, str], store: Callable[[DataFrame], DataFrame]) -> Checkpoint:
+    widths = [f"{_FIELD_BYTES * (len(frame.schema) + 1)}L"] + [
+        f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
+        for field in frame.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    aggregates = {"_rows": "count(*)", "_bytes": f"coalesce(sum({' + '.join(widths)}), 0)", **measures}
+    observation = Observation()
+    stored = store(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
+    measured = observation.get
+    return Checkpoint(stored, measured.pop("_rows"), measured.pop("_bytes"), measured)

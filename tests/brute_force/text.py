@@ -75,10 +75,18 @@ def indel(one, other, floor=0):
     return 200 * lcs(one, other) / total if 200 * len(_letters(one) & _letters(other)) >= floor * total else 0.0
 
 
+@cache
+def _words(text):
+    """The set of a text's words, and those words in order."""
+    return frozenset(text.split()), " ".join(sorted(set(text.split())))
+
+
 def token_set(one, other, floor=0):
-    mine, theirs = set(one.split()), set(other.split())
+    (mine, my_text), (theirs, their_text) = _words(one), _words(other)
     if not mine or not theirs:
         return 0.0
+    if mine.isdisjoint(theirs):
+        return indel(my_text, their_text, floor)
     shared = sorted(mine & theirs)
     both, first, second = (" ".join(shared + sorted(own)) for own in ((), mine - theirs, theirs - mine))
     return max(indel(both, first, floor), indel(both, second, floor), indel(first, second, floor))

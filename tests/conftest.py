@@ -5,12 +5,14 @@ comma-separated sets in ``TEST_DATA_SETS``.
 """
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
 
 from concilio import settings
+from concilio.cli import jobs
 from concilio.session import build_session
 from concilio.sources.tables import SCHEMAS
 
@@ -43,6 +45,16 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Futures of the jobs that the module's selected tests name as ``job``. They run side by side."""
+    selected = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job=jobs()[name]: job(spark, data_dir).toArrow()) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that a few rows take the paths meant for very large tables."""
@@ -50,6 +62,7 @@ def as_if_huge(spark):
         settings.BROADCAST_BYTES.key: "-1",
         settings.HOT_KEY_ROWS.key: "5",
         settings.HOT_SIGNATURE_ROWS.key: "20",
+        settings.CROWD_NAMES.key: "3",
         settings.CLUSTER_TAIL_PAIRS.key: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

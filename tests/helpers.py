@@ -4,7 +4,9 @@ import math
 from datetime import datetime, timedelta, timezone
 from itertools import zip_longest
 
+import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,10 +31,12 @@ def table(spark, name, rows, **shared):
 
 
 def records(result):
-    """The rows of a Spark or DuckDB result as dicts."""
-    if isinstance(result, list):
-        return result
-    return (result.toArrow() if hasattr(type(result), "toArrow") else result.to_arrow_table()).to_pylist()
+    """The rows of a Spark, DuckDB or Arrow result as dicts."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    elif isinstance(result, duckdb.DuckDBPyRelation):
+        result = result.to_arrow_table()
+    return result.to_pylist() if isinstance(result, pa.Table) else result
 
 
 def tuples(frame, *columns):
@@ -47,8 +51,8 @@ def plan_of(frame):
 
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, floats to nine digits."""
-    columns = actual.columns if not isinstance(actual, list) else list(actual[0]) if actual else []
     actual, expected = records(actual), records(expected)
+    columns = list((actual or expected or [{}])[0])
     if expected:
         assert sorted(columns) == sorted(expected[0])
     got, wanted = (

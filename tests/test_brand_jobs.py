@@ -106,7 +106,7 @@ def test_alias_matching_takes_any_column_and_writes_in_review_order(spark, known
         master.learn_aliases(master.aliases(known), matches, ["some"])
 
 
-def test_learning_runs_along_a_chain_of_spellings(spark, tmp_path):
+def test_learning_runs_along_a_chain_of_spellings(spark, tmp_path, either_size):
     chain = feed_of(spark, "Aro Bel Cid", "Bel Cid", "Bel Cid Dux", "Cid Dux", "Zzz")
     learned = fixpoint.grow_master(chain, master_of(spark, ("Aro Bel", "Aro Bel", None)), str(tmp_path))
     steps = [(1, "ARO BEL CID", "ARO BEL"), (2, "BEL CID", "ARO BEL CID"), (3, "BEL CID DUX", "BEL CID")]

@@ -238,9 +238,9 @@ def expected(duck):
     return Expected(duck)
 
 
-@pytest.mark.parametrize("name", sorted(jobs().keys() & vars(Expected).keys()))
-def test_query_equals_exhaustive_search(spark, data_dir, expected, name):
-    assert_same_rows(jobs()[name](spark, data_dir), getattr(expected, name))
+@pytest.mark.parametrize("job", sorted(jobs().keys() & vars(Expected).keys()))
+def test_query_equals_exhaustive_search(expected, results, job):
+    assert_same_rows(results[job].result(), getattr(expected, job))
 
 
 def test_approximate_pairs_are_true_and_nearly_complete(spark, data_dir, expected):

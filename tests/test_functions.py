@@ -1,4 +1,4 @@
-"""Column expressions on hand-worked and odd values."""
+"""Column expressions on hand-worked and odd values. The broken texts are made up for the tests."""
 
 import random
 import sys

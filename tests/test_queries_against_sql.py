@@ -9,9 +9,8 @@ from tests.helpers import assert_same_rows
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", sorted(jobs().keys() & STATEMENTS.keys()))
-def test_query_equals_its_sql(spark, duck, data_dir, name):
-    expected = duck.sql(STATEMENTS[name])
-    actual = jobs()[name](spark, data_dir)
-    assert actual.columns == expected.columns
+@pytest.mark.parametrize("job", sorted(jobs().keys() & STATEMENTS.keys()))
+def test_query_equals_its_sql(duck, results, job):
+    actual, expected = results[job].result(), duck.sql(STATEMENTS[job])
+    assert actual.column_names == expected.columns
     assert_same_rows(actual, expected)

@@ -18,7 +18,7 @@ from tests.helpers import plan_of, tuples
 
 
 def crowd(seed, size=150):
-    """Names from a tiny vocabulary, garbled, so that many pairs lie just above and below any threshold."""
+    """Made-up names from a tiny vocabulary, garbled so that many pairs lie close to any threshold."""
     dice = random.Random(seed)
     words = ["".join(dice.choices("ABCDEFGH1É", k=dice.randint(1, 11))) for _ in range(25)]
     names = {"", " ", "A", "🛒", " ".join(words), " ".join(words[:14])}
@@ -65,6 +65,7 @@ def test_joins_miss_no_pair(spark, join, scorer, threshold):
 @pytest.mark.parametrize("join, scorer, threshold", [(token_set_join, token_set, 90), (indel_join, indel, 80)])
 def test_joins_spread_a_word_that_a_third_of_the_names_have(spark, as_if_huge, join, scorer, threshold):
     names = sorted({name + " FOODS" * (place % 3 == 0) for place, name in enumerate(crowd(1))} | {"FOODS"})
+    names += [f"FOODS {number}" for number in range(100, 400, 7)]
     found = join(named(spark, names), named(spark, names), threshold)
     assert "grid_row" in plan_of(found)
     assert not any(join_type in plan_of(found) for join_type in ("Cartesian", "Broadcast"))
@@ -94,15 +95,15 @@ def test_joins_take_empty_sides_but_no_absurd_threshold(spark, join):
 
 
 def test_best_matches_break_ties_by_order(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "_NAMES_PER_TASK", 16)
+    monkeypatch.setattr(nearest, "_NAMES_PER_TASK", 4)
     names = crowd(3, size=110)
     wanted, offered = names[:40] + ["abcde"], names[30:] + ["abcdy", "abcdx"]
     candidates = checkpoint(spark.createDataFrame(list(enumerate(offered)), "tie_order int, name string"))
     winners = sorted((name, *best(name, offered, indel, 0)) for name in wanted)
     assert ("abcde", "abcdy", 80.0) in winners
-    assert tuples(nearest.nearest_by_indel(checkpoint(named(spark, wanted)), candidates)) == winners
-    good = [(name, offered.index(winner), score) for name, winner, score in winners if score >= 80]
-    assert tuples(best_indel_match(named(spark, wanted), candidates, 80)) == good
+    ranked = [(name, offered.index(winner), score) for name, winner, score in winners]
+    assert tuples(nearest.nearest_by_indel(checkpoint(named(spark, wanted)), candidates)) == ranked
+    assert tuples(best_indel_match(named(spark, wanted), candidates, 80)) == [row for row in ranked if row[2] >= 80]
 
 
 def clustered(spark, weights, pairs):

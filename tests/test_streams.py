@@ -1,4 +1,4 @@
-"""Streams that are fed out of order, fail after writing a batch, and resume."""
+"""Streams that are fed out of order, fail after writing a batch, and resume. The broken input is made up."""
 
 import json
 from dataclasses import replace
