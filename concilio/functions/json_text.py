@@ -16,7 +16,7 @@ _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def parse_json(text: ColumnLike) -> Column:
-    """The whole text as strict JSON, or null.
+    """The whole text as strict JSON, or null. An object that repeats a key counts as invalid.
 
     Spark stops reading after the first value and would accept '[1] and more'. Inside an envelope, whatever
     follows the value is either a syntax error or a second list element.

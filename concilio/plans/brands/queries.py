@@ -13,7 +13,7 @@ from concilio.sources.landing import current_files, deliveries
 from concilio.sources.sinks import write_table
 from concilio.sources.tables import Tables
 from concilio.sources.warehouse import Connection
-from concilio.workspace import Checkpoint, checkpoint_all, output_folder
+from concilio.workspace import Checkpoint, checkpoint, checkpoint_all, concurrently, output_folder
 
 
 def advertiser_brand_extract(
@@ -194,7 +194,8 @@ def ad_lines_standardized(spark: SparkSession, data_dir: str, out_dir: str | Non
 def ad_spend_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the spend in dollars per standard advertiser, country and month."""
     tables = Tables(spark, data_dir)
-    return spend.spend_by_advertiser(tables["ad_brands"], match_table(tables), recorded_history(tables))
+    matches, rates = concurrently(spark, lambda: match_table(tables), lambda: checkpoint(recorded_history(tables)))
+    return spend.spend_by_advertiser(tables["ad_brands"], matches, rates.frame)
 
 
 def match_table(tables: Tables) -> DataFrame:

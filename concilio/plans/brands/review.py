@@ -24,8 +24,8 @@ IGNORED_IN_LABELS = (
     "NOT", "CLASSIFIED", "UNCLASSIFIED", "SIN", "CLASIFICAR", "NO", "SET", "UNDEFINED", "N", "A", "NA",
 )
 
-# Names that score 90 by spelling share over half of their letter pairs, so these bands find each such pair
-# with a chance of at least 95%.
+# Names that score 90 by spelling have, as a rule, a Jaccard index of 0.54 or more over their letter pairs.
+# These bands find such a pair with a chance of at least 95%.
 CLOSE_NAMES = MinHash(bands=36, rows=4)
 # Looser bands for names that are merely alike.
 ALIKE_NAMES = MinHash(bands=48, rows=3)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from concilio.plans.brands.matching import match_brands
 from concilio.plans.brands.queries import match_table
 from concilio.plans.brands.review import review_table
 from concilio.plans.resolver import enrichment, replies, requests
@@ -51,7 +52,8 @@ def brand_enrich_unmatched(
 ) -> DataFrame:
     """Add the resolver's answers to the match table and mark the weak ones for review."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    enriched = enrichment.write_enriched(match_table(tables), _resolver(tables, provider, out_dir), out_dir)
+    matches = match_brands(tables["ad_brands"], tables["brand_master"])
+    enriched = enrichment.write_enriched(matches, _resolver(tables, provider, out_dir), out_dir)
     return enriched.select(
         "brand_key", "feed_brand", "feed_advertiser", "n", "decision", *replies.ANSWER, "method", "needs_review"
     )

@@ -243,6 +243,12 @@ def test_query_equals_exhaustive_search(expected, results, job):
     assert_same_rows(results[job].result(), getattr(expected, job))
 
 
+def test_enrichment_is_written_with_the_whole_match_table(spark, data_dir, expected, tmp_path):
+    jobs()["brand_enrich_unmatched"](spark, data_dir, str(tmp_path))
+    whole = [match | answer for match, answer in zip(expected.brand_standardize, expected.brand_enrich_unmatched)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/enriched_matches"), whole)
+
+
 def test_approximate_pairs_are_true_and_nearly_complete(spark, data_dir, expected):
     found = [tuple(row.values()) for row in records(queries.brand_similar_pairs_approx(spark, data_dir))]
     wanted = {tuple(row.values()) for row in expected.brand_similar_pairs}

@@ -151,6 +151,15 @@ def test_a_stopped_refresh_keeps_the_old_mapping_and_resumes(spark, tmp_path):
     assert (merged_again.count(), new_counts) == (4, {"program_id": 0, "series_id": 0})
 
 
+def test_appending_reports_what_was_new(spark, tmp_path):
+    published = VersionedTable(spark, str(tmp_path / "published"))
+    published.replace(mapping_of(spark, ("p1", None, "Withdrawn", None)))
+    fresh = mapping_of(spark, ("p2", "s2", "Twice", "tt1"), ("p2", "s2", "Twice", "tt2"), (None, "s3", "Show", None))
+    merged = refresh.append_to_table(published, fresh, str(tmp_path))
+    assert tuples(merged, "title", "is_new") == [("Show", True), ("Twice", True), ("Twice", True), ("Withdrawn", False)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/new_content")) == [(1, 2)]
+
+
 def test_coverage_of_an_empty_mapping(spark):
     nothing = mapping_of(spark).selectExpr("*", "'' AS id_source")
     assert tuples(refresh.coverage(nothing)) == [("all", 0, 0, 0, 0, 0, 0, None, None)]
