@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
-from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet
+from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet, pairs_may_align
 from concilio.workspace import Checkpoint
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
@@ -66,7 +66,7 @@ def _met_by_bands(names: Names, threshold: float, minhash: MinHash) -> DataFrame
         names.signed(names.all.where(side).withColumn("band", F.explode(minhash.of("text"))), "band")
         for side in ("on_left", "on_right")
     )
-    met = meet(index, probes, may_align(threshold), names.left_count * minhash.bands)
+    met = meet(index, probes, _reachable(threshold), names.left_count * minhash.bands)
     return met.selectExpr("a.id AS left_id", "b.id AS right_id")
 
 
@@ -76,10 +76,14 @@ def _met_by_pieces(names: Names, threshold: float) -> DataFrame:
     index = names.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
     probes = names.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
     pieces = 2 * names.count + (names.left_characters + names.right_characters) * (100 - threshold) / 50
-    met = meet(index, probes, f"a.size >= b.size AND {may_align(threshold)}", pieces)
+    met = meet(index, probes, f"a.size >= b.size AND {_reachable(threshold)}", pieces)
     return met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
 
 
+def _reachable(threshold: float) -> str:
+    return f"{may_align(threshold)} AND {pairs_may_align(threshold)}"
+
+
 def _edits(size: str, threshold: float) -> str:
     """SQL for the most edits between a text of this size and a similar one that is no longer."""
     return f"int({size} * {100 - threshold}D / 50)"

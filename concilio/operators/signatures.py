@@ -54,22 +54,24 @@ def check_threshold(threshold: float) -> None:
 
 
 def may_align(threshold: float) -> str:
-    """SQL for whether the sketches allow the threshold as an indel score, in any order of the words.
+    """SQL for whether the two sides share enough characters for this indel score, in any order of the words."""
+    return f"{_most_in_common(_LETTERS)} * 200D >= {threshold}D * (a.size + b.size)"
 
-    A character that one side lacks must be dropped. A dropped character breaks two pairs of its own text
-    and one of the other.
+
+def pairs_may_align(threshold: float) -> str:
+    """The like for letter pairs, a costlier test that pays off at the lower thresholds used for titles.
+
+    A dropped character breaks two pairs of its own text and one of the other.
     """
     kept = f"ceil({threshold}D * (a.size + b.size) / 200)"
-    return f"""(
-        {_most_in_common(_LETTERS)} * 200 >= {threshold}D * (a.size + b.size)
-        AND {_lacking("a", "b", _PAIRS)} <= 2 * a.size + b.size - 3 * {kept}
-        AND {_lacking("b", "a", _PAIRS)} <= 2 * b.size + a.size - 3 * {kept})"""
+    return f"""
+        {_lacking("a", "b", _PAIRS)} <= 2 * a.size + b.size - 3 * {kept}
+        AND {_lacking("b", "a", _PAIRS)} <= 2 * b.size + a.size - 3 * {kept}"""
 
 
 def may_contain(threshold: float) -> str:
     """SQL for whether the sketches allow shared words that reach the threshold with the shorter name."""
-    shared = f"least({_most_in_common(_LETTERS)}, {_most_in_common(_PAIRS)})"
-    return f"{shared} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
+    return f"{_most_in_common(_LETTERS)} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
 
 
 class Names:
