@@ -104,6 +104,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters or digits, or belong to a character beyond ASCII."""
+    return ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive ``hashes``."""
     windows = np.zeros(max(hashes.size - width + 1, 0), np.uint64)

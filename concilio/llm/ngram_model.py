@@ -80,7 +80,7 @@ class NgramModel:
             return cls(checkpoint(located.groupBy("lang", "shard").applyInArrow(_pack, schema)))
 
     def score(self, texts: DataFrame, also: Measures | None = None) -> DataFrame:
-        """Replace ``text`` by ``log_perplexity``, in nats per byte, and by what ``also`` measures in the same pass.
+        """Replace ``text`` by its ``surprisal``, in nats, and by what ``also`` measures in the same pass.
 
         A model whose measured size allows it is broadcast. A larger one is joined to the texts' n-grams, with the
         same result. A language that the model has not seen has uniform bytes.
@@ -96,18 +96,16 @@ class NgramModel:
         shared = texts.sparkSession.sparkContext.broadcast(arrays)
 
         def score(batch: pa.RecordBatch) -> list[np.ndarray]:
-            log_perplexities = np.zeros(batch.num_rows)
+            surprisals = np.zeros(batch.num_rows, np.int64)
             for lang, rows, text in _by_language(batch):
                 hashes, weights = shared.value.get(lang) or _unpack(b"", b"")
-                surprisals = np.zeros(rows.size, np.int64)
                 for grams, bounds in _grams(text):
                     coded = pa.array(grams).dictionary_encode()
                     each = _surprisals(coded.dictionary.to_numpy(), hashes, weights)
-                    surprisals += sum_within(each[coded.indices.to_numpy()], bounds)
-                log_perplexities[rows] = surprisals / (np.diff(text.bounds) - (ORDER - 1)) / _UNIT
-            return [*also.compute(batch), log_perplexities]
+                    surprisals[rows] += sum_within(each[coded.indices.to_numpy()], bounds)
+            return [*also.compute(batch), surprisals / _UNIT]
 
-        return map_slices(texts, score, ", ".join([*also.columns, "log_perplexity double"]), slice_bytes=_SLICE_BYTES)
+        return map_slices(texts, score, ", ".join([*also.columns, "surprisal double"]), slice_bytes=_SLICE_BYTES)
 
     def _score_by_join(self, texts: DataFrame, also: Measures) -> DataFrame:
         keyed = texts.select("*", F.unhex(F.md5("text")).alias("text_digest"))
@@ -133,7 +131,7 @@ class NgramModel:
         scores = (
             attach(uses, surprisals, ["lang", "gram"])
             .groupBy(*keys)
-            .agg(F.expr(f"sum(n * each) / sum(n) / {_UNIT} AS log_perplexity"))
+            .agg(F.expr(f"sum(n * each) / {_UNIT} AS surprisal"))
         )
         rest = map_slices(keyed, also.compute, ", ".join(also.columns)) if also.columns else keyed.drop("text")
         return attach(rest, scores, keys).drop("text_digest")

@@ -1,7 +1,8 @@
 """Rejecting junk by two fixed rules and by perplexity.
 
-Templates, lists and decorated words are more predictable than a language's prose; gibberish and text in another
-language are less so. Each language therefore has a lower and an upper bound, drawn around its median.
+Perplexity is taken per term, that is per run of letters and digits, so whatever is strewn between the terms counts
+against a text. Gibberish and decorated words are more surprising than a language's prose, and boilerplate is less so.
+Each language therefore has a lower and an upper bound, drawn around its median.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concilio.llm.batches import Utf8, encoded, is_space, scramble, sum_within, window_hashes
+from concilio.llm.batches import Utf8, encoded, is_letter, is_space, scramble, sum_within, window_hashes
 from concilio.llm.corpus import text_hash, whole_text, with_decisions
 from concilio.llm.ngram_model import Measures, NgramModel
 from concilio.operators.lookup import attach
@@ -23,18 +24,23 @@ SYMBOLS = b"#*$%&|<>"
 UNKNOWN_LANGUAGE = "und"
 
 _REPEAT_WINDOW = 3
+# The first UTF-8 bytes of kana and Chinese characters. These are written without spaces, so each is a term.
+_UNSPACED_FROM, _UNSPACED_TO = 0xE3, 0xE9
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
 
 @dataclass(frozen=True)
 class Rules:
-    """A band reaches ``deviations`` robust standard deviations, and ``min_reach`` nats a byte at least, each way."""
+    """A band of log-perplexity reaches ``deviations`` robust standard deviations to each side of the median.
+
+    It reaches at least the share ``min_reach`` of that median, however alike a language's documents are.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    deviations: float = 4.0
-    min_reach: float = 0.15
+    deviations: float = 5.0
+    min_reach: float = 0.25
 
 
 def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = None) -> DataFrame:
@@ -50,10 +56,12 @@ def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = No
     is 'und'. The only document of a language is its median, and so lies inside the band.
     """
     texts = docs.select("doc_id", _language(), text_hash(), whole_text())
-    counts = [f"{name} long" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    scored = (model or NgramModel.fit(texts)).score(texts, Measures(counts, _count))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    measures = Measures([f"{name} long" for name in (*counts, "n_terms")], _count)
+    scored = (model or NgramModel.fit(texts)).score(texts, measures)
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    scored = checkpoint(scored.withColumn("base_failed", F.expr(base_failed))).frame
+    derived = (f"{base_failed} AS base_failed", "surprisal / greatest(n_terms, 1) AS log_perplexity")
+    scored = checkpoint(scored.selectExpr("*", *derived)).frame
     return attach(scored, _bands(scored.where("NOT base_failed"), rules), ["lang"]).selectExpr(
         "doc_id",
         *(column.split()[0] for column in counts),
@@ -79,14 +87,14 @@ def _language() -> Column:
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     """Exact quartiles over all distinct texts. Rounding bounds the number of values that a language has to hold."""
-    quartiles = F.expr("percentile(round(log_perplexity, 3), array(0.25, 0.5, 0.75)) AS quartiles")
+    quartiles = F.expr("percentile(round(log_perplexity, 2), array(0.25, 0.5, 0.75)) AS quartiles")
     deviation = f"(quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}"
     return (
         scored.select("lang", "text_hash", "log_perplexity")
         .distinct()
         .groupBy("lang")
         .agg(quartiles)
-        .withColumn("reach", F.expr(f"greatest({rules.deviations} * {deviation}, {rules.min_reach})"))
+        .withColumn("reach", F.expr(f"greatest({rules.deviations} * {deviation}, {rules.min_reach} * quartiles[1])"))
         .selectExpr("lang", "quartiles[1] - reach AS lowest", "quartiles[1] + reach AS highest")
     )
 
@@ -96,12 +104,15 @@ def _count(batch: pa.RecordBatch) -> list:
     laid_out = Utf8.of([text + b" " for text in texts])
     words, bounds = laid_out.words()
     starts_character = ~is_space(laid_out.data) & (laid_out.data & 0xC0 != 0x80)
+    letters = is_letter(laid_out.data)
+    starts_term = letters & ~np.roll(letters, 1) | (laid_out.data >= _UNSPACED_FROM) & (laid_out.data <= _UNSPACED_TO)
     return [
         np.diff(bounds),
         sum_within(starts_character, laid_out.bounds),
         [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         [_repeated_lines(text) for text in texts],
         sum_within(_in_repeated_window(words, bounds), bounds),
+        sum_within(starts_term, laid_out.bounds),
     ]
 
 

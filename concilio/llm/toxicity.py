@@ -21,7 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concilio.llm.batches import Utf8, as_lists, encoded, look_up, map_slices, scramble, sum_within, true_runs
+from concilio.llm.batches import (
+    Utf8,
+    as_lists,
+    encoded,
+    is_letter,
+    look_up,
+    map_slices,
+    scramble,
+    sum_within,
+    true_runs,
+)
 from concilio.llm.calibration import Calibration
 from concilio.llm.corpus import releasing_shuffles, sample_labels, uniform, whole_text
 from concilio.operators.lookup import attach
@@ -38,7 +48,6 @@ _CLASSES = ("toxic", "ordinary")
 _CALIBRATION_SHARE = 0.25
 # Log-likelihoods are kept as whole millionths of a nat, whose sums do not depend on how the texts are batched.
 _UNIT = 1_000_000
-_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -133,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All pieces as positive numbers, the lowest bit set on those that continue a word, and each text's bounds."""
     laid_out = Utf8.of([text + b" " for text in encoded(pc.utf8_lower(texts))])
-    starts, ends = true_runs(_IN_WORD[laid_out.data])
+    starts, ends = true_runs(is_letter(laid_out.data))
     pieces, places, word_bounds = laid_out.chop(starts, ends, PIECE_BYTES)
     return pieces.view(np.int64) << 1 | (places > 0), word_bounds[np.searchsorted(starts, laid_out.bounds)]
 
