@@ -40,7 +40,9 @@ def map_slices(
                 computed = [pa.array(values, kind) for values, kind in zip(compute(part), types, strict=True)]
                 yield pa.record_batch([*map(part.column, carried), *computed], names)
 
-    return rows.mapInArrow(run, schema)
+    # Spark would take a dot in a column's name for a path.
+    plain_names = (name if name.isidentifier() else f"_{place}" for place, name in enumerate(rows.columns))
+    return rows.toDF(*plain_names).mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -84,7 +84,7 @@ def fingerprint(docs: DataFrame, rarity: Rarity, others: Sequence[str] = ()) ->
         own, *rest = ([digest_of[text] for text in column] for column in columns)
         return [own, *(values for other in rest for values in (other, list(map(digest_likeness, own, other))))]
 
-    added = ", ".join(["digest binary", *(f"`{name}_digest` binary, `{name}_likeness` double" for name in others)])
+    added = ", ".join(["digest binary", *(f"{name}_digest binary, {name}_likeness double" for name in others)])
     return map_slices(docs.withColumns({name: whole_text(name) for name in names}), compute, added, consumed=names)
 
 

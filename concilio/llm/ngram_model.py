@@ -63,12 +63,15 @@ class NgramModel:
     shards: Checkpoint
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> NgramModel:
-        """Count every n-gram of every ``text`` by ``lang``; neither may be null. Nothing is pruned."""
+    def fit(cls, texts: DataFrame, min_count: int = 1) -> NgramModel:
+        """Count every n-gram of every ``text`` by ``lang``; neither may be null.
+
+        An n-gram with less than ``min_count`` gives its whole count to its history's backoff.
+        """
         with releasing_shuffles(texts.sparkSession):
             counted = texts.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
             top = checkpoint(counted.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
-            entries = _entries(checkpoint(_all_orders(top.frame)).frame)
+            entries = _entries(checkpoint(_all_orders(top.frame)).frame, min_count)
             shard_bits = (2 * top.rows // _SHARD_ENTRIES).bit_length()
 
             def locate(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -146,7 +149,7 @@ def _all_orders(top: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _entries(counts: DataFrame) -> DataFrame:
+def _entries(counts: DataFrame, min_count: int) -> DataFrame:
     """The ``weight`` of every history, in the even ``slot`` of its order, and of every n-gram, in the odd one."""
     tallies = counts.groupBy("lang", "size").agg(*(F.expr(f"count_if(n = {n}) AS n{n}") for n in (1, 2, 3, 4)))
     estimates = [f"{n} - {n + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{n + 1}, n{n})" for n in (1, 2, 3)]
@@ -158,7 +161,8 @@ def _entries(counts: DataFrame) -> DataFrame:
     history = Window.partitionBy("lang", "size", "history")
     return (
         attach(counts, discounts, ["lang", "size"])
-        .selectExpr("lang", "size", "gram", "n", "gram >> 8 AS history", "discounts[int(least(n, 3)) - 1] AS discount")
+        .withColumn("discount", F.expr(f"if(n < {min_count}, n, discounts[int(least(n, 3)) - 1])"))
+        .selectExpr("lang", "size", "gram", "n", "gram >> 8 AS history", "discount")
         .withColumns(
             {
                 "share": (F.col("n") - F.col("discount")) / F.sum("n").over(history),
@@ -171,7 +175,7 @@ def _entries(counts: DataFrame) -> DataFrame:
             "stack(2, 2 * size - 2, history, if(is_first, backoff, NULL), 2 * size - 1, gram, share)"
             " AS (slot, gram, weight)",
         )
-        .where("weight IS NOT NULL")
+        .where("weight > 0")
         .withColumn("weight", F.col("weight").cast("float"))
     )
 

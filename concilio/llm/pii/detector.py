@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from concilio.functions.text import quoted
 from concilio.llm.batches import map_slices
 from concilio.llm.calibration import Calibration
 from concilio.llm.corpus import uniform, whole_text
@@ -112,10 +113,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         rewritten = list(map(_tagged, texts.filter(touched).to_pylist(), filter(None, findings)))
         return [pc.replace_with_mask(texts, touched, pa.array(rewritten, texts.type))]
 
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    texts = docs.select(others, F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    whole = F.col("row").withField("text", F.col("text")).alias("row")
-    return map_slices(texts, rewrite, "text string").select(whole).select("row.*")
+    texts = docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    return map_slices(texts, rewrite, "text string").select(*map(quoted, docs.columns))
 
 
 def _threshold(chances: np.ndarray, truths: np.ndarray, precision: float) -> float:

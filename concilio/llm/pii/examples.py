@@ -34,7 +34,10 @@ _PLAIN_FORMS = {
         *("2&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2&&&:&&&:&&::&&&&:&", "fe80::&&&&:&&&:&&&&:&&&&"),
         *("2&&&:&&&::&", "1##[.]%#[.]#[.]1##", "%#.1##.%#[.]#", "1## dot %# dot # dot %#"),
     ),
-    "loose_card": ("4###.####.####.####", "5###/####/####/####", "4###############", "5### #### #### ####"),
+    "loose_card": (
+        *("4###.####.####.####", "5###/####/####/####", "4###############", "5### #### #### ####"),
+        *("411111111111111#", "5500.0000.0000.00##"),
+    ),
     "local_phone": (
         *("(%##) ###-####", "(%##)###-####", "%##-###-####", "%##.###.####", "1-%##-###-####", "0# ## ## ## ##"),
         *("0#.##.##.##.##", "0%# #### ####", "0### ########", "(0##) #######", "00%# ### ### ###"),

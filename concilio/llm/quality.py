@@ -52,13 +52,14 @@ def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = No
     too short or too repetitive, null and empty ones included. The others are kept if their ``perplexity`` lies between
     ``min_perplexity`` and ``max_perplexity``, which are null for a language without any such text.
 
-    Without a ``model``, one is counted on all of ``docs``; repeated rows count as often as they occur. A null language
-    is 'und'. The only document of a language is its median, and so lies inside the band.
+    Without a ``model``, one is counted on all of ``docs``. It backs off from n-grams that occur once, so that gibberish
+    cannot vouch for itself; repeated rows count as often as they occur. A null language is 'und'. The only document of
+    a language is its median, and so lies inside the band.
     """
     texts = docs.select("doc_id", _language(), text_hash(), whole_text())
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = Measures([f"{name} long" for name in (*counts, "n_terms")], _count)
-    scored = (model or NgramModel.fit(texts)).score(texts, measures)
+    scored = (model or NgramModel.fit(texts, min_count=2)).score(texts, measures)
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     derived = (f"{base_failed} AS base_failed", "surprisal / greatest(n_terms, 1) AS log_perplexity")
     scored = checkpoint(scored.selectExpr("*", *derived)).frame

@@ -6,9 +6,9 @@ Words are lower-cased and cut into pieces of five bytes, so inflected forms shar
     P_c(piece)           = share_c(piece)          + backoff_c          * P_shared(piece)
 
 All counts are continuation counts, that is numbers of distinct preceding pieces, so copies of a document add nothing.
-An expression keeps its discounted share only if the classes clearly differ on it. A rare or neutral one gives its
-whole count to the backoff, and the shared distribution is made of what both classes gave up. Such an expression is
-therefore about as likely in one class as in the other, instead of adding noise.
+An expression keeps its discounted shares only if it is telling: clearly more frequent in toxic text. A rare or
+harmless one gives its whole count to the backoff, and the shared distribution is made of what both classes gave up.
+It is therefore about as likely in one class as in the other, and can neither add noise nor outweigh an insult.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from concilio.workspace import checkpoint
 
 PIECE_BYTES = 5
 DISCOUNT = 0.75
-# The classes clearly differ on an expression if one uses it this many times as often as the other ...
+# An expression is telling if toxic text uses it this many times as often as ordinary text ...
 MIN_RATIO = 5
 # ... and the likelihood-ratio statistic of that difference reaches this value (p = 0.001).
 MIN_EVIDENCE = 10.83
@@ -173,21 +173,22 @@ def _triples(batch: pa.RecordBatch) -> list[pa.Array]:
     return [as_lists(values, bounds) for values in (_preceding(contexts, bounds), contexts, pieces)]
 
 
-def _differs(toxic_total: Column, ordinary_total: Column) -> Column:
-    """Whether the counts ``toxic`` and ``ordinary`` clearly depart from the proportion of the two totals."""
+def _is_telling(toxic_total: Column, ordinary_total: Column) -> Column:
+    """Whether the counts ``toxic`` and ``ordinary`` lean clearly more to the first than the two totals do."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     pooled_rate = (toxic + ordinary) / (toxic_total + ordinary_total)
     toxic_part, ordinary_part = (
         F.when(count > 0, count * F.log(F.try_divide(count, total) / pooled_rate)).otherwise(0)
         for count, total in ((toxic, toxic_total), (ordinary, ordinary_total))
     )
-    rates = [toxic * ordinary_total, ordinary * toxic_total]
-    return (2 * (toxic_part + ordinary_part) >= MIN_EVIDENCE) & (F.greatest(*rates) >= MIN_RATIO * F.least(*rates))
+    leans = toxic * ordinary_total >= MIN_RATIO * ordinary * toxic_total
+    return leans & (2 * (toxic_part + ordinary_part) >= MIN_EVIDENCE)
 
 
 def _count_models(examples: DataFrame, max_entries: int) -> list[ClassModel]:
+    triples = "lead array<long>, context array<long>, piece array<long>"
     pairs = checkpoint(
-        map_slices(examples.select("toxic", "text"), _triples, "lead array<long>, context array<long>, piece array<long>")
+        map_slices(examples.select("toxic", "text"), _triples, triples)
         .selectExpr("toxic AS is_toxic", "inline(arrays_zip(lead, context, piece))")
         .distinct()
         .groupBy("context", "piece")
@@ -195,11 +196,11 @@ def _count_models(examples: DataFrame, max_entries: int) -> list[ClassModel]:
         **{name: f"count_if({name} > 0)" for name in _CLASSES},
     )
     contexts = pairs.frame.groupBy("context").agg(*(F.sum(name).alias(f"{name}_total") for name in _CLASSES))
-    telling_pairs = attach(pairs.frame, contexts, ["context"]).where(_differs(*map(F.col, contexts.columns[1:])))
+    telling_pairs = attach(pairs.frame, contexts, ["context"]).where(_is_telling(*map(F.col, contexts.columns[1:])))
     pieces = (
         pairs.frame.groupBy("piece")
         .agg(*(F.expr(f"count_if({name} > 0) AS {name}") for name in _CLASSES))
-        .withColumn("telling", _differs(*(F.lit(pairs.measures[name]) for name in _CLASSES)))
+        .withColumn("telling", _is_telling(*(F.lit(pairs.measures[name]) for name in _CLASSES)))
     )
 
     def most_frequent(rows: DataFrame) -> dict[str, np.ndarray]:
