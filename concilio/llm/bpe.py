@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from concilio.llm.batches import Utf8, as_lists, bounds_of, distinct_chunks, encoded, map_slices, sum_within
 from concilio.llm.corpus import whole_text
@@ -25,9 +25,13 @@ from concilio.llm.merge_tree import GAP, MergeRules
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The clean-up that a supported tokenizer file asks for.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Below this character nothing composes, and all Unicode versions agree on letters and case.
-_END_OF_LATIN = "ɐ"
+_END_OF_LATIN = chr(0x250)
 # Larger slices repeat fewer words between them.
 _SLICE_BYTES = 3 << 20
 
@@ -36,8 +40,7 @@ class WordBpe:
     """The vocabulary, merge rules and word splitting of a ``tokenizers`` file."""
 
     def __init__(self, path: str) -> None:
-        definition = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(definition)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         ids, self.word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
         if not self.word_end or spec["decoder"] or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
             raise ValueError(f"{path} is not a lower-casing byte-pair tokenizer that marks word ends.")
@@ -45,7 +48,7 @@ class WordBpe:
         self.specials = regex.compile(f"({'|'.join(map(regex.escape, self.special_ids)) or '(?!)'})")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.latin_word = regex.compile(pattern)
-        self.normalizer = Tokenizer.from_str(definition).normalizer
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
@@ -80,7 +83,7 @@ class WordBpe:
         return spelled.translate(self.byte_of).encode("latin-1", "replace").decode(errors="replace").rstrip(" ")
 
     def _words(self, chunk: str) -> list[str]:
-        if "<" not in chunk and (chunk.isascii() or max(chunk) < _END_OF_LATIN):
+        if (chunk.isascii() or max(chunk) < _END_OF_LATIN) and (chunk.isalpha() or not self.specials.search(chunk)):
             chunk = chunk.lower()
             return [chunk] if chunk.isalpha() else self.latin_word.findall(chunk)
         # Other scripts are classified by the Unicode tables that the vocabulary was made with.

@@ -14,7 +14,7 @@ _L2 = 1.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node ``n`` sends values above its threshold to ``2n + 1``, others to ``2n``."""
+    """Complete binary trees, one per row. Node ``n`` leads to ``2n + 1`` above its threshold, and else to ``2n``."""
 
     features: np.ndarray
     thresholds: np.ndarray

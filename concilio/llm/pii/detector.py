@@ -88,8 +88,8 @@ def fit_detector(labelled: DataFrame, precision: float = 0.98, max_candidates: i
     margins, truths, kinds = trees.margins(examples[held_back]), truths[held_back], kinds[held_back]
     calibration = Calibration.fit(margins, truths)
     chances = calibration.probability(margins)
-    thresholds = {kind: _threshold(chances[kinds == kind], truths[kinds == kind], precision) for kind in CANDIDATE_KINDS}
-    return Detector(trees, calibration, thresholds)
+    lowest = {kind: _threshold(chances[kinds == kind], truths[kinds == kind], precision) for kind in CANDIDATE_KINDS}
+    return Detector(trees, calibration, lowest)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

@@ -20,7 +20,8 @@ CUES = {
 # Words that announce numbers and codes which are nobody's personal data.
 HARMLESS_CUES = (
     *("order", "invoice", "tracking", "serial", "isbn", "sku", "ticket", "page", "version", "build", "commit"),
-    *("checksum", "sha", "hash", "uuid", "price", "total", "population", "date", "time", "rechnung", "facture", "pedido"),
+    *("checksum", "sha", "hash", "uuid", "price", "total", "population", "date", "time"),
+    *("rechnung", "facture", "pedido"),
 )
 COMMON_TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "info", "uk", "de", "fr", "es", "br", "mx", "eu")
 CONTEXT_CHARS = 40
@@ -33,7 +34,7 @@ def _any_word(words: tuple[str, ...]) -> re.Pattern:
 _CUE = {kind: _any_word(words) for kind, words in CUES.items()}
 _HARMLESS_CUE = _any_word(HARMLESS_CUES)
 _YEAR = "(?:19|20)[0-9]{2}"
-_DATE = re.compile(rf"(?<![0-9])(?:{_YEAR}([./-])[0-9]{{1,2}}\1|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\2{_YEAR}|{_YEAR}.{_YEAR})")
+_DATE = re.compile(rf"(?a)(?<!\d)(?:{_YEAR}([./-])\d\d?\1|\d\d?([./-])\d\d?\2{_YEAR}|{_YEAR}.{_YEAR})")
 _NUMBER_BEFORE = re.compile(r"[0-9]\)?[ .,/-]$")
 _NUMBER_AFTER = re.compile(r"[ .,:/-]\(?[0-9]")
 _ASSIGNMENT = re.compile(r"""[=:] ?["']?$""")

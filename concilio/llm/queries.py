@@ -62,7 +62,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 5,
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document, and report its number of tokens with digests of the ids and the decoded text."""
+    """Encode and decode every document, and report its number of tokens with digests of both results."""
     tokenizer = WordBpe(tokenizer_file(BPE_FILE, tokenizer_dir))
     return with_token_digests(round_trip(read_table(spark, data_dir, "documents"), tokenizer)).drop("token_ids")
 

@@ -61,8 +61,7 @@ def parse_html(source: str) -> Page:
             titles.append(_plain(element[2]))
         return ""
 
-    source = _OVERLONG_REFERENCE.sub("�", source).replace("\n", " ")
-    parts = _TAG.split(_UNSEEN.sub(hide, source))
+    parts = _TAG.split(_UNSEEN.sub(hide, source.replace("\n", " ")))
     page, shown = Page("", titles[0] if titles else None), [parts[0]]
     for name, attributes, following in zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3]):
         shown += (_LINE_BREAKS.get(name, ""), following)
