@@ -6,20 +6,21 @@ They come from a landing table, which keeps every delivery, or from a real folde
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import last_per_key
 from concilio.operators.lookup import attach
 from concilio.operators.ordering import number_rows
-from concilio.sources.paths import find_files
+from concilio.sources.paths import qualified
+from concilio.workspace import checkpoint
 
 DELIVERY_ORDER = ("landed_at", "file_id")
 
-_NAME_IN_URI = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
-
 
 def deliveries(landing_files: DataFrame, folder: str) -> DataFrame:
     """Every delivery to one folder of the landing table."""
@@ -48,48 +49,58 @@ def inventory(landing_files: DataFrame) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The names and sizes of the files in a real folder. No content is read."""
-    listed = _visible_files(spark, folder).drop("content").unionByName(_hidden_files(spark, folder))
-    return listed.selectExpr(_NAME_IN_URI, "size_bytes")
+    listed = _plain_files(spark, folder).drop("content").unionByName(_overlooked_files(spark, folder))
+    return listed.select("file_name", "size_bytes")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files of a real folder as deliveries, numbered in name order."""
+    """The UTF-8 files of a real folder as deliveries, numbered in name order. Only their names are sorted."""
+    uri = _arrow_uri(spark, folder)
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
+        file_system, path = FileSystem.from_uri(uri)
         for batch in batches:
-            for place, uri in enumerate(batch["uri"].to_pylist()):
-                file_system, path = FileSystem.from_uri(uri)
-                with file_system.open_input_file(path) as file:
+            for place, name in enumerate(batch["file_name"].to_pylist()):
+                with file_system.open_input_file(f"{path}/{name}") as file:
                     content = pa.array([file.read()], pa.binary())
                 yield batch.slice(place, 1).append_column("content", content)
 
-    visible = _visible_files(spark, folder)
-    files = visible.unionByName(_hidden_files(spark, folder).mapInArrow(with_content, visible.schema))
-    texts = files.selectExpr(
-        _NAME_IN_URI,
+    plain, overlooked = _plain_files(spark, folder), checkpoint(_overlooked_files(spark, folder)).frame
+    numbers = number_rows(plain.select("file_name").union(overlooked.select("file_name")), ["file_name"], "file_id")
+    files = plain.union(overlooked.repartition("file_name").mapInArrow(with_content, plain.schema))
+    return attach(files, numbers, ["file_name"]).selectExpr(
+        "file_id",
+        "file_name",
         "timestampadd(MILLISECOND, modified_millis, TIMESTAMP_NTZ '1970-01-01') AS landed_at",
         "make_valid_utf8(string(content)) AS file_text",
     )
-    return number_rows(texts, ["file_name"], "file_id").select("file_id", *texts.columns)
 
 
-def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
-    source = spark.read.load(folder, "binaryFile")
-    files = source.selectExpr(
-        "_metadata.file_path AS uri",
+def _plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile").where("length > 0").selectExpr(
+        "url_decode(replace(substring_index(_metadata.file_path, '/', -1), '+', '%2B')) AS file_name",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS modified_millis",
         "content",
     )
-    # Spark lists an empty file but makes no row of it.
-    listed = spark.createDataFrame([(uri,) for uri in source.inputFiles()], "uri string").selectExpr("*", _NAME_IN_URI)
-    empty = listed.join(files.selectExpr(_NAME_IN_URI), "file_name", "left_anti")
-    return files.union(empty.selectExpr("uri", "0", "NULL", "X''"))
 
 
-def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that Spark's sources skip because of a leading '.' or '_', as a title such as '...E Fim' has."""
-    entries = find_files(spark, folder, "[._]*")
-    return spark.createDataFrame(entries, "uri string, size_bytes bigint, modified_millis bigint")
+def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's sources skip empty files, and those with a leading '.' or '_', as a title such as '...E Fim' has."""
+    uri = _arrow_uri(spark, folder)
+
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(uri)
+        rows = [
+            {"file_name": entry.base_name, "size_bytes": entry.size, "modified_millis": entry.mtime_ns // 1_000_000}
+            for entry in file_system.get_file_info(FileSelector(path))
+            if entry.is_file and (not entry.size or entry.base_name.startswith((".", "_")))
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return spark.range(0, 1, 1, 1).mapInArrow(listed, "file_name string, size_bytes bigint, modified_millis bigint")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")

@@ -3,27 +3,22 @@
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    uri: str
-    size_bytes: int
-    modified_millis: int
-
-
-def find_files(spark: SparkSession, folder: str, pattern: str) -> list[FileEntry]:
+def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files under ``folder`` that match a glob ``pattern``; none if the folder does not exist."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
     found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-    return [
-        FileEntry(entry.getPath().toUri().toASCIIString(), entry.getLen(), entry.getModificationTime())
-        for entry in found
-        if entry.isFile()
-    ]
+    return [entry.getPath().toString() for entry in found if entry.isFile()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, as Spark reports it."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-# Declared schemas spare every job a pass over file footers, and streams require them.
+# The columns that the jobs know, with the types they are read as.
 SCHEMAS = {
     "ad_brands": """
         row_id bigint, feed_advertiser string, feed_brand string, brand_id double, raw_brand string,
@@ -53,25 +55,48 @@ SCHEMAS = {
         l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,
         l_shipdate timestamp_ntz, l_shipmode string""",
 }
+# These tables come from sheets and feeds whose headers vary, so their other columns are read too.
+_OWN_HEADERS = ("ad_brands", "brand_master")
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of one folder, by name: ``Tables(spark, data_dir)["viewing"]``."""
+    """The tables of one folder, by name: ``Tables(spark, data_dir)["viewing"]``.
+
+    A column that the files lack is left out rather than read as null, so a job that needs it fails and says so.
+    """
 
     spark: SparkSession
     data_dir: str
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that arrive later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(self._schema(name))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may match a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
+
+    def _schema(self, name: str) -> StructType:
+        if name not in self._schemas:
+            declared = StructType.fromDDL(SCHEMAS[name])
+            stored = {column.name.lower(): column for column in self._stored_schema(name) or declared}
+            known = [column for column in declared if stored.pop(column.name, None)]
+            self._schemas[name] = StructType([*known, *stored.values()] if name in _OWN_HEADERS else known)
+        return self._schemas[name]
+
+    def _stored_schema(self, name: str) -> StructType | None:
+        """None while no file has arrived."""
+        try:
+            return self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                return None
+            raise

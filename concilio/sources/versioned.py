@@ -28,7 +28,7 @@ class _Versions:
     def versions(self) -> list[int]:
         """The numbers of the finished writes, oldest first."""
         markers = find_files(self.spark, self.path, "v[0-9]*/_SUCCESS")
-        return sorted(int(marker.uri.split("/")[-2][1:]) for marker in markers)
+        return sorted(int(marker.split("/")[-2][1:]) for marker in markers)
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -85,10 +85,13 @@ class UpsertTable(_Versions):
         changed = combine(rows)
         if batch_id > 0:
             fresh = checkpoint(changed)
-            affected = join_on(self._as_of(batch_id - 1), fresh.hint(), self.keys, "left_semi", null_safe=True)
-            changed = combine(fresh.frame.unionByName(affected.drop("batch_id")))
+            changed = combine(fresh.frame.unionByName(self.before(batch_id, fresh)))
         self.upsert(changed, batch_id)
 
+    def before(self, batch_id: int, touched: Checkpoint) -> DataFrame:
+        """The rows that the ``touched`` keys had before a batch, which must not be the first."""
+        return join_on(self._as_of(batch_id - 1), touched.hint(), self.keys, "left_semi", True).drop("batch_id")
+
     def _as_of(self, batch_id: int) -> DataFrame:
         snapshot = batch_id - batch_id % self.snapshot_every
         rows = self.spark.read.parquet(*map(self._folder, range(snapshot, batch_id + 1)))

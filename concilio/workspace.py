@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from concilio.functions.text import quoted
 from concilio.settings import BROADCAST_BYTES
+from concilio.sources.paths import qualified
 
 _FIELD_BYTES = 12
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.VariantType)
@@ -26,13 +27,14 @@ _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructT
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    folder = configured or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="concilio-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
+    if in_use is None or configured and not in_use.startswith(f"{qualified(spark, configured).rstrip('/')}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

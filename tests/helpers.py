@@ -30,6 +30,13 @@ def table(spark, name, rows, **shared):
     return spark.createDataFrame(pa.Table.from_pylist(completed, to_arrow_schema(schema)), schema)
 
 
+def folder_of(path, **tables):
+    """Store tables as the jobs expect to find them, and return their folder."""
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{path}/{name}.parquet", "overwrite")
+    return str(path)
+
+
 def records(result):
     """The rows of a Spark, DuckDB or Arrow result as dicts."""
     if isinstance(result, DataFrame):

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from concilio.plans.retail import datasets, queries
 from concilio.plans.retail.dashboard import Dashboard
@@ -52,6 +53,21 @@ def test_totals_between_two_bands_get_the_other_colour(spark, dashboard):
     assert tuples(bands, "customer_id", "revenue_cell", "page_no") == expected
 
 
+def test_headline_counts_and_returns(spark):
+    noon = datetime(1996, 1, 1, 12)
+    shipped = [(noon, 1, "R"), (noon, 1, "R"), (datetime(1996, 1, 1), 1, "r"), (None, 7, None), (noon, None, "R")]
+    lines = table(spark, "lineitem", [dict(zip(("l_shipdate", "l_suppkey", "l_returnflag"), row)) for row in shipped])
+    suppliers = table(spark, "supplier", [{"s_suppkey": key} for key in (1, 2, 3)])
+    assert tuples(datasets.headline_counts(suppliers, lines, table(spark, "orders", [{}]))) == [(3, 2, 0)]
+    per_day = [(None, 7, 1, 0), (noon.date(), None, 1, 1), (noon.date(), 1, 3, 2)]
+    assert tuples(datasets.orders_vs_returns(lines)) == per_day
+
+
+def test_the_dashboard_job_refuses_lines_without_a_ship_mode(spark, data_dir):
+    with pytest.raises(AnalysisException, match="l_shipmode"):
+        queries.retail_dashboard_refresh(spark, data_dir)
+
+
 def test_the_month_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(o_orderdate" in plan_of(queries.retail_daily_priority_revenue(spark, data_dir))
 

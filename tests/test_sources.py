@@ -7,8 +7,10 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.errors import PySparkException
 
+from concilio.session import build_session
 from concilio.sources import landing, sinks
 from concilio.sources.delimited import Field, Layout, malformed
+from concilio.sources.tables import Tables
 from concilio.sources.versioned import UpsertTable, VersionedTable
 from concilio.sources.warehouse import Connection, literal_table, tagged
 from concilio.workspace import checkpoint, concurrently, output_folder, shared_folder
@@ -144,6 +146,21 @@ def test_checkpoints_are_measured_and_lie_in_the_configured_folder(spark):
     assert output_folder(spark).startswith(configured)
 
 
+def test_checkpoints_follow_the_folder_when_it_is_configured_anew(spark, tmp_path):
+    before = shared_folder(spark)
+    build_session(config={"spark.checkpoint.dir": str(tmp_path)})
+    try:
+        stored = checkpoint(spark.range(1))
+    finally:
+        build_session(config={"spark.checkpoint.dir": before})
+    assert list(tmp_path.glob("*/rdd-*")) and stored.frame.count() == 1
+
+
+def test_a_column_that_a_table_lacks_is_not_read_as_null(spark, tmp_path):
+    spark.sql("SELECT 'nm1' AS NAME_ID, 1 AS unknown").write.parquet(f"{tmp_path}/people.parquet")
+    assert Tables(spark, str(tmp_path))["people"].columns == ["name_id"]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
