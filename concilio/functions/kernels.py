@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GAP = 0
+_TEXTS_SIDE_BY_SIDE = 2048
 
 
 def lcs_length(left: Column | str, right: Column | str) -> Column:
@@ -64,6 +65,27 @@ def lcs_with_each(names: Sequence[str], others: Sequence[str]) -> Iterator[np.nd
         yield _bits_per_text(letters ^ unmatched, starts, codes.size)
 
 
+def nearest_texts(names: Sequence[str], others: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each name, the place of the first of ``others`` with the highest indel score, and that score.
+
+    The others are scored in groups of like length. A name skips a group whose lengths cannot beat its best so far.
+    """
+    sizes, other_sizes = (np.fromiter(map(len, texts), np.int64) for texts in (names, others))
+    top_scores, top_places = np.full(sizes.size, -1.0), np.zeros(sizes.size, np.int64)
+    by_length = np.argsort(other_sizes)
+    starts = range(0, by_length.size, _TEXTS_SIDE_BY_SIDE)
+    for start in sorted(starts, key=lambda start: abs(2 * start - by_length.size)):
+        group = np.sort(by_length[start : start + _TEXTS_SIDE_BY_SIDE])
+        closest = sizes.clip(other_sizes[group].min(), other_sizes[group].max())
+        hopeful = np.flatnonzero(_indel_scores(np.minimum(sizes, closest), sizes + closest) >= top_scores)
+        commons = lcs_with_each([others[place] for place in group], [names[number] for number in hopeful])
+        for number, common in zip(hopeful, commons):
+            scores = _indel_scores(common, sizes[number] + other_sizes[group])
+            if (scores.max(), -group[scores.argmax()]) > (top_scores[number], -top_places[number]):
+                top_scores[number], top_places[number] = scores.max(), group[scores.argmax()]
+    return top_places, top_scores
+
+
 def letter_pair_minhash(texts: Sequence[str], bands: int, rows: int) -> np.ndarray:
     """A ``len(texts)`` by ``bands`` matrix of hashes, each over ``rows`` MinHash values."""
     hashes = np.zeros((len(texts), bands), np.uint64)
@@ -92,6 +114,10 @@ def _lcs_in_step(lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
     return _bits_per_text(letters ^ unmatched, starts, codes.size)
 
 
+def _indel_scores(common: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
+    return np.where(total_sizes, 200.0 * common / np.maximum(total_sizes, 1), 100.0)
+
+
 def _texts(batch: pa.Array) -> list[str]:
     return [text or "" for text in batch.to_pylist()]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from concilio.operators.lookup import attach
 from concilio.workspace import checkpoint_as_table
 
 
@@ -14,12 +15,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
     a row jump as far as its target has come, so a chain of n links takes about log2(n) passes, and only
     unfinished rows are written again. Once a pass finishes no row, the remaining ones run in circles.
     """
-    reached = unfinished = links.selectExpr("source", "target", "1L AS hops", "false AS ended")
+    stored = checkpoint_as_table(links.selectExpr("source", "target", "1L AS hops", "false AS ended"))
+    reached = unfinished = stored.frame
     finished = reached.limit(0)
     while True:
         onward = reached.toDF("target", "next_target", "next_hops", "next_ended")
         jumped = checkpoint_as_table(
-            unfinished.join(onward, "target", "left").selectExpr(
+            attach(unfinished, stored.part(onward), ["target"]).selectExpr(
                 "source",
                 "coalesce(next_target, target) AS target",
                 "hops + coalesce(next_hops, 0) AS hops",

@@ -3,36 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concilio.operators.lookup import attach
-from concilio.operators.token_join import TokenSetSearch, crowd_heads
-from concilio.settings import CLUSTER_TAIL_PAIRS
+from concilio.operators.signatures import Names
+from concilio.operators.token_join import TokenSetSearch, worded
+from concilio.settings import CLUSTER_BLOCK_PAIRS
 from concilio.workspace import Checkpoint, checkpoint
 
+_RANK = "struct(-weight AS lightness, name)"
+# A signature is crowded if it has more than this many holders for each name that a wave may take from it.
+_CROWDING = 32
+_WAVE_GROWTH = 4
+
 
 def cluster_similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """``leader_clusters`` of distinct, weighted names by their token-set score.
 
-    A crowd of near copies would be similar in all its pairs, but pairs of two followers never matter. So
-    the best-ranked name with each crowded word goes first. If it has no better-ranked neighbour it leads,
-    and the names that it gathers need not be compared with each other.
+    A crowd of near copies would be similar in all its pairs, but pairs of two followers never matter. So names are
+    compared in waves. A wave takes only the best-ranked holders of each crowded signature, and more of them each
+    time. The names that its leaders gather never get a turn of their own.
     """
-    stored = checkpoint(names)
-    search = TokenSetSearch(stored.frame, None, threshold)
-    heads = crowd_heads(stored, "weight")
-    if heads is None:
-        return leader_clusters(stored, search.pairs(each_once=True))
-    around_heads = checkpoint(_ranked(search.pairs(left_among=heads, each_once=True), stored))
-    gathered = _led_by_top(around_heads).join(heads.hint(heads.frame.toDF("senior")), "senior", "left_semi")
-    others = checkpoint(stored.frame.select("name").subtract(gathered.select("junior")))
-    return leader_clusters(stored, search.pairs(left_among=others, each_once=True))
-
-
-def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFrame:
+    stored, search = checkpoint(names), TokenSetSearch(threshold)
+    uncompared = free = worded(stored.frame)
+    pairs, quota = None, 1
+    while True:
+        waiting = checkpoint(_crowded_out(search, free, stored, quota))
+        wave = free.among(waiting, "left_anti")
+        found = _ranked(search.pairs_within(uncompared, wave), stored)
+        pairs = checkpoint(found if pairs is None else pairs.frame.union(found))
+        if waiting.rows:
+            gathered = _with_tops(pairs).where("senior_is_top").selectExpr("junior AS name").distinct()
+            waiting = checkpoint(attach(waiting.frame, pairs.part(gathered), ["name"], "left_anti"))
+        if not waiting.rows:
+            return _with_leaders(stored, pairs)
+        uncompared = uncompared.among(wave.stored, "left_anti")
+        free, quota = free.among(waiting), quota * _WAVE_GROWTH
+
+
+def leader_clusters(names: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the ``leader`` of each ``name``, given its ``weight`` and the similar ``left_name``, ``right_name``.
 
     The result is that of visiting the names by falling weight, then name, and letting each one that is
@@ -40,68 +54,78 @@ def leader_clusters(names: DataFrame | Checkpoint, pairs: DataFrame) -> DataFram
     components: the leaders are the greedy independent set, which is found in parallel passes (Blelloch,
     Fineman and Shun 2012). Every other name then joins the best-ranked leader it is similar to.
     """
-    names = checkpoint(names)
-    edges = checkpoint(_ranked(pairs, names))
+    stored = checkpoint(names)
+    return _with_leaders(stored, checkpoint(_ranked(pairs, stored)))
+
+
+def _with_leaders(names: Checkpoint, edges: Checkpoint) -> DataFrame:
     led = (
         _without(edges.frame, "senior", edges.part(_followers(edges)))
         .groupBy(F.col("junior").alias("name"))
-        .agg(F.expr("min(struct(lightness, senior)).senior AS leader"))
+        .agg(F.expr("min(struct(senior_lightness, senior)).senior AS leader"))
     )
     return attach(names.frame, led, ["name"]).withColumn("leader", F.expr("coalesce(leader, name)"))
 
 
+def _crowded_out(search: TokenSetSearch, free: Names, names: Checkpoint, quota: int) -> DataFrame:
+    """The free names that hold a crowded signature without being among its ``quota`` best-ranked holders."""
+    ranks = free.all.select("id", "name").join(names.hint(), "name").selectExpr("id", f"{_RANK} AS rank")
+    holders = search.signed(free, "left").select("signature", "id")
+    crowded = holders.groupBy("signature").count().where(f"count > {_CROWDING * quota}").select("signature")
+    crowds = attach(holders, crowded, ["signature"], "left_semi").join(names.hint(ranks), "id")
+    # Spark applies the quota inside each task first, so a hot signature does not meet in one task.
+    last_admitted = (
+        crowds.withColumn("place", F.row_number().over(Window.partitionBy("signature").orderBy("rank")))
+        .where(f"place = {quota}")
+        .selectExpr("signature", "rank AS last_rank")
+    )
+    return crowds.join(last_admitted, "signature").where("rank > last_rank").select("rank.name").distinct()
+
+
 def _ranked(pairs: DataFrame, names: Checkpoint) -> DataFrame:
-    """Each pair as its better-ranked ``senior``, that one's negated weight, and its ``junior``."""
-
-    def ranks(side: str) -> DataFrame:
-        rank = f"struct(-weight AS lightness, name) AS {side}_rank"
-        return names.hint(names.frame.selectExpr(f"name AS {side}_name", rank))
-
-    return (
-        pairs.join(ranks("left"), "left_name")
-        .join(ranks("right"), "right_name")
-        .selectExpr(
-            "least(left_rank, right_rank).name AS senior",
-            "least(left_rank, right_rank).lightness AS lightness",
-            "greatest(left_rank, right_rank).name AS junior",
-        )
+    """Each pair as its better-ranked ``senior`` and its ``junior``, with their negated weights."""
+    for side in ("left", "right"):
+        ranks = names.frame.selectExpr(f"name AS {side}_name", f"{_RANK} AS {side}_rank")
+        pairs = pairs.join(names.hint(ranks), f"{side}_name")
+    ordered = pairs.selectExpr("least(left_rank, right_rank) AS high", "greatest(left_rank, right_rank) AS low")
+    return ordered.selectExpr(
+        "high.name AS senior", "high.lightness AS senior_lightness", "low.name AS junior", "low.lightness"
     )
 
 
-def _led_by_top(edges: Checkpoint) -> DataFrame:
-    """The edges whose senior is nobody's junior."""
-    return _without(edges.frame, "senior", edges.part(edges.frame.select("junior").distinct()))
+def _with_tops(edges: Checkpoint) -> DataFrame:
+    """Add ``senior_is_top``: it is nobody's junior, and therefore leads."""
+    juniors = edges.frame.selectExpr("junior AS senior", "false AS senior_is_top").distinct()
+    return attach(edges.frame, edges.part(juniors), ["senior"]).fillna({"senior_is_top": True})
 
 
 def _followers(edges: Checkpoint) -> DataFrame:
     """The names that do not lead.
 
-    In a pass, every name without an undecided senior leads, and its juniors follow. That decides most
-    names at once, but only two links of a chain, so the last few pairs are settled in rank order instead.
+    A pass cuts the undecided names into blocks of consecutive ranks. Each task walks through its block in rank order,
+    so a chain of any length is settled as far as it stays inside one block.
     """
-    tail_pairs = CLUSTER_TAIL_PAIRS.of(edges.frame.sparkSession)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leads: dict[str, bool] = {}
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for junior, own_edges in groupby(rows, itemgetter(0)):
+            seniors_lead = {is_top or leads.get(senior) for _, senior, is_top in own_edges}
+            if True in seniors_lead or None not in seniors_lead:
+                leads[junior] = True not in seniors_lead
+        yield pa.record_batch({"junior": pa.array([name for name in leads if not leads[name]], pa.string())})
+
+    block_pairs = CLUSTER_BLOCK_PAIRS.of(edges.frame.sparkSession)
     followers = edges.frame.select("junior").limit(0)
     while edges.rows:
-        decided = checkpoint(followers.union(_led_by_top(edges).select("junior").distinct()))
-        followers = decided.frame
+        blocks = _with_tops(edges).repartitionByRange(-(-edges.rows // block_pairs), "lightness", "junior")
+        in_order = blocks.sortWithinPartitions("lightness", "junior").select("junior", "senior", "senior_is_top")
+        decided = checkpoint(in_order.mapInArrow(settle, "junior string"))
+        followers = followers.union(decided.frame)
         edges = checkpoint(_without(_without(edges.frame, "senior", decided), "junior", decided))
-        if 0 < edges.rows <= tail_pairs:
-            return followers.union(_followers_in_rank_order(edges.frame))
     return followers
 
 
 def _without(edges: DataFrame, end: str, names: Checkpoint) -> DataFrame:
     """The edges whose ``end`` is not among the names."""
-    return edges.join(names.hint().toDF(end), end, "left_anti")
-
-
-def _followers_in_rank_order(few_edges: DataFrame) -> DataFrame:
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        followers = set()
-        for batch in batches:
-            for senior, junior in zip(batch["senior"].to_pylist(), batch["junior"].to_pylist()):
-                if senior not in followers:
-                    followers.add(junior)
-        yield pa.record_batch({"junior": pa.array(sorted(followers), pa.string())})
-
-    return few_edges.coalesce(1).sortWithinPartitions("lightness", "senior").mapInArrow(settle, "junior string")
+    return attach(edges, names.part(names.frame.toDF(end)), [end], "left_anti")

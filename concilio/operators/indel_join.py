@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
-from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet, pairs_may_align
-from concilio.workspace import Checkpoint
+from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet, pairs_may_align, spelled_out
+from concilio.workspace import Checkpoint, concurrently
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
 # length alone, which meets each partner once instead of many times.
@@ -37,9 +37,9 @@ def indel_join(
     The distinct values of ``name`` on the two sides meet only within equal non-null ``block`` columns.
     """
     check_threshold(threshold)
-    names = Names(left, right, block)
-    ids = _met_by_bands(names, threshold, minhash) if minhash else _met_by_pieces(names, threshold)
-    return with_indel_score(names.spelled_out(ids), "left_name", "right_name").where(f"score >= {threshold}D")
+    sides = concurrently(left.sparkSession, lambda: Names.of(left, block), lambda: Names.of(right, block))
+    ids = _met_by_bands(*sides, threshold, minhash) if minhash else _met_by_pieces(*sides, threshold)
+    return with_indel_score(spelled_out(ids, *sides), "left_name", "right_name").where(f"score >= {threshold}D")
 
 
 def best_indel_match(
@@ -61,21 +61,20 @@ def best_indel_match(
     return exact.union(first_per_key(similar, ["name"], ["-score", "tie_order"]))
 
 
-def _met_by_bands(names: Names, threshold: float, minhash: MinHash) -> DataFrame:
+def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash) -> DataFrame:
     index, probes = (
-        names.signed(names.all.where(side).withColumn("band", F.explode(minhash.of("text"))), "band")
-        for side in ("on_left", "on_right")
+        names.signed(names.all.withColumn("band", F.explode(minhash.of("text"))), "band") for names in (left, right)
     )
-    met = meet(index, probes, _reachable(threshold), names.left_count * minhash.bands)
+    met = meet(index, probes, _reachable(threshold), left.count * minhash.bands)
     return met.selectExpr("a.id AS left_id", "b.id AS right_id")
 
 
-def _met_by_pieces(names: Names, threshold: float) -> DataFrame:
+def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
     """Either side may have the longer text, so both are cut, and each looks for the other's pieces."""
-    sided = names.all.selectExpr("*", "explode(array(true, false)) AS is_left").where("IF(is_left, on_left, on_right)")
-    index = names.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
-    probes = names.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
-    pieces = 2 * names.count + (names.left_characters + names.right_characters) * (100 - threshold) / 50
+    sided = left.all.selectExpr("*", "true AS is_left").union(right.all.selectExpr("*", "false"))
+    index = left.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
+    probes = left.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
+    pieces = 2 * (left.count + right.count) + (left.characters + right.characters) * (100 - threshold) / 50
     met = meet(index, probes, f"a.size >= b.size AND {_reachable(threshold)}", pieces)
     return met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
 

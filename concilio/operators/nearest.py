@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from concilio.functions.kernels import lcs_with_each
+from concilio.functions.kernels import nearest_texts
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.indel_join import best_indel_match
 from concilio.workspace import Checkpoint, checkpoint
@@ -33,18 +32,13 @@ def nearest_by_indel(names: Checkpoint, candidates: Checkpoint) -> DataFrame:
 
 
 def _scan(names: Checkpoint, candidates: Checkpoint) -> DataFrame:
-    """Each task streams a slice of the candidates past a slice of the names and emits one winner per name."""
+    """Each task searches a slice of the candidates for a slice of the names and emits one winner per name."""
 
     def winners(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("tie_order")
-        texts, others = asked["name"].to_pylist() if len(offered) else [], offered["name"].to_pylist()
-        sizes = np.array([len(text) for text in texts])
-        top_scores, top_places = np.full(len(texts), -1.0), np.zeros(len(texts), np.int64)
-        for place, (other, common) in enumerate(zip(others, lcs_with_each(texts, others))):
-            scores = 200.0 * common / (sizes + len(other)) if other else np.where(sizes, 0.0, 100.0)
-            top_places[scores > top_scores] = place
-            top_scores = np.maximum(top_scores, scores)
-        best = offered.drop_columns("name").take(top_places).append_column("score", pa.array(top_scores))
+        texts = asked["name"].to_pylist() if len(offered) else []
+        places, scores = nearest_texts(texts, offered["name"].to_pylist())
+        best = offered.drop_columns("name").take(places).append_column("score", pa.array(scores))
         return best.add_column(0, "name", pa.array(texts, asked["name"].type))
 
     cores = names.frame.sparkSession.sparkContext.defaultParallelism

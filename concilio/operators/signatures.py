@@ -8,8 +8,10 @@ In that condition the two sides are called ``a`` and ``b``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import combinations, cycle
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ from concilio.functions.kernels import minhash_bands
 from concilio.settings import HOT_SIGNATURE_ROWS
 from concilio.workspace import checkpoint, fits_broadcast
 
+MOST_MASKS = 36
+
+_NAMES_PER_TASK = 50_000
+_CLASSES = 32
+# The letters of names, the most frequent first. The order only balances the masks; any order finds all pairs.
+_COMMON_LETTERS = "AEORINSLTUCDMP BGVFZHJKQYXW"
+
 # Tallies of a name's characters in 32 classes of four bits each; every occurrence sets one more bit.
 _LETTERS = {
     f"letters_{half}": f"""
@@ -74,25 +83,25 @@ def may_contain(threshold: float) -> str:
     return f"{_most_in_common(_LETTERS)} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
 
 
+@dataclass(frozen=True)
 class Names:
-    """The distinct values of ``name`` on both sides of a join. Without ``right``, each is on both sides.
+    """The distinct values of ``name`` on one side of a join, stored so that many joins can use them.
 
-    ``all`` has their ``id``, ``on_left``, ``on_right``, the ``text`` that is compared (given as SQL), its
-    ``size`` and the sketches.
+    Each has its ``block`` columns, an ``id``, the ``text`` that is compared, its ``size`` and the sketches.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame | None, block: Sequence[str], text: str = "name"):
-        sides = left.selectExpr(*block, "name", "true AS on_left", f"{right is None} AS on_right")
-        if right is not None:
-            sides = sides.union(right.selectExpr(*block, "name", "false", "true"))
-        distinct = (
-            sides.where("name IS NOT NULL")
-            .groupBy(*block, "name")
-            .agg(F.expr("max(on_left) AS on_left"), F.expr("max(on_right) AS on_right"))
-        )
+    stored: Checkpoint
+    block: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, block: Sequence[str], with_text: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Names:
+        """``with_text`` adds ``text``, and whatever else a join needs, to the distinct names."""
+        named = rows.select(*block, "name").where("name IS NOT NULL").distinct()
+        texts = with_text(named) if with_text else named.withColumn("text", F.col("name"))
         profiles = (
-            _spread(distinct, F.xxhash64("name"))
-            .selectExpr("*", f"{text} AS text")
+            _spread(texts, 0, F.xxhash64("name"))
             .selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
             .selectExpr("*", f"{_PAIR_HASHES} AS pair_hashes")
             .selectExpr(
@@ -102,34 +111,60 @@ class Names:
                 *(f"{sql} AS {name}" for name, sql in (_LETTERS | _PAIRS).items()),
             )
         )
-        self._block = block
-        self._stored = checkpoint(
-            profiles,
-            left_count="count_if(on_left)",
-            left_characters="coalesce(sum(IF(on_left, size + 1, 0)), 0)",
-            right_characters="coalesce(sum(IF(on_right, size + 1, 0)), 0)",
-        )
-        self.all, self.count = self._stored.frame, self._stored.rows
-        self.left_count = self._stored.measures["left_count"]
-        self.left_characters = self._stored.measures["left_characters"]
-        self.right_characters = self._stored.measures["right_characters"]
+        return cls(checkpoint(profiles, characters="coalesce(sum(size + 1), 0)"), block)
+
+    @property
+    def all(self) -> DataFrame:
+        return self.stored.frame
+
+    @property
+    def count(self) -> int:
+        return self.stored.rows
+
+    @property
+    def characters(self) -> int:
+        return self.stored.measures["characters"]
+
+    def among(self, chosen: Checkpoint, how: str = "left_semi") -> Names:
+        """Only the names that are ``chosen`` or, with 'left_anti', only the others."""
+        return replace(self, stored=self.stored.part(self.all.join(chosen.hint().select("name"), "name", how)))
 
     def signed(self, rows: DataFrame, parts: str, *kept: str) -> DataFrame:
         """Narrow rows derived from the names to a ``signature`` over ``parts`` and what the join compares."""
-        signature = f"xxhash64({', '.join([*self._block, parts])}) AS signature"
+        signature = f"xxhash64({', '.join([*self.block, parts])}) AS signature"
         return rows.selectExpr(signature, "id", "size", *_LETTERS, *_PAIRS, *kept)
 
-    def spelled_out(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of ``left_id`` and ``right_id`` as the block, ``left_name`` and ``right_name``."""
-        left = self.all.selectExpr("id AS left_id", *self._block, "name AS left_name")
-        right = self.all.selectExpr("id AS right_id", *self._block, "name AS right_name")
-        return (
-            _spread(pairs, "left_id", "right_id")
-            .distinct()
-            .join(self._stored.hint(left), "left_id")
-            .join(self._stored.hint(right), ["right_id", *self._block])
-            .select(*self._block, "left_name", "right_name")
-        )
+
+def spelled_out(pairs: DataFrame, left: Names, right: Names) -> DataFrame:
+    """The distinct pairs of ``left_id`` and ``right_id`` as the block, ``left_name`` and ``right_name``."""
+
+    def side(names: Names, called: str) -> DataFrame:
+        return names.stored.hint(names.all.selectExpr(f"id AS {called}_id", *names.block, f"name AS {called}_name"))
+
+    return (
+        _spread(pairs, left.count + right.count, "left_id", "right_id")
+        .distinct()
+        .join(side(left, "left"), "left_id")
+        .join(side(right, "right"), ["right_id", *left.block])
+        .select(*left.block, "left_name", "right_name")
+    )
+
+
+def tally_masks(edits: int) -> list[tuple[int, int]]:
+    """Masks over the two letter sketches, under one of which any two texts at most ``edits`` apart are equal.
+
+    The letter classes are dealt into ``edits + k`` groups. An edit touches one group, so ``k`` groups stay as they
+    are, and there is a mask for every choice of ``k`` (Arasu, Ganti and Kaushik 2006).
+    """
+    choices = [k for k in (1, 2, 3) if edits + k <= _CLASSES and comb(edits + k, k) <= MOST_MASKS]
+    if not choices:
+        return [(0, 0)]
+    groups = [[0, 0] for _ in range(edits + max(choices))]
+    by_frequency = dict.fromkeys([*(ord(letter) % _CLASSES for letter in _COMMON_LETTERS), *range(_CLASSES)])
+    for letter_class, group in zip(by_frequency, cycle(groups + groups[::-1])):
+        group[letter_class % 2] |= 15 << letter_class // 2 * 4
+    masks = (map(sum, zip(*chosen)) for chosen in combinations(groups, max(choices)))
+    return [tuple(bits - (bits >> 63 << 64) for bits in mask) for mask in masks]
 
 
 def meet(index: DataFrame, probes: DataFrame, condition: str, most_index_rows: float) -> DataFrame:
@@ -164,9 +199,10 @@ def _most_in_common(sketches: Iterable[str]) -> str:
     return f"least(a.size - {_lacking('a', 'b', sketches)}, b.size - {_lacking('b', 'a', sketches)})"
 
 
-def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """One partition per core. These rows are few bytes but much work, so Spark must not merge them by size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def _spread(rows: DataFrame, names: int, *keys: Column | str) -> DataFrame:
+    """These rows are few bytes but much work, so their partitions follow the cores and the number of ``names``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, names // _NAMES_PER_TASK), *keys)
 
 
 def _on_grid(signed: DataFrame, hot: DataFrame, own_axis: str, other_axis: str) -> DataFrame:

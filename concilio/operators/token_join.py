@@ -5,35 +5,40 @@ Two names reach a threshold in one of two ways, and each way has its own signatu
 * Most of the shorter name consists of shared words. Then they share one of its rarest words: those that
   remain after setting aside as many frequent words as could not reach the threshold alone (prefix
   filtering, Chaudhuri, Ganti and Kaushik 2006).
-* The names differ in few characters. If at most d may differ and one name is cut into d + 1 pieces, one
-  piece appears unchanged in the other (the pigeonhole principle). Pieces stay inside words, so word order
-  does not matter, and they are taken from rare words where possible.
+* The names differ in few characters. Then, whatever the order of their words, they have the same number of each
+  letter in a large part of the alphabet. A name is signed with its tallies of several such parts and its length band.
 
-Both filters are exact. With ``MinHash`` the second is swapped for bands that meet far fewer names by
-chance and may miss a pair; every pair that is returned still carries its true score.
+Both filters are exact. With ``MinHash`` the second is swapped for bands that also serve low thresholds and may miss
+a pair; every pair that is returned still carries its true score.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.functions.text import word_set
 from concilio.operators.scoring import with_token_set_score
-from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, may_contain, meet
-from concilio.settings import CROWD_NAMES, HOT_SIGNATURE_ROWS
-from concilio.workspace import Checkpoint, checkpoint
-
-_SORTED_WORDS = "array_join(sort_array(array_distinct(array_remove(split(name, ' '), ''))), ' ')"
-_WIDEST_PIECE = 4
-# Roughly the factor by which each further character makes a piece rarer.
-_CHANCE_PER_CHARACTER = 0.2
-# Knowing the frequent words only steers the choice of signatures; any choice finds all pairs.
-_FREQUENT_WORDS = 256
-_FREQUENT_FROM_SHARE = 0.002
+from concilio.operators.signatures import (
+    MOST_MASKS,
+    MinHash,
+    Names,
+    check_threshold,
+    may_align,
+    may_contain,
+    meet,
+    spelled_out,
+    tally_masks,
+)
+from concilio.workspace import concurrently
+
+# From this many edits on, every letter class may differ, so all longer names share one length band.
+_LAST_BAND = 32
+_MASKS = json.dumps([tally_masks(edits) for edits in range(_LAST_BAND + 1)])
 
 
 def token_set_join(
@@ -47,160 +52,95 @@ def token_set_join(
 
     The distinct values of ``name`` on the two sides meet only within equal non-null ``block`` columns.
     """
-    return TokenSetSearch(left, right, threshold, block, minhash).pairs()
+    search = TokenSetSearch(threshold, minhash)
+    return search.pairs(*concurrently(left.sparkSession, lambda: worded(left, block), lambda: worded(right, block)))
 
 
 def token_set_pairs(names: DataFrame, threshold: float, minhash: MinHash | None = None) -> DataFrame:
     """Every similar pair of different values of ``name``, once, with ``left_name`` before ``right_name``."""
-    return TokenSetSearch(names, None, threshold, minhash=minhash).pairs(each_once=True).selectExpr(
+    return TokenSetSearch(threshold, minhash).pairs_within(worded(names)).selectExpr(
         "least(left_name, right_name) AS left_name", "greatest(left_name, right_name) AS right_name", "score"
     )
 
 
-def crowd_heads(names: Checkpoint, weight: str) -> Checkpoint | None:
-    """The heaviest ``name`` with each word that very many share, or None if there is no such word.
-
-    Behind such a word there may be a crowd of near copies, in which every name pairs with every other.
-    """
-    crowd = CROWD_NAMES.of(names.frame.sparkSession)
-    if names.rows <= crowd:
-        return None
-    heads = checkpoint(
-        names.frame.withColumn("word", F.explode(word_set("name")))
-        .groupBy("word")
-        .agg(F.expr("count(*) AS names"), F.expr(f"min(struct(-{weight}, name)).name AS name"))
-        .where(f"names > {crowd}")
-        .select("name")
-        .distinct()
-    )
-    return heads if heads.rows else None
-
-
-class TokenSetSearch:
-    """Names that are prepared once, so that a loop can join one part of them after another.
-
-    Without ``right``, every name of ``left`` is on both sides.
-    """
+def worded(rows: DataFrame, block: Sequence[str] = ()) -> Names:
+    """One side of a ``TokenSetSearch``. Each name has its ``words``, those first that the fewest names have."""
 
-    def __init__(
-        self,
-        left: DataFrame,
-        right: DataFrame | None,
-        threshold: float,
-        block: Sequence[str] = (),
-        minhash: MinHash | None = None,
-    ):
-        check_threshold(threshold)
-        self._threshold, self._minhash = threshold, minhash
-        self._names = Names(left, right, block, _SORTED_WORDS)
-        self._worded = _with_words(self._names, threshold)
-
-    def pairs(
-        self, left_among: Checkpoint | None = None, right_except: Checkpoint | None = None, each_once: bool = False
-    ) -> DataFrame:
-        """The similar pairs, optionally only of some left names and without some right ones.
-
-        With ``each_once``, two names that are both on the left pair up in one direction only, and no name
-        pairs with itself.
-        """
-        names, threshold, minhash = self._names, self._threshold, self._minhash
-        worded = self._worded
-        if left_among is not None:
-            chosen = left_among.hint(left_among.frame.selectExpr("name", "true AS chosen"))
-            worded = worded.join(chosen, "name", "left").withColumn("on_left", F.expr("on_left AND chosen IS TRUE"))
-        lefts, rights = worded.where("on_left"), worded.where("on_right")
-        if right_except is not None:
-            rights = rights.join(right_except.hint(), "name", "left_anti")
-
-        index = self._signed(lefts, "left", "right", minhash.of("text") if minhash else _pieces(threshold))
-        probes = self._signed(rights, "right", "left", minhash.of("text") if minhash else _substrings(threshold))
-        condition = f"IF(a.by_word, {may_contain(threshold)}, {may_align(threshold)})"
-        if each_once:
-            condition = f"(a.id < b.id OR NOT b.on_left) AND {condition}"
-        met = meet(index, probes, condition, self._most_index_rows())
-        pairs = names.spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"))
-        return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {threshold}D")
-
-    def _signed(self, worded: DataFrame, side: str, other_side: str, spelling_signs: Column) -> DataFrame:
-        """A name offers its telling words in case it is the shorter one, and all of them in case it is not."""
-        word_signs = f"""
-            concat(transform(slice(words.word, 1, telling), word -> xxhash64(word, '{side} is shorter')),
-                   transform(words.word, word -> xxhash64(word, '{other_side} is shorter')))"""
-        signs = worded.withColumns({"word_signs": F.expr(word_signs), "spelling_signs": spelling_signs}).selectExpr(
-            "*", "posexplode(concat(word_signs, spelling_signs)) AS (place, sign)"
+    def with_words(names: DataFrame) -> DataFrame:
+        uses = names.withColumn("word", F.explode(word_set("name")))
+        holders = uses.groupBy("word").agg(F.expr("count(name) AS holders"))
+        return (
+            uses.join(holders.hint("merge"), "word")
+            .groupBy(*names.columns)
+            .agg(F.expr("sort_array(collect_list(struct(holders, -length(word), word))).word AS words"))
+            .withColumn("text", F.expr("array_join(sort_array(words), ' ')"))
         )
-        return self._names.signed(signs, "sign", "on_left", "place < size(word_signs) AS by_word")
-
-    def _most_index_rows(self) -> float:
-        count, characters = self._names.left_count, self._names.left_characters
-        pieces = count + characters * _edits_per_character(self._threshold)
-        # A word gives at most two signatures and takes at least two characters.
-        return characters + (count * self._minhash.bands if self._minhash else pieces)
 
+    return Names.of(rows, block, with_words)
 
-def _edits_per_character(threshold: float) -> float:
-    """How many insertions and deletions per character of a name its longest possible partner may need."""
-    return 2 * (100 - threshold) / threshold
 
-
-def _narrowest_piece(threshold: float) -> int:
-    """Pieces of two characters are enough while at most every third character may differ."""
-    return 2 if _edits_per_character(threshold) <= 1 / 3 else 1
+@dataclass(frozen=True)
+class TokenSetSearch:
+    """Joins of ``worded`` names, which a loop or a stream need prepare only once."""
+
+    threshold: float
+    minhash: MinHash | None = None
+
+    def __post_init__(self) -> None:
+        check_threshold(self.threshold)
+
+    def pairs(self, left: Names, right: Names) -> DataFrame:
+        """The similar ``left_name`` and ``right_name``, with their ``score``."""
+        return self._scored(left, right, self.signed(right, "right", "left"), "true")
+
+    def pairs_within(self, names: Names, chosen: Names | None = None) -> DataFrame:
+        """Each similar pair of different ``names`` once; with ``chosen``, only the pairs that have one of those."""
+        probes = self.signed(names, "right", "left")
+        if chosen is None:
+            return self._scored(names, names, probes, "a.id < b.id")
+        marks = chosen.stored.hint(chosen.all.selectExpr("id", "true AS is_chosen"))
+        return self._scored(chosen, names, probes.join(marks, "id", "left"), "(a.id < b.id OR is_chosen IS NULL)")
+
+    def signed(self, names: Names, side: str, other_side: str | None = None) -> DataFrame:
+        """A name offers its telling words in case it is the shorter one, and all of them in case the other side is."""
+        offers = {side: f"slice(words, 1, {_telling_words(self.threshold)})", other_side: "words"}
+        word_signs = (f"transform({words}, word -> xxhash64(word, '{by}'))" for by, words in offers.items() if by)
+        columns = {
+            "word_signs": F.concat(*map(F.expr, word_signs)),
+            "letter_signs": self.minhash.of("text") if self.minhash else _tally_signs(self.threshold),
+        }
+        signs = names.all.withColumns(columns).selectExpr("*", "posexplode(word_signs || letter_signs) AS (nth, sign)")
+        return names.signed(signs, "sign", "nth < size(word_signs) AS by_word")
+
+    def _scored(self, left: Names, right: Names, probes: DataFrame, wanted: str) -> DataFrame:
+        condition = f"{wanted} AND IF(a.by_word, {may_contain(self.threshold)}, {may_align(self.threshold)})"
+        met = meet(self.signed(left, "left", "right"), probes, condition, self._most_index_rows(left))
+        pairs = spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"), left, right)
+        return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {self.threshold}D")
+
+    def _most_index_rows(self, names: Names) -> float:
+        bands = 2 * names.count + names.characters * (100 - self.threshold) ** 2 / (25 * self.threshold)
+        # A word gives at most two signatures and takes at least two characters.
+        return names.characters + (names.count * self.minhash.bands if self.minhash else bands * MOST_MASKS)
 
 
-def _with_words(names: Names, threshold: float) -> DataFrame:
-    """Add ``words``, rarest first, each with the ``share`` of names it is in, and how many are ``telling``."""
+def _telling_words(threshold: float) -> str:
+    """SQL for how many of its rarest words a name must offer, so that the others could not reach the threshold."""
     spare = f"size * {2 * (100 - threshold)}D / {200 - threshold}D"
-    words = """
-        sort_array(transform(split(text, ' '), word ->
-            struct(coalesce(shares[word], 0D) AS share, -length(word) AS longest_first, word AS word)))"""
-    telling = f"""
-        aggregate(words, struct(0 AS words, 0 AS characters), (taken, entry) ->
+    return f"""
+        aggregate(words, struct(0 AS words, 0 AS characters), (taken, word) ->
             IF(taken.characters > {spare}, taken,
-               struct(taken.words + 1 AS words, taken.characters + length(entry.word) + 1 AS characters))
+               struct(taken.words + 1 AS words, taken.characters + length(word) + 1 AS characters))
         ).words"""
-    return (
-        names.all.where("size > 0")
-        .withColumn("shares", F.from_json(F.lit(json.dumps(_frequent_words(names))), "map<string, double>"))
-        .selectExpr("*", f"{words} AS words")
-        .selectExpr("*", f"{telling} AS telling")
-    )
 
 
-def _frequent_words(names: Names) -> dict[str, float]:
-    """The few most frequent words with the share of names that have each. Among few names none is hot."""
-    total = names.count
-    if total <= HOT_SIGNATURE_ROWS.of(names.all.sparkSession):
-        return {}
-    counts = names.all.selectExpr("explode(split(text, ' ')) AS word").groupBy("word").count()
-    frequent = counts.where(f"count > {total * _FREQUENT_FROM_SHARE}").orderBy(F.desc("count"), "word")
-    return {word: count / total for word, count in frequent.take(_FREQUENT_WORDS)}
+def _tally_signs(threshold: float) -> Column:
+    """A pair's band is the most edits that its longer name allows, so a name also signs for its longer partners."""
 
+    def band(size: str) -> str:
+        return f"int(least({size} * {100 - threshold}D / 50, {_LAST_BAND}))"
 
-def _pieces(threshold: float) -> Column:
-    """A name cut into one more piece than it may have edits, where pieces are least likely to recur.
-
-    A word owns the space before it. Each word bids for its first, second, ... piece with the share of
-    names that such a piece would meet. The lowest bids win, and each word is cut evenly into as many pieces
-    as it has won.
-    """
-    bids = f"""
-        flatten(transform(words, entry ->
-            transform(sequence(1, (length(entry.word) + 1) DIV {_narrowest_piece(threshold)}), cuts -> struct(
-                entry.share + cuts * pow({_CHANCE_PER_CHARACTER}, (length(entry.word) + 1) / cuts) AS meets,
-                ' ' || entry.word AS word,
-                cuts AS cut))))"""
-    won = f"slice(sort_array({bids}), 1, int(size * {2 * (100 - threshold)}D / {threshold}D) + 1)"
-    cuts = "size(filter(won, other -> other.word = bid.word))"
-    start, end = (f"{cut} * length(bid.word) DIV {cuts}" for cut in ("(bid.cut - 1)", "bid.cut"))
-    piece = f"substring(left(bid.word, {end}), {start} + 1, {_WIDEST_PIECE})"
-    return F.expr(f"flatten(transform(array({won}), won -> transform(won, bid -> xxhash64({piece}))))")
-
-
-def _substrings(threshold: float) -> Column:
-    """Everything in a name that could be another name's piece."""
-    by_width = [
-        f"regexp_extract_all(' ' || text, '(?s)(?=(.[^ ]{{{width - 1}}})).', 1)"
-        for width in range(_narrowest_piece(threshold), _WIDEST_PIECE + 1)
-    ]
-    return F.expr(f"array_distinct(transform(concat({', '.join(by_width)}), part -> xxhash64(part)))")
+    bands = f"sequence({band('size')}, {band(f'floor(size * {200 - threshold}D / {threshold}D)')})"
+    masks = f"from_json('{_MASKS}', 'array<array<array<bigint>>>')[band]"
+    sign = "xxhash64(band, nth, letters_0 & mask[0], letters_1 & mask[1])"
+    return F.expr(f"flatten(transform({bands}, band -> transform({masks}, (mask, nth) -> {sign})))")

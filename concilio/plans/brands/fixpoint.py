@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
-from concilio.operators.ordering import number_rows
-from concilio.operators.token_join import TokenSetSearch, crowd_heads
+from concilio.operators.token_join import TokenSetSearch, worded
 from concilio.plans.brands.feed import collapse_variants
-from concilio.plans.brands.master import conform_master, match_candidates
+from concilio.plans.brands.master import conform_master, match_candidates, with_rows_appended
 from concilio.plans.brands.matching import THRESHOLD, with_guard
 from concilio.sources.sinks import write_table
-from concilio.workspace import Checkpoint, checkpoint, checkpoint_all, checkpoint_as_table
+from concilio.workspace import Checkpoint, checkpoint_all, checkpoint_as_table
 
 
 def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -24,12 +23,8 @@ def grow_master(feed: DataFrame, master: DataFrame, out_dir: str, threshold: flo
         match_candidates(master).where("match_scope = 'brand'").select("name", "clean_brand", "advertiser"),
     )
     learned = learn_to_fixpoint(variants, candidates, threshold)
-    present = conform_master(master)
-    last_row = present.selectExpr("coalesce(max(row_id), 0)").first()[0]
-    appended = number_rows(
-        learned.join(variants.hint(), "brand_key"), ["round_no", "brand_key"], "row_id", start=last_row + 1
-    )
-    grown = present.union(appended.select("row_id", "feed_brand", "clean_brand", "advertiser"))
+    spelled = learned.join(variants.hint(), "brand_key").withColumnRenamed("feed_brand", "brand_alias")
+    grown = with_rows_appended(conform_master(master), spelled, ["round_no", "brand_key"])
     write_table(grown, f"{out_dir}/grown_master")
     return learned
 
@@ -38,22 +33,16 @@ def learn_to_fixpoint(variants: Checkpoint, candidates: Checkpoint, threshold: f
     """Each brand key that repeated matching and learning adds, with the pass and the key that brought it in.
 
     A pass only offers the keys learned last to the names that are still unknown. Each of those remembers
-    its best offer, because a winner that the guard rejects goes on blocking weaker ones.
-
-    Whatever is learned is itself a key of the feed, so one join up front can serve all passes. That join
-    would pair up a crowd of near copies, though; where there may be one, each pass joins just what it needs.
+    its best offer, because a winner that the guard rejects goes on blocking weaker ones. A crowd of near copies
+    is learned in one pass, so its members are never compared with each other.
     """
     known = candidates.frame.select("name")
-    unknown = variants.frame.selectExpr("brand_key AS name", "n").join(candidates.hint(known), "name", "left_anti")
-    search = TokenSetSearch(known.union(unknown.select("name")), unknown, threshold)
-    up_front = None if crowd_heads(variants.part(unknown), "n") else checkpoint(search.pairs()).frame
+    search, names = TokenSetSearch(threshold), worded(known.union(variants.frame.select("brand_key")))
+    unknown = names.among(candidates, "left_anti")
 
     best, learned, newest = None, candidates.part(known.limit(0)), candidates
     for number in count(1):
-        if up_front is None:
-            similar = search.pairs(left_among=newest, right_except=learned)
-        else:
-            similar = up_front.join(learned.hint().toDF("right_name"), "right_name", "left_anti")
+        similar = search.pairs(names.among(newest), unknown.among(learned, "left_anti"))
         offers = similar.join(newest.hint(), F.expr("left_name = name")).selectExpr(
             "left_name", "right_name", "score", "clean_brand", "advertiser", f"{number} AS round_no"
         )

@@ -11,6 +11,7 @@ from concilio.functions.names import match_key
 from concilio.operators.aggregates import first_per_key, nulls_last
 from concilio.operators.columns import drop_blank, resolve_columns
 from concilio.operators.lookup import attach
+from concilio.operators.ordering import number_rows
 from concilio.sources.delimited import Field, Layout
 from concilio.sources.sinks import write_tables
 from concilio.workspace import checkpoint
@@ -100,13 +101,26 @@ def learn_aliases(known: DataFrame, alias_matches: DataFrame, modes: Sequence[st
     return first_per_key(kept.union(learned), ["learn_mode", "alias_key"], order)
 
 
-def flag_new_aliases(master: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per ``alias_key``: the master's first, or else a new variant of the match table, ``is_new``."""
-    existing = _keyed(master).selectExpr("alias_key", *NAMES, "false AS is_new", "row_id")
-    variants = matches.where("new_variant").selectExpr(
-        "brand_key", "feed_brand", "clean_brand", "master_advertiser", "true", "NULL"
+def flag_new_aliases(master: DataFrame, matches: DataFrame, alias_col: str = "feed_brand") -> DataFrame:
+    """One row per ``alias_key``: the master's first, or else a new variant of the match table, ``is_new``.
+
+    A variant's alias is its spelling in ``alias_col``. Of variants with one alias key, the smallest brand key counts.
+    """
+    existing = _keyed(master).selectExpr("alias_key", *NAMES, "false AS is_new", "row_id", "'' AS brand_key")
+    variants = (
+        matches.where("new_variant")
+        .withColumns({"alias_key": match_key(alias_col), "brand_alias": F.col(alias_col)})
+        .where("alias_key != ''")
+        .selectExpr("alias_key", "brand_alias", "clean_brand", "master_advertiser", "true", "NULL", "brand_key")
     )
-    return first_per_key(existing.union(variants), ["alias_key"], ["is_new", "row_id"]).drop("row_id")
+    order = ["is_new", "row_id", "brand_key"]
+    return first_per_key(existing.union(variants), ["alias_key"], order).drop(*order[1:])
+
+
+def with_rows_appended(master: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A conformed ``master`` followed by ``rows``, which get the next values of ``row_id`` in ``order``."""
+    last_row = master.selectExpr("coalesce(max(row_id), 0)").first()[0]
+    return master.union(number_rows(rows, order, "row_id", start=last_row + 1).select(*master.columns))
 
 
 def _keyed(master: DataFrame) -> DataFrame:

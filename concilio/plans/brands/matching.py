@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
+from concilio.operators.lookup import attach
 from concilio.operators.scoring import shared_tokens, token_jaccard
-from concilio.operators.token_join import token_set_join
+from concilio.operators.signatures import Names
+from concilio.operators.token_join import TokenSetSearch, token_set_join, worded
 from concilio.plans.brands.feed import DESCRIPTIONS, collapse_spellings, collapse_variants
 from concilio.plans.brands.master import NAMES, aliases, flag_new_aliases, learn_aliases, match_candidates
 from concilio.sources.sinks import write_tables
-from concilio.workspace import Checkpoint, checkpoint, checkpoint_all
+from concilio.workspace import Checkpoint, checkpoint, checkpoint_all, concurrently
 
 THRESHOLD = 90
 
@@ -25,6 +28,19 @@ _DECISION = f"IF(match_type = 'none', '{TO_REVIEW}', '{MATCHED}') AS decision"
 _SCOPED_NAME = ["match_scope", "name"]
 
 
+@dataclass(frozen=True)
+class KnownNames:
+    """A master, prepared once for any amount of matching: its ``match_candidates``, and their names for the search."""
+
+    candidates: Checkpoint
+    names: Names
+
+    @classmethod
+    def of(cls, master: DataFrame) -> KnownNames:
+        candidates = checkpoint(match_candidates(master))
+        return cls(candidates, worded(candidates.frame, ["match_scope"]))
+
+
 def standardize(
     feed: DataFrame, master: DataFrame, out_dir: str, threshold: float = THRESHOLD, guard: bool = True
 ) -> DataFrame:
@@ -42,22 +58,25 @@ def match_brands(
     descriptions: Sequence[str] = DESCRIPTIONS,
 ) -> DataFrame:
     """The match table: one row per brand of the feed, with its ``descriptions`` and what the master knows."""
-    variants, candidates = checkpoint_all(collapse_variants(feed, descriptions), match_candidates(master))
-    return match_variants(variants.frame, candidates, threshold, guard)
+    variants, known = concurrently(
+        feed.sparkSession, lambda: checkpoint(collapse_variants(feed, descriptions)), lambda: KnownNames.of(master)
+    )
+    return match_variants(variants.frame, known, threshold, guard)
 
 
 def match_variants(
-    variants: DataFrame, candidates: Checkpoint, threshold: float = THRESHOLD, guard: bool = True
+    variants: DataFrame, known: KnownNames, threshold: float = THRESHOLD, guard: bool = True
 ) -> DataFrame:
     """Match rows by ``brand_key``, exactly or fuzzily, and failing that by ``advertiser_key``.
 
     A match by advertiser says who owns the brand but not what it is called, so it leaves the brand's names
     blank. With ``guard``, a fuzzy winner counts only if ``fuzzy_winners`` accepts it.
     """
+    candidates = known.candidates
     inexact = variants.selectExpr("'brand' AS match_scope", "brand_key AS name", "brand_key", "advertiser_key").join(
         candidates.hint(), _SCOPED_NAME, "left_anti"
     )
-    winners = fuzzy_winners(inexact.drop(*_SCOPED_NAME), candidates, threshold)
+    winners = fuzzy_winners(inexact.drop(*_SCOPED_NAME), known, threshold)
     fuzzy = (
         (winners.where("accepted") if guard else winners)
         .withColumnRenamed("winner_key", "name")
@@ -67,15 +86,13 @@ def match_variants(
     exact = candidates.frame.selectExpr("match_scope", "name", "'exact'", "100", "name", *NAMES)
     resolved = checkpoint(fuzzy.union(exact))
 
-    def by(scope: str) -> DataFrame:
+    hits = variants
+    for scope in ("brand", "advertiser"):
         in_scope = resolved.frame.where(f"match_scope = '{scope}'")
-        return resolved.hint(in_scope.selectExpr(f"name_key AS {scope}_key", f"struct(*) AS by_{scope}"))
-
+        by_key = in_scope.selectExpr(f"name_key AS {scope}_key", f"struct(*) AS by_{scope}")
+        hits = attach(hits, resolved.part(by_key), [f"{scope}_key"])
     return label_matches(
-        variants.join(by("brand"), "brand_key", "left")
-        .join(by("advertiser"), "advertiser_key", "left")
-        .selectExpr("*", "coalesce(by_brand, by_advertiser) AS hit")
-        .selectExpr(
+        hits.selectExpr("*", "coalesce(by_brand, by_advertiser) AS hit").selectExpr(
             *variants.columns,
             "hit.match_scope",
             "coalesce(hit.match_type, 'none') AS match_type",
@@ -89,14 +106,15 @@ def match_variants(
     )
 
 
-def fuzzy_winners(variants: DataFrame, candidates: Checkpoint, threshold: float = THRESHOLD) -> DataFrame:
+def fuzzy_winners(variants: DataFrame, known: KnownNames, threshold: float = THRESHOLD) -> DataFrame:
     """The most similar candidate, ties to the smallest, of each brand and advertiser key that is none itself."""
     names = (
         variants.selectExpr("stack(2, 'brand', brand_key, 'advertiser', advertiser_key) AS (match_scope, name)")
         .where("name != ''")
-        .join(candidates.hint(), _SCOPED_NAME, "left_anti")
+        .distinct()
+        .join(known.candidates.hint(), _SCOPED_NAME, "left_anti")
     )
-    similar = token_set_join(names, candidates.frame, threshold, block=["match_scope"])
+    similar = TokenSetSearch(threshold).pairs(worded(names, known.names.block), known.names)
     return with_guard(first_per_key(similar, ["match_scope", "left_name"], ["-score", "right_name"])).selectExpr(
         "match_scope", "left_name AS name_key", "right_name AS winner_key", "int(score) AS score", "accepted"
     )

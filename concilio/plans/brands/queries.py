@@ -70,11 +70,8 @@ def brand_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_fuzzy_match(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Show each inexact name's fuzzy winner and whether the guard accepts it."""
     tables = Tables(spark, data_dir)
-    variants, candidates = checkpoint_all(
-        feed.collapse_variants(tables["ad_brands"], descriptions=[]),
-        master.match_candidates(tables["brand_master"]).select("match_scope", "name"),
-    )
-    return matching.fuzzy_winners(variants.frame, candidates, threshold)
+    variants = feed.collapse_variants(tables["ad_brands"], descriptions=[])
+    return matching.fuzzy_winners(checkpoint(variants).frame, matching.KnownNames.of(tables["brand_master"]), threshold)
 
 
 def brand_standardize(
@@ -86,10 +83,13 @@ def brand_standardize(
     return matching.standardize(tables["ad_brands"], tables["brand_master"], out_dir, threshold, guard)
 
 
-def brand_flag_new_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def brand_flag_new_aliases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alias_col: str = "feed_brand"
+) -> DataFrame:
     """Write the master with the fuzzily matched spellings added and flagged."""
     tables = Tables(spark, data_dir)
-    flagged = master.flag_new_aliases(tables["brand_master"], match_table(tables))
+    matches = matching.match_brands(tables["ad_brands"], tables["brand_master"], descriptions=[alias_col])
+    flagged = master.flag_new_aliases(tables["brand_master"], matches, alias_col)
     return write_table(flagged, f"{output_folder(spark, out_dir)}/flagged_master")
 
 
@@ -178,9 +178,11 @@ def brand_similar_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.similar_brands(Tables(spark, data_dir)["ad_brands"], minhash=review.CLOSE_NAMES)
 
 
-def brand_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def brand_match_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, floor: float = model.FLOOR
+) -> DataFrame:
     """Train a matcher on the master's own aliases and show its held-out predictions."""
-    return model.train_brand_model(Tables(spark, data_dir)["brand_master"], output_folder(spark, out_dir))
+    return model.train_brand_model(Tables(spark, data_dir)["brand_master"], output_folder(spark, out_dir), floor)
 
 
 def ad_lines_standardized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,5 @@ BROADCAST_BYTES = Limit("spark.concilio.broadcastBytes", 128 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.concilio.hotKeyRows", 1_000_000)
 # A signature of a similarity join that more names than this share is spread over a grid of tasks.
 HOT_SIGNATURE_ROWS = Limit("spark.concilio.hotSignatureRows", 16_384)
-# Behind a word that more names than this share, a crowd of near copies is suspected and not paired up.
-CROWD_NAMES = Limit("spark.concilio.crowdNames", 500)
-# Clustering finishes in one task once no more than this many similar pairs are still undecided.
-CLUSTER_TAIL_PAIRS = Limit("spark.concilio.clusterTailPairs", 100_000)
+# The similar pairs that one task walks through in a pass of clustering.
+CLUSTER_BLOCK_PAIRS = Limit("spark.concilio.clusterBlockPairs", 250_000)

@@ -3,11 +3,21 @@
 from collections import Counter
 from itertools import combinations, count
 
-from concilio.functions.names import NARROW_PLACEHOLDER
-from concilio.plans.brands.feed import DESCRIPTIONS
-from concilio.plans.brands.master import NAMES
-from concilio.plans.brands.review import IGNORED_IN_LABELS
-from tests.brute_force.text import best, cluster_key, grouped, has_placeholder, match_key, overlap, token_set
+from tests.brute_force.text import (
+    NARROW_PLACEHOLDER,
+    best,
+    cluster_key,
+    grouped,
+    has_placeholder,
+    match_key,
+    overlap,
+    token_set,
+)
+
+# The master's columns, those that describe a feed line, and the words that no label has.
+NAMES = ("brand_alias", "clean_brand", "advertiser")
+DESCRIPTIONS = "feed_advertiser feed_brand brand_id raw_brand brand legal_name advertiser_id advertiser".split()
+IGNORED_IN_LABELS = "NOT CLASSIFIED UNCLASSIFIED SIN CLASIFICAR NO SET UNDEFINED N A NA".split()
 
 
 def pick(row, *names):

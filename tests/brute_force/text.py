@@ -5,7 +5,18 @@ import unicodedata
 from collections import Counter, defaultdict
 from functools import cache
 
-from concilio.functions.names import BROAD_PLACEHOLDER, CLUSTER_STOP_WORDS, HINT_LEGAL_FORMS, MATCH_STOP_WORDS
+# The stop words, legal forms and placeholders, stated apart from the library so that a wrong entry there shows.
+CLUSTER_STOP_WORDS = (
+    *"SA SAS SRL LTDA LLC INC CORP CO SADECV".split(),
+    "SADE CV",
+    *"COMPANY GROUP HOLDING HOLDINGS THE EL LA LOS LAS TIENDA STORE".split(),
+)
+MATCH_STOP_WORDS = (*CLUSTER_STOP_WORDS, "OFICIAL", "OFFICIAL", "SUCURSAL")
+HINT_LEGAL_FORMS = r"s\.?a\.?s?|s\.?r\.?l\.?|ltda|ltd|llc|inc|corp|gmbh|s\.? de r\.?l\.?"
+NARROW_PLACEHOLDER = r"no[- _]*classified"
+BROAD_PLACEHOLDER = (
+    r"(no|not)[- _]*classified|unclassified|no[- _]*clasificado|sin[- _]*clasificar|not[- _]*set|undefined|n/?a"
+)
 
 
 def grouped(rows, key):

@@ -1,7 +1,7 @@
 """Shared fixtures.
 
-``TEST_DATA_DIR`` names the folder that holds the data sets. Whole-table tests run on ``sf0.01``, or on the
-comma-separated sets in ``TEST_DATA_SETS``.
+``TEST_DATA_DIR`` names the folder that holds the data sets. Whole-table tests run on ``sf0.01`` and, where it is
+there, on ``odd``, which has nulls and repeated rows; or else on the comma-separated sets in ``TEST_DATA_SETS``.
 """
 
 import os
@@ -16,6 +16,9 @@ from concilio.cli import jobs
 from concilio.session import build_session
 from concilio.sources.tables import SCHEMAS
 
+DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
+DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,odd" if (DATA_ROOT / "odd").is_dir() else "sf0.01")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,16 +27,16 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
     }
     session = build_session("concilio-tests", "local[4]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split(","))
+@pytest.fixture(scope="session", params=DATA_SETS.split(","))
 def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return str(DATA_ROOT / request.param)
 
 
 @pytest.fixture(scope="session")
@@ -62,8 +65,7 @@ def as_if_huge(spark):
         settings.BROADCAST_BYTES.key: "-1",
         settings.HOT_KEY_ROWS.key: "5",
         settings.HOT_SIGNATURE_ROWS.key: "20",
-        settings.CROWD_NAMES.key: "3",
-        settings.CLUSTER_TAIL_PAIRS.key: "0",
+        settings.CLUSTER_BLOCK_PAIRS.key: "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     for key, value in limits.items():

@@ -1,15 +1,17 @@
 """The brand jobs' rules, options and outputs on hand-made feeds."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from concilio.plans.brands import feed, fixpoint, master, matching, review, spend
+from concilio.plans.brands import feed, fixpoint, master, matching, model, queries, review, spend
 from concilio.plans.resolver.requests import write_requests
 from concilio.sources.warehouse import Connection
-from tests.helpers import table, tuples
+from tests.brute_force.text import token_set
+from tests.helpers import folder_of, plan_of, table, tuples
 
 
 def master_of(spark, *rows):
@@ -95,6 +97,37 @@ def test_a_master_without_an_advertiser_column_is_refused(lines, known):
         matching.match_brands(lines, known.drop("advertiser"))
 
 
+def test_the_job_reads_a_master_under_sheet_headers_and_refuses_unknown_ones(spark, lines, known, matches, tmp_path):
+    sheet = known.toDF("row_id", "MARCA", "Marca Limpio", "Anunciante")
+    data_dir = folder_of(tmp_path, ad_brands=lines, brand_master=sheet)
+    assert tuples(queries.brand_standardize(spark, data_dir)) == tuples(matches)
+    folder_of(tmp_path, brand_master=known.toDF("row_id", "foo", "bar", "baz"))
+    with pytest.raises(ValueError, match="foo.*bar.*baz"):
+        queries.brand_standardize(spark, data_dir)
+
+
+def test_new_aliases_may_come_from_another_column(spark, known):
+    columns = ["brand_key", "feed_advertiser", "clean_brand", "master_advertiser", "new_variant"]
+    variants = [("B", "halden sur", "Late", "", True), ("A", "Halden Sur", "Norvik", "", True), ("C", "", "", "", True)]
+    flagged = master.flag_new_aliases(known, spark.createDataFrame(variants, columns), alias_col="feed_advertiser")
+    assert tuples(flagged.where("is_new")) == [("HALDEN SUR", "Halden Sur", "Norvik", "", True)]
+
+
+def test_one_large_advertiser_is_spread_over_tasks(spark, known, as_if_huge):
+    brands = [{"feed_brand": f"Q{number}", "advertiser": "Grupo Halden" * (number % 3 == 0)} for number in range(60)]
+    found = matching.match_brands(feed_of(spark, *brands), known)
+    assert re.search(r"hashpartitioning\(advertiser_key#\d+, _salt", plan_of(found))
+    assert found.where("master_advertiser = 'Grupo Halden'").count() == 20
+
+
+def test_the_model_reaches_aliases_far_below_the_floor_through_a_rare_word(spark, tmp_path):
+    stems = [first + second for first in ("ZOR", "KEL", "MUP", "VIX") for second in ("ABO", "INU", "EFY")]
+    aliases = {f"{stem} PROMOCIONES DEL SUR": f"{stem} WATCHMAKING" for stem in stems}
+    assert max(token_set(*pair) for pair in aliases.items()) < 75
+    predictions = model.train_brand_model(master_of(spark, *aliases.items()), str(tmp_path))
+    assert dict(tuples(predictions, "name_key", "predicted_key")) == aliases
+
+
 def test_alias_matching_takes_any_column_and_writes_in_review_order(spark, known, tmp_path):
     names = [" Bluewidged ", "Bluewidget", "Bluewidget Sur", "Zarzal", "no classified", "Not classified", "zarzal"]
     sheet = spark.createDataFrame(list(enumerate(names)), "row_id bigint, `Marca vista` string")

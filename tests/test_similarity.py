@@ -1,19 +1,25 @@
 """Similarity joins and clustering against comparing all pairs."""
 
 import random
+from dataclasses import replace
 from itertools import combinations, pairwise, product
 
 import pytest
 
+from concilio.functions import kernels
+from concilio.functions.names import cluster_key
 from concilio.operators import clustering, nearest
 from concilio.operators.clustering import leader_clusters
 from concilio.operators.indel_join import best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
-from concilio.operators.signatures import MinHash
-from concilio.operators.token_join import token_set_join, token_set_pairs
+from concilio.operators.signatures import MinHash, tally_masks
+from concilio.operators.token_join import TokenSetSearch, token_set_join, token_set_pairs, worded
+from concilio.settings import CLUSTER_BLOCK_PAIRS
+from concilio.sources.tables import Tables
 from concilio.workspace import checkpoint
 from tests.brute_force.brands import leaders
 from tests.brute_force.text import best, indel, token_set
+from tests.conftest import DATA_ROOT
 from tests.helpers import plan_of, tuples
 
 
@@ -72,6 +78,24 @@ def test_joins_spread_a_word_that_a_third_of_the_names_have(spark, as_if_huge, j
     assert tuples(found) == all_pairs(product(names, names), scorer, threshold)
 
 
+@pytest.mark.parametrize("edits", [0, 1, 3, 5, 12, 31, 40])
+def test_some_mask_avoids_whichever_letter_classes_the_edits_touch(edits):
+    dice, masks = random.Random(edits), tally_masks(edits)
+    for _ in range(200):
+        touched = dice.sample(range(32), min(edits, 32))
+        assert any(all(not mask[number % 2] >> number // 2 * 4 & 15 for number in touched) for mask in masks)
+
+
+def test_ten_times_the_names_meet_under_thirty_times_as_often(spark):
+    def meetings(data_set):
+        feed = Tables(spark, str(DATA_ROOT / data_set))["ad_brands"]
+        names = worded(feed.select("feed_brand").distinct().select(cluster_key("feed_brand").alias("name")))
+        index, probes = (TokenSetSearch(90).signed(names, *sides) for sides in (("left", "right"), ("right", "left")))
+        return index.join(probes.hint("merge"), "signature").count()
+
+    assert meetings("sf0.1") < 30 * meetings("sf0.01")
+
+
 def test_self_join_gives_each_pair_once(spark):
     names = crowd(2, size=300)
     exact = all_pairs(combinations(sorted(names), 2), token_set, 90)
@@ -96,6 +120,7 @@ def test_joins_take_empty_sides_but_no_absurd_threshold(spark, join):
 
 def test_best_matches_break_ties_by_order(spark, monkeypatch):
     monkeypatch.setattr(nearest, "_NAMES_PER_TASK", 4)
+    monkeypatch.setattr(kernels, "_TEXTS_SIDE_BY_SIDE", 7)
     names = crowd(3, size=110)
     wanted, offered = names[:40] + ["abcde"], names[30:] + ["abcdy", "abcdx"]
     candidates = checkpoint(spark.createDataFrame(list(enumerate(offered)), "tie_order int, name string"))
@@ -129,19 +154,30 @@ def test_a_crowd_of_near_copies_is_clustered_without_pairing_it_up(spark, monkey
     copies = {f"VULOUVA GUAZAR SEGUROS {number}": 2 for number in range(600)}
     # The outsider outranks the crowd's head and takes one of its members.
     weights = {name.strip(): len(name) % 4 for name in crowd(5, size=60)} | copies | {"599": 3}
-    compared = []
+    # Each word of the crowd also has a heavier holder that is nothing like it.
+    weights |= {"VULOUVA TRANSPORTES DEL NORTE": 9, "GUAZAR PANADERIA ARTESANAL": 9, "SEGUROS MONTEVIDEO CENTRAL": 9}
+    compared, with_leaders = [], clustering._with_leaders
 
     def counting(names, pairs):
-        compared.append(pairs.count())
-        return leader_clusters(names, pairs)
+        compared.append(pairs.rows)
+        return with_leaders(names, pairs)
 
-    monkeypatch.setattr(clustering, "leader_clusters", counting)
+    monkeypatch.setattr(clustering, "_with_leaders", counting)
     found = clustering.cluster_similar_names(spark.createDataFrame(list(weights.items()), ["name", "weight"]), 90)
     assert dict(tuples(found, "name", "leader")) == leaders(weights, lambda *pair: token_set(*pair, 90) >= 90)
     assert compared[0] < 2 * len(weights)
 
 
-def test_a_long_chain_is_clustered_in_a_few_passes(spark):
-    chain = [f"N{number:04}" for number in range(3000)]
+def test_a_crowd_whose_head_follows_an_outsider_is_settled_in_a_later_wave(spark):
+    weights = {f"VULOUVA GUAZAR SEGUROS {number}": 2 for number in range(100, 300)} | {"100": 3, "299": 1}
+    found = clustering.cluster_similar_names(spark.createDataFrame(list(weights.items()), ["name", "weight"]), 90)
+    assert dict(tuples(found, "name", "leader")) == leaders(weights, lambda *pair: token_set(*pair, 90) >= 90)
+
+
+def test_a_long_chain_is_clustered_in_a_few_passes(spark, monkeypatch):
+    chain, passes, with_tops = [f"N{number:04}" for number in range(3000)], [], clustering._with_tops
+    monkeypatch.setattr(clustering, "_with_tops", lambda edges: passes.append(edges.rows) or with_tops(edges))
+    monkeypatch.setattr(clustering, "CLUSTER_BLOCK_PAIRS", replace(CLUSTER_BLOCK_PAIRS, default=1100))
     found = clustered(spark, dict.fromkeys(chain, 1), pairwise(chain))
     assert found == {name: chain[place - place % 2] for place, name in enumerate(chain)}
+    assert len(passes) <= 4
