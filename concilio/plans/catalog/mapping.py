@@ -52,7 +52,7 @@ def links(programs: DataFrame, evidence: Evidence) -> DataFrame:
     """All ids found, per ``link_level``. Of a series' programs that share an id, the smallest keeps it."""
     matches = checkpoint(rule_matches(programs, evidence.offers))
     films = matches.frame.where(IS_FILM)
-    agreed = agreements(open_programs(programs, matches.hint(films)), evidence.claimed)
+    agreed = agreements(open_programs(programs, matches.part(films)), evidence.claimed)
     ids = ("series_id", "external_id", "program_id")
     return (
         agreed.selectExpr("IF(ref_level = 'program', 'program', 'series') AS link_level", *ids)
@@ -87,10 +87,5 @@ def id_mapping(programs: DataFrame, evidence: Evidence, overrides: DataFrame | C
         "title": F.expr("IF(NOT is_film AND retitled IS NOT NULL, retitled.value, title)"),
         "external_id": F.expr("IF(NOT is_film AND clear_id, NULL, external_id)"),
     }
-    return (
-        attach(content, ids, ["is_film", "content_id"])
-        .join(overrides.hint(), "series_id", "left")
-        .withColumns(fixes)
-        .select(*MAPPING_COLUMNS)
-        .distinct()
-    )
+    linked = attach(content, ids, ["is_film", "content_id"])
+    return attach(linked, overrides, ["series_id"]).withColumns(fixes).select(*MAPPING_COLUMNS).distinct()

@@ -85,12 +85,12 @@ def catalog_mapping_refresh(
 
 def catalog_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of the catalog a refresh would give an id, before and after searching."""
-    return refresh.coverage(_refreshed(Tables(spark, data_dir)))
+    return refresh.coverage(refreshed_mapping(Tables(spark, data_dir)))
 
 
 def catalog_id_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ids of a refreshed mapping by how many rows have them."""
-    return refresh.id_frequencies(_refreshed(Tables(spark, data_dir)))
+    return refresh.id_frequencies(refreshed_mapping(Tables(spark, data_dir)))
 
 
 def catalog_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def _published_and_fresh(tables: Tables, out_dir: str) -> tuple[VersionedTable,
     return published, fresh
 
 
-def _refreshed(tables: Tables) -> DataFrame:
+def refreshed_mapping(tables: Tables) -> DataFrame:
     """What a first refresh would publish."""
     published, fresh = _published_and_fresh(tables, output_folder(tables.spark))
     merged, _ = refresh.append_new(published.read(), fresh)

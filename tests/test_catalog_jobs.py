@@ -1,16 +1,18 @@
 """The id mapping and the viewing history on hand-made tables."""
 
 import json
+import re
 from dataclasses import dataclass
+from datetime import date
 
 import pytest
 
-from concilio.plans.catalog import consensus, mapping, refresh
+from concilio.plans.catalog import consensus, mapping, model, refresh
 from concilio.plans.titles import attribution, registry
 from concilio.plans.viewing import backfill, history
 from concilio.services.search import RecordedSearch
 from concilio.sources.versioned import VersionedTable
-from tests.helpers import table, tuples
+from tests.helpers import plan_of, table, tuples
 
 
 def claims_of(spark, *claims):
@@ -111,6 +113,58 @@ def test_verdicts_on_programs_with_several_refs(spark, either_size):
     ]
 
 
+def test_a_catch_all_ref_and_null_ids_are_spread_over_tasks(spark, as_if_huge):
+    rows = [{"program_id": f"p{n}" if n % 3 else None, "program_ref": n * (n % 3 != 1)} for n in range(1, 91)]
+    programs = table(spark, "programs", rows).repartition(4)
+    found = consensus.program_consensus(programs, consensus.votes(claims_of(spark, *agreed("x", "p4", 0))))
+    assert re.search(r"hashpartitioning\(ref#\d+, _salt", plan_of(found))
+    assert tuples(found, "program_id", "external_id") == [("p4", "x")]
+    still_open = consensus.open_programs(programs, found)
+    assert re.search(r"hashpartitioning\(program_id#\d+, _salt", plan_of(still_open))
+    assert still_open.count() == 89
+
+
+def test_a_film_is_offered_its_own_work_among_many_namesakes(spark):
+    cast = {1970: "Bo Lund", 2000: "Ana Paz"} | {1800 + 3 * n: f"Given{n} Kin{n}" for n in range(50)}
+    works = [
+        {"title_id": f"tt{year}", "release_year": year, "cast_members": json.dumps([{"nameId": name}])}
+        for year, name in cast.items()
+    ]
+    films = [{"program_id": str(year), "release_year": year + 1, "main_actor": cast[year] + "s"} for year in cast]
+    candidates = model.film_candidates(
+        table(spark, "programs", [*films, {"program_id": "bare"}], content_class="movie", program_title="Sol Rojo"),
+        table(spark, "titles", works, title_type="movie", original_title="Sol Rojo"),
+        table(spark, "people", [{"name_id": name, "full_name": name} for name in cast.values()]),
+    )
+    own_and_all = [(film, f"tt{year}") for year in cast for film in (str(year), "bare")]
+    assert tuples(candidates, "program_id", "predicted_id") == sorted(own_and_all)
+
+
+def test_ids_are_ranked_by_use_then_by_text_with_null_last(spark):
+    ids = [None, "tt2", "tt10", None, "tt2", "tt10", "tt9", "tt9", "tt9", "tt1"]
+    ranked = refresh.id_frequencies(mapping_of(spark, *((None, None, None, given) for given in ids)))
+    expected = [(1, "tt9", 3), (2, "tt10", 2), (3, "tt2", 2), (4, None, 2), (5, "tt1", 1)]
+    assert tuples(ranked, "frequency_rank", "external_id", "n") == expected
+
+
+def test_offered_seasons_compare_exactly_and_keep_shows_without_a_genre(spark):
+    kept = [{"external_id": name} for name in ("drama", "drama", "cut", "unknown", None)]
+    kept += [{"external_id": "empty", "platform": "Kelmora  Video", "data_date": date(2024, 12, 31)}]
+    dropped = [{"platform": "Kelmora Video"}, {"platform": "zorva"}, {"content_type": "TV Show"}, {"data_date": None}]
+    dropped += [{"data_date": date(2020, 12, 31)}, {"data_date": date(2025, 1, 1)}]
+    rows = kept + [row | {"external_id": "dropped"} for row in dropped]
+    offers = table(spark, "availability", rows, platform="Zorva", content_type="Tv Show", data_date=date(2021, 1, 1))
+    genres = {"drama": '["Drama", "War"]', "cut": '["Drama", "W', "empty": "[]"}
+    titles = table(spark, "titles", [{"title_id": key, "genres": text} for key, text in genres.items()])
+    seasons = tuples(registry.offered_seasons(offers, titles), "external_id", "first_genre")
+    assert seasons == [(None, None), ("cut", None), ("drama", "Drama"), ("empty", None), ("unknown", None)]
+
+
+def test_a_repeated_key_spoils_no_field_of_a_title(spark):
+    titles = table(spark, "titles", [{"episode_info": '{"episodeNumber":1,"seasonNumber":2,"x":1,"x":1}'}])
+    assert tuples(registry.json_fields(titles), "episode_number", "season_number") == [(1, 2)]
+
+
 @dataclass(frozen=True)
 class FailingRetry(RecordedSearch):
     def first_ids(self, variants, keys, stages, id_rule):
