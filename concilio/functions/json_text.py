@@ -1,12 +1,12 @@
 """Typed values from JSON text that may be cut, wrapped in prose or loosely typed.
 
-``parse_json`` gives a VARIANT column. The getters take that column's name and a path, and give null for
+``with_json`` adds parsed VARIANT columns. The getters take such a column's name and a path, and give null for
 anything missing or of another type, so one bad field never spoils its neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.functions.text import ColumnLike
@@ -15,15 +15,28 @@ _DIGITS = r"^[0-9]+\z"
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
+def with_json(rows: DataFrame, **documents: Column) -> DataFrame:
+    """Add columns that are built on ``parse_json``. Of a key that an object repeats, the last value counts.
+
+    By default Spark refuses such a document whole. Its only switch for that is the session's, which is set here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumns(documents)
+
+
 def parse_json(text: ColumnLike) -> Column:
-    """The whole text as strict JSON, or null. An object that repeats a key counts as invalid.
+    """The whole text as strict JSON, or null.
 
-    Spark stops reading after the first value and would accept '[1] and more'. Inside an envelope, whatever
-    follows the value is either a syntax error or a second list element.
+    Spark stops reading after the first value and would accept '[1] and more'. So the text is parsed inside a list
+    that must go on with just the text's own hash. A text that closes the list early cannot supply that hash.
     """
-    enveloped = F.try_parse_json(F.concat(F.lit('[{"v":[['), text, F.lit("]]}]")))
-    lists = F.try_variant_get(enveloped, "$[0].v", "array<array<variant>>")
-    return F.get(F.flatten(F.filter(lists, lambda values: F.size(values) == 1)), 0)
+    seal = F.md5(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).try_cast("array<variant>")
+
+    def is_sealed(values: Column) -> Column:
+        return (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == seal)
+
+    return F.get(F.flatten(F.filter(F.array(listed), is_sealed)), 0)
 
 
 def parse_embedded_json(text: ColumnLike) -> Column:

@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from concilio.functions.dates import from_epoch
-from concilio.functions.json_text import json_integer, json_is_true, json_number, json_text, parse_json
+from concilio.functions.json_text import json_integer, json_is_true, json_number, json_text, parse_json, with_json
 from concilio.operators.columns import with_computed
+from concilio.services.calls import LiveService, Provider
 from concilio.sources.sinks import write_tables
+from concilio.sources.warehouse import literal_table
 
 # Loosely typed fields stay VARIANT, so that one odd value cannot make the whole payload null.
 PAYLOAD_SCHEMA = "struct<success: variant, timestamp: variant, source: string, quotes: variant, error: variant>"
 
 
+def live_service(spark: SparkSession, provider: Provider, log_dir: str) -> LiveService:
+    return LiveService(spark, provider, log_dir, calls_per_minute=120, max_attempts=3)
+
+
+def poll(spark: SparkSession, provider: Provider, bases: Sequence[str], log_dir: str) -> DataFrame:
+    """Ask for the present rates of each base currency, and return the calls of this and all earlier polls."""
+    service = live_service(spark, provider, f"{log_dir}/poll={time.time_ns()}")
+    service.ask(literal_table(spark, bases, "request"), with_payload)
+    return spark.read.parquet(log_dir).drop("poll")
+
+
 def with_payload(calls: DataFrame) -> DataFrame:
     """Add the parsed ``payload`` and ``succeeded``: the reply is valid JSON that reports success."""
-    parsed = with_computed(calls, "payload", parse_json("reply").try_cast(PAYLOAD_SCHEMA))
-    return parsed.withColumn("succeeded", json_is_true("payload.success"))
+    parsed = with_json(calls, payload=parse_json("reply").try_cast(PAYLOAD_SCHEMA))
+    return with_computed(parsed, "payload", parsed.payload).withColumn("succeeded", json_is_true("payload.success"))
 
 
 def quotes(calls: DataFrame, *kept: str) -> DataFrame:

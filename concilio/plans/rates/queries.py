@@ -9,15 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from concilio.plans.rates import payloads, weekly
 from concilio.plans.rates.weekly import CURRENCIES, RUN_DATE, YEAR
-from concilio.services.calls import LiveService, Provider, RecordedService
+from concilio.services.calls import Provider, RecordedService
 from concilio.sources.tables import Tables
 from concilio.workspace import output_folder
 
 
-def live_rate_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the polled payloads into quotes, and report the calls that failed."""
-    polled = RecordedService(Tables(spark, data_dir)["service_calls"], "rates_live")
-    return payloads.load_quotes(polled.calls(), output_folder(spark, out_dir))
+def live_rate_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    provider: Provider | None = None,
+    bases: Sequence[str] = ("USD",),
+) -> DataFrame:
+    """Flatten the polled payloads into quotes, and report the calls that failed.
+
+    A ``provider`` of base currencies is polled once per run for each of ``bases``; earlier polls stay in the result.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if provider:
+        calls = payloads.poll(spark, provider, bases, f"{out_dir}/live_rate_calls")
+    else:
+        calls = RecordedService(Tables(spark, data_dir)["service_calls"], "rates_live").calls()
+    return payloads.load_quotes(calls, out_dir)
 
 
 def rate_calendar_status(
@@ -40,7 +53,7 @@ def weekly_rate_history(
     """Write the weekly rates with their changes, from recorded calls or from a ``provider`` of ISO dates."""
     out_dir = output_folder(spark, out_dir)
     if provider:
-        service = LiveService(spark, provider, f"{out_dir}/rate_calls", calls_per_minute=120, max_attempts=3)
+        service = payloads.live_service(spark, provider, f"{out_dir}/rate_calls")
     else:
         service = _recorded(Tables(spark, data_dir))
     return weekly.build_history(service, out_dir, year, run_date, currencies, strict)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concilio.plans.brands.matching import match_brands
+from concilio.plans.brands.feed import FEED_NAMES
+from concilio.plans.brands.matching import THRESHOLD, match_brands
 from concilio.plans.brands.queries import match_table
 from concilio.plans.brands.review import review_table
-from concilio.plans.resolver import enrichment, replies, requests
+from concilio.plans.resolver import edition, enrichment, replies, requests
+from concilio.plans.resolver.enrichment import CONFIDENT_FROM
 from concilio.plans.resolver.requests import BATCH_SIZE, INSTRUCTIONS
 from concilio.services.calls import LiveService, Provider, RecordedService, Service
+from concilio.sources.landing import current_files, deliveries
+from concilio.sources.sinks import write_table
 from concilio.sources.tables import Tables
 from concilio.workspace import output_folder
 
+CALLS_PER_MINUTE, ATTEMPTS = 8, 6
+
 
 def resolver_request_batches(
     spark: SparkSession,
@@ -48,13 +54,21 @@ def resolver_case_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_enrich_unmatched(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, provider: Provider | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    provider: Provider | None = None,
+    instructions: str = INSTRUCTIONS,
+    examples: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    calls_per_minute: int = CALLS_PER_MINUTE,
+    cutoff: float = CONFIDENT_FROM,
 ) -> DataFrame:
     """Add the resolver's answers to the match table and mark the weak ones for review."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     matches = match_brands(tables["ad_brands"], tables["brand_master"])
-    enriched = enrichment.write_enriched(matches, _resolver(tables, provider, out_dir), out_dir)
-    return enriched.select(
+    service = _resolver(tables, provider, out_dir, instructions, examples, calls_per_minute)
+    return enrichment.write_enriched(matches, service, out_dir, batch_size, cutoff).select(
         "brand_key", "feed_brand", "feed_advertiser", "n", "decision", *replies.ANSWER, "method", "needs_review"
     )
 
@@ -70,25 +84,51 @@ def brand_resolve_suggestions(
     data_dir: str,
     out_dir: str | None = None,
     provider: Provider | None = None,
+    instructions: str = INSTRUCTIONS,
+    examples: str | None = None,
     batch_size: int = BATCH_SIZE,
-    calls_per_minute: int = 8,
-    attempts: int = 6,
+    calls_per_minute: int = CALLS_PER_MINUTE,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """Have the resolver judge the suggestions of the review table."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
     review = review_table(tables["ad_brands"], match_table(tables))
-    service = _resolver(tables, provider, out_dir, calls_per_minute, attempts)
+    service = _resolver(tables, provider, out_dir, instructions, examples, calls_per_minute, attempts)
     return enrichment.resolve_suggestions(review, service, out_dir, batch_size)
 
 
+def brand_master_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    provider: Provider | None = None,
+    instructions: str = INSTRUCTIONS,
+    examples: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    calls_per_minute: int = CALLS_PER_MINUTE,
+    threshold: float = THRESHOLD,
+    cutoff: float = CONFIDENT_FROM,
+) -> DataFrame:
+    """Publish the master's next edition, with the sheets, the accepted spellings and the confident answers added."""
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    sheets = current_files(deliveries(tables["landing_files"], "brand_sheets"))
+    service = _resolver(tables, provider, out_dir, instructions, examples, calls_per_minute)
+    merged = edition.with_sheets(tables["brand_master"], sheets, out_dir)
+    matches = match_brands(tables["ad_brands"], merged, threshold, descriptions=FEED_NAMES)
+    enriched = enrichment.enrich_unmatched(matches, service, batch_size, cutoff)
+    return write_table(edition.next_edition(merged, enriched), f"{out_dir}/next_master").drop("row_id")
+
+
 def _resolver(
     tables: Tables,
     provider: Provider | None = None,
     out_dir: str | None = None,
-    calls_per_minute: int = 8,
-    attempts: int = 6,
+    instructions: str = INSTRUCTIONS,
+    examples: str | None = None,
+    calls_per_minute: int = CALLS_PER_MINUTE,
+    attempts: int = ATTEMPTS,
 ) -> Service:
     if provider is None:
         return RecordedService(tables["service_calls"], "resolver", attempts)
-    log_dir = f"{out_dir}/resolver_calls"
-    return LiveService(tables.spark, requests.prompted(provider), log_dir, calls_per_minute, attempts)
+    model = requests.prompted(provider, instructions, examples)
+    return LiveService(tables.spark, model, f"{out_dir}/resolver_calls", calls_per_minute, attempts)

@@ -16,6 +16,7 @@ from concilio.functions.json_text import (
     json_text,
     parse_embedded_json,
     parse_json,
+    with_json,
 )
 from concilio.operators.aggregates import first_per_key, nulls_last
 from concilio.plans.resolver.requests import CASE_NAMES
@@ -84,8 +85,7 @@ def case_answers(service: Service, names: Sequence[str] = CASE_NAMES) -> DataFra
     confused reply can neither multiply cases nor answer another batch's.
     """
     asked = (
-        batch_outcomes(service)
-        .withColumn("cases", parse_json("request").try_cast("array<variant>"))
+        with_json(batch_outcomes(service), cases=parse_json("request").try_cast("array<variant>"))
         .selectExpr("first_call_id", "outcome", "ok_call_id AS call_id", "explode(cases) AS entry")
         .where(is_json_object("entry"))
         .withColumns({name: json_text("entry", f"$.{name}") for name in names})
@@ -102,4 +102,4 @@ def case_answers(service: Service, names: Sequence[str] = CASE_NAMES) -> DataFra
 
 
 def _with_document(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("document", F.when(F.expr("http_status = 200"), parse_embedded_json("reply")))
+    return with_json(calls, document=F.when(F.expr("http_status = 200"), parse_embedded_json("reply")))

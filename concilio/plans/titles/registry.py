@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concilio.functions.json_text import flatten_json_list, json_integer, json_string, json_text, parse_json
+from concilio.functions.json_text import flatten_json_list, json_integer, json_string, json_text, parse_json, with_json
 from concilio.functions.text import fold_text
 from concilio.functions.titles import title_key
 from concilio.operators.aggregates import first_per_key
@@ -27,14 +27,16 @@ WORK_TYPES = ("movie", "tvMovie", "tvSpecial", "short", "tvShort", "tvSeries", "
 PLATFORMS = ("Velunix", "Zorva", "Zorva Plus", "Kelmora  Video")
 CRAWL_DAYS = (date(2021, 1, 1), date(2024, 12, 31))
 
-_SIMILAR_TITLES = MinHash(bands=48, rows=3)
+# A misspelled title keeps, as a rule, a Jaccard index of 0.55 or more over its letter pairs. These bands find such a
+# pair with a chance of 96%, and two unrelated titles, at about 0.1, with one of 0.06%.
+_SIMILAR_TITLES = MinHash(bands=64, rows=5)
 _JSON_COLUMNS = ("episode_info", "cast_members", "genres")
 _LEAD = "$[0].nameId"
 
 
 def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
     """Typed episode, cast, genre and country columns. Spark parses only the JSON of the columns in use."""
-    return titles.withColumns({name: parse_json(name) for name in _JSON_COLUMNS}).select(
+    return with_json(titles, **{name: parse_json(name) for name in _JSON_COLUMNS}).select(
         "title_id",
         *kept,
         json_integer("episode_info", "$.episodeNumber", "int", or_text=True).alias("episode_number"),
@@ -48,7 +50,7 @@ def json_fields(titles: DataFrame, *kept: str) -> DataFrame:
 
 def works(titles: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
     """Films, shorts and series under their current id, with their lead actor; ``how='left'`` if optional."""
-    chosen = titles.where(F.col("title_type").isin(*WORK_TYPES)).withColumn("cast_members", parse_json("cast_members"))
+    chosen = with_json(titles.where(F.col("title_type").isin(*WORK_TYPES)), cast_members=parse_json("cast_members"))
     led = with_computed(chosen, "lead_name_id", json_text("cast_members", _LEAD)).selectExpr(
         "coalesce(remapped_to, title_id) AS external_id", "title_type", "original_title", "release_year", "lead_name_id"
     )
@@ -64,8 +66,9 @@ def remap_resolution(titles: DataFrame) -> DataFrame:
     """Where each id's chain of replacements ends: 'current', 'remapped', 'dangling' or in a 'cycle'."""
     current = titles.where("remapped_to IS NULL").select("title_id")
     ends = chain_ends(titles.where("remapped_to IS NOT NULL").selectExpr("title_id AS source", "remapped_to AS target"))
-    status = "CASE WHEN target IS NULL THEN 'cycle' WHEN title_id IS NULL THEN 'dangling' ELSE 'remapped' END"
-    replaced = ends.join(current, F.expr("target = title_id"), "left")
+    status = "CASE WHEN target IS NULL THEN 'cycle' WHEN is_current THEN 'remapped' ELSE 'dangling' END"
+    reached = ends.select("target").distinct().join(current, F.expr("target = title_id"), "left_semi")
+    replaced = attach(ends, reached.withColumn("is_current", F.lit(True)), ["target"])
     return current.selectExpr("title_id", "'current' AS status", "title_id AS final_id", "0 AS hops").union(
         replaced.selectExpr("source", status, "target", "int(hops)")
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concilio.operators.aggregates import coverage_profile
-from concilio.plans.catalog.queries import catalog_id_mapping
+from concilio.plans.catalog.queries import catalog_id_mapping, refreshed_mapping
+from concilio.plans.titles.attribution import THRESHOLD
+from concilio.plans.titles.audit import audit_searched_ids
 from concilio.plans.titles.registry import regional_ids
 from concilio.plans.viewing import backfill, history
 from concilio.services.search import RecordedSearch, Search
@@ -74,6 +76,16 @@ def viewing_by_catalog_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.audience_by_title(tables["viewing"], found, mapping)
 
 
+def lookup_id_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Check the ids that searches gave to catalog and viewed titles against the registry."""
+    tables = Tables(spark, data_dir)
+    mapping, found = concurrently(spark, lambda: refreshed_mapping(tables), lambda: _backfill(tables))
+    searched = {"catalog": mapping, "viewing": found.frame}
+    return audit_searched_ids(searched, tables["titles"], output_folder(spark, out_dir), threshold)
+
+
 def _backfill(tables: Tables) -> Checkpoint:
     search = RecordedSearch(tables["search_results"])
     return checkpoint(backfill.backfill_ids(tables["viewing"], search, tables["titles"]))

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concilio.sources.paths import is_written
+from concilio.sources.sinks import write_table
 from concilio.sources.warehouse import empty_table
-from concilio.workspace import Checkpoint, checkpoint
+from concilio.workspace import Checkpoint, checkpoint, output_folder
 
 # Takes a request and returns the HTTP status and the body of the reply. It may raise.
 Provider = Callable[[str], tuple[int | None, str | None]]
@@ -115,8 +116,11 @@ class LiveService:
             commits = ceil(due.rows / (self.calls_per_minute * self.minutes_per_commit))
             # A lane is one task that calls in sequence, with an equal share of the rate.
             lanes = min(ceil(min(self.calls_per_minute, due.rows) / _CALLS_PER_LANE_MINUTE), _MOST_LANES)
+            # One folder per commit, so that each reads only its own requests.
+            dealt = due.frame.withColumn("commit", F.expr(f"pmod(hash(request), {commits})")).repartition("commit")
+            work = write_table(dealt, output_folder(self.spark), partition_by=["commit"])
             for commit in range(commits):
-                self._call(due.frame.where(f"pmod(hash(request), {commits}) = {commit}"), attempt, lanes)
+                self._call(work.where(F.col("commit") == commit), attempt, lanes)
             pending = due.frame.select("request")
 
     def calls(self) -> DataFrame:

@@ -24,6 +24,7 @@ class Expected:
         self.feed = records(duck.sql("FROM ad_brands ORDER BY row_id"))
         self.master = records(duck.sql("FROM brand_master ORDER BY row_id"))
         self.rates = records(duck.sql(statements()["weekly_rate_history"]).order("week_date DESC"))
+        self.sheets = records(duck.sql(statements()["brand_sheet_import"]).order("file_name, line_no"))
         answers = records(duck.sql(statements()["resolver_case_answers"]))
         self.answers = {(row["brand_raw"], row["advertiser_raw"]): row for row in answers}
 
@@ -212,6 +213,25 @@ class Expected:
 
         return [enriched(row) for row in self.brand_standardize]
 
+    @cached_property
+    def brand_master_refresh(self):
+        matches = brands.matches(self.brand_variant_collapse, self.master + self.sheets)
+        resolved = [
+            dict(zip(NAMES, (row["feed_brand"], answer["ai_brand"], answer["ai_advertiser"] or "unknown")))
+            for row in matches
+            if not row["match_scope"] and ((answer := self.answer_to(row)).get("confidence") or 0) >= 0.75
+            if (answer["ai_brand"] or "").strip()
+        ]
+        offers = {
+            "master": self.master,
+            "sheet": self.sheets,
+            "fuzzy": [brands.as_alias(row) for row in matches if row["new_variant"]],
+            "resolver": [row | {"advertiser": None} if row["advertiser"] == "unknown" else row for row in resolved],
+        }
+        entries = [pick(row, *NAMES) | {"origin": origin} for origin, rows in offers.items() for row in rows]
+        by_key = grouped(entries, lambda row: match_key(row["brand_alias"]))
+        return [rows[0] | {"alias_key": key} for key, rows in by_key.items() if key]
+
     @cached_property
     def brand_enrichment_summary(self):
         confident = [row["confidence"] >= 0.75 for row in self.brand_enrich_unmatched if row["method"]]

@@ -6,13 +6,15 @@ from datetime import date
 import pytest
 
 from concilio.plans.box_office.fetching import fetch_reports
-from concilio.plans.rates import weekly
+from concilio.plans.rates import payloads, weekly
+from concilio.plans.rates.queries import live_rate_quotes
 from concilio.plans.resolver import enrichment, replies
+from concilio.plans.resolver.queries import brand_master_refresh, resolver_reply_items, resolver_retry_outcomes
 from concilio.plans.resolver.requests import prompted
 from concilio.plans.viewing.backfill import backfill_ids
 from concilio.services.calls import LiveService, RecordedService
 from concilio.services.search import LiveSearch
-from tests.helpers import table, tuples
+from tests.helpers import folder_of, table, tuples
 
 
 class Diary:
@@ -97,6 +99,60 @@ def test_a_reply_answers_only_its_own_cases_and_each_once(spark):
     ]
 
 
+def test_a_repeated_key_spoils_neither_a_reply_nor_its_batch(spark, tmp_path):
+    call = {"request": "[]", "reply": '[{"id":0,"brand":"A"},{"id":1,"brand":"B","reason":"x","reason":"y"}]'}
+    folder_of(tmp_path, service_calls=table(spark, "service_calls", [call], service="resolver", http_status=200))
+    items = resolver_reply_items(spark.newSession(), str(tmp_path))
+    assert tuples(items, "ai_brand", "reason") == [("A", None), ("B", "y")]
+    assert tuples(resolver_retry_outcomes(spark.newSession(), str(tmp_path)), "outcome") == [("ok",)]
+
+
+def test_quotes_come_from_valid_json_only(spark):
+    valid = '{"success":true,"x":1,"x":1,"quotes":{"USDBRL":4}}'
+    invalid = ['{"success":true,"quotes":{"USDBRL":5}}' + tail for tail in ("],[1", ',"x"]', "]", ",1", "]]}]")]
+    calls = table(spark, "service_calls", [{"reply": reply} for reply in (valid, *invalid)])
+    assert tuples(payloads.quotes(calls), "pair", "rate") == [("USDBRL", 4.0)]
+
+
+def test_every_run_polls_the_live_rates_anew(spark, tmp_path, asked):
+    note = asked.note
+
+    def provider(base):
+        return 200, json.dumps({"success": True, "quotes": {f"{base}BRL": note(base)}})
+
+    for _ in range(2):
+        quotes = live_rate_quotes(spark, "unused", str(tmp_path), provider, bases=["EUR"])
+    assert tuples(quotes, "pair", "rate") == [("EURBRL", 1.0), ("EURBRL", 2.0)]
+
+
+def test_a_refreshed_master_learns_from_a_live_resolver_under_the_callers_instructions(spark, tmp_path, asked):
+    note = asked.note
+
+    def provider(prompt):
+        *opening, cases = prompt.split("\n\n")
+        (case,) = json.loads(cases)
+        note([*opening, case["brand_raw"]])
+        answer = {"id": case["id"], "brand": "Known", "advertiser": "unknown"}
+        return 200, json.dumps([answer | {"confidence": 0.6 if case["brand_raw"] == "Zarzal" else 0.59}])
+
+    sheet = {"folder": "brand_sheets", "file_text": "Marca,Marca limpia,Anunciante\nNorvik,Late,\nXilema,Xilema,Sur"}
+    data_dir = folder_of(
+        tmp_path,
+        brand_master=table(spark, "brand_master", [{"brand_alias": "Norvik"}]),
+        landing_files=table(spark, "landing_files", [sheet], file_name="draft.csv"),
+        ad_brands=table(spark, "ad_brands", [{"feed_brand": name} for name in ("Xilema Chile", "Yedra", "Zarzal")]),
+    )
+    options = {"instructions": "Name it.", "examples": "Like so.", "batch_size": 1, "calls_per_minute": 6000}
+    brand_master_refresh(spark, data_dir, f"{tmp_path}/out", provider, cutoff=0.6, **options)
+    assert sorted(asked.entries()) == [["Name it.", "Like so.", name] for name in ("Yedra", "Zarzal")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/next_master").drop("alias_key")) == [
+        ("Norvik", None, None, "master", 1),
+        ("Xilema", "Xilema", "Sur", "sheet", 2),
+        ("Xilema Chile", "Xilema", "Sur", "fuzzy", 3),
+        ("Zarzal", "Known", None, "resolver", 4),
+    ]
+
+
 @pytest.fixture
 def model(asked):
     """Takes each brand's name for its confidence."""
