@@ -31,6 +31,11 @@ def day_stamp(day: ColumnLike) -> Column:
     return F.date_format(day, DAY_STAMP)
 
 
+def stamp_of(day: date) -> str:
+    """``day_stamp`` of one day."""
+    return day.isoformat().replace("-", "")
+
+
 def from_epoch(seconds: ColumnLike) -> Column:
     """Epoch seconds as an instant; null outside the calendar."""
     seconds = column(seconds)

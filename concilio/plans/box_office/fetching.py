@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concilio.functions.text import first_line
 from concilio.operators.aggregates import last_per_key
+from concilio.operators.lookup import attach
+from concilio.plans.box_office import reports
+from concilio.plans.box_office.listings import Listings
 from concilio.services.calls import CALL_ORDER, Service
 from concilio.sources.paths import is_written
 from concilio.sources.sinks import write_table
@@ -19,15 +22,45 @@ RUN_DATE = date(2025, 12, 30)
 # The log's entries, as the team's sheets spell them.
 SAVED, ERROR, NO_REPLY = "Archivo guardado", "Error: ", "no reply"
 
+_STORE = "fetched_reports"
+_FILE_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, file_text string"
+
+
+def daily_run(
+    listings: Listings, delivered: DataFrame, portal: Service, out_dir: str, year: int, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Fetch what is pending, then stack delivered and fetched reports into the year's table.
+
+    Returns that table with each row's ``origin``, and one row without figures for every listed title that has none.
+    """
+    status = reports.file_status(listings, delivered, year)
+    fetch_reports(reports.titles_with(status, reports.PENDING), portal, out_dir, run_date)
+    files = with_fetched(delivered, out_dir)
+    rows = reports.ingest(listings, files, out_dir, year)
+    titles = status.select("title", "file_name").distinct()
+    origins = attach(titles, files.select("file_name", "origin").distinct(), ["file_name"])
+    combined = origins.fillna({"origin": "pending"}).join(rows.drop("file_name"), "title", "left").select(
+        "title", "line_no", "file_name", "origin", *reports.REPORT_COLUMNS
+    )
+    return write_table(combined, f"{out_dir}/box_office_by_origin_{year}")
+
+
+def with_fetched(delivered: DataFrame, out_dir: str) -> DataFrame:
+    """The deliveries, and the reports fetched into ``out_dir`` whose names were never delivered, with ``origin``."""
+    fetched = _fetched(delivered.sparkSession, out_dir)
+    only_fetched = fetched.join(delivered.select("file_name").distinct(), "file_name", "left_anti")
+    return delivered.selectExpr(*fetched.columns, "'delivered' AS origin").union(
+        only_fetched.selectExpr(*fetched.columns, "'fetched'")
+    )
+
 
 def fetch_reports(pending: DataFrame, portal: Service, out_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Ask for the report of each pending ``title``, store it under its ``file_name``, and log one status each.
 
     A failure is only logged. A title whose report an earlier run has stored is not asked for again.
     """
-    spark, store = pending.sparkSession, f"{out_dir}/fetched_reports"
-    stored = spark.read.parquet(store) if is_written(spark, store) else empty_table(spark, "title string")
-    work = pending.join(stored.selectExpr("title", "true AS stored"), "title", "left")
+    stored = _fetched(pending.sparkSession, out_dir).selectExpr("file_name", "true AS stored").distinct()
+    work = pending.join(stored, "file_name", "left")
     portal.ask(work.where("stored IS NULL").selectExpr("title AS request"))
     last_calls = last_per_key(portal.calls(), ["request"], CALL_ORDER)
     outcomes = checkpoint(work.join(last_calls, F.expr("title = request"), "left")).frame
@@ -35,8 +68,15 @@ def fetch_reports(pending: DataFrame, portal: Service, out_dir: str, run_date: d
     fetched = outcomes.where("stored IS NULL AND http_status = 200").selectExpr(
         "call_id AS file_id", "file_name", "called_at AS landed_at", "reply AS file_text", "title"
     )
-    fetched.write.mode("append").parquet(store)
+    fetched.write.mode("append").parquet(f"{out_dir}/{_STORE}")
     error = F.concat(F.lit(ERROR), F.when(F.expr("reply != ''"), first_line("reply")).otherwise(NO_REPLY))
     status = F.when(F.expr("stored OR http_status = 200"), SAVED).otherwise(error)
     log = outcomes.select("title", status.alias("status"), F.lit(run_date).alias("batch_date"))
     return write_table(log, f"{out_dir}/fetch_log_{run_date.isoformat()}")
+
+
+def _fetched(spark: SparkSession, out_dir: str) -> DataFrame:
+    store = f"{out_dir}/{_STORE}"
+    if not is_written(spark, store):
+        return empty_table(spark, _FILE_SCHEMA)
+    return spark.read.schema(_FILE_SCHEMA).parquet(store)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import cached_property, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concilio.functions.dates import day_stamp, from_day_stamp
+from concilio.functions.dates import day_stamp, from_day_stamp, stamp_of
 from concilio.operators.changes import snapshot_diff
+from concilio.operators.lookup import attach
 from concilio.sources.delimited import Field, Layout, malformed, well_formed
-from concilio.sources.landing import current_files
-from concilio.sources.sinks import write_tables
+from concilio.sources.landing import current_files, latest_deliveries
+from concilio.sources.paths import find_files
+from concilio.sources.sinks import write_table, write_tables
 from concilio.workspace import checkpoint, concurrently
 
 LISTING = Layout(
@@ -23,18 +30,38 @@ LISTING = Layout(
     preamble_lines=2,
 )
 _PAGE_NAME = r"^listing_([0-9]{8})_[0-9]+\.csv\z"
+# How the records of one title and day add up.
+FIGURES = {"admissions": "sum", "weeks": "max", "gross": "sum"}
 
 
 class Listings:
-    """The records of the listing files, parsed once. Today is the latest day that has any."""
-
-    def __init__(self, files: DataFrame):
-        stored = checkpoint(_records(_lines(files, LISTING), LISTING), today="string(max(snapshot_date))")
-        self.rows = stored.frame
-        self._today = F.lit(stored.measures["today"]).cast("date")
-
-    def snapshot(self, days_ago: int = 0) -> DataFrame:
-        return self.rows.where(F.col("snapshot_date") == F.date_sub(self._today, days_ago))
+    """The listing files, of which a day is parsed only when it is asked for. Today is the latest day with a record.
+
+    With a ``store`` of snapshots, yesterday is read from there once its pages have left the landing folder.
+    """
+
+    def __init__(self, files: DataFrame, store: str | None = None):
+        self._files, self.store = files, store
+        pages = latest_deliveries(files).select("file_id", _page_day()).where("snapshot_date IS NOT NULL")
+        self._pages = checkpoint(pages, days="array_join(collect_set(string(snapshot_date)), ' ')")
+        self.days = sorted(map(date.fromisoformat, self._pages.measures["days"].split()))
+
+    def records(self, days: Sequence[date]) -> DataFrame:
+        """The records on the pages of some days. The days' file names reach the scan."""
+        prefixes = (F.col("file_name").startswith(f"listing_{stamp_of(day)}_") for day in days)
+        pages = attach(self._files.where(reduce(or_, prefixes, F.lit(False))), self._pages, ["file_id"], "inner")
+        return _records(LISTING.lines(pages.select("file_name", "snapshot_date", "file_text")), LISTING)
+
+    @cached_property
+    def _latest(self) -> tuple[date | None, DataFrame]:
+        for day in reversed(self.days):
+            if (parsed := checkpoint(self.records([day]))).rows:
+                return day, parsed.frame
+        return None, self.records([])
+
+    def snapshot(self) -> DataFrame:
+        """Today's records."""
+        return self._latest[1]
 
     def released_in(self, year: int) -> DataFrame:
         """Today's records of films that were first released in a year."""
@@ -43,44 +70,55 @@ class Listings:
 
     def changes(self) -> DataFrame:
         """How each title's totals differ from yesterday's."""
-        measures = {"admissions": "sum", "weeks": "max", "gross": "sum"}
-        today, yesterday = (
-            self.snapshot(days_ago)
-            .where("title IS NOT NULL")
-            .groupBy("title")
-            .agg(*(F.expr(f"{total}({name}) AS {name}") for name, total in measures.items()))
-            for days_ago in (0, 1)
-        )
-        return snapshot_diff(today, yesterday, ["title"], list(measures))
+        today, records = self._latest
+        earlier = [today - timedelta(days=1)] if today else []
+        before = self.records(earlier)
+        if today and earlier[0] not in self.days and self._is_stored(earlier[0]):
+            before = records.sparkSession.read.parquet(f"{self.store}/day={stamp_of(earlier[0])}")
+        return snapshot_diff(title_figures(records), title_figures(before), ["title"], list(FIGURES))
+
+    def save(self) -> None:
+        """Store the two latest days, whose pages may still change, and any other day that the store lacks."""
+        due = [day for day in self.days if day in self.days[-2:] or not self._is_stored(day)]
+        snapshots = self.records(due).withColumn("day", day_stamp("snapshot_date"))
+        snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(self.store, "overwrite", "day")
+
+    def _is_stored(self, day: date) -> bool:
+        return bool(self.store and find_files(self._files.sparkSession, self.store, f"day={stamp_of(day)}/*.parquet"))
+
+
+def title_figures(records: DataFrame) -> DataFrame:
+    """The ``FIGURES`` of each title among one day's records."""
+    totals = (F.expr(f"{total}({name}) AS {name}") for name, total in FIGURES.items())
+    return records.where("title IS NOT NULL").groupBy("title").agg(*totals)
 
 
 def load_listings(files: DataFrame, out_dir: str, layout: Layout = LISTING) -> DataFrame:
-    """Write the typed records and, apart from them, the malformed lines; return the records."""
-    lines = _lines(files, layout)
+    """Write the typed records of all days and, apart from them, the malformed lines; return the records."""
+    pages = current_files(files).select("file_name", _page_day(), "file_text")
+    lines = layout.lines(pages.where("snapshot_date IS NOT NULL"))
     outputs = {"listing_rows": _records(lines, layout), "malformed_listing_lines": malformed(lines)}
     return write_tables(outputs, out_dir)["listing_rows"]
 
 
-def compare_snapshots(listings: Listings, out_dir: str) -> DataFrame:
+def compare_snapshots(files: DataFrame, out_dir: str) -> DataFrame:
     """Store each day's snapshot, write the titles to process again, and return every title's change."""
-    changes = listings.changes()
-    outputs = {"listing_changes": changes, "titles_to_process": changes.where("change IN ('added', 'changed')")}
-    # Only the days that were read are replaced, so the store outlasts the landing folder.
-    snapshots = listings.rows.withColumn("day", day_stamp("snapshot_date")).write.option(
-        "partitionOverwriteMode", "dynamic"
-    )
-    written, _ = concurrently(
-        changes.sparkSession,
-        lambda: write_tables(outputs, out_dir),
-        lambda: snapshots.parquet(f"{out_dir}/listing_snapshots", "overwrite", "day"),
-    )
-    return written["listing_changes"]
+    listings = Listings(files, snapshot_store(out_dir))
+
+    def compare() -> DataFrame:
+        changes = write_table(listings.changes(), f"{out_dir}/listing_changes")
+        write_table(changes.where("change IN ('added', 'changed')"), f"{out_dir}/titles_to_process")
+        return changes
+
+    return concurrently(files.sparkSession, compare, listings.save)[0]
+
+
+def snapshot_store(out_dir: str) -> str:
+    return f"{out_dir}/listing_snapshots"
 
 
-def _lines(files: DataFrame, layout: Layout) -> DataFrame:
-    day = from_day_stamp(F.regexp_extract("file_name", _PAGE_NAME, 1))
-    pages = current_files(files).select("file_name", day.alias("snapshot_date"), "file_text")
-    return layout.lines(pages.where("snapshot_date IS NOT NULL"))
+def _page_day() -> Column:
+    return from_day_stamp(F.regexp_extract("file_name", _PAGE_NAME, 1)).alias("snapshot_date")
 
 
 def _records(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -1,21 +1,25 @@
 """Box-office queries over a folder of tables.
 
 Files come from the ``landing_files`` table or, where ``landing_dir`` is given, from its real subfolders
-``listings`` and ``weekly``.
+``listings`` and ``weekly``. Reports that were fetched into an output folder count as delivered for the later jobs
+with that folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concilio.plans.box_office import fetching, listings, reports
+from concilio.plans.box_office import fetching, linking, listings, reports
 from concilio.plans.box_office.fetching import RUN_DATE
+from concilio.plans.box_office.history import ListingHistory
+from concilio.plans.box_office.linking import SPANISH_REGIONS
 from concilio.plans.box_office.listings import Listings
 from concilio.plans.box_office.reports import YEAR
 from concilio.plans.titles.attribution import title_list
-from concilio.services.calls import LiveService, Provider, RecordedService
+from concilio.services.calls import LiveService, Provider, RecordedService, Service
 from concilio.sources import landing
 from concilio.sources.tables import Tables
 from concilio.sources.versioned import VersionedTable
@@ -44,15 +48,25 @@ def listing_year_titles(spark: SparkSession, data_dir: str, year: int = YEAR) ->
 
 def listing_snapshot_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare today's listing with yesterday's, to find the titles to process again."""
+    return listings.compare_snapshots(_files(Tables(spark, data_dir), "listings"), output_folder(spark, out_dir))
+
+
+def listing_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Add one ``day``, or else each listed day in turn, to the history of the titles' figures."""
     listed = Listings(_files(Tables(spark, data_dir), "listings"))
-    return listings.compare_snapshots(listed, output_folder(spark, out_dir))
+    history = ListingHistory(spark, output_folder(spark, out_dir))
+    for own_day in [day] if day else listed.days:
+        history.record(own_day, listed.records([own_day]))
+    return history.read()
 
 
 def report_file_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = YEAR) -> DataFrame:
     """Mark each listed title's report as delivered or pending."""
-    tables = Tables(spark, data_dir)
-    listed = Listings(_files(tables, "listings"))
-    return reports.write_status(listed, _files(tables, "weekly"), output_folder(spark, out_dir), year)
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    files = fetching.with_fetched(_files(tables, "weekly"), out_dir)
+    return reports.write_status(Listings(_files(tables, "listings")), files, out_dir, year)
 
 
 def report_misnamed_files(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -70,10 +84,7 @@ def report_fetch_log(
 ) -> DataFrame:
     """Fetch the pending reports, from recorded calls or from a ``provider`` of titles, and log each outcome."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    if provider:
-        portal = LiveService(spark, provider, f"{out_dir}/portal_calls", calls_per_minute=30, max_attempts=1)
-    else:
-        portal = RecordedService(tables["service_calls"], "portal")
+    portal = _portal(tables, provider, out_dir)
     status = reports.file_status(Listings(_files(tables, "listings")), _files(tables, "weekly"), run_date.year)
     return fetching.fetch_reports(reports.titles_with(status, reports.PENDING), portal, out_dir, run_date)
 
@@ -82,9 +93,34 @@ def box_office_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None, year: int = YEAR
 ) -> DataFrame:
     """Reconcile the listing with the delivered reports and stack those into one weekly table."""
-    tables = Tables(spark, data_dir)
-    listed = Listings(_files(tables, "listings", landing_dir))
-    return reports.ingest(listed, _files(tables, "weekly", landing_dir), output_folder(spark, out_dir), year)
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    files = fetching.with_fetched(_files(tables, "weekly", landing_dir), out_dir)
+    return reports.ingest(Listings(_files(tables, "listings", landing_dir)), files, out_dir, year)
+
+
+def box_office_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    year: int = YEAR,
+    run_date: date = RUN_DATE,
+    provider: Provider | None = None,
+) -> DataFrame:
+    """Reconcile the listing, fetch the pending reports, and combine the delivered and the fetched ones."""
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    listed, delivered = (_files(tables, folder, landing_dir) for folder in ("listings", "weekly"))
+    return fetching.daily_run(Listings(listed), delivered, _portal(tables, provider, out_dir), out_dir, year, run_date)
+
+
+def box_office_title_link(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, regions: Sequence[str] = SPANISH_REGIONS
+) -> DataFrame:
+    """Link the listed titles to the registry, and list the Spanish titles of the pending ones."""
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    files = fetching.with_fetched(_files(tables, "weekly"), out_dir)
+    status = reports.file_status(Listings(_files(tables, "listings")), files)
+    return linking.link_to_registry(status, tables["titles"], out_dir, regions)
 
 
 def box_office_reprocess(
@@ -94,16 +130,18 @@ def box_office_reprocess(
 
     Where there is no table yet, the run before is made up for first, from the files of before ``run_date``.
     """
-    tables = Tables(spark, data_dir)
-    table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/box_office")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
+    table = VersionedTable(spark, f"{out_dir}/box_office")
 
     def run_before() -> None:
         if not table.exists():
             listed, delivered = (_files(tables, folder, before=run_date) for folder in ("listings", "weekly"))
             reports.reprocess(table, Listings(listed), delivered, run_no - 1, run_date.year)
 
-    today, _ = concurrently(spark, lambda: Listings(_files(tables, "listings")), run_before)
-    return reports.reprocess(table, today, _files(tables, "weekly"), run_no, run_date.year)
+    today = Listings(_files(tables, "listings"), listings.snapshot_store(out_dir))
+    concurrently(spark, today.save, run_before)
+    files = fetching.with_fetched(_files(tables, "weekly"), out_dir)
+    return reports.reprocess(table, today, files, run_no, run_date.year)
 
 
 def box_office_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +151,12 @@ def box_office_by_distributor(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.by_distributor(rows, title_list(tables["title_lists"], "box_office"))
 
 
+def _portal(tables: Tables, provider: Provider | None, out_dir: str) -> Service:
+    if provider is None:
+        return RecordedService(tables["service_calls"], "portal")
+    return LiveService(tables.spark, provider, f"{out_dir}/portal_calls", calls_per_minute=30, max_attempts=1)
+
+
 def _files(tables: Tables, folder: str, landing_dir: str | None = None, before: date | None = None) -> DataFrame:
     if landing_dir:
         return landing.read_folder(tables.spark, f"{landing_dir}/{folder}")

@@ -16,8 +16,9 @@ from concilio.operators.lookup import attach
 from concilio.plans.box_office.listings import Listings
 from concilio.sources.delimited import Field, Layout, malformed, well_formed
 from concilio.sources.landing import latest_deliveries
-from concilio.sources.sinks import write_tables
+from concilio.sources.sinks import write_table, write_tables
 from concilio.sources.versioned import VersionedTable
+from concilio.sources.warehouse import empty_table
 from concilio.workspace import checkpoint, checkpoint_all
 
 YEAR = 2025
@@ -110,15 +111,20 @@ def reprocess(
 ) -> DataFrame:
     """Reload only the titles that have no stored rows or whose listing changed since yesterday.
 
-    Their rows are stamped with ``run_no``. Returns the stored table; repeating a run changes nothing.
+    Their rows are stamped with ``run_no`` and go to a folder of their own; no other row is written again. ``table``
+    says which load holds each title, and changes last. Returns all stored rows; repeating a run changes nothing.
     """
-    due, kept = expected_reports(listings, year), None
+    spark, loads, load_no = table.spark, f"{table.path}/loads", max(table.versions(), default=0) + 1
+    kept = empty_table(spark, "title string, load_no int")
+    due = expected_reports(listings, year)
     if table.exists():
         changed = listings.changes().where("change != 'unchanged'").select(front_article("title").alias("title"))
         kept = attach(table.read(), changed, ["title"], "left_anti")
-        due = attach(due, kept.select("title").distinct(), ["title"], "left_anti")
-    loaded = _weekly_rows(REPORT.lines(_files_of(due, report_files))).withColumn("run_no", F.lit(run_no))
-    return table.replace(loaded if kept is None else kept.unionByName(loaded))
+        due = attach(due, kept.select("title"), ["title"], "left_anti")
+    rows = _weekly_rows(REPORT.lines(_files_of(due, report_files))).withColumn("run_no", F.lit(run_no))
+    loaded = write_table(rows, f"{loads}/load_no={load_no}")
+    current = table.replace(kept.union(loaded.select("title", F.lit(load_no)).distinct()))
+    return attach(spark.read.parquet(loads), current, ["title", "load_no"], "left_semi").drop("load_no")
 
 
 def by_distributor(weekly_rows: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def weekly_rows(listings: Listings, report_files: DataFrame, year: int = YEAR) -
 def _files_of(expected: DataFrame, report_files: DataFrame) -> DataFrame:
     """Each title with its latest delivery, picked by id so that the texts need not be shuffled."""
     chosen = expected.select("title", "file_name").distinct().join(latest_deliveries(report_files), "file_name")
-    files = attach(report_files, chosen.select("file_id", "title"), ["file_id"], "inner")
+    files = attach(report_files, chosen.select("file_id", "file_name", "title"), ["file_id", "file_name"], "inner")
     return files.select("title", "file_name", "file_text")
 
 

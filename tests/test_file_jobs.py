@@ -1,5 +1,6 @@
 """The box-office and contact jobs on hand-made files. All names and addresses are made up for the tests."""
 
+from datetime import date
 from decimal import Decimal
 
 from concilio.plans.box_office import listings, queries, reports
@@ -7,13 +8,19 @@ from concilio.plans.box_office.listings import Listings
 from concilio.plans.contacts import loading
 from concilio.sources.versioned import VersionedTable
 from concilio.sources.warehouse import Connection
-from tests.helpers import table, tuples
+from tests.helpers import folder_of, plan_of, table, tuples
 
 
 def files(spark, texts):
     return table(spark, "landing_files", [{"file_name": name, "file_text": text} for name, text in texts.items()])
 
 
+def landed(spark, path, texts):
+    """A folder whose landing table holds files given as 'folder/name'."""
+    rows = [dict(zip(("folder", "file_name"), name.split("/")), file_text=text) for name, text in texts.items()]
+    return folder_of(path, landing_files=table(spark, "landing_files", rows))
+
+
 def listing(**admissions):
     lines = [f'1/2/2025,"{title}",{count},1,1.00' for title, count in admissions.items()]
     return "\n".join(["Films", "Range", "release_date,title,admissions,weeks,gross", *lines])
@@ -50,17 +57,59 @@ def test_ingest_from_real_folders(spark, tmp_path):
     assert written("malformed_report_lines") == [("...Fim_2025.csv", 6, "Subtotal")]
 
 
+def test_only_todays_records_with_a_date_in_the_year_are_its_releases(spark):
+    days = ["12/31/2024", "1/1/2025", "12/31/2025", "12/31/2025", "2/30/2025", "2025-03-01", "", "1/1/2026"]
+    page = listing() + "".join(f"\n{day},,1,1,1" for day in days)
+    listed = Listings(files(spark, {"listing_20251229_1.csv": listing(Old=1), "listing_20251230_1.csv": page}))
+    assert tuples(listed.released_in(2025), "line_no", "title") == [(5, None), (6, None), (7, None)]
+
+
 def test_snapshots_outlast_their_files(spark, tmp_path):
-    listings.compare_snapshots(Listings(files(spark, {"listing_20251201_1.csv": listing(A=1)})), str(tmp_path))
+    listings.compare_snapshots(files(spark, {"listing_20251201_1.csv": listing(A=1)}), str(tmp_path))
     pages = {"listing_20251229_1.csv": listing(A=2, B=1, C=1), "listing_20251230_1.csv": listing(A=1, B=2, D=1)}
     pages["listing_20251230_2.csv"] = listing(A=1).replace("1.00", "")
-    changes = listings.compare_snapshots(Listings(files(spark, pages)), str(tmp_path))
+    changes = listings.compare_snapshots(files(spark, pages), str(tmp_path))
     assert dict(tuples(changes, "title", "change")) == {"A": "unchanged", "B": "changed", "C": "removed", "D": "added"}
     assert tuples(spark.read.parquet(f"{tmp_path}/titles_to_process"), "title") == [("B",), ("D",)]
     days = sorted(path.name for path in (tmp_path / "listing_snapshots").glob("day=*"))
     assert days == ["day=20251201", "day=20251229", "day=20251230"]
 
 
+def test_a_run_with_only_its_own_page_compares_with_the_stored_snapshot(spark, tmp_path):
+    for day, grown in ((29, 1), (30, 2)):
+        data_dir = landed(spark, tmp_path, {f"listings/listing_202512{day}_1.csv": listing(Same=1, Grown=grown)})
+        changes = queries.listing_snapshot_diff(spark, data_dir, f"{tmp_path}/out")
+    assert dict(tuples(changes, "title", "change")) == {"Same": "unchanged", "Grown": "changed"}
+    one_day = Listings(spark.read.parquet(f"{data_dir}/landing_files.parquet")).records([date(2025, 12, 30)])
+    assert "StringStartsWith(file_name,listing_20251230_)" in plan_of(one_day)
+
+
+def test_history_is_kept_from_single_days_and_a_run_can_be_repeated(spark, tmp_path):
+    for day, figures in ((1, {"A": 1, "B": 1}), (2, {"A": 1, "B": 2}), (2, {"A": 1, "B": 2}), (4, {"A": 1})):
+        data_dir = landed(spark, tmp_path, {f"listings/listing_2025120{day}_1.csv": listing(**figures)})
+        history = queries.listing_history(spark, data_dir, f"{tmp_path}/out", date(2025, 12, day))
+    assert tuples(history.selectExpr("title", "day(valid_from)", "day(valid_to)", "change", "is_current")) == [
+        ("A", 1, 2, "added", False),
+        ("A", 4, 4, "added", True),
+        ("B", 1, 1, "added", False),
+        ("B", 2, 2, "changed", False),
+    ]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/titles_to_process_20251202"), "title") == [("B",)]
+
+
+def test_a_fetched_report_is_ingested_and_not_fetched_again(spark, tmp_path):
+    texts = {"listings/listing_20251230_1.csv": listing(Here=1, Late=1, Lost=1), "weekly/Here_2025.csv": report("1,1")}
+    data_dir, out_dir = landed(spark, tmp_path, texts), f"{tmp_path}/out"
+    for week in (7, 8):
+        # The call's id equals that of the delivered file.
+        call = {"call_id": 2, "request": "Late", "http_status": 200, "reply": report(f"5,{week}")}
+        folder_of(tmp_path, service_calls=table(spark, "service_calls", [call], service="portal"))
+        rows = tuples(queries.box_office_daily_run(spark, data_dir, out_dir), "title", "origin", "week_no")
+        assert rows == [("Here", "delivered", 1), ("Late", "fetched", 7), ("Lost", "pending", None)]
+    assert tuples(queries.box_office_ingest(spark, data_dir, out_dir), "title", "week_no") == [("Here", 1), ("Late", 7)]
+    assert tuples(spark.read.parquet(f"{out_dir}/pending_titles"), "title") == [("Lost",)]
+
+
 def test_reprocessing_reloads_only_what_is_due_and_can_be_repeated(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
     pages = {"listing_20251229_1.csv": listing(Same=1, Grown=1, Gone=1, Late=1)}
@@ -73,6 +122,7 @@ def test_reprocessing_reloads_only_what_is_due_and_can_be_repeated(spark, tmp_pa
         rows = reports.reprocess(stored, Listings(files(spark, pages)), files(spark, new), run_no=2)
         weeks = tuples(rows, "title", "week_no", "run_no")
         assert weeks == [("Grown", 5, 2), ("Late", 5, 2), ("Same", 1, 1), ("Same", 2, 1)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/loads/load_no=2"), "title") == [("Grown",), ("Late",)]
 
 
 def test_market_shares_with_unknown_distributors_and_empty_markets(spark):

@@ -1,4 +1,4 @@
-"""The back-fill, contact and reprocessing jobs on whole tables, against step-by-step replays."""
+"""The back-fill, audit, contact and box-office jobs on whole tables, against step-by-step replays."""
 
 import csv
 import re
@@ -6,11 +6,11 @@ import re
 import duckdb
 import pytest
 
-from concilio.plans.box_office.queries import box_office_reprocess
+from concilio.plans.box_office.queries import box_office_daily_run, box_office_reprocess, box_office_title_link
 from concilio.plans.contacts.queries import contacts_load
 from concilio.plans.viewing import queries
 from concilio.sql import statements
-from tests.brute_force.text import grouped, unaccented
+from tests.brute_force.text import grouped, indel, title_key, unaccented
 from tests.helpers import assert_same_rows, records
 
 SQL = statements()
@@ -21,6 +21,12 @@ def case_of(row):
     return tuple(row[name] for name in CASE)
 
 
+def spellings(entry):
+    """The original and the regional titles of a row of the registry."""
+    titles = [entry["original_title"], *(regional["title"] for regional in entry["alternate_titles"] or () if regional)]
+    return [title for title in titles if title is not None]
+
+
 def with_view(data_dir, name, definition, *untouched):
     """A DuckDB connection in which one table is redefined over its ``original`` rows."""
     connection = duckdb.connect()
@@ -105,6 +111,70 @@ def test_audience(spark, data_dir, duck, filled_views):
     assert_same_rows(queries.viewing_by_catalog_title(spark, data_dir), expected)
 
 
+def test_audit_of_searched_ids(spark, data_dir, duck, filled_views):
+    registry = {row["title_id"]: row for row in records(duck.sql("FROM titles"))}
+    claims = {
+        (origin, row["title"], row["release_year"], row["external_id"])
+        for origin, rows in (("catalog", records(duck.sql(SQL["catalog_mapping_refresh"]))), ("viewing", filled_views))
+        for row in rows
+        if row["id_source"] in ("a1", "b1", "a2", "b2")
+    }
+
+    def findings(title, entry):
+        if entry is None:
+            return None, None, None, "unknown_id"
+        scores = [indel(title_key(title), title_key(known)) for known in spellings(entry) if title is not None]
+        verdict = "unchecked" if not scores else "confirmed" if max(scores) >= 80 else "other_title"
+        return entry["original_title"], entry["release_year"], max(scores, default=None), verdict
+
+    audit = queries.lookup_id_audit(spark, data_dir)
+    expected = [(*claim, *findings(claim[1], registry.get(claim[3]))) for claim in claims]
+    assert_same_rows(audit, [dict(zip(audit.columns, row)) for row in expected])
+
+
+def test_title_links(spark, data_dir, duck):
+    def fold(title):
+        return unaccented(title.replace(",", "")).lower().strip()
+
+    registry = {row["title_id"]: row for row in records(duck.sql("FROM titles"))}
+    final_ids = dict(duck.sql(SQL["title_remap_resolution"]).select("title_id, final_id").fetchall())
+    films = (row for row in registry.values() if row["title_type"] in ("movie", "tvMovie", "tvSpecial"))
+    known = [(fold(title), final_ids[film["title_id"]]) for film in films for title in spellings(film)]
+    owners = grouped(filter(all, known), lambda pair: pair[0])
+
+    def link(title, status):
+        ids = {final_id for _, final_id in owners[fold(title)]}
+        only = min(ids) if len(ids) == 1 else None
+        regional = filter(None, registry.get(only, {}).get("alternate_titles") or ())
+        by_region = grouped((it for it in regional if (it["title"] or "").strip()), lambda it: it["region"])
+        preferred = next(filter(None, map(by_region.get, "AR MX CO CL PE EC UY ES".split())), ())
+        return title, status, len(ids), only, min((it["title"] for it in preferred), default=None)
+
+    links = box_office_title_link(spark, data_dir)
+    listed = duck.sql(SQL["report_file_status"]).select("title, status").distinct().fetchall()
+    assert_same_rows(links, [dict(zip(links.columns, link(*row))) for row in listed])
+
+
+def test_daily_run_equals_an_ingest_after_delivering_the_replies(spark, data_dir, duck):
+    fetched = duck.sql(SQL["fetched_report_files"]).to_arrow_table()
+    later = with_view(data_dir, "landing_files", "FROM original")
+    later.register("fetched", fetched)
+    later.sql("CREATE OR REPLACE VIEW landing_files AS FROM original UNION ALL BY NAME FROM fetched")
+    weeks = grouped(records(later.sql(SQL["box_office_ingest"])), lambda row: row["title"])
+    origins = dict.fromkeys(fetched["file_name"].to_pylist(), "fetched")
+
+    combined = box_office_daily_run(spark, data_dir)
+    listed = duck.sql(SQL["report_file_status"]).select("title, file_name, status").distinct().fetchall()
+    expected = [
+        dict.fromkeys(combined.columns)
+        | row
+        | {"origin": "delivered" if status == "descargado" else origins.get(file_name, "pending")}
+        for title, file_name, status in listed
+        for row in weeks[title] or [{"title": title, "file_name": file_name}]
+    ]
+    assert_same_rows(combined, expected)
+
+
 def test_contacts_load_equals_inserting_one_by_one(spark, data_dir, duck):
     files = duck.sql(SQL["current_landing_files"]).filter("folder = 'contacts' AND file_text != ''").order("file_id")
     expected, taken = [], set()
