@@ -6,33 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concilio.functions.names import match_key
-from concilio.plans.brands.feed import ADVERTISER_NAME, is_unnamed
-from concilio.plans.brands.master import match_candidates
-from concilio.plans.brands.matching import match_variants
+from concilio.plans.brands.feed import ADVERTISER_NAME, FEED_NAMES, distinct_lines, is_unnamed
+from concilio.plans.brands.matching import KnownNames, match_variants
 from concilio.sources.versioned import UpsertTable
+from concilio.sources.warehouse import empty_table
 from concilio.streaming.runner import StreamJob
 from concilio.workspace import checkpoint
 
-_COLUMNS = ("brand_key", "n", "match_scope", "match_type", "score", "clean_brand", "master_advertiser", "decision")
+# What the table keeps of each brand's earliest line so far.
+FIRST_LINE = ("row_id", "advertiser_key")
+
+_BRAND = ("brand_key", "n", *FIRST_LINE)
+_MATCH = ("match_scope", "match_type", "score", "clean_brand", "master_advertiser", "decision")
+_SCHEMA = """
+    brand_key string, n bigint, row_id bigint, advertiser_key string, match_scope string, match_type string,
+    score int, clean_brand string, master_advertiser string, decision string"""
 
 
 def brand_matching(feed: DataFrame, master: DataFrame, out_dir: str) -> StreamJob:
-    """Match the brands that each batch touches against a fixed master.
+    """Count each batch's lines into their brands, and match the new brands against a master that is prepared once.
 
-    The state is one row per brand: its count, and the advertiser of its earliest line so far. When a yet
-    earlier line arrives, the brand is matched again with that line's advertiser.
+    A brand is matched again only when a yet earlier line arrives with another advertiser.
     """
     table = UpsertTable(master.sparkSession, f"{out_dir}/brand_matches", ["brand_key"])
-    candidates = checkpoint(match_candidates(master))
-    brands = (
-        feed.where(~is_unnamed())
-        .withColumn("brand_key", match_key("feed_brand"))
-        .groupBy("brand_key")
-        .agg(F.expr("count(*) AS n"), F.expr(f"min_by({ADVERTISER_NAME}, row_id) AS advertiser_name"))
-    )
-
-    def match_changed(changed: DataFrame, batch_id: int) -> None:
-        variants = checkpoint(changed.withColumn("advertiser_key", match_key("advertiser_name"))).frame
-        table.upsert(match_variants(variants, candidates).select(*_COLUMNS), batch_id)
-
-    return StreamJob(brands, match_changed, table, "update")
+    known = KnownNames.of(master)
+
+    def match_batch(lines: DataFrame, batch_id: int) -> None:
+        keys = {"brand_key": match_key("feed_brand"), "advertiser_key": match_key(F.expr(ADVERTISER_NAME))}
+        spellings = distinct_lines(lines, [*FEED_NAMES, "advertiser"]).withColumns(keys).where(~is_unnamed())
+        touched = checkpoint(_per_brand(spellings))
+        stored = table.before(batch_id, touched) if batch_id else empty_table(table.spark, _SCHEMA)
+        still_valid = stored.select("brand_key", "advertiser_key", *_MATCH)
+        brands = checkpoint(
+            _per_brand(touched.frame.union(stored.select(*_BRAND)))
+            .join(still_valid, ["brand_key", "advertiser_key"], "left")
+            .select(*_BRAND, *_MATCH),
+            due="count_if(decision IS NULL)",
+        )
+        rows = brands.frame.where("decision IS NOT NULL")
+        if brands.measures["due"]:
+            matched = match_variants(brands.frame.where("decision IS NULL").select(*_BRAND), known)
+            rows = rows.union(matched.select(*rows.columns))
+        table.upsert(rows, batch_id)
+
+    return StreamJob(feed, match_batch, table, _SCHEMA)
+
+
+def _per_brand(rows: DataFrame) -> DataFrame:
+    totals = ("sum(n) AS n", "min(row_id) AS row_id", "min_by(advertiser_key, row_id) AS advertiser_key")
+    return rows.groupBy("brand_key").agg(*map(F.expr, totals))

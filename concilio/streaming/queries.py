@@ -14,7 +14,8 @@ from concilio.workspace import output_folder
 def stream_brand_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the brand match table current as feed lines arrive."""
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir)
-    return brands.brand_matching(tables.stream("ad_brands"), tables["brand_master"], out_dir).catch_up()
+    job = brands.brand_matching(tables.stream("ad_brands"), tables["brand_master"], out_dir)
+    return job.catch_up().drop(*brands.FIRST_LINE)
 
 
 def stream_missing_id_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

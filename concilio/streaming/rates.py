@@ -11,6 +11,8 @@ from concilio.sources.sinks import write_table
 from concilio.sources.versioned import UpsertTable
 from concilio.streaming.runner import StreamJob
 
+_SCHEMA = "pair string, rate_date date, rate double, ts_utc timestamp, n_quotes bigint, call_id bigint"
+
 
 def daily_rates(calls: DataFrame, out_dir: str) -> StreamJob:
     """Per pair and UTC day of the quote: the latest rate, its ``call_id``, and how many quotes the day had."""
@@ -33,4 +35,4 @@ def daily_rates(calls: DataFrame, out_dir: str) -> StreamJob:
         )
         table.merge(dated, batch_id, keep_latest)
 
-    return StreamJob(calls, load_batch, table)
+    return StreamJob(calls, load_batch, table, _SCHEMA)

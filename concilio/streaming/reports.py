@@ -25,12 +25,15 @@ def report_arrivals(delivered: DataFrame, out_dir: str) -> StreamJob:
         write_tables({f"{name}/batch_id={batch_id}": rows for name, rows in outputs.items()}, out_dir)
         table.merge(batch, batch_id, latest_deliveries)
 
-    return StreamJob(delivered, load_batch, table)
+    return StreamJob(delivered, load_batch, table, "file_name string, landed_at timestamp_ntz, file_id bigint")
 
 
 def current_records(current_reports: DataFrame, out_dir: str) -> DataFrame:
     """The stored records of the deliveries that the job's table names."""
-    records = current_reports.sparkSession.read.parquet(f"{out_dir}/report_records")
+    if current_reports.isEmpty():
+        records = REPORT.records(current_reports.selectExpr("*", "'' AS file_text"))
+    else:
+        records = current_reports.sparkSession.read.parquet(f"{out_dir}/report_records")
     return records.join(current_reports.select("file_id"), "file_id", "left_semi").select(
         "file_name", "line_no", "file_id", *REPORT_COLUMNS
     )

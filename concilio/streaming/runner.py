@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from concilio.sources.versioned import UpsertTable
+from concilio.sources.warehouse import empty_table
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the table that this maintains."""
+    """A stream, what to do with each of its batches, and the table of the columns in ``schema`` that this maintains."""
 
     stream: DataFrame
     on_batch: Callable[[DataFrame, int], None]
     table: UpsertTable
+    schema: str
     output_mode: str = "append"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -31,6 +33,6 @@ class StreamJob:
         )
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived so far, stop, and return the table."""
+        """Process all that has arrived so far, stop, and return the table. Before the first file it has no rows."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.table.read() if self.table.exists() else empty_table(self.table.spark, self.schema)

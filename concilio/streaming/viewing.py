@@ -31,7 +31,7 @@ def missing_id_queue(viewing: DataFrame, out_dir: str) -> StreamJob:
             F.expr("max(received_at) AS last_received_at"),
         )
     )
-    return StreamJob(queue, table.upsert, table, "update")
+    return StreamJob(queue, table.upsert, table, queue.schema.toDDL(), "update")
 
 
 def id_coverage(viewing: DataFrame, titles: DataFrame, out_dir: str) -> StreamJob:
@@ -57,4 +57,5 @@ def id_coverage(viewing: DataFrame, titles: DataFrame, out_dir: str) -> StreamJo
         )
         table.merge(counts, batch_id, add_up)
 
-    return StreamJob(new_views.dropDuplicates(["view_id"]), count_views, table)
+    schema = ", ".join(["view_date date", "platform string", *(f"{name} bigint" for name in kinds)])
+    return StreamJob(new_views.dropDuplicates(["view_id"]), count_views, table, schema)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from concilio.sources.tables import Tables
-from concilio.streaming import queries, viewing
+from concilio.streaming import brands, queries, viewing
 from tests.helpers import START, table, tuples
 
 
@@ -27,13 +27,42 @@ def run(spark, tmp_path):
     return lambda query: query(spark, str(tmp_path), f"{tmp_path}/out")
 
 
-def test_an_earlier_line_that_arrives_late_revises_the_match(deliver, run):
+def test_an_earlier_line_that_arrives_late_revises_the_match(deliver, run, monkeypatch):
+    matched, match = [], brands.match_variants
+
+    def noting(variants, known):
+        matched.append([key for (key,) in tuples(variants, "brand_key")])
+        return match(variants, known)
+
+    monkeypatch.setattr(brands, "match_variants", noting)
     deliver("brand_master", {"brand_alias": "Norvik", "advertiser": "Halden"})
     deliver("ad_brands", {"row_id": 5, "feed_brand": "Zarzal"}, {"row_id": 6, "feed_brand": "Norvik"})
     columns = ("brand_key", "n", "match_scope")
     assert tuples(run(queries.stream_brand_matching), *columns) == [("NORVIK", 1, "brand"), ("ZARZAL", 1, None)]
     deliver("ad_brands", {"advertiser": "n/a"}, {"advertiser": "Halden SA"}, feed_brand="ZARZAL")
     assert tuples(run(queries.stream_brand_matching), *columns) == [("NORVIK", 1, "brand"), ("ZARZAL", 2, "advertiser")]
+    deliver("ad_brands", {"row_id": 9, "feed_brand": "norvik", "advertiser": "Other"})
+    assert tuples(run(queries.stream_brand_matching), *columns) == [("NORVIK", 2, "brand"), ("ZARZAL", 2, "advertiser")]
+    assert matched == [["NORVIK", "ZARZAL"], ["ZARZAL"]]
+
+
+@pytest.mark.parametrize(
+    "query, source",
+    [
+        (queries.stream_brand_matching, "ad_brands"),
+        (queries.stream_missing_id_queue, "viewing"),
+        (queries.stream_viewing_id_coverage, "viewing"),
+        (queries.stream_report_arrivals, "landing_files"),
+        (queries.stream_daily_rates, "service_calls"),
+    ],
+)
+def test_a_stream_may_start_before_its_first_file(tmp_path, deliver, run, query, source):
+    for name in (source, "brand_master", "titles"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    early = run(query)
+    assert tuples(early) == []
+    deliver(source, {"feed_brand": "n/a"} if source == "ad_brands" else {})
+    assert run(query).dtypes == early.dtypes
 
 
 def test_a_view_is_queued_once_however_often_it_comes(deliver, run):
