@@ -61,34 +61,28 @@ def fit_detector(labelled: DataFrame, precision: float = 0.98, max_candidates: i
     """Learn from passages with a ``text`` and the true ``spans`` (kind, start, end) in it.
 
     At most ``max_candidates`` of their candidates are used. The trees learn from most passages; the others calibrate
-    the probabilities and give each kind the lowest threshold, not below one half, that reaches ``precision``. A kind
-    that never does is not redacted.
+    the probabilities and give each kind the lowest threshold, not below one half, at which the share ``precision`` of
+    its redactions touches personal data. A kind that never gets there is not redacted.
     """
 
     def label(batch: pa.RecordBatch) -> list[list]:
-        truths = ({Span(*map(span.get, Span._fields)) for span in spans or ()} for spans in batch["spans"].to_pylist())
-        return [
-            [
-                [(span.kind, span in truth, list(map(float, describe(text, span)))) for span in set(candidates(text))]
-                for text, truth in zip(batch["text"].to_pylist(), truths)
-            ]
-        ]
+        return [list(map(_labelled_candidates, batch["text"].to_pylist(), batch["spans"].to_pylist()))]
 
     passages = labelled.select(uniform("text").alias("draw"), whole_text(), "spans")
-    described = "found array<struct<kind: string, is_true: boolean, features: array<float>>>"
+    described = "found array<struct<kind: string, is_true: boolean, touches: boolean, features: array<float>>>"
     found = map_slices(passages, label, described, consumed=["text", "spans"]).selectExpr("draw", "inline(found)")
     sample = found.orderBy(*found.columns).limit(max_candidates).toArrow()
-    truths, kinds, draws = (sample[name].to_numpy() for name in ("is_true", "kind", "draw"))
+    draws, kinds, truths, touches = (sample[name].to_numpy() for name in found.columns[:-1])
     if truths.all() or not truths.any():
         raise ValueError("The labelled passages must yield both true and false candidates.")
     examples = sample["features"].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
     held_back = draws > np.quantile(draws, 1 - _CALIBRATION_SHARE)
 
     trees = BoostedTrees.fit(examples[~held_back], truths[~held_back])
-    margins, truths, kinds = trees.margins(examples[held_back]), truths[held_back], kinds[held_back]
-    calibration = Calibration.fit(margins, truths)
+    margins, kinds, touches = trees.margins(examples[held_back]), kinds[held_back], touches[held_back]
+    calibration = Calibration.fit(margins, truths[held_back])
     chances = calibration.probability(margins)
-    lowest = {kind: _threshold(chances[kinds == kind], truths[kinds == kind], precision) for kind in CANDIDATE_KINDS}
+    lowest = {kind: _threshold(chances[kinds == kind], touches[kinds == kind], precision) for kind in CANDIDATE_KINDS}
     return Detector(trees, calibration, lowest)
 
 
@@ -117,6 +111,16 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     return map_slices(texts, rewrite, "text string").select(*map(quoted, docs.columns))
 
 
+def _labelled_candidates(text: str, spans: list[dict] | None) -> list[tuple]:
+    """Each candidate's kind, whether it is a true span, whether it touches one, and its features."""
+    truth = {Span(*map(span.get, Span._fields)) for span in spans or ()}
+
+    def touches(span: Span) -> bool:
+        return any(span.start < true.end and true.start < span.end for true in truth)
+
+    return [(it.kind, it in truth, touches(it), list(map(float, describe(text, it)))) for it in set(candidates(text))]
+
+
 def _threshold(chances: np.ndarray, truths: np.ndarray, precision: float) -> float:
     for threshold in (0.5, *np.unique(chances[chances > 0.5]).tolist()):
         accepted = truths[chances >= threshold]

@@ -20,6 +20,7 @@ SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>
 _MARKS = {
     "#": string.digits,
     "%": "23456789",
+    "?": "01",
     "&": "0123456789abcdef",
     "^": string.ascii_uppercase,
     "*": string.ascii_letters + string.digits,
@@ -36,7 +37,7 @@ _PLAIN_FORMS = {
     ),
     "loose_card": (
         *("4###.####.####.####", "5###/####/####/####", "4###############", "5### #### #### ####"),
-        *("411111111111111#", "5500.0000.0000.00##"),
+        *("5###############", "4??????????????#", "5500.0000.0000.00##"),
     ),
     "local_phone": (
         *("(%##) ###-####", "(%##)###-####", "%##-###-####", "%##.###.####", "1-%##-###-####", "0# ## ## ## ##"),
@@ -98,10 +99,10 @@ def _passage(random: Random) -> tuple[str, list[Span]]:
         cue = random.choice(CUES[kind] if is_personal else HARMLESS_CUES)
         before += random.choice((cue, cue.title(), cue.upper())) + random.choice(_CUE_ENDINGS)
     # A number without spaces can be told from the numbers next to it.
-    neighbour = _filled("#" * random.randint(2, 16), random) if kind == "loose_card" and " " not in value else "~"
-    if not has_cue and random.random() < 0.3:
+    neighbour = "#" * random.choice((2, 4, 9, 16, 16)) if kind == "loose_card" and " " not in value else "~"
+    if not has_cue and random.random() < 0.5:
         before += _filled(f"{neighbour} ", random)
-    after = '"' if before.endswith('"') else _filled(random.choice(("", " ~", ", ~", "\n~", f" {neighbour}")), random)
+    after = '"' if before.endswith('"') else _filled(random.choice(("", ", ~", "\n~", *[f" {neighbour}"] * 2)), random)
     return before + value + after, [Span(kind, len(before), len(before) + len(value))] * is_personal
 
 
