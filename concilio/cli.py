@@ -8,9 +8,10 @@ import json
 import logging
 import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,17 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every function of ``(spark, data_dir)`` in the ``queries`` modules, by name."""
+    """The jobs of all plans and streams, by name."""
     packages = [f"plans.{package.name}" for package in pkgutil.iter_modules(plans.__path__)] + ["streaming"]
+    return jobs_in(*(import_module(f"concilio.{package}.queries") for package in packages))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every function of ``(spark, data_dir)`` in the modules, by name."""
     return {
         name: function
-        for package in packages
-        for name, function in inspect.getmembers(import_module(f"concilio.{package}.queries"), inspect.isfunction)
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
@@ -50,8 +56,8 @@ def parse_setting(setting: str) -> tuple[str, Any]:
         return name, with_dates(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: Mapping[str, Job] | None = None) -> None:
+    known = known or jobs()
     parser = argparse.ArgumentParser(prog="concilio", description="Run a job, or list the jobs if none is named.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("--data", help="folder of the input tables")
