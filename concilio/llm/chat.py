@@ -7,8 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concilio.operators.lookup import attach
+
 UNKNOWN_SPEAKER = "unknown"
 
+_DIALOGUE = ("conv_id", "part", "shard")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -46,19 +50,27 @@ def rotate_perspectives(
     """Render each dialogue of ``turns`` (``conv_id``, ``turn``, the ``speaker`` column, ``text``) per participant.
 
     The participant speaks as the assistant, the ``narrator`` as the system and everybody else as a named user.
-    Returns ``conv_id``, ``part``, ``participant``, ``n_turns``, ``text``, ``mask`` and ``n_trained_chars``. The mask
-    lists the spans to train on, in code points with the end excluded: the participant's texts and their end markers.
+    Returns ``conv_id``, ``part``, ``shard``, ``participant``, ``n_turns``, ``text``, ``mask`` and ``n_trained_chars``.
+    The mask lists the spans to train on, in code points with the end excluded: the participant's texts and their end
+    markers.
 
     So that no dialogue has to fit in one row, it is cut into parts of ``turns_per_part`` turn numbers, each rendered
-    for those who speak in it. Identical rows are one turn, and turns of one number are ordered by speaker and text.
+    for those who speak in it. Identical rows are one turn, and turns of one number are ordered by speaker and text. If
+    such ties give a part over twice as many turns as it has numbers, they are dealt into shards; ``shard`` is else 0.
     A null turn number comes first in part 0, a null or blank speaker is 'unknown', a null text is empty, and the rows
     without ``conv_id`` form one dialogue. A part in which only the narrator speaks has nothing to train on and no row.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     said = template.defused(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    dialogues = turns.groupBy("conv_id", part).agg(
-        F.sort_array(F.collect_set(F.struct("turn", name.alias("speaker"), said.alias("said")))).alias("turns")
+    placed = turns.select(
+        "conv_id",
+        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        F.struct("turn", name.alias("speaker"), said.alias("said")).alias("turn"),
+    )
+    dialogues = (
+        _with_shards(placed, 2 * turns_per_part)
+        .groupBy(*_DIALOGUE)
+        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     )
     participants = F.explode(F.array_except(F.col("turns.speaker"), F.array(F.lit(narrator))))
 
@@ -69,23 +81,31 @@ def rotate_perspectives(
             (turn.speaker == F.col("participant")).alias("trained"),
         )
 
+    lines = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))
     return (
         dialogues.withColumn("participant", participants)
         .withColumn("turns", F.transform("turns", render))
         .select(
-            "conv_id",
-            "part",
+            *_DIALOGUE,
             "participant",
             F.size("turns").cast("long").alias("n_turns"),
-            F.concat_ws("", F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))).alias(
-                "text"
-            ),
+            F.concat_ws("", lines).alias("text"),
             _trained_spans(F.col("turns")).alias("mask"),
         )
         .withColumn("n_trained_chars", F.expr("aggregate(mask, 0L, (total, span) -> total + span.end - span.start)"))
     )
 
 
+def _with_shards(placed: DataFrame, max_turns: int) -> DataFrame:
+    overfull = (
+        placed.groupBy("conv_id", "part")
+        .agg(F.expr(f"ceil(count(DISTINCT xxhash64(turn)) / {max_turns}) AS shards"))
+        .where("shards > 1")
+    )
+    sharded = attach(placed, overfull, ["conv_id", "part"], null_safe=True)
+    return sharded.withColumn("shard", F.expr("IF(shards IS NULL, 0, pmod(xxhash64(turn), shards))"))
+
+
 def _trained_spans(rendered: Column) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state.offset + F.length(turn.header)

@@ -19,7 +19,10 @@ from concilio.llm.pii.spans import BASE_KINDS
 from concilio.llm.quality import judge
 from concilio.llm.token_counts import count_tokens, read_vocabulary
 from concilio.llm.toxicity import fit_toxicity, score_toxicity
+from concilio.llm.warc.derivatives import write_derivatives
+from concilio.llm.warc.records import read_archives
 from concilio.operators.lookup import attach
+from concilio.workspace import output_folder
 
 BPE_FILE = "word_bpe_49k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
@@ -67,10 +70,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return with_token_digests(round_trip(read_table(spark, data_dir, "documents"), tokenizer)).drop("token_ids")
 
 
-def mixing_rates(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = LANGUAGE_WEIGHTS) -> DataFrame:
-    """Fit the rate at which to use every document so that the languages get their shares of the tokens."""
+def mixing_rates(
+    spark: SparkSession, data_dir: str, domain: str = "lang", weights: Mapping[str, float] = LANGUAGE_WEIGHTS
+) -> DataFrame:
+    """Fit the rate at which to use every document so that languages, or sources, get their shares of the tokens."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return language_mixture(docs, labels, weights).rates.select(
+    return vetted_mixture(docs, labels, domain, weights).rates.select(
         "doc_id",
         "n_rows",
         "n_tokens",
@@ -98,10 +103,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     )
 
 
-def language_mixture(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = LANGUAGE_WEIGHTS) -> Mixture:
-    """A mixture by language. The ``lang`` of a document is trusted only where ``labels`` vouch for its quality."""
+def archive_derivatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a folder of web archives into archives of metadata and of plain text, and index their records."""
+    return write_derivatives(read_archives(spark, data_dir), output_folder(spark, out_dir))
+
+
+def vetted_mixture(
+    docs: DataFrame, labels: DataFrame, domain: str = "lang", weights: Mapping[str, float] = LANGUAGE_WEIGHTS
+) -> Mixture:
+    """A mixture by the column ``domain``, whose value is trusted only where ``labels`` vouch for the document."""
     vetted = labels.where("quality = 1").select("doc_id").distinct()
-    return fit_mixture(docs, attach(docs.selectExpr("doc_id", "lang AS domain"), vetted, ["doc_id"], "semi"), weights)
+    known = attach(docs.select("doc_id", F.col(domain).alias("domain")), vetted, ["doc_id"], "semi")
+    return fit_mixture(docs, known, weights)
 
 
 def with_token_digests(round_tripped: DataFrame) -> DataFrame:

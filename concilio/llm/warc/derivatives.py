@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from concilio.llm.batches import slices
 from concilio.llm.warc.pages import Page, read_page
-from concilio.llm.warc.records import VERSION, Message, digest_of, matches_digest
+from concilio.llm.warc.records import VERSION, Message, digest_of, matches_digest, write_archives
+from concilio.sources.sinks import write_table
+from concilio.workspace import output_folder
 
 SCHEMA = """
     warc_type string, record_id string, refers_to string, concurrent_to string, target_uri string, warc_date string,
@@ -47,6 +49,14 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     return records.select(F.col("record").cast("binary")).mapInArrow(build, SCHEMA)
 
 
+def write_derivatives(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write archives to the new folders ``metadata`` and ``conversion``, and return the stored ``index`` of both."""
+    derived = write_table(build_derivatives(records), output_folder(records.sparkSession), partition_by=["warc_type"])
+    for warc_type in _CONTENT_TYPES:
+        write_archives(derived.where(F.col("warc_type") == warc_type), f"{out_dir}/{warc_type}")
+    return write_table(derived.drop("record"), f"{out_dir}/index")
+
+
 def derive(record: bytes) -> list[dict[str, Any]]:
     """The rows of ``build_derivatives`` for one record."""
     source = Message.parse(record)

@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from concilio.cli import jobs_in, main
+from concilio.llm import queries
 from concilio.llm.warc.derivatives import build_derivatives, derive
 from concilio.llm.warc.pages import parse_html
 from concilio.llm.warc.records import Message, read_archives, write_archives
@@ -119,8 +121,10 @@ def test_archives_round_trip(spark, tmp_path):
     write_archives(table.coalesce(2), f"{tmp_path}/crawl")
     read = read_archives(spark, f"{tmp_path}/crawl")
     assert tuples(read, "record") == [(record,) for record in sources]
-    write_archives(build_derivatives(read), f"{tmp_path}/derived")
-    assert tuples(read_archives(spark, f"{tmp_path}/derived"), "record") == tuples(build_derivatives(read), "record")
+    main(["archive_derivatives", "--data", f"{tmp_path}/crawl", "--out", str(tmp_path)], jobs_in(queries))
+    derived = read_archives(spark, f"{tmp_path}/{{metadata,conversion}}")
+    assert tuples(derived, "record") == tuples(build_derivatives(read), "record")
+    assert spark.read.parquet(f"{tmp_path}/index").count() == 6
 
 
 def test_archives_of_gzip_members_and_damaged_ones(spark, tmp_path):
