@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concilio.cli import main
 from concilio.llm.bpe import WordBpe, round_trip
 from concilio.llm.corpus import read_table, tokenizer_file
 from concilio.llm.jaccard_join import drop_near_duplicates
 from concilio.llm.pii.detector import fit_detector, redact
 from concilio.llm.pii.examples import invented_examples
 from concilio.llm.quality import drop_rejected
-from concilio.llm.queries import BPE_FILE, language_mixture, with_token_digests
+from concilio.llm.queries import BPE_FILE, vetted_mixture, with_token_digests
 from concilio.sources.sinks import write_table
 from concilio.workspace import output_folder
 
@@ -44,7 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     If no document is labelled, every row stays once.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return language_mixture(docs, read_table(spark, data_dir, "labels")).apply(docs)
+    return vetted_mixture(docs, read_table(spark, data_dir, "labels")).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,3 +68,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(known={"training_tokens": run})
