@@ -4,7 +4,7 @@
 2. The blocks of all other sketches are joined on their signatures. Each document spares its most common blocks, so
    a passage that many documents share brings none of them together unless it makes up most of their texts.
 3. Documents that still share a block are verified in bounded tiles, which return components rather than pairs. A
-   first round ties each crowd together at linear cost. A second compares whatever still shares a block across
+   first sweep ties each crowd together at linear cost. A second compares whatever still shares a block across
    components, so no link is lost.
 """
 

@@ -30,6 +30,7 @@ from concilio.llm.batches import (
 )
 from concilio.llm.corpus import releasing_shuffles
 from concilio.operators.lookup import attach
+from concilio.settings import Limit
 from concilio.workspace import Checkpoint, checkpoint
 
 ORDER = 5
@@ -37,6 +38,8 @@ ORDER = 5
 START, END = b"\xff", b"\xfe"
 # The discounts of counts 1, 2 and 3 or more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The largest model that every task holds. The limit changes no result.
+MODEL_BYTES = Limit("spark.concilio.modelBytes", 128 * 1024 * 1024)
 
 # Surprisals are kept as whole millionths of a nat, whose sums do not depend on how the texts are batched.
 _UNIT = 1_000_000
@@ -89,7 +92,8 @@ class NgramModel:
         same result. A language that the model has not seen has uniform bytes.
         """
         also = also or Measures([], lambda batch: [])
-        return self._score_in_tasks(texts, also) if self.shards.is_small else self._score_by_join(texts, also)
+        fits = self.shards.size_bytes <= MODEL_BYTES.of(texts.sparkSession)
+        return self._score_in_tasks(texts, also) if fits else self._score_by_join(texts, also)
 
     def _score_in_tasks(self, texts: DataFrame, also: Measures) -> DataFrame:
         parts: dict[str, list] = {}

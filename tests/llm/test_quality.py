@@ -4,6 +4,7 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -48,7 +49,9 @@ class TextbookModel:
         return -sum(math.log(self.probability(gram)) for gram in self.grams(text))
 
 
-def test_scores_equal_the_textbook_recursion(spark, either_size, monkeypatch):
+@pytest.mark.parametrize("model_bytes", [10**8, 0])
+def test_scores_equal_the_textbook_recursion_whether_broadcast_or_joined(spark, monkeypatch, model_bytes):
+    monkeypatch.setattr(ngram_model, "MODEL_BYTES", replace(ngram_model.MODEL_BYTES, default=model_bytes))
     monkeypatch.setattr(ngram_model, "_SHARD_ENTRIES", 500)
     monkeypatch.setattr(ngram_model, "_GRAMS_AT_ONCE", 700)
     counted = [(seed, prose(seed, 60, lang), lang) for seed, lang in enumerate(["en"] * 12 + ["de"] * 3)]
