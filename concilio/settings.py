@@ -18,8 +18,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Limit("spark.concilio.broadcastBytes", 128 * 1024 * 1024)
+# The largest measured table that is sent to every executor instead of being shuffled. As a hash table it takes
+# about three times as much.
+BROADCAST_BYTES = Limit("spark.concilio.broadcastBytes", 32 * 1024 * 1024)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.concilio.hotKeyRows", 1_000_000)
 # A signature of a similarity join that more names than this share is spread over a grid of tasks.
