@@ -18,7 +18,7 @@ from concilio.workspace import Checkpoint, checkpoint
 
 _RANK = "struct(-weight AS lightness, name)"
 # A signature is crowded if it has more than this many holders for each name that a wave may take from it.
-_CROWDING = 32
+_CROWDING = 128
 _WAVE_GROWTH = 4
 
 
@@ -32,18 +32,20 @@ def cluster_similar_names(names: DataFrame, threshold: float) -> DataFrame:
     stored, search = checkpoint(names), TokenSetSearch(threshold)
     uncompared = free = worded(stored.frame)
     pairs, quota = None, 1
-    while True:
-        waiting = checkpoint(_crowded_out(search, free, stored, quota))
+
+    def with_pairs_of(wave: Names) -> Checkpoint:
+        found = _ranked(search.pairs_within(uncompared, None if wave is uncompared else wave), stored)
+        return checkpoint(found if pairs is None else pairs.frame.union(found))
+
+    while (crowded := checkpoint(_crowded(search.signed(free, "left"), quota))).rows:
+        waiting = checkpoint(_crowded_out(search.signed(free, "left"), crowded, free, stored, quota))
         wave = free.among(waiting, "left_anti")
-        found = _ranked(search.pairs_within(uncompared, wave), stored)
-        pairs = checkpoint(found if pairs is None else pairs.frame.union(found))
-        if waiting.rows:
-            gathered = _with_tops(pairs).where("senior_is_top").selectExpr("junior AS name").distinct()
-            waiting = checkpoint(attach(waiting.frame, pairs.part(gathered), ["name"], "left_anti"))
-        if not waiting.rows:
-            return _with_leaders(stored, pairs)
+        pairs = with_pairs_of(wave)
+        gathered = _with_tops(pairs).where("senior_is_top").selectExpr("junior AS name").distinct()
+        still_free = checkpoint(attach(waiting.frame, pairs.part(gathered), ["name"], "left_anti"))
         uncompared = uncompared.among(wave.stored, "left_anti")
-        free, quota = free.among(waiting), quota * _WAVE_GROWTH
+        free, quota = free.among(still_free), quota * _WAVE_GROWTH
+    return _with_leaders(stored, with_pairs_of(free))
 
 
 def leader_clusters(names: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -67,12 +69,14 @@ def _with_leaders(names: Checkpoint, edges: Checkpoint) -> DataFrame:
     return attach(names.frame, led, ["name"]).withColumn("leader", F.expr("coalesce(leader, name)"))
 
 
-def _crowded_out(search: TokenSetSearch, free: Names, names: Checkpoint, quota: int) -> DataFrame:
+def _crowded(signed: DataFrame, quota: int) -> DataFrame:
+    return signed.groupBy("signature").count().where(f"count > {_CROWDING * quota}").select("signature")
+
+
+def _crowded_out(signed: DataFrame, crowded: Checkpoint, free: Names, names: Checkpoint, quota: int) -> DataFrame:
     """The free names that hold a crowded signature without being among its ``quota`` best-ranked holders."""
     ranks = free.all.select("id", "name").join(names.hint(), "name").selectExpr("id", f"{_RANK} AS rank")
-    holders = search.signed(free, "left").select("signature", "id")
-    crowded = holders.groupBy("signature").count().where(f"count > {_CROWDING * quota}").select("signature")
-    crowds = attach(holders, crowded, ["signature"], "left_semi").join(names.hint(ranks), "id")
+    crowds = attach(signed.select("signature", "id"), crowded, ["signature"], "left_semi").join(names.hint(ranks), "id")
     # Spark applies the quota inside each task first, so a hot signature does not meet in one task.
     last_admitted = (
         crowds.withColumn("place", F.row_number().over(Window.partitionBy("signature").orderBy("rank")))

@@ -8,7 +8,7 @@ In that condition the two sides are called ``a`` and ``b``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, cycle
 from math import comb
@@ -94,15 +94,16 @@ class Names:
     block: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, block: Sequence[str], with_text: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Names:
-        """``with_text`` adds ``text``, and whatever else a join needs, to the distinct names."""
+    def of(cls, rows: DataFrame, block: Sequence[str]) -> Names:
+        """Names that are compared as they are written."""
         named = rows.select(*block, "name").where("name IS NOT NULL").distinct()
-        texts = with_text(named) if with_text else named.withColumn("text", F.col("name"))
+        return cls.of_texts(spread(named, 0, F.xxhash64("name")).withColumn("text", F.col("name")), block)
+
+    @classmethod
+    def of_texts(cls, texts: DataFrame, block: Sequence[str]) -> Names:
+        """Distinct names that already have their ``text``. Further columns are kept."""
         profiles = (
-            _spread(texts, 0, F.xxhash64("name"))
-            .selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
+            texts.selectExpr("*", "transform(array_remove(split(text, ''), ''), letter -> ascii(letter)) AS codes")
             .selectExpr("*", f"{_PAIR_HASHES} AS pair_hashes")
             .selectExpr(
                 "monotonically_increasing_id() AS id",
@@ -142,7 +143,7 @@ def spelled_out(pairs: DataFrame, left: Names, right: Names) -> DataFrame:
         return names.stored.hint(names.all.selectExpr(f"id AS {called}_id", *names.block, f"name AS {called}_name"))
 
     return (
-        _spread(pairs, left.count + right.count, "left_id", "right_id")
+        spread(pairs, left.count + right.count, "left_id", "right_id")
         .distinct()
         .join(side(left, "left"), "left_id")
         .join(side(right, "right"), ["right_id", *left.block])
@@ -190,6 +191,12 @@ def meet(index: DataFrame, probes: DataFrame, condition: str, most_index_rows: f
     return probes.alias("b").join(index.alias("a"), F.expr(f"{same} AND {condition}"))
 
 
+def spread(rows: DataFrame, names: int, *keys: Column | str) -> DataFrame:
+    """These rows are few bytes but much work, so their partitions follow the cores and the number of ``names``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, names // _NAMES_PER_TASK), *keys)
+
+
 def _lacking(side: str, other: str, sketches: Iterable[str]) -> str:
     """SQL for a lower bound on the sketched items that one side has and the other lacks."""
     return "(" + " + ".join(f"bit_count({side}.{name} & ~{other}.{name})" for name in sketches) + ")"
@@ -199,12 +206,6 @@ def _most_in_common(sketches: Iterable[str]) -> str:
     return f"least(a.size - {_lacking('a', 'b', sketches)}, b.size - {_lacking('b', 'a', sketches)})"
 
 
-def _spread(rows: DataFrame, names: int, *keys: Column | str) -> DataFrame:
-    """These rows are few bytes but much work, so their partitions follow the cores and the number of ``names``."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, names // _NAMES_PER_TASK), *keys)
-
-
 def _on_grid(signed: DataFrame, hot: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
     return signed.join(hot, "signature", "left").selectExpr(
         *signed.columns,

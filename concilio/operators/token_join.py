@@ -32,6 +32,7 @@ from concilio.operators.signatures import (
     may_contain,
     meet,
     spelled_out,
+    spread,
     tally_masks,
 )
 from concilio.workspace import concurrently
@@ -65,18 +66,15 @@ def token_set_pairs(names: DataFrame, threshold: float, minhash: MinHash | None
 
 def worded(rows: DataFrame, block: Sequence[str] = ()) -> Names:
     """One side of a ``TokenSetSearch``. Each name has its ``words``, those first that the fewest names have."""
-
-    def with_words(names: DataFrame) -> DataFrame:
-        uses = names.withColumn("word", F.explode(word_set("name")))
-        holders = uses.groupBy("word").agg(F.expr("count(name) AS holders"))
-        return (
-            uses.join(holders.hint("merge"), "word")
-            .groupBy(*names.columns)
-            .agg(F.expr("sort_array(collect_list(struct(holders, -length(word), word))).word AS words"))
-            .withColumn("text", F.expr("array_join(sort_array(words), ' ')"))
-        )
-
-    return Names.of(rows, block, with_words)
+    uses = rows.select(*block, "name", F.explode(word_set("name")).alias("word"))
+    holders = uses.groupBy("word").agg(F.expr("count(*) AS holders"))
+    texts = (
+        spread(uses.join(holders.hint("merge"), "word"), 0, "name")
+        .groupBy(*block, "name")
+        .agg(F.expr("sort_array(collect_set(struct(holders, -length(word), word))).word AS words"))
+        .withColumn("text", F.expr("array_join(sort_array(words), ' ')"))
+    )
+    return Names.of_texts(texts, block)
 
 
 @dataclass(frozen=True)

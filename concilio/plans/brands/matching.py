@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ class KnownNames:
     """A master, prepared once for any amount of matching: its ``match_candidates``, and their names for the search."""
 
     candidates: Checkpoint
-    names: Names
 
     @classmethod
     def of(cls, master: DataFrame) -> KnownNames:
-        candidates = checkpoint(match_candidates(master))
-        return cls(candidates, worded(candidates.frame, ["match_scope"]))
+        return cls(checkpoint(match_candidates(master)))
+
+    @cached_property
+    def names(self) -> Names:
+        return worded(self.candidates.frame, ["match_scope"])
 
 
 def standardize(
@@ -114,7 +117,8 @@ def fuzzy_winners(variants: DataFrame, known: KnownNames, threshold: float = THR
         .distinct()
         .join(known.candidates.hint(), _SCOPED_NAME, "left_anti")
     )
-    similar = TokenSetSearch(threshold).pairs(worded(names, known.names.block), known.names)
+    sides = concurrently(names.sparkSession, lambda: worded(names, ["match_scope"]), lambda: known.names)
+    similar = TokenSetSearch(threshold).pairs(*sides)
     return with_guard(first_per_key(similar, ["match_scope", "left_name"], ["-score", "right_name"])).selectExpr(
         "match_scope", "left_name AS name_key", "right_name AS winner_key", "int(score) AS score", "accepted"
     )

@@ -75,6 +75,10 @@ def cluster_labels(members: DataFrame, min_share: float = 0.6, max_tokens: int =
     The core is the words that all members have or, failing that, the heaviest ``max_tokens`` of those that
     ``min_share`` of them have. Without a core the label is the suggestion.
     """
+    return _labelled_clusters(members, min_share, max_tokens).frame
+
+
+def _labelled_clusters(members: DataFrame, min_share: float, max_tokens: int) -> Checkpoint:
     clusters = checkpoint(
         members.groupBy("leader_key").agg(
             F.expr("count(*) AS members"),
@@ -97,13 +101,14 @@ def cluster_labels(members: DataFrame, min_share: float = 0.6, max_tokens: int =
         )
     )
     core = "array_join(sort_array(IF(size(universal) > 0, universal, heaviest)), ' ')"
-    return clusters.frame.join(common_words, "leader_key", "left").select(
+    labelled = clusters.frame.join(common_words, "leader_key", "left").select(
         "leader_key",
         "members",
         "weight",
         title_case(F.expr(f"coalesce(nullif({core}, ''), spelling)")).alias("label"),
         title_case("spelling").alias("suggestion"),
     )
+    return clusters.part(labelled)
 
 
 def review_table(
@@ -112,8 +117,8 @@ def review_table(
     """Each advertiser and brand spelling of the pool with the label and suggestion of its cluster."""
     pool = checkpoint(compact_pool(feed, matches)).frame
     members = cluster_names(pool, threshold)
-    labels = cluster_labels(members, min_share, max_tokens).select("leader_key", "label", "suggestion")
-    named = attach(members.select("cluster_key", "leader_key"), labels, ["leader_key"])
+    labelled = _labelled_clusters(members, min_share, max_tokens)
+    named = attach(members.drop("weight"), labelled, ["leader_key"]).select("cluster_key", "label", "suggestion")
     spellings = pool.select(*FEED_NAMES, "cluster_key").distinct()
     return attach(spellings, named, ["cluster_key"]).select(*FEED_NAMES, "label", "suggestion")
 

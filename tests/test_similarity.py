@@ -169,7 +169,7 @@ def test_a_crowd_of_near_copies_is_clustered_without_pairing_it_up(spark, monkey
 
 
 def test_a_crowd_whose_head_follows_an_outsider_is_settled_in_a_later_wave(spark):
-    weights = {f"VULOUVA GUAZAR SEGUROS {number}": 2 for number in range(100, 300)} | {"100": 3, "299": 1}
+    weights = {f"VULOUVA GUAZAR SEGUROS {number}": 2 for number in range(100, 700)} | {"100": 3, "699": 1}
     found = clustering.cluster_similar_names(spark.createDataFrame(list(weights.items()), ["name", "weight"]), 90)
     assert dict(tuples(found, "name", "leader")) == leaders(weights, lambda *pair: token_set(*pair, 90) >= 90)
 
