@@ -89,8 +89,8 @@ def fit_detector(labelled: DataFrame, precision: float = 0.98, max_candidates: i
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``spans`` of its whole text. Nothing is shuffled.
 
-    Spans of the base kinds have probability 1 and may overlap each other; the others overlap nothing. A null or empty
-    text has none.
+    Spans of the base kinds have probability 1 and may overlap each other; another span can only enclose them. A null
+    or empty text has none.
     """
     return map_slices(docs.select("doc_id", whole_text()), lambda batch: [detector.find(batch["text"])], SPANS)
 
@@ -130,12 +130,14 @@ def _threshold(chances: np.ndarray, truths: np.ndarray, precision: float) -> flo
 
 
 def _resolved(text: str, accepted: Iterable[Finding]) -> list[Finding]:
-    """All base spans, and then the likeliest and longest candidates that overlap nothing chosen before them."""
-    chosen: list[Finding] = []
-    taken = bytearray(len(text))
-    ranked = sorted(accepted, key=lambda finding: (-finding[3], finding[1] - finding[2]))
-    for kind, start, end, chance in [*((*span, 1.0) for span in base_spans(text)), *ranked]:
-        if kind in BASE_KINDS or taken.find(1, start, end) < 0:
+    """All base spans, and the likeliest and longest candidates that neither overlap each other nor cut a base span."""
+    chosen: list[Finding] = [(*span, 1.0) for span in base_spans(text)]
+    known = {(start, end) for _, start, end, _ in chosen}
+    cuts_base, taken = bytearray(len(text) + 1), bytearray(len(text))
+    for start, end in known:
+        cuts_base[start + 1 : end] = b"\1" * (end - start - 1)
+    for kind, start, end, chance in sorted(accepted, key=lambda finding: (-finding[3], finding[1] - finding[2])):
+        if (start, end) not in known and not cuts_base[start] and not cuts_base[end] and taken.find(1, start, end) < 0:
             taken[start:end] = b"\1" * (end - start)
             chosen.append((kind, start, end, chance))
     return sorted(chosen, key=lambda finding: (finding[1], _KINDS.index(finding[0])))

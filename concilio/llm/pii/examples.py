@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from concilio.llm.pii.features import COMMON_TOP_LEVEL_DOMAINS, CUES, HARMLESS_CUES, iban_remainder
-from concilio.llm.pii.spans import CANDIDATE_KINDS, Span, digits_of, passes_luhn
+from concilio.llm.pii.spans import CANDIDATE_KINDS, KEY_PREFIXES, Span, digits_of, passes_luhn
 
 SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -23,6 +23,7 @@ _MARKS = {
     "?": "01",
     "&": "0123456789abcdef",
     "^": string.ascii_uppercase,
+    "|": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
 }
 # Forms that give themselves away.
@@ -42,14 +43,14 @@ _PLAIN_FORMS = {
     "local_phone": (
         *("(%##) ###-####", "(%##)###-####", "%##-###-####", "%##.###.####", "1-%##-###-####", "0# ## ## ## ##"),
         *("0#.##.##.##.##", "0%# #### ####", "0### ########", "(0##) #######", "00%# ### ### ###"),
-        "+%# (###) ###-####",
+        *("+%# (###) ###-####", "+1 (###) ###-####", "+%# %# ####-####"),
     ),
     "national_id": ("###-##-####",),
     "iban": (
         *("DE## #### #### #### #### ##", "FR#########################", "ES## #### #### #### #### ####"),
         *("GB## ^^^^ #### #### #### ##", "NL##^^^^##########"),
     ),
-    "secret": ("~_~_" + "*" * 24, "~_" + "*" * 36),
+    "secret": ("~_" + "*" * 36, *(prefix + ("|" * 16 if prefix.isupper() else "*" * 32) for prefix in KEY_PREFIXES)),
 }
 # Forms that are personal data only after a cue.
 _CUED_FORMS = {
@@ -65,6 +66,7 @@ _HARMLESS_FORMS = (
     *("&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "https://~.org/~/20##/~-~-##", "~/~/~_##/~", "^^############"),
     *("~ at ~.com", "~ at ~.~", "~ at %.##", "~ at ~.~.org", "~: ~~", "~ = ~_~(~)", '~="~~"', "~::~", "~: ~##"),
 )
+_NEIGHBOURS = ("##", "####", "#" * 9, "#" * 16, "4" + "#" * 15, "3##.%#.#.1##")
 _CUE_ENDINGS = (" ", ": ", " is ", " = ", "=", ' = "', ': "', " number ", " me on ", ". ")
 
 
@@ -85,10 +87,9 @@ def _passage(random: Random) -> tuple[str, list[Span]]:
     cued_forms = _CUED_FORMS.get(kind, ())
     is_personal, has_cue = random.random() < 0.45, random.random() < 0.5
     if is_personal:
-        value = _made_valid(kind, _filled(random.choice(_PLAIN_FORMS[kind] + cued_forms * has_cue), random), random)
+        value = _made_valid(kind, random.choice(_PLAIN_FORMS[kind] + cued_forms * has_cue), random)
     elif kind in ("loose_card", "iban") and random.random() < 0.7:
-        value = _made_valid(kind, _filled(random.choice(_PLAIN_FORMS[kind]), random), random)
-        value = value[:-1] + random.choice(string.digits.replace(value[-1], ""))
+        value = _made_invalid(kind, random.choice(_PLAIN_FORMS[kind]), random)
     else:
         value = _filled(random.choice(cued_forms if cued_forms and random.random() < 0.5 else _HARMLESS_FORMS), random)
 
@@ -98,8 +99,9 @@ def _passage(random: Random) -> tuple[str, list[Span]]:
     if has_cue:
         cue = random.choice(CUES[kind] if is_personal else HARMLESS_CUES)
         before += random.choice((cue, cue.title(), cue.upper())) + random.choice(_CUE_ENDINGS)
-    # A number without spaces can be told from the numbers next to it.
-    neighbour = "#" * random.choice((2, 4, 9, 16, 16)) if kind == "loose_card" and " " not in value else "~"
+    # A number whose last digits are not set off by a space can be told from the numbers next to it.
+    stands_out = kind in ("loose_card", "local_phone") and " " not in value[-8:]
+    neighbour = _made_invalid("loose_card", random.choice(_NEIGHBOURS), random) if stands_out else "~"
     if not has_cue and random.random() < 0.5:
         before += _filled(f"{neighbour} ", random)
     after = '"' if before.endswith('"') else _filled(random.choice(("", ", ~", "\n~", *[f" {neighbour}"] * 2)), random)
@@ -113,7 +115,13 @@ def _filled(form: str, random: Random) -> str:
     return "".join(word() if mark == "~" else random.choice(_MARKS.get(mark, mark)) for mark in form)
 
 
-def _made_valid(kind: str, value: str, random: Random) -> str:
+def _made_invalid(kind: str, form: str, random: Random) -> str:
+    value = _made_valid(kind, form, random)
+    return value[:-1] + random.choice(string.digits.replace(value[-1], ""))
+
+
+def _made_valid(kind: str, form: str, random: Random) -> str:
+    value = _filled(form, random)
     match kind:
         case "spelled_email":
             return value + random.choice(COMMON_TOP_LEVEL_DOMAINS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import ipaddress
 import re
 
-from concilio.llm.pii.spans import CANDIDATE_KINDS, Span, digits_of, passes_luhn
+from concilio.llm.pii.spans import CANDIDATE_KINDS, KEY_PREFIXES, Span, digits_of, passes_luhn
 
 # Words that announce each kind of data, in English, German, French and Spanish.
 CUES = {
@@ -89,6 +89,8 @@ def _checks_out(kind: str, value: str, digits: str) -> bool:
             return passes_luhn(digits)
         case "iban":
             return iban_remainder(value.replace(" ", "")) == 1
+        case "secret":
+            return value.startswith(KEY_PREFIXES)
     return False
 
 

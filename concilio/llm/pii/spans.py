@@ -11,8 +11,10 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Proposed by loose patterns, and redacted if the model agrees.
 CANDIDATE_KINDS = ("spelled_email", "other_ip", "loose_card", "local_phone", "national_id", "iban", "secret")
+# How the access keys of some public services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 # A text without a match of this RE2 pattern has neither base spans nor candidates.
-ANY_SIGN = r"(?i)[0-9@=:]|[\[({] ?at ?[\])}]| at [a-z0-9-]+(\.[a-z0-9-]| dot | ?[\[({])"
+ANY_SIGN = "|".join(KEY_PREFIXES) + r"|(?i:[0-9@=:]|[\[({] ?at ?[\])}]| at [a-z0-9-]+(\.[a-z0-9-]| dot | ?[\[({]))"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _LABEL = "[A-Za-z0-9-]++"
@@ -25,7 +27,7 @@ _SPELLED_DOT = r"\.| dot | ?[\[({] ?(?:dot|\.) ?[\])}] ?"
 _SPELLED_AT_DOMAIN = re.compile(
     rf"(?ai)(?: ?[\[({{] ?at ?[\])}}] ?| at | ?@ ?){_LABEL}(?:(?:{_SPELLED_DOT}){_LABEL})++"
 )
-_NUMBER_TOKEN = re.compile(r"\+?\(?[0-9]++(?:(?:[./-]|\)[.-]?|-?\()[0-9]++)*+(?:\)(?= [0-9]))?")
+_NUMBER_TOKEN = re.compile(r"\+?(?:\((?=[0-9]{1,5}\)))?[0-9]++(?:(?:[./-]|\)[.-]?|-?\()[0-9]++)*+(?:\)(?= [0-9]))?")
 # A number is proposed as each of these kinds whose count of digits it has.
 _DIGIT_COUNTS = {"loose_card": range(13, 20), "local_phone": range(7, 16), "national_id": range(9, 10)}
 _MAX_NUMBER_TOKENS = 7
@@ -35,6 +37,7 @@ _LOOSE_PATTERNS = (
     ("other_ip", re.compile(r"(?<![0-9])([0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.| dot )[0-9]{1,3}){3})")),
     ("iban", re.compile(r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)")),
     ("secret", re.compile(r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])([\w+/-]{20,}+={0,2})")),
+    ("secret", re.compile(rf"(?a)((?:{'|'.join(KEY_PREFIXES)})[\w-]{{16,}}+)")),
     ("secret", re.compile(r"""[=:] ?["']?([^\s"',;]{6,}+)""")),
 )
 _LUHN_DOUBLED = str.maketrans(string.digits, "0246813579")
