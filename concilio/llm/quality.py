@@ -26,21 +26,23 @@ UNKNOWN_LANGUAGE = "und"
 _REPEAT_WINDOW = 3
 # The first UTF-8 bytes of kana and Chinese characters. These are written without spaces, so each is a term.
 _UNSPACED_FROM, _UNSPACED_TO = 0xE3, 0xE9
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# How far the quartiles of a normal distribution lie from its median, in standard deviations.
+_QUARTILE_REACH = 0.6745
 
 
 @dataclass(frozen=True)
 class Rules:
     """A band of log-perplexity reaches ``deviations`` robust standard deviations to each side of the median.
 
-    It reaches at least the share ``min_reach`` of that median, however alike a language's documents are.
+    However alike a language's documents are, it reaches at least the shares ``min_above`` and ``min_below`` of that
+    median. The lower end is lenient, because near copies of good prose make each other predictable.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 5.0
-    min_reach: float = 0.25
+    min_above: float = 0.25
+    min_below: float = 0.45
 
 
 def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = None) -> DataFrame:
@@ -52,14 +54,14 @@ def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = No
     too short or too repetitive, null and empty ones included. The others are kept if their ``perplexity`` lies between
     ``min_perplexity`` and ``max_perplexity``, which are null for a language without any such text.
 
-    Without a ``model``, one is counted on all of ``docs``. It backs off from n-grams that occur once, so that gibberish
-    cannot vouch for itself; repeated rows count as often as they occur. A null language is 'und'. The only document of
-    a language is its median, and so lies inside the band.
+    Without a ``model``, one is counted on all of ``docs``. So that no text can vouch for itself, its copies count once
+    and the model backs off from n-grams that occur once. A null language is 'und'. The only document of a language is
+    its median, and so lies inside the band.
     """
     texts = docs.select("doc_id", _language(), text_hash(), whole_text())
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = Measures([f"{name} long" for name in (*counts, "n_terms")], _count)
-    scored = (model or NgramModel.fit(texts, min_count=2)).score(texts, measures)
+    scored = (model or NgramModel.fit(_each_once(texts), min_count=2)).score(texts, measures)
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     derived = (f"{base_failed} AS base_failed", "surprisal / greatest(n_terms, 1) AS log_perplexity")
     scored = checkpoint(scored.selectExpr("*", *derived)).frame
@@ -86,17 +88,30 @@ def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
 
 
+def _each_once(texts: DataFrame) -> DataFrame:
+    """The distinct texts of each language. Copies are found by hash, so that texts without any need not travel."""
+    keys = ["lang", "text_hash"]
+    copied = checkpoint(texts.groupBy(*keys).count().where("count > 1").select(*keys))
+    singles, copies = (attach(texts, copied, keys, how).select("lang", "text") for how in ("anti", "semi"))
+    return singles.union(copies.distinct())
+
+
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     """Exact quartiles over all distinct texts. Rounding bounds the number of values that a language has to hold."""
     quartiles = F.expr("percentile(round(log_perplexity, 2), array(0.25, 0.5, 0.75)) AS quartiles")
-    deviation = f"(quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}"
+
+    def reach(quartile: int, min_share: float) -> str:
+        deviation = f"abs(quartiles[{quartile}] - quartiles[1]) / {_QUARTILE_REACH}"
+        return f"greatest({rules.deviations} * {deviation}, {min_share} * quartiles[1])"
+
     return (
         scored.select("lang", "text_hash", "log_perplexity")
         .distinct()
         .groupBy("lang")
         .agg(quartiles)
-        .withColumn("reach", F.expr(f"greatest({rules.deviations} * {deviation}, {rules.min_reach} * quartiles[1])"))
-        .selectExpr("lang", "quartiles[1] - reach AS lowest", "quartiles[1] + reach AS highest")
+        .withColumn("lowest", F.expr(f"quartiles[1] - {reach(0, rules.min_below)}"))
+        .withColumn("highest", F.expr(f"quartiles[1] + {reach(2, rules.min_above)}"))
+        .drop("quartiles")
     )
 
 

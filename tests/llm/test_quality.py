@@ -84,7 +84,9 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
         (201, " ".join(dice.choices(SYLLABLES["en"].split(), k=120)), "en"),
         (202, " ".join(word + "".join(dice.choices("%&$#", k=3)) for word in prose(202).split()), "en"),
     ]
-    verdicts = by_id(judge(documents(spark, good + junk)))
+    # A third of all rows are copies of one good text, which must not make it too predictable.
+    copies = [(doc_id, prose(0), "en") for doc_id in range(300, 400)]
+    verdicts = by_id(judge(documents(spark, good + junk + copies)))
     assert [doc_id for doc_id, row in sorted(verdicts.items()) if not row["kept"]] == [200, 201, 202]
     assert verdicts[200]["perplexity"] > verdicts[200]["max_perplexity"] != verdicts[1]["max_perplexity"]
     assert verdicts[201]["perplexity"] < verdicts[201]["min_perplexity"]
