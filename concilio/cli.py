@@ -30,12 +30,13 @@ def jobs() -> dict[str, Job]:
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
-    """Every function of ``(spark, data_dir)`` in the modules, by name."""
+    """Every function of ``(spark, data_dir)`` that the modules define, by name."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
