@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +15,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` in little memory.
+
+    The session's Arrow batches are limited to ``BATCH_BYTES`` unless it has a limit of its own. And each task hands
+    its memory back, since workers are reused and would else sit on their peak.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -42,7 +66,7 @@ def map_slices(
 
     # Spark would take a dot in a column's name for a path.
     plain_names = (name if name.isidentifier() else f"_{place}" for place, name in enumerate(rows.columns))
-    return rows.toDF(*plain_names).mapInArrow(run, schema)
+    return map_batches(rows.toDF(*plain_names), run, schema)
 
 
 def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ _NORMALIZERS = [
 # Below this character nothing composes, and all Unicode versions agree on letters and case.
 _END_OF_LATIN = chr(0x250)
 # Larger slices repeat fewer words between them.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class WordBpe:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concilio.llm.batches import as_lists, map_slices, run_starts, scramble, slices
+from concilio.llm.batches import BATCH_BYTES, as_lists, map_batches, map_slices, run_starts, scramble, slices
 from concilio.llm.components import connected_components
 from concilio.llm.corpus import releasing_shuffles, whole_text, with_decisions
 from concilio.llm.parity import BAND_MASK, Similarity
@@ -32,7 +32,6 @@ TILE_SHINGLES = Limit("spark.concilio.tileShingles", 250_000)
 
 # Signatures are shuffled as arrays, one per bucket and slice of texts; single rows would double the bytes.
 _BUCKET_SIGNATURES, _MIN_BUCKETS = 1 << 20, 512
-_DEALT_BYTES = 8 << 20
 # What a set weighs in a tile besides its shingles.
 _SET_OVERHEAD = 64
 # Blocks that no more documents than this share rank as equally rare.
@@ -121,7 +120,7 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detour = TaskContext.get().partitionId() + 1
         for batch in batches:
-            for part in slices(batch, _DEALT_BYTES):
+            for part in slices(batch, BATCH_BYTES):
                 yield _dealt(*_signed(part, similarity), n_buckets, detour)
 
     def meet(bucket: pa.Table) -> pa.Table:
@@ -129,7 +128,7 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
         repeated = _repeats(blocks)[0]
         return pa.table({"doc_id": ids[repeated], "block": blocks[repeated]})
 
-    dealt = texts.mapInArrow(deal, "bucket long, ids array<long>, blocks array<long>")
+    dealt = map_batches(texts, deal, "bucket long, ids array<long>, blocks array<long>")
     return dealt.groupBy("bucket").applyInArrow(meet, "doc_id long, block long")
 
 
@@ -144,9 +143,13 @@ def _signed(batch: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray,
 
 
 def _repeats(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks occur more than once, and which are the first of their kind."""
-    numbers = pa.array(blocks).dictionary_encode().indices.to_numpy()
-    return np.bincount(numbers)[numbers] > 1, np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    """Which blocks occur more than once, and one of each kind."""
+    order = np.argsort(blocks)
+    starts = run_starts(blocks[order])
+    sizes = np.diff(starts, append=blocks.size)
+    repeated, first = np.zeros((2, blocks.size), bool)
+    repeated[order], first[order[starts]] = np.repeat(sizes > 1, sizes), True
+    return repeated, first
 
 
 def _dealt(ids: np.ndarray, blocks: np.ndarray, n_buckets: int, detour: int) -> pa.RecordBatch:

@@ -22,6 +22,7 @@ from concilio.llm.batches import (
     as_lists,
     encoded,
     look_up,
+    map_batches,
     map_slices,
     run_starts,
     scramble,
@@ -43,8 +44,8 @@ MODEL_BYTES = Limit("spark.concilio.modelBytes", 128 * 1024 * 1024)
 
 # Surprisals are kept as whole millionths of a nat, whose sums do not depend on how the texts are batched.
 _UNIT = 1_000_000
-_SLICE_BYTES = 4 * SLICE_BYTES
-_GRAMS_AT_ONCE = 1 << 21
+_SLICE_BYTES = 2 * SLICE_BYTES
+_GRAMS_AT_ONCE = 3 << 19
 _SHARD_ENTRIES = 1 << 18
 
 
@@ -72,7 +73,7 @@ class NgramModel:
         An n-gram with less than ``min_count`` gives its whole count to its history's backoff.
         """
         with releasing_shuffles(texts.sparkSession):
-            counted = texts.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
+            counted = map_batches(texts.select("lang", "text"), _count_grams, "lang string, gram long, n long")
             top = checkpoint(counted.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
             entries = _entries(checkpoint(_all_orders(top.frame)).frame, min_count)
             shard_bits = (2 * top.rows // _SHARD_ENTRIES).bit_length()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from concilio.llm.pii.features import COMMON_TOP_LEVEL_DOMAINS, CUES, HARMLESS_CUES, iban_remainder
 from concilio.llm.pii.spans import CANDIDATE_KINDS, KEY_PREFIXES, Span, digits_of, passes_luhn
+from concilio.workspace import checkpoint
 
 SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -79,7 +80,8 @@ def invented_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
             passages = [_passage(Random(f"{seed}/{number}")) for number in batch["id"].to_pylist()]
             yield pa.record_batch(list(zip(*passages)), schema=schema)
 
-    return spark.range(count).mapInArrow(write, SCHEMA)
+    # Stored, so that a task which reads them needs one Python worker and not two.
+    return checkpoint(spark.range(count).mapInArrow(write, SCHEMA)).frame
 
 
 def _passage(random: Random) -> tuple[str, list[Span]]:

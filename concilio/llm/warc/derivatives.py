@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from concilio.llm.batches import slices
+from concilio.llm.batches import map_batches, slices
 from concilio.llm.warc.pages import Page, read_page
 from concilio.llm.warc.records import VERSION, Message, digest_of, matches_digest, write_archives
 from concilio.sources.sinks import write_table
@@ -46,7 +46,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
                 rows = [row for record in part["record"].to_pylist() for row in derive(record or b"")]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return records.select(F.col("record").cast("binary")).mapInArrow(build, SCHEMA)
+    return map_batches(records.select(F.col("record").cast("binary")), build, SCHEMA)
 
 
 def write_derivatives(records: DataFrame, out_dir: str) -> DataFrame:
