@@ -21,6 +21,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files of a Spark write to ``folder`` the extension ``new`` in place of ``old``."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for file in find_files(spark, folder, f"part-*{old}"):
+        if not file_system.rename(as_path(file), as_path(file.removesuffix(old) + new)):
+            raise OSError(f"Could not give {file} the extension {new}")
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` has run to its end."""
     return bool(find_files(spark, path, "_SUCCESS"))
