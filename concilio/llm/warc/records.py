@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concilio.llm.batches import SLICE_BYTES
+from concilio.llm.batches import SLICE_BYTES, map_batches, map_slices
+from concilio.sources.paths import change_extension
 
 VERSION = "WARC/1.1"
 # In a file this follows every record; it is not part of the column ``record``.
-SEPARATOR = "\r\n\r\n"
+SEPARATOR = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _CONTENT_LENGTH = re.compile(rb"(?i)\ncontent-length:[ \t]*([0-9]{1,10})[ \t]*\r?\n")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_GZIP_LEVEL = 6
 
 
 @dataclass(frozen=True)
@@ -83,32 +85,54 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.record_batch({"file": pa.repeat(file, len(records)), "record": records})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    return map_batches(files, split, "file string, record binary")
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write the non-null values of ``record`` to the new folder ``path``, one gzipped archive per partition."""
-    lines = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    lines.write.text(path, compression="gzip", lineSep=SEPARATOR)
+    """Write the non-null values of ``record`` to the new folder ``path``, one ``.warc.gz`` file per partition.
+
+    Every record is a gzip member of its own, as indexers and replay tools expect: it can be read from its offset.
+    """
+
+    def pack(batch: pa.RecordBatch) -> list[list[bytes]]:
+        return [list(map(_member_before_zero, batch["record"].to_pylist()))]
+
+    present = records.where("record IS NOT NULL").select(F.col("record").cast("binary"))
+    members = map_slices(present, pack, "member binary", consumed=["record"])
+    members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
+    change_extension(records.sparkSession, path, ".txt", ".warc.gz")
+
+
+def _member_before_zero(record: bytes) -> bytes:
+    """A gzip member without its last byte, a zero, which Spark's text writer puts back as the line separator.
+
+    That byte is the highest of the record's size. From 16 MB on it is not zero, and an empty member is added.
+    """
+    member = gzip.compress(record + SEPARATOR, _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def _records(content: pa.Buffer) -> Iterator[bytes]:
     stream: BinaryIO = io.BufferedReader(pa.BufferReader(content))
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    head = bytearray()
+    record = bytearray()
     try:
         for line in stream:
-            if head or line.startswith(b"WARC/"):
-                head += line
-            if head and not line.strip():
-                length = _CONTENT_LENGTH.search(head)
-                yield bytes(head) + stream.read(int(length[1]) if length else 0)
-                head.clear()
-        if head:
-            yield bytes(head)
+            if record or line.startswith(b"WARC/"):
+                record += line
+            if record and not line.strip():
+                length = _CONTENT_LENGTH.search(record)
+                end = len(record) + (int(length[1]) if length else 0)
+                # Piece by piece, so that a false length reserves no memory and a cut keeps what came before it.
+                while piece := stream.read1(min(end - len(record), SLICE_BYTES)):
+                    record += piece
+                yield bytes(record)
+                record.clear()
+        if record:
+            yield bytes(record)
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield bytes(head)
+        yield bytes(record)
 
 
 def _in_slices(records: Iterable[bytes]) -> Iterator[list[bytes]]:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 
 import pytest
@@ -127,6 +128,31 @@ def test_archives_round_trip(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/index").count() == 6
 
 
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    sources = [response(b"first"), response(bytes(1 << 24)), response(b"last")]
+    table = spark.createDataFrame([(record,) for record in sources], "record binary")
+    write_archives(table.coalesce(1), f"{tmp_path}/crawl")
+    (archive,) = (tmp_path / "crawl").glob("part-*")
+    assert archive.name.endswith(".warc.gz")
+    members, rest = [], archive.read_bytes()
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in sources]
+
+
+def test_a_record_that_is_cut_or_claims_gigabytes_keeps_what_is_there(spark, tmp_path):
+    whole = response(random.Random(0).randbytes(100_000))
+    boastful = b"WARC/1.0\r\nContent-Length: 9999999999\r\n\r\nshort"
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole)[:60_000])
+    (tmp_path / "false.warc").write_bytes(boastful)
+    cut, false = (record for _, record in tuples(read_archives(spark, str(tmp_path))))
+    assert whole.startswith(cut) and len(cut) > 50_000
+    assert false == boastful
+
+
 def test_archives_of_gzip_members_and_damaged_ones(spark, tmp_path):
     stored = response(PAGE.encode()) + b"\r\n\r\n"
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(stored) * 2)
