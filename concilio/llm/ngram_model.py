@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ ORDER = 5
 START, END = b"\xff", b"\xfe"
 # The discounts of counts 1, 2 and 3 or more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The largest model that every task holds. The limit changes no result.
+# How much of a model every task holds. The limit changes no result.
 MODEL_BYTES = Limit("spark.concilio.modelBytes", 128 * 1024 * 1024)
 
 # Surprisals are kept as whole millionths of a nat, whose sums do not depend on how the texts are batched.
@@ -47,6 +48,9 @@ _UNIT = 1_000_000
 _SLICE_BYTES = 2 * SLICE_BYTES
 _GRAMS_AT_ONCE = 3 << 19
 _SHARD_ENTRIES = 1 << 18
+_GRAM_BITS = 8 * ORDER
+# What a frequent n-gram takes, with its language and surprisal, on its way to the tasks.
+_FREQUENT_GRAM_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,12 @@ class Measures:
 class NgramModel:
     """``shards`` holds, per ``lang`` and ``shard``, a sorted array of ``hashes`` and their ``weights``.
 
-    A shard is a range of hashes, so a language's shards in order make one sorted array.
+    A shard is a range of hashes, so a language's shards in order make one sorted array. ``counts`` says how often
+    (``n``) each ``gram`` of the highest order was seen in each ``lang``.
     """
 
     shards: Checkpoint
+    counts: DataFrame
 
     @classmethod
     def fit(cls, texts: DataFrame, min_count: int = 1) -> NgramModel:
@@ -84,13 +90,14 @@ class NgramModel:
 
             located = map_slices(entries, locate, "hash long, shard long", consumed=["slot", "gram"])
             schema = "lang string, shard long, hashes binary, weights binary"
-            return cls(checkpoint(located.groupBy("lang", "shard").applyInArrow(_pack, schema)))
+            return cls(checkpoint(located.groupBy("lang", "shard").applyInArrow(_pack, schema)), top.frame)
 
     def score(self, texts: DataFrame, also: Measures | None = None) -> DataFrame:
         """Replace ``text`` by its ``surprisal``, in nats, and by what ``also`` measures in the same pass.
 
-        A model whose measured size allows it is broadcast. A larger one is joined to the texts' n-grams, with the
-        same result. A language that the model has not seen has uniform bytes.
+        A model whose measured size allows it is broadcast. Of a larger one the tasks get only the surprisals of the
+        most frequent n-grams, and the rare ones are joined to the model, with the same result. The texts are never
+        shuffled. A language that the model has not seen has uniform bytes.
         """
         also = also or Measures([], lambda batch: [])
         fits = self.shards.size_bytes <= MODEL_BYTES.of(texts.sparkSession)
@@ -116,12 +123,42 @@ class NgramModel:
         return map_slices(texts, score, ", ".join([*also.columns, "surprisal double"]), slice_bytes=_SLICE_BYTES)
 
     def _score_by_join(self, texts: DataFrame, also: Measures) -> DataFrame:
-        keyed = texts.select("*", F.unhex(F.md5("text")).alias("text_digest"))
-        keys = ["lang", "text_digest"]
-        distinct_texts = keyed.select(*keys, "text").dropDuplicates(keys)
-        uses = checkpoint(map_slices(distinct_texts, _grams_per_text, "gram array<long>, n array<long>")).frame
-        uses = uses.selectExpr(*keys, "inline(arrays_zip(gram, n))")
-        needs = map_slices(uses.select("lang", "gram").distinct(), _hashes_needed, "hashes array<long>", consumed=[])
+        shared = texts.sparkSession.sparkContext.broadcast(self._frequent_surprisals())
+        split = map_slices(
+            texts,
+            lambda batch: [*also.compute(batch), *_split_by_frequency(batch, shared.value)],
+            ", ".join([*also.columns, "frequent_sum long, gram array<long>, n array<long>"]),
+        )
+        split = checkpoint(split.withColumn("row_key", F.monotonically_increasing_id())).frame
+        uses = split.selectExpr("row_key", "lang", "inline(arrays_zip(gram, n))")
+        rare_sums = (
+            attach(uses, self._joined_surprisals(uses.select("lang", "gram").distinct()), ["lang", "gram"])
+            .groupBy("row_key")
+            .agg(F.expr("sum(n * each) AS rare_sum"))
+        )
+        return (
+            attach(split.drop("gram", "n"), rare_sums, ["row_key"])
+            .withColumn("surprisal", F.expr(f"(frequent_sum + coalesce(rare_sum, 0)) / {_UNIT}"))
+            .drop("row_key", "frequent_sum", "rare_sum")
+        )
+
+    def _frequent_surprisals(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """By language, sorted n-grams and their surprisals: the most frequent ones, as far as ``MODEL_BYTES`` go."""
+        room = MODEL_BYTES.of(self.counts.sparkSession) // _FREQUENT_GRAM_BYTES
+        # There are at most 512 levels, however large the counts get.
+        level = F.floor(8 * F.log2("n"))
+        sizes = dict(sorted(self.counts.groupBy(level).count().collect(), reverse=True))
+        fitting = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= room]
+        frequent = self._joined_surprisals(self.counts.where(level.isin(fitting)).select("lang", "gram"))
+        table = frequent.toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+        languages = table["lang"].combine_chunks().dictionary_encode()
+        cuts = run_starts(languages.indices.to_numpy())[1:]
+        grams, surprisals = (np.split(table[name].to_numpy(), cuts) for name in ("gram", "each"))
+        return dict(zip(languages.dictionary.to_pylist(), zip(grams, surprisals)))
+
+    def _joined_surprisals(self, grams: DataFrame) -> DataFrame:
+        """The surprisal ``each`` of distinct pairs of ``lang`` and ``gram``."""
+        needs = map_slices(grams, _hashes_needed, "hashes array<long>", consumed=[])
         stored = map_slices(
             self.shards.frame, _unpack_rows, "hash array<long>, weight array<float>", consumed=["hashes", "weights"]
         )
@@ -135,14 +172,7 @@ class NgramModel:
             backoff = F.expr(f"coalesce(max(weight) FILTER (WHERE slot = {slot}), 1D)")
             share = F.expr(f"coalesce(max(weight) FILTER (WHERE slot = {slot + 1}), 0D)")
             probability = share + backoff * probability
-        surprisals = found.groupBy("lang", "gram").agg(F.rint(-_UNIT * F.log(probability)).cast("long").alias("each"))
-        scores = (
-            attach(uses, surprisals, ["lang", "gram"])
-            .groupBy(*keys)
-            .agg(F.expr(f"sum(n * each) / {_UNIT} AS surprisal"))
-        )
-        rest = map_slices(keyed, also.compute, ", ".join(also.columns)) if also.columns else keyed.drop("text")
-        return attach(rest, scores, keys).drop("text_digest")
+        return found.groupBy("lang", "gram").agg(F.rint(-_UNIT * F.log(probability)).cast("long").alias("each"))
 
 
 def _all_orders(top: DataFrame) -> DataFrame:
@@ -267,9 +297,21 @@ def _unpack_rows(batch: pa.RecordBatch) -> list[tuple]:
     return list(zip(*map(_unpack, batch["hashes"].to_pylist(), batch["weights"].to_pylist())))
 
 
-def _grams_per_text(batch: pa.RecordBatch) -> list[tuple]:
-    texts = (_framed(batch["text"].slice(row, 1)) for row in range(batch.num_rows))
-    return list(zip(*(_summed(np.unique(grams, return_counts=True) for grams, _ in _grams(text)) for text in texts)))
+def _split_by_frequency(batch: pa.RecordBatch, frequent: dict[str, tuple[np.ndarray, np.ndarray]]) -> list:
+    """Per text: the summed surprisal of its ``frequent`` n-grams, its other n-grams, and how often it has these."""
+    sums, rare = np.zeros(batch.num_rows, np.int64), []
+    for lang, rows, text in _by_language(batch):
+        known, surprisals = frequent.get(lang, np.empty((2, 0), np.int64))
+        for grams, bounds in _grams(text):
+            coded = pa.array(grams).dictionary_encode()
+            each = look_up(known, surprisals, coded.dictionary.to_numpy(), -1)[coded.indices.to_numpy()]
+            sums[rows] += sum_within(np.maximum(each, 0), bounds)
+            missed = np.flatnonzero(each < 0)
+            owners = rows[np.searchsorted(bounds, missed, "right") - 1]
+            rare.append(np.unique(owners << _GRAM_BITS | grams[missed], return_counts=True))
+    uses, counts = _summed(rare)
+    bounds = np.searchsorted(uses >> _GRAM_BITS, np.arange(batch.num_rows + 1))
+    return [sums, as_lists(uses & (1 << _GRAM_BITS) - 1, bounds), as_lists(counts, bounds)]
 
 
 def _hashes_needed(batch: pa.RecordBatch) -> list[pa.Array]:

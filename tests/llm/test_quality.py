@@ -6,6 +6,7 @@ import string
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from concilio.llm import ngram_model, queries
@@ -49,7 +50,7 @@ class TextbookModel:
         return -sum(math.log(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize("model_bytes", [10**8, 0])
+@pytest.mark.parametrize("model_bytes", [10**8, 6000, 0])
 def test_scores_equal_the_textbook_recursion_whether_broadcast_or_joined(spark, monkeypatch, model_bytes):
     monkeypatch.setattr(ngram_model, "MODEL_BYTES", replace(ngram_model.MODEL_BYTES, default=model_bytes))
     monkeypatch.setattr(ngram_model, "_SHARD_ENTRIES", 500)
@@ -65,6 +66,21 @@ def test_scores_equal_the_textbook_recursion_whether_broadcast_or_joined(spark,
     assert dict(tuples(found, "doc_id", "surprisal")) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_model_too_large_for_the_tasks_leaves_only_rare_grams_to_the_join(spark, monkeypatch):
+    texts = [prose(seed) for seed in range(40)]
+    rows = [(number % 30, text, "en") for number, text in enumerate([*texts, texts[10], ""])]
+    model = NgramModel.fit(documents(spark, rows))
+    held_whole = tuples(model.score(documents(spark, rows)))
+    limit = model.shards.size_bytes // 2
+    monkeypatch.setattr(ngram_model, "MODEL_BYTES", replace(ngram_model.MODEL_BYTES, default=limit))
+
+    frequent = model._frequent_surprisals()
+    assert sum(array.nbytes for array in frequent["en"]) <= limit
+    _, rare, _ = ngram_model._split_by_frequency(pa.record_batch({"lang": ["en"] * 40, "text": texts}), frequent)
+    assert 0 < len(rare.flatten()) < sum(len(set(TextbookModel.grams(text))) for text in texts) / 2
+    assert tuples(model.score(documents(spark, rows))) == held_whole
+
+
 def test_the_whole_table_against_sql_and_labels(spark, corpus_dir, corpus, corpus_duck):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
     expected = corpus_duck.sql(statements()["quality_base_rules"])
