@@ -18,7 +18,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concilio.functions.text import word_set
@@ -40,6 +40,8 @@ from concilio.workspace import concurrently
 # From this many edits on, every letter class may differ, so all longer names share one length band.
 _LAST_BAND = 32
 _MASKS = json.dumps([tally_masks(edits) for edits in range(_LAST_BAND + 1)])
+# The names that have a word are dealt into this many groups, which learn the word's count in different tasks.
+_WORD_SALTS = 1024
 
 
 def token_set_join(
@@ -66,10 +68,11 @@ def token_set_pairs(names: DataFrame, threshold: float, minhash: MinHash | None
 
 def worded(rows: DataFrame, block: Sequence[str] = ()) -> Names:
     """One side of a ``TokenSetSearch``. Each name has its ``words``, those first that the fewest names have."""
-    uses = rows.select(*block, "name", F.explode(word_set("name")).alias("word"))
-    holders = uses.groupBy("word").agg(F.expr("count(*) AS holders"))
+    salt = F.pmod(F.hash("name"), F.lit(_WORD_SALTS)).alias("salt")
+    uses = rows.select(*block, "name", salt, F.explode(word_set("name")).alias("word"))
+    holders = uses.groupBy("word", "salt").agg(F.sum(F.count("*")).over(Window.partitionBy("word")).alias("holders"))
     texts = (
-        spread(uses.join(holders.hint("merge"), "word"), 0, "name")
+        spread(uses.join(holders.hint("merge"), ["word", "salt"]), 0, "name")
         .groupBy(*block, "name")
         .agg(F.expr("sort_array(collect_set(struct(holders, -length(word), word))).word AS words"))
         .withColumn("text", F.expr("array_join(sort_array(words), ' ')"))
