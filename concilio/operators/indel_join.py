@@ -1,10 +1,10 @@
 """Joins of texts on their indel score, without comparing all pairs.
 
-The longer text of a pair is cut into one more piece than the pair may have edits, so some piece survives.
+The longer text of a pair is cut evenly into one more piece than the pair may have edits, so some piece survives.
 Among the survivors is one whose number equals the count of edits before it (Li, Deng, Wang and Feng 2011,
-"Pass-Join"). The shorter text therefore only has to try, for each affordable number of characters dropped
-so far on either side, the one place where that piece would then lie. This is exact. With ``MinHash`` the
-pieces are swapped for bands that meet far fewer texts by chance and may miss a pair.
+"Pass-Join"). The shorter text therefore only has to try, for each length of its partner and each affordable number
+of characters dropped so far on either side, the one place where that piece would then lie. This is exact. With
+``MinHash`` the pieces are swapped for bands that meet far fewer texts by chance and may miss a pair.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from concilio.workspace import Checkpoint, concurrently
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
 # length alone, which meets each partner once instead of many times.
 _MOST_PIECES = 33
-_LENGTHS_PER_BAND = 4
 
 
 def indel_join(
@@ -72,10 +71,12 @@ def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash)
 def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
     """Either side may have the longer text, so both are cut, and each looks for the other's pieces."""
     sided = left.all.selectExpr("*", "true AS is_left").union(right.all.selectExpr("*", "false"))
-    index = left.signed(_pieces(sided, threshold), "is_left, band, piece, sign", "is_left")
-    probes = left.signed(_places(sided, threshold), "NOT is_left, band, piece, sign")
+    index = left.signed(_pieces(sided, threshold), "is_left, size, piece, sign", "is_left")
+    # Of two texts of one length, only the left one has to look.
+    places = _places(sided, threshold).where("is_left OR partner_size > size")
+    probes = left.signed(places, "NOT is_left, partner_size, piece, sign")
     pieces = 2 * (left.count + right.count) + (left.characters + right.characters) * (100 - threshold) / 50
-    met = meet(index, probes, f"a.size >= b.size AND {_reachable(threshold)}", pieces)
+    met = meet(index, probes, _reachable(threshold), pieces)
     return met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
 
 
@@ -88,55 +89,39 @@ def _edits(size: str, threshold: float) -> str:
     return f"int({size} * {100 - threshold}D / 50)"
 
 
-def _piece_text(threshold: float, shift: str = "0") -> str:
-    """SQL for the text of number ``piece``, or for what lies ``shift`` characters further on."""
+def _is_cut(size: str, threshold: float) -> str:
+    """SQL for whether texts of this size are cut at all. Below a threshold of 50, pieces would be empty."""
+    return f"{_edits(size, threshold)} < {_MOST_PIECES}" if threshold >= 50 else "false"
 
-    def start(piece: str) -> str:
-        return f"int(({piece}) * 50 / {max(100 - threshold, 1)}D)"
 
-    return f"substring(text, {start('piece')} + 1 + {shift}, {start('piece + 1')} - {start('piece')})"
+def _counts_to(most: str, size: str, threshold: float) -> str:
+    """SQL for one row per number from 0 to ``most``; for 0 alone if texts of this size are not cut."""
+    return f"explode(sequence(0, IF({_is_cut(size, threshold)}, {most}, 0)))"
 
 
-def _is_cut(size: str, threshold: float) -> str:
-    """SQL for whether texts of this size are cut at all. Below a threshold of 50, pieces would be empty."""
-    return f"{_edits(size, threshold)} < {_MOST_PIECES}" if threshold >= 50 else "false"
+def _piece_text(size: str, threshold: float, shift: str = "0") -> str:
+    """SQL for what lies ``shift`` characters after the place of number ``piece`` in a text of this size."""
+    start, end = (f"int({piece} * {size} / ({_edits(size, threshold)} + 1))" for piece in ("piece", "(piece + 1)"))
+    return f"IF({_is_cut(size, threshold)}, substring(text, {start} + 1 + {shift}, {end} - {start}), '')"
 
 
 def _pieces(names: DataFrame, threshold: float) -> DataFrame:
-    """The pieces of each text as the longer one of a pair; the empty piece -1 if it is not cut."""
-    pieces = f"IF({_is_cut('size', threshold)}, sequence(0, {_edits('size', threshold)}), array(-1))"
-    return names.selectExpr("*", f"explode({pieces}) AS piece").selectExpr(
-        "*", f"size DIV {_LENGTHS_PER_BAND} AS band", f"IF(piece < 0, '', {_piece_text(threshold)}) AS sign"
-    )
+    """The pieces of each text as the longer one of a pair; one empty piece if it is not cut."""
+    numbered = names.selectExpr("*", f"{_counts_to(_edits('size', threshold), 'size', threshold)} AS piece")
+    return numbered.selectExpr("*", f"{_piece_text('size', threshold)} AS sign")
 
 
 def _places(names: DataFrame, threshold: float) -> DataFrame:
     """Where each text, as the shorter one of a pair, could hold a piece of its partner.
 
-    A pair reaches the threshold t exactly if (200 - t) x own + t x theirs <= 2 x (100 - t) x size, where
-    ``own`` and ``theirs`` count the characters that are dropped from this text and from its partner.
+    The two sizes fix how many characters must be kept. ``own`` and ``theirs`` count those that are dropped before
+    the piece, from this text and from its partner.
     """
-    budget = f"size * {2 * (100 - threshold)}D"
-
-    def most_theirs(own: str) -> str:
-        return f"int(({budget} - {200 - threshold}D * {own}) / {threshold}D)"
-
-    most_own = f"int(({budget} - {threshold}D * theirs) / {200 - threshold}D)"
-    by_piece = (
-        names.where(_is_cut("size", threshold))
-        .selectExpr("*", f"explode(sequence(0, int({budget} / 200))) AS own")
-        .selectExpr("*", f"explode(sequence(0, {most_theirs('own')})) AS theirs")
+    kept = f"int(ceil({threshold}D * (size + partner_size) / 200))"
+    return (
+        names.selectExpr("*", f"explode(sequence(size, int(size * {200 - threshold}D / {threshold}D))) AS partner_size")
+        .selectExpr("*", f"{_counts_to(f'size - {kept}', 'partner_size', threshold)} AS own")
+        .selectExpr("*", f"{_counts_to(f'partner_size - {kept}', 'partner_size', threshold)} AS theirs")
         .selectExpr("*", "own + theirs AS piece")
-        .selectExpr(
-            *names.columns,
-            "piece",
-            f"{_piece_text(threshold, 'own - theirs')} AS sign",
-            f"size + greatest(theirs - {most_own}, 0) AS shortest",
-            f"size + {most_theirs('own')} - own AS longest",
-        )
+        .selectExpr("*", f"{_piece_text('partner_size', threshold, 'own - theirs')} AS sign")
     )
-    by_length = names.selectExpr(
-        "*", "-1 AS piece", "'' AS sign", "size AS shortest", f"size + {most_theirs('0')} AS longest"
-    ).where(f"NOT ({_is_cut('longest', threshold)})")
-    bands = f"sequence(shortest DIV {_LENGTHS_PER_BAND}, longest DIV {_LENGTHS_PER_BAND})"
-    return by_piece.unionByName(by_length).selectExpr("*", f"explode({bands}) AS band")

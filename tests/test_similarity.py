@@ -10,7 +10,7 @@ from concilio.functions import kernels
 from concilio.functions.names import cluster_key
 from concilio.operators import clustering, nearest
 from concilio.operators.clustering import leader_clusters
-from concilio.operators.indel_join import best_indel_match, indel_join
+from concilio.operators.indel_join import _pieces, best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
 from concilio.operators.signatures import MinHash, tally_masks
 from concilio.operators.token_join import TokenSetSearch, token_set_join, token_set_pairs, worded
@@ -131,6 +131,20 @@ def test_best_matches_break_ties_by_order(spark, monkeypatch):
     assert tuples(best_indel_match(named(spark, wanted), candidates, 80)) == [row for row in ranked if row[2] >= 80]
 
 
+def test_texts_are_cut_evenly_so_that_no_stub_meets_every_other_text(spark):
+    texts = ["abcdefghijklmnopqrstuvwxyz"[:size] for size in range(10, 27)]
+    sized = named(spark, texts).selectExpr("name AS text", "length(name) AS size")
+    pieces = _pieces(sized, 80).select("text", "piece", "sign").collect()
+    assert {len(sign) for _, _, sign in pieces} == {2, 3}
+    assert "".join(sign for _, _, sign in sorted(pieces)) == "".join(texts)
+
+
+def test_words_are_ranked_by_their_whole_counts_although_the_join_is_salted(spark):
+    names = [f"GROCERIES {number}" for number in range(40)] + ["GROCERIES SOL X", "SOL Y", "SOL Z"]
+    words = dict(worded(named(spark, names)).all.select("name", "words").collect())
+    assert words["GROCERIES SOL X"] == ["X", "SOL", "GROCERIES"]
+
+
 def clustered(spark, weights, pairs):
     names = spark.createDataFrame(list(weights.items()), "name string, weight bigint")
     edges = spark.createDataFrame(sorted(pairs), "left_name string, right_name string")
