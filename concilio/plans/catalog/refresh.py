@@ -53,8 +53,8 @@ def search_missing_ids(mapping: DataFrame, search: Search, stage_dir: str | None
 
     With ``stage_dir`` each stage's outcome is saved there before the next begins, and a restart skips it.
     """
-    asked = checkpoint(mapping.withColumn("query_text", F.expr(f"IF(external_id IS NULL, {_QUERY_TEXT}, NULL)"))).frame
-    unresolved = asked.select("query_text").where("query_text IS NOT NULL").distinct()
+    asked = checkpoint(mapping.withColumn("query_text", F.expr(f"IF(external_id IS NULL, {_QUERY_TEXT}, NULL)")))
+    unresolved = asked.frame.select("query_text").where("query_text IS NOT NULL").distinct()
 
     def look_up(stages: Sequence[Stage], queries: DataFrame) -> DataFrame:
         found = search.first_ids(queries.selectExpr("query_text", "1 AS variant_no"), ["query_text"], stages, "segment")
@@ -70,8 +70,8 @@ def search_missing_ids(mapping: DataFrame, search: Search, stage_dir: str | None
             unresolved = saved.where("found_id IS NULL").select("query_text")
         found = reduce(DataFrame.union, outcomes)
 
-    known = asked.where("query_text IS NULL").selectExpr(*mapping.columns, "'mapping' AS id_source")
-    searched = attach(asked.where("query_text IS NOT NULL"), found, ["query_text"])
+    known = asked.frame.where("query_text IS NULL").selectExpr(*mapping.columns, "'mapping' AS id_source")
+    searched = attach(asked.frame.where("query_text IS NOT NULL"), asked.bound(found), ["query_text"])
     return known.union(searched.withColumn("external_id", F.col("found_id")).select(*known.columns))
 
 

@@ -65,6 +65,10 @@ class Checkpoint:
         """Some of the rows or columns. The measurements carry over as upper bounds."""
         return replace(self, frame=derived)
 
+    def bound(self, derived: DataFrame) -> Checkpoint:
+        """A lookup that is no larger than this table. It is stored and measured only if that leaves its size open."""
+        return self.part(derived) if self.is_small else checkpoint(derived)
+
     def hint(self, derived: DataFrame | None = None) -> DataFrame:
         """The frame, or one ``derived`` from it that is no larger, marked for broadcast if it is small."""
         frame = self.frame if derived is None else derived

@@ -1,5 +1,6 @@
 """Readers, writers and the shared folder."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -137,6 +138,14 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path):
         assert sorted(tuples(stored.read()), key=str) == sorted(expected.items(), key=str)
 
 
+def test_a_lookup_is_measured_only_if_its_bound_is_too_large_to_broadcast(spark):
+    stored = checkpoint(spark.range(10))
+    some = stored.frame.where("id < 3")
+    assert stored.bound(some).frame is some
+    measured = replace(stored, size_bytes=1 << 40).bound(some)
+    assert (measured.rows, measured.is_small) == (3, True)
+
+
 def test_checkpoints_are_measured_and_lie_in_the_configured_folder(spark):
     stored = checkpoint(spark.range(10).selectExpr("id", "repeat('é', 500) AS text"), top="max(id)")
     assert (stored.rows, stored.measures) == (10, {"top": 9})
