@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
 from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet, pairs_may_align, spelled_out
-from concilio.workspace import Checkpoint, concurrently
+from concilio.workspace import Checkpoint, checkpoint, concurrently
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
 # length alone, which meets each partner once instead of many times.
 _MOST_PIECES = 33
+# A search for this score cuts pieces twice as long as one for 80, so that few texts share one by chance.
+_CLOSE_SCORE = 90
 
 
 def indel_join(
@@ -36,9 +38,7 @@ def indel_join(
     The distinct values of ``name`` on the two sides meet only within equal non-null ``block`` columns.
     """
     check_threshold(threshold)
-    sides = concurrently(left.sparkSession, lambda: Names.of(left, block), lambda: Names.of(right, block))
-    ids = _met_by_bands(*sides, threshold, minhash) if minhash else _met_by_pieces(*sides, threshold)
-    return with_indel_score(spelled_out(ids, *sides), "left_name", "right_name").where(f"score >= {threshold}D")
+    return _scored(*_sides(left, right, block), threshold, minhash)
 
 
 def best_indel_match(
@@ -49,17 +49,35 @@ def best_indel_match(
     Candidates have a distinct ``name`` and a ``tie_order``, of which the smallest wins among equal scores.
     Only an equal text scores 100, so names that are candidates themselves skip the similarity join.
     """
+    check_threshold(threshold)
     details = [name for name in candidates.frame.columns if name != "name"]
     keys = candidates.frame.select("name")
     exact = candidates.frame.join(names, "name", "left_semi").selectExpr("name", *details, "100D AS score")
-    similar = (
-        indel_join(names.join(candidates.hint(keys), "name", "left_anti"), keys, threshold, minhash=minhash)
-        .join(candidates.hint(), F.expr("right_name = name"))
-        .selectExpr("left_name AS name", *details, "score")
-    )
+    sides = _sides(names.join(candidates.hint(keys), "name", "left_anti"), keys)
+    pairs = _scored(*sides, threshold, minhash) if minhash else _closest_first(*sides, threshold)
+    offers = pairs.join(candidates.hint(), F.expr("right_name = name"))
+    similar = offers.selectExpr("left_name AS name", *details, "score")
     return exact.union(first_per_key(similar, ["name"], ["-score", "tie_order"]))
 
 
+def _sides(left: DataFrame, right: DataFrame, block: Sequence[str] = ()) -> list[Names]:
+    return concurrently(left.sparkSession, lambda: Names.of(left, block), lambda: Names.of(right, block))
+
+
+def _scored(left: Names, right: Names, threshold: float, minhash: MinHash | None = None) -> DataFrame:
+    ids = _met_by_bands(left, right, threshold, minhash) if minhash else _met_by_pieces(left, right, threshold)
+    return with_indel_score(spelled_out(ids, left, right), "left_name", "right_name").where(f"score >= {threshold}D")
+
+
+def _closest_first(left: Names, right: Names, threshold: float) -> DataFrame:
+    """Pairs that include each left name's best. Only the names without a close match go on to the wider search."""
+    if threshold >= _CLOSE_SCORE:
+        return _scored(left, right, threshold)
+    close = checkpoint(_scored(left, right, _CLOSE_SCORE))
+    unresolved = left.among(close.part(close.frame.selectExpr("left_name AS name")), "left_anti")
+    return close.frame.union(_scored(unresolved, right, threshold))
+
+
 def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash) -> DataFrame:
     index, probes = (
         names.signed(names.all.withColumn("band", F.explode(minhash.of("text"))), "band") for names in (left, right)
@@ -70,7 +88,7 @@ def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash)
 
 def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
     """Either side may have the longer text, so both are cut, and each looks for the other's pieces."""
-    sided = left.all.selectExpr("*", "true AS is_left").union(right.all.selectExpr("*", "false"))
+    sided = left.all.selectExpr("*", "true AS is_left").unionByName(right.all.selectExpr("*", "false AS is_left"))
     index = left.signed(_pieces(sided, threshold), "is_left, size, piece, sign", "is_left")
     # Of two texts of one length, only the left one has to look.
     places = _places(sided, threshold).where("is_left OR partner_size > size")

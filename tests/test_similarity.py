@@ -10,7 +10,7 @@ from concilio.functions import kernels
 from concilio.functions.names import cluster_key
 from concilio.operators import clustering, nearest
 from concilio.operators.clustering import leader_clusters
-from concilio.operators.indel_join import _pieces, best_indel_match, indel_join
+from concilio.operators.indel_join import _closest_first, _pieces, _sides, best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
 from concilio.operators.signatures import MinHash, tally_masks
 from concilio.operators.token_join import TokenSetSearch, token_set_join, token_set_pairs, worded
@@ -131,6 +131,13 @@ def test_best_matches_break_ties_by_order(spark, monkeypatch):
     assert tuples(best_indel_match(named(spark, wanted), candidates, 80)) == [row for row in ranked if row[2] >= 80]
 
 
+def test_only_names_without_a_close_match_are_searched_for_widely(spark, either_size):
+    wanted, offered = ["abcdefghij", "qrstuvwxyz"], ["abcdefghi1", "abcdefghi2", "abcdefgh12", "qrstuvwx12"]
+    found = _closest_first(*_sides(named(spark, wanted), named(spark, offered)), 80)
+    beaten = ("abcdefghij", "abcdefgh12", 80.0)
+    assert sorted([*tuples(found), beaten]) == all_pairs(product(wanted, offered), indel, 80)
+
+
 def test_texts_are_cut_evenly_so_that_no_stub_meets_every_other_text(spark):
     texts = ["abcdefghijklmnopqrstuvwxyz"[:size] for size in range(10, 27)]
     sized = named(spark, texts).selectExpr("name AS text", "length(name) AS size")
