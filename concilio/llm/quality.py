@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.llm.batches import Utf8, encoded, is_letter, is_space, scramble, sum_within, window_hashes
+from concilio.llm.copies import copy_groups
 from concilio.llm.corpus import text_hash, whole_text, with_decisions
 from concilio.llm.ngram_model import Measures, NgramModel
 from concilio.operators.lookup import attach
-from concilio.workspace import checkpoint
+from concilio.workspace import Checkpoint, checkpoint
 
 SYMBOLS = b"#*$%&|<>"
 UNKNOWN_LANGUAGE = "und"
@@ -35,7 +36,7 @@ class Rules:
     """A band of log-perplexity reaches ``deviations`` robust standard deviations to each side of the median.
 
     However alike a language's documents are, it reaches at least the shares ``min_above`` and ``min_below`` of that
-    median. The lower end is lenient, because near copies of good prose make each other predictable.
+    median. The lower end is lenient, because good texts that share passages make each other predictable.
     """
 
     min_words: int = 50
@@ -54,18 +55,21 @@ def judge(docs: DataFrame, rules: Rules = Rules(), model: NgramModel | None = No
     too short or too repetitive, null and empty ones included. The others are kept if their ``perplexity`` lies between
     ``min_perplexity`` and ``max_perplexity``, which are null for a language without any such text.
 
-    Without a ``model``, one is counted on all of ``docs``. So that no text can vouch for itself, its copies count once
-    and the model backs off from n-grams that occur once. A null language is 'und'. The only document of a language is
-    its median, and so lies inside the band.
+    Without a ``model``, one is counted on ``docs``. So that no text can vouch for itself, a group of copies and near
+    copies counts once, in the model and in the band, and the model backs off from n-grams that occur once. Every row
+    is still scored by its own text. A null language is 'und'. The only document of a language is its median, and so
+    lies inside the band.
     """
     texts = docs.select("doc_id", _language(), text_hash(), whole_text())
+    texts = texts.withColumn("text_id", F.xxhash64("lang", "text_hash"))
+    groups = copy_groups(texts)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = Measures([f"{name} long" for name in (*counts, "n_terms")], _count)
-    scored = (model or NgramModel.fit(_each_once(texts), min_count=2)).score(texts, measures)
+    scored = (model or NgramModel.fit(_each_once(texts, groups), min_count=2)).score(texts, measures)
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     derived = (f"{base_failed} AS base_failed", "surprisal / greatest(n_terms, 1) AS log_perplexity")
     scored = checkpoint(scored.selectExpr("*", *derived)).frame
-    return attach(scored, _bands(scored.where("NOT base_failed"), rules), ["lang"]).selectExpr(
+    return attach(scored, _bands(scored.where("NOT base_failed"), groups, rules), ["lang"]).selectExpr(
         "doc_id",
         *(column.split()[0] for column in counts),
         "base_failed",
@@ -88,16 +92,15 @@ def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
 
 
-def _each_once(texts: DataFrame) -> DataFrame:
-    """The distinct texts of each language. Copies are found by hash, so that texts without any need not travel."""
-    keys = ["lang", "text_hash"]
-    copied = checkpoint(texts.groupBy(*keys).count().where("count > 1").select(*keys))
-    singles, copies = (attach(texts, copied, keys, how).select("lang", "text") for how in ("anti", "semi"))
-    return singles.union(copies.distinct())
+def _each_once(texts: DataFrame, groups: Checkpoint) -> DataFrame:
+    """The texts that are in no group, which need not travel, and the first text of each group."""
+    firsts = groups.part(groups.frame.where("text_id = group_id"))
+    singles = attach(texts, groups, ["text_id"], "anti").select("lang", "text")
+    return singles.union(attach(texts, firsts, ["text_id"], "semi").select("lang", "text").distinct())
 
 
-def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
-    """Exact quartiles over all distinct texts. Rounding bounds the number of values that a language has to hold."""
+def _bands(scored: DataFrame, groups: Checkpoint, rules: Rules) -> DataFrame:
+    """Exact quartiles, with one text for each group. Rounding bounds the number of values that a language holds."""
     quartiles = F.expr("percentile(round(log_perplexity, 2), array(0.25, 0.5, 0.75)) AS quartiles")
 
     def reach(quartile: int, min_share: float) -> str:
@@ -105,8 +108,9 @@ def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
         return f"greatest({rules.deviations} * {deviation}, {min_share} * quartiles[1])"
 
     return (
-        scored.select("lang", "text_hash", "log_perplexity")
-        .distinct()
+        attach(scored.select("lang", "text_id", "log_perplexity"), groups, ["text_id"])
+        .groupBy("lang", F.coalesce("group_id", "text_id"))
+        .agg(F.expr("min_by(log_perplexity, text_id) AS log_perplexity"))
         .groupBy("lang")
         .agg(quartiles)
         .withColumn("lowest", F.expr(f"quartiles[1] - {reach(0, rules.min_below)}"))

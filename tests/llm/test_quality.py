@@ -109,6 +109,28 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
     assert not any(row["base_failed"] for row in verdicts.values())
 
 
+@pytest.mark.parametrize("lang", ["en", "de"])
+def test_near_copies_on_a_third_of_the_rows_leave_the_band_in_place(spark, lang):
+    # The gibberish, the decorated text and the edited copies are made up for the test.
+    dice = random.Random(0)
+    good = [(seed, prose(seed, lang=name), name) for seed, name in enumerate(["en"] * 240 + ["de"] * 60)]
+    junk = [
+        (300, " ".join("".join(dice.choices(string.ascii_lowercase, k=5)) for _ in range(120)), lang),
+        (301, " ".join(word + "".join(dice.choices("%&$#", k=3)) for word in prose(301, lang=lang).split()), lang),
+    ]
+    copies = []
+    for doc_id in range(400, 551):
+        words = prose(400, lang=lang).split()
+        for place in dice.sample(range(len(words)), 2):
+            words[place] = prose(dice.random(), 1, lang)
+        copies.append((doc_id, " ".join(words), lang))
+    with_one, with_all = (by_id(judge(documents(spark, good + junk + some))) for some in (copies[:1], copies))
+    for end in ("min_perplexity", "max_perplexity"):
+        assert math.log(with_all[400][end]) == pytest.approx(math.log(with_one[400][end]), rel=0.01)
+    assert [doc_id for doc_id, row in sorted(with_all.items()) if not row["kept"]] == [300, 301]
+    assert len({with_all[doc_id]["perplexity"] for doc_id, _, _ in copies}) == len(copies)
+
+
 def test_counts_of_odd_texts(spark):
     docs = documents(spark, [*ODD_TEXTS, "a b c <d> a b c\n\n \na b\na b\n \n#"], **clashing("kept", "n_words"))
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
