@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from concilio.operators.lookup import attach
-
 UNKNOWN_SPEAKER = "unknown"
 
-_DIALOGUE = ("conv_id", "part", "shard")
+_TURN_ORDER = ("turn", "speaker", "said")
 
 
 @dataclass(frozen=True)
@@ -45,73 +43,66 @@ def rotate_perspectives(
     speaker: str = "role",
     narrator: str = "system",
     template: Template = Template(),
-    turns_per_part: int = 1024,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render each dialogue of ``turns`` (``conv_id``, ``turn``, the ``speaker`` column, ``text``) per participant.
 
     The participant speaks as the assistant, the ``narrator`` as the system and everybody else as a named user.
-    Returns ``conv_id``, ``part``, ``shard``, ``participant``, ``n_turns``, ``text``, ``mask`` and ``n_trained_chars``.
-    The mask lists the spans to train on, in code points with the end excluded: the participant's texts and their end
-    markers.
-
-    So that no dialogue has to fit in one row, it is cut into parts of ``turns_per_part`` turn numbers, each rendered
-    for those who speak in it. Identical rows are one turn, and turns of one number are ordered by speaker and text. If
-    such ties give a part over twice as many turns as it has numbers, they are dealt into shards; ``shard`` is else 0.
-    A null turn number comes first in part 0, a null or blank speaker is 'unknown', a null text is empty, and the rows
-    without ``conv_id`` form one dialogue. A part in which only the narrator speaks has nothing to train on and no row.
+    Returns ``conv_id``, ``part``, ``participant``, ``n_turns``, ``text``, ``mask`` and ``n_trained_chars``. The mask
+    lists the spans to train on, in code points with the end excluded: the participant's texts and their end markers.
+
+    A dialogue is rendered whole, as part 0, unless ``turns_per_part`` asks for parts of so many consecutive turns.
+    Each part is then rendered for every participant of the dialogue. It starts with all earlier turns of the narrator
+    and the last one of anybody else, which are neither trained on again nor counted in ``n_turns``.
+
+    Identical rows are one turn, and turns of one number are ordered by speaker and text. A null turn number comes
+    first, a null or blank speaker is 'unknown', a null text is empty, and the rows without ``conv_id`` form one
+    dialogue. A dialogue in which only the narrator speaks has no participant and no row.
     """
+    if turns_per_part is not None and turns_per_part < 1:
+        raise ValueError(f"A part must have at least one turn, not {turns_per_part}.")
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(UNKNOWN_SPEAKER))
     said = template.defused(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    placed = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-        F.struct("turn", name.alias("speaker"), said.alias("said")).alias("turn"),
-    )
     dialogues = (
-        _with_shards(placed, 2 * turns_per_part)
-        .groupBy(*_DIALOGUE)
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+        turns.select("conv_id", "turn", name.alias("speaker"), said.alias("said"))
+        .repartition("conv_id")
+        .distinct()
+        .withColumn("participants", F.array_remove(F.collect_set("speaker").over(_by_dialogue()), narrator))
     )
-    participants = F.explode(F.array_except(F.col("turns.speaker"), F.array(F.lit(narrator))))
-
-    def render(turn: Column) -> Column:
-        return F.struct(
-            template.header(turn.speaker, F.col("participant"), narrator).alias("header"),
-            F.concat(turn.said, F.lit(template.end)).alias("body"),
-            (turn.speaker == F.col("participant")).alias("trained"),
-        )
-
-    lines = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))
+    body = F.concat("said", F.lit(template.end))
+    line = F.concat(template.header(F.col("speaker"), F.col("participant"), narrator), body, F.lit("\n"))
+    so_far = _by_dialogue("part", "participant").orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    trained = ~F.col("carried") & (F.col("speaker") == F.col("participant"))
     return (
-        dialogues.withColumn("participant", participants)
-        .withColumn("turns", F.transform("turns", render))
-        .select(
-            *_DIALOGUE,
-            "participant",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.concat_ws("", lines).alias("text"),
-            _trained_spans(F.col("turns")).alias("mask"),
+        _in_parts(dialogues, narrator, turns_per_part)
+        .withColumn("participant", F.explode("participants"))
+        .withColumn("line", line)
+        .withColumn("end", F.sum(F.length("line")).over(so_far) - 1)
+        .withColumn("span", F.when(trained, F.struct((F.col("end") - F.length(body)).alias("start"), "end")))
+        .groupBy("conv_id", "part", "participant")
+        .agg(
+            F.expr("count_if(NOT carried) AS n_turns"),
+            F.concat_ws("", F.sort_array(F.collect_list(F.struct("end", "line")))["line"]).alias("text"),
+            F.sort_array(F.collect_list("span")).alias("mask"),
         )
         .withColumn("n_trained_chars", F.expr("aggregate(mask, 0L, (total, span) -> total + span.end - span.start)"))
     )
 
 
-def _with_shards(placed: DataFrame, max_turns: int) -> DataFrame:
-    overfull = (
-        placed.groupBy("conv_id", "part")
-        .agg(F.expr(f"ceil(count(DISTINCT xxhash64(turn)) / {max_turns}) AS shards"))
-        .where("shards > 1")
-    )
-    sharded = attach(placed, overfull, ["conv_id", "part"], null_safe=True)
-    return sharded.withColumn("shard", F.expr("IF(shards IS NULL, 0, pmod(xxhash64(turn), shards))"))
-
+def _by_dialogue(*columns: Column | str) -> WindowSpec:
+    return Window.partitionBy("conv_id", *columns)
 
-def _trained_spans(rendered: Column) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        start = state.offset + F.length(turn.header)
-        end = start + F.length(turn.body)
-        longer = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("offset"), F.when(turn.trained, longer).otherwise(state.spans).alias("spans"))
 
-    nothing_yet = F.expr("struct(0L AS offset, CAST(array() AS array<struct<start: long, end: long>>) AS spans)")
-    return F.aggregate(rendered, nothing_yet, advance, lambda state: state.spans)
+def _in_parts(dialogues: DataFrame, narrator: str, turns_per_part: int | None) -> DataFrame:
+    """Each turn in its own ``part``, and ``carried`` into the later ones that need it as context."""
+    if turns_per_part is None:
+        return dialogues.selectExpr("*", "0L AS part", "false AS carried")
+    rank = F.row_number().over(_by_dialogue().orderBy(*_TURN_ORDER)) - 1
+    narrated = F.col("speaker") == narrator
+    answered_in = F.when(~narrated, F.lead("own_part").over(_by_dialogue(narrated).orderBy(*_TURN_ORDER)))
+    return (
+        dialogues.withColumn("own_part", F.floor(rank / turns_per_part))
+        .withColumn("last_part", F.coalesce(answered_in, F.max("own_part").over(_by_dialogue())))
+        .withColumn("part", F.explode(F.sequence("own_part", "last_part")))
+        .withColumn("carried", F.col("part") > F.col("own_part"))
+    )

@@ -1,6 +1,5 @@
--- Holds for tables in which no part has so many tied turns that it must be dealt into shards.
 WITH turns AS (
-    SELECT DISTINCT conv_id, CAST(coalesce(floor(turn / 1024), 0) AS BIGINT) AS part, turn,
+    SELECT DISTINCT conv_id, CAST(0 AS BIGINT) AS part, turn,
            coalesce(nullif(trim(role), ''), 'unknown') AS speaker,
            regexp_replace(coalesce(text, ''), '<(\|im_(start|end)\|>)', '< \1', 'g') AS said
     FROM conversations
@@ -17,7 +16,7 @@ WITH turns AS (
     FROM rendered
     WINDOW so_far AS (PARTITION BY conv_id, part, participant ORDER BY turn NULLS FIRST, speaker, said)
 )
-SELECT conv_id, part, 0 AS shard, participant, count(*) AS n_turns,
+SELECT conv_id, part, participant, count(*) AS n_turns,
        string_agg(line, '' ORDER BY body_end) AS text,
        list({'start': body_end - length(body), 'end': body_end} ORDER BY body_end)
            FILTER (speaker = participant) AS mask,
