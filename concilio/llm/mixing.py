@@ -2,12 +2,14 @@
 
 A document with ``t`` tokens, posterior ``p`` and rate ``r`` is expected to give ``r * t * p[d]`` tokens to domain
 ``d``. The rates minimise the squared misses of the domains' totals, each divided by the domain's natural share, over
-``0 <= r <= max_rate``. With that weighting, and documents weighted by their tokens, the gradient's Lipschitz constant
-is 1, so projected gradient descent needs no line search.
+``r >= 0``. With that weighting, and documents weighted by their tokens, the gradient's Lipschitz constant is 1, so
+projected gradient descent needs no line search.
 """
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +22,8 @@ from concilio.workspace import checkpoint
 
 # Totals are rounded so that the order in which tasks finish cannot change a rate.
 _DIGITS = 9
+# A domain misses its target if it is off by more than this share of the budget.
+_MISS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ def fit_mixture(
     labels: DataFrame,
     targets: Mapping[str, float],
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     max_training_rows: int = 20_000,
     max_steps: int = 100,
     tolerance: float = 1e-4,
@@ -55,9 +59,10 @@ def fit_mixture(
 
     The classifier learns from at most ``max_training_rows`` of ``labels`` (``doc_id``, ``domain``); the rates are
     fitted on all documents, until a step moves no domain's share by more than ``tolerance``. Targets without a
-    labelled word are dropped and the others scaled up; with none left, every rate is the budget. A target out of reach
-    is approached as far as the bounds allow. A text without words belongs to the domains by their priors, and
-    identical rows get the same number of copies each.
+    labelled word are dropped and the others scaled up; with none left, every rate is the budget. Rates have no upper
+    bound unless ``max_rate`` sets one. A target out of reach is approached as far as possible, and a warning names
+    it. A text without words belongs to the domains by their priors, and identical rows get the same number of copies
+    each.
     """
     if min(targets.values(), default=0) < 0 or not 0 <= budget <= max_rate:
         raise ValueError("Target weights must not be negative, and the budget must lie between 0 and max_rate.")
@@ -79,6 +84,9 @@ def fit_mixture(
         before, expected = expected, shares(_rate_after(steps, budget, max_rate))
         if max(abs(new - old) for new, old in zip(expected, before)) <= tolerance:
             break
+    for domain, goal, got in zip(classifier.domains, wanted, expected):
+        if abs(got - goal) > _MISS * budget:
+            warnings.warn(f"Domain {domain} gets a token share of {got:.4f} instead of {goal:.4f}.", stacklevel=2)
 
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     rates = (
@@ -98,5 +106,5 @@ def _rate_after(steps: Sequence[Sequence[float]], start: float, max_rate: float)
     gradient = "aggregate(zip_with(posterior, misses, (p, miss) -> p * miss), 0D, (a, b) -> a + b)"
     return F.expr(
         f"aggregate(CAST(array({history}) AS array<array<double>>), {float(start)!r}D,"
-        f" (rate, misses) -> least({float(max_rate)!r}D, greatest(0D, rate - {gradient})))"
+        f" (rate, misses) -> least(double('{float(max_rate)!r}'), greatest(0D, rate - {gradient})))"
     )

@@ -58,6 +58,16 @@ def test_a_target_out_of_reach_gets_the_least_squares_rates(spark):
     assert list(mixture.expected.values()) == pytest.approx(rates @ given)
 
 
+def test_a_scarce_domain_meets_its_target_and_a_miss_under_a_cap_is_reported(spark):
+    rows = [row for row in ROWS if row[2] != "es" or row[0] < 50]
+    docs, known, targets = documents(spark, rows), labels(spark, rows), {"en": 0.56, "de": 0.3, "es": 0.14}
+    mixture = fit_mixture(docs, known, targets)
+    assert mixture.expected == pytest.approx(targets, abs=0.001)
+    assert by_id(mixture.rates)[9]["rate"] > 4
+    with pytest.warns(UserWarning, match="Domain es .* instead of 0.1400"):
+        fit_mixture(docs, known, targets, max_rate=4)
+
+
 def test_odd_rows_are_repeated_as_often_as_decided(spark, either_size):
     rows = [*ROWS[:60], ROWS[9], *((None, text) for text in ODD_TEXTS), (0, prose(0, lang="es"), None)]
     docs = documents(spark, rows, **clashing("copies", "rate", "col", "domain"))
