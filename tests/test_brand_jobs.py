@@ -128,6 +128,17 @@ def test_the_model_reaches_aliases_far_below_the_floor_through_a_rare_word(spark
     assert dict(tuples(predictions, "name_key", "predicted_key")) == aliases
 
 
+def test_candidates_include_run_together_names_and_all_brands_of_the_rarest_word(spark, either_size):
+    clubs = [f"KULOV{number} CLUB HOLDINGS" for number in range(25)]
+    keys = [*clubs, "ZARZAL HOLDINGS", "VIXABO HOLDINGS", "CHIOMALKAI KULOV CLUB"]
+    names = ["CHIOMALKAIKULOVCLUB", "PROMOCIONES DEL SUR CLUB HOLDINGS", "PROMOCIONES CLUB"]
+    assert 75 <= token_set(names[0], keys[-1]) < 80
+    assert max(token_set(names[2], key) for key in keys) < 75
+    tables = (spark.createDataFrame([(text,) for text in texts], "name_key string") for texts in (names, keys))
+    offered = tuples(model._candidates(*tables, model.FLOOR), "name_key", "predicted_key")
+    assert offered == sorted([(names[0], keys[-1]), *((name, key) for name in names[1:] for key in [*clubs, keys[-1]])])
+
+
 def test_alias_matching_takes_any_column_and_writes_in_review_order(spark, known, tmp_path):
     names = [" Bluewidged ", "Bluewidget", "Bluewidget Sur", "Zarzal", "no classified", "Not classified", "zarzal"]
     sheet = spark.createDataFrame(list(enumerate(names)), "row_id bigint, `Marca vista` string")
