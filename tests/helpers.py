@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from datetime import datetime, timedelta, timezone
 from itertools import zip_longest
 
@@ -56,6 +57,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(spark, action):
+    """What ``action`` returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, floats to nine digits."""
     actual, expected = records(actual), records(expected)

@@ -20,7 +20,7 @@ from concilio.workspace import checkpoint
 from tests.brute_force.brands import leaders
 from tests.brute_force.text import best, indel, token_set
 from tests.conftest import DATA_ROOT
-from tests.helpers import plan_of, tuples
+from tests.helpers import plan_of, rows_shuffled, tuples
 
 
 def crowd(seed, size=150):
@@ -96,6 +96,29 @@ def test_ten_times_the_names_meet_under_thirty_times_as_often(spark):
     assert meetings("sf0.1") < 30 * meetings("sf0.01")
 
 
+def anagrams(count, letters="ABCDEFGHIJKLMN"):
+    """Made-up names that no tally of letters tells apart, although few of them are similar."""
+    dice = random.Random(count)
+    return sorted({"".join(dice.sample(letters, len(letters))) for _ in range(count)})
+
+
+def test_a_low_threshold_shuffles_names_and_not_their_pairs(spark):
+    names = anagrams(200)
+    side = named(spark, names)
+    found, shuffled = rows_shuffled(spark, lambda: tuples(token_set_join(side, side, 75)))
+    assert found == all_pairs(product(names, names), token_set, 75)
+    assert shuffled < 30 * len(names)
+
+
+@pytest.mark.parametrize("threshold", [75, 60, 35])
+def test_signatures_and_the_scan_find_the_same_pairs(spark, threshold):
+    names = crowd(threshold, size=90)
+    side = named(spark, names).selectExpr("'x' AS scope", "name")
+    signed = token_set_join(side, side, threshold, block=["scope"]).drop("scope")
+    exact = all_pairs(product(names, names), token_set, threshold)
+    assert tuples(signed) == tuples(token_set_join(side, side, threshold)) == exact
+
+
 def test_self_join_gives_each_pair_once(spark):
     names = crowd(2, size=300)
     exact = all_pairs(combinations(sorted(names), 2), token_set, 90)
