@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 from concilio.operators.aggregates import first_per_key
 from concilio.operators.scoring import with_indel_score
-from concilio.operators.signatures import MinHash, Names, check_threshold, may_align, meet, pairs_may_align, spelled_out
+from concilio.operators.signatures import (
+    Families,
+    MinHash,
+    Names,
+    check_threshold,
+    may_align,
+    meet,
+    meet_by_family,
+    pairs_may_align,
+    spelled_out,
+)
 from concilio.workspace import Checkpoint, checkpoint, concurrently
 
 # With more pieces than this, unrelated texts nearly always share one. Such long texts are signed by their
@@ -65,8 +75,9 @@ def _sides(left: DataFrame, right: DataFrame, block: Sequence[str] = ()) -> list
 
 
 def _scored(left: Names, right: Names, threshold: float, minhash: MinHash | None = None) -> DataFrame:
-    ids = _met_by_bands(left, right, threshold, minhash) if minhash else _met_by_pieces(left, right, threshold)
-    return with_indel_score(spelled_out(ids, left, right), "left_name", "right_name").where(f"score >= {threshold}D")
+    """Pairs are scored in the task where they meet, so only the similar ones are shuffled."""
+    met = _met_by_bands(left, right, threshold, minhash) if minhash else _met_by_pieces(left, right, threshold)
+    return with_indel_score(met, "left_name", "right_name").where(f"score >= {threshold}D").distinct()
 
 
 def _closest_first(left: Names, right: Names, threshold: float) -> DataFrame:
@@ -79,11 +90,9 @@ def _closest_first(left: Names, right: Names, threshold: float) -> DataFrame:
 
 
 def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash) -> DataFrame:
-    index, probes = (
-        names.signed(names.all.withColumn("band", F.explode(minhash.of("text"))), "band") for names in (left, right)
-    )
-    met = meet(index, probes, _reachable(threshold), left.count * minhash.bands)
-    return met.selectExpr("a.id AS left_id", "b.id AS right_id")
+    index, probes = (Families.of_bands(names, minhash, left) for names in (left, right))
+    met = meet_by_family(index, probes, _reachable(threshold), left.count * minhash.bands)
+    return met.selectExpr(*(f"a.{name}" for name in left.block), "a.name AS left_name", "b.name AS right_name")
 
 
 def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
@@ -95,7 +104,8 @@ def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
     probes = left.signed(places, "NOT is_left, partner_size, piece, sign")
     pieces = 2 * (left.count + right.count) + (left.characters + right.characters) * (100 - threshold) / 50
     met = meet(index, probes, _reachable(threshold), pieces)
-    return met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
+    ids = met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
+    return spelled_out(ids, left, right)
 
 
 def _reachable(threshold: float) -> str:

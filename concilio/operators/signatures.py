@@ -8,7 +8,7 @@ In that condition the two sides are called ``a`` and ``b``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, cycle
 from math import comb
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concilio.functions.kernels import minhash_bands
-from concilio.settings import HOT_SIGNATURE_ROWS
+from concilio.settings import HOT_SIGNATURE_ROWS, TILE_BYTES
 from concilio.workspace import checkpoint, fits_broadcast
 
 MOST_MASKS = 36
 
 _NAMES_PER_TASK = 50_000
+# A signed row without the characters of its name.
+_SIGNED_BYTES = 88
+# Probes stream past a tile's index, so a tile takes this many times as much of them.
+_PROBES_PER_INDEX = 8
 _CLASSES = 32
 # The letters of names, the most frequent first. The order only balances the masks; any order finds all pairs.
 _COMMON_LETTERS = "AEORINSLTUCDMP BGVFZHJKQYXW"
@@ -191,6 +195,58 @@ def meet(index: DataFrame, probes: DataFrame, condition: str, most_index_rows: f
     return probes.alias("b").join(index.alias("a"), F.expr(f"{same} AND {condition}"))
 
 
+@dataclass(frozen=True)
+class Families:
+    """The ``names`` of one side as ``rows``, one per ``family`` of their signatures, with the number of its ``signs``.
+
+    ``expand`` turns such a row into one row per ``sign``. Only signs of the same family meet.
+    """
+
+    names: Names
+    rows: DataFrame
+    expand: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_bands(cls, names: Names, minhash: MinHash, index: Names) -> Families:
+        """A family is as many bands as a tile can hold for all names of ``index``. Half a hash tells bands apart."""
+        band_bytes = max(1, index.count * _SIGNED_BYTES + index.characters)
+        width = max(1, min(minhash.bands, TILE_BYTES.of(names.all.sparkSession) // band_bytes))
+        rows = (
+            names.all.withColumn("bands", minhash.of("text"))
+            .withColumn("bands", F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")))
+            .selectExpr("*", f"explode(sequence(1, {minhash.bands}, {width})) AS family")
+            .withColumn("signs", F.expr(f"least({width}, {minhash.bands + 1} - family)"))
+            .withColumn("bands", F.expr("slice(bands, family, signs)"))
+        )
+
+        def expand(dealt: DataFrame) -> DataFrame:
+            numbered = dealt.selectExpr("*", "posexplode_outer(bands) AS (nth, band)")
+            return numbered.withColumn("sign", F.xxhash64("nth", "band"))
+
+        return cls(names, rows, expand)
+
+    def signed(self, rows: DataFrame, *kept: str) -> DataFrame:
+        return self.names.signed(self.expand(rows), "family, sign", *self.names.block, "name", *kept)
+
+
+def meet_by_family(index: Families, probes: Families, condition: str, most_index_rows: float, *kept: str) -> DataFrame:
+    """``meet`` for names with many signatures, which are made only after the shuffle. Both sides keep their ``name``.
+
+    Each family is dealt into a grid of tiles, one task per tile, which also splits its hot signatures.
+    """
+    sides, keys = (index.names, probes.names), ["signature", *index.names.block]
+    name_bytes = max(names.characters / max(names.count, 1) for names in sides)
+    if fits_broadcast(index.rows.sparkSession, most_index_rows * (_SIGNED_BYTES + name_bytes)):
+        built, streamed = F.broadcast(index.signed(index.rows, *kept)), probes.signed(probes.rows)
+    else:
+        index_rows, probe_rows = _on_tiles(index.rows, probes.rows)
+        built = index.signed(index_rows, "tile", *kept).hint("shuffle_hash")
+        streamed = probes.signed(probe_rows, "tile")
+        keys.append("tile")
+    same = " AND ".join(f"a.{key} = b.{key}" for key in keys)
+    return streamed.alias("b").join(built.alias("a"), F.expr(f"{same} AND {condition}"))
+
+
 def spread(rows: DataFrame, names: int, *keys: Column | str) -> DataFrame:
     """These rows are few bytes but much work, so their partitions follow the cores and the number of ``names``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -212,3 +268,38 @@ def _on_grid(signed: DataFrame, hot: DataFrame, own_axis: str, other_axis: str)
         f"pmod(hash(id), coalesce(splits, 1)) AS {own_axis}",
         f"explode(sequence(0, coalesce(splits, 1) - 1)) AS {other_axis}",
     )
+
+
+def _on_tiles(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned by ``tile``, so that two rows of a family are together in exactly one."""
+    spark = index.sparkSession
+    tile_bytes, cores = TILE_BYTES.of(spark), spark.sparkContext.defaultParallelism
+
+    def loads(side: DataFrame, called: str) -> DataFrame:
+        return side.groupBy("family").agg(F.expr(f"sum(signs * ({_SIGNED_BYTES}D + octet_length(name))) AS {called}"))
+
+    # A family gets its share of the cores even if it would fit into one tile.
+    its_cores = f"{cores} * built * streamed / sum(built * streamed) OVER ()"
+    columns = f"greatest(streamed / {_PROBES_PER_INDEX * tile_bytes}, {its_cores} / grid_rows)"
+    grids = checkpoint(
+        loads(index, "built")
+        .join(loads(probes, "streamed"), "family")
+        .selectExpr("*", f"int(ceil(built / {tile_bytes})) AS grid_rows")
+        .selectExpr("family", "grid_rows", f"int(ceil({columns})) AS grid_columns")
+        .selectExpr("*", "int(sum(grid_rows * grid_columns) OVER (ORDER BY family)) - 1 AS last_tile"),
+        tiles="coalesce(max(last_tile), 0) + 1",
+    )
+
+    def dealt(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        return (
+            side.join(grids.hint(), "family")
+            .selectExpr(
+                "*",
+                f"pmod(hash(id), {own_axis}s) AS {own_axis}",
+                f"explode(sequence(0, {other_axis}s - 1)) AS {other_axis}",
+            )
+            .selectExpr(*side.columns, "last_tile - grid_row * grid_columns - grid_column AS tile")
+            .repartitionById(grids.measures["tiles"], "tile")
+        )
+
+    return dealt(index, "grid_row", "grid_column"), dealt(probes, "grid_column", "grid_row")

@@ -8,7 +8,7 @@ import pytest
 
 from concilio.functions import kernels
 from concilio.functions.names import cluster_key
-from concilio.operators import clustering, nearest
+from concilio.operators import clustering, nearest, signatures
 from concilio.operators.clustering import leader_clusters
 from concilio.operators.indel_join import _closest_first, _pieces, _sides, best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
@@ -119,6 +119,25 @@ def test_signatures_and_the_scan_find_the_same_pairs(spark, threshold):
     assert tuples(signed) == tuples(token_set_join(side, side, threshold)) == exact
 
 
+def test_bands_are_not_shuffled_one_by_one(spark, as_if_huge):
+    names = anagrams(200)
+    side, bands = named(spark, names), MinHash(bands=64, rows=5)
+    found, shuffled = rows_shuffled(spark, lambda: tuples(indel_join(side, side, 80, minhash=bands)))
+    assert found == all_pairs(product(names, names), indel, 80)
+    assert shuffled < 16 * len(names)
+
+
+@pytest.mark.parametrize("minhash", [MinHash(bands=7, rows=2), None])
+def test_small_tiles_give_the_pairs_of_a_broadcast(spark, request, monkeypatch, minhash):
+    names = crowd(6, size=40) + [f"FOODS {number}" for number in range(100, 130)]
+    side = named(spark, names).selectExpr("explode(array('x', 'y', NULL)) AS scope", "name")
+    expected = tuples(indel_join(side, side, 80, ["scope"], minhash))
+    assert {row[0] for row in expected} == {"x", "y"}
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(signatures, "TILE_BYTES", replace(signatures.TILE_BYTES, default=15_000))
+    assert tuples(indel_join(side, side, 80, ["scope"], minhash)) == expected
+
+
 def test_self_join_gives_each_pair_once(spark):
     names = crowd(2, size=300)
     exact = all_pairs(combinations(sorted(names), 2), token_set, 90)
