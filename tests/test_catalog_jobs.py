@@ -266,3 +266,23 @@ def test_merging_ids_never_replaces_one(spark, tmp_path):
     assert tuples(stored.read(), "view_id", "external_id", "id_source") == expected
     only_missing = history.enrich_views(once, table(spark, "titles", [{"title_id": ""}]), only_missing=True)
     assert tuples(only_missing, "view_id", "title_id", "id_missing") == [(2, None, True), (3, None, True)]
+
+
+def test_a_description_is_not_stored_again_for_each_of_its_blocks(spark, monkeypatch, either_size):
+    title = " ".join(f"word{number}" for number in range(60))
+    works = [{"title_id": "tt1", "title_type": "short"}, {"title_id": "tt2", "title_type": "movie"}]
+    works += [{"title_id": "tt3", "remapped_to": "tt2", "title_type": "tvMovie"}]
+    titles = table(spark, "titles", works, original_title=title, release_year=2001, cast_members='[{"nameId":"nm1"}]')
+    film = {"program_id": "p", "content_class": "movie", "program_title": title, "main_actor": "Ana Sol"}
+    people = table(spark, "people", [{"name_id": "nm1", "full_name": "Ana Sol"}])
+    stored, checkpoint_all = [], model.checkpoint_all
+
+    def recording(*frames):
+        stored.extend(checkpoint_all(*frames))
+        return stored[-len(frames) :]
+
+    monkeypatch.setattr(model, "checkpoint_all", recording)
+    candidates = model.film_candidates(table(spark, "programs", [film], release_year=2001), titles, people)
+    found = tuples(candidates.selectExpr("predicted_id", "second_tier", "round(exp(crowding))", "later_twin"))
+    assert found == [("tt1", 1, 2, 1), ("tt2", 0, 2, 0)]
+    assert sum(part.size_bytes for part in stored) < 40 * len(title)
