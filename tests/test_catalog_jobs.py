@@ -12,7 +12,7 @@ from concilio.plans.titles import attribution, registry
 from concilio.plans.viewing import backfill, history
 from concilio.services.search import RecordedSearch
 from concilio.sources.versioned import VersionedTable
-from tests.helpers import plan_of, table, tuples
+from tests.helpers import plan_of, rows_shuffled, table, tuples
 
 
 def claims_of(spark, *claims):
@@ -286,3 +286,23 @@ def test_a_description_is_not_stored_again_for_each_of_its_blocks(spark, monkeyp
     found = tuples(candidates.selectExpr("predicted_id", "second_tier", "round(exp(crowding))", "later_twin"))
     assert found == [("tt1", 1, 2, 1), ("tt2", 0, 2, 0)]
     assert sum(part.size_bytes for part in stored) < 40 * len(title)
+
+
+def test_the_episodes_of_a_series_are_shuffled_once(spark, as_if_huge):
+    episodes = [{"program_id": f"p{number}", "season_ref": 2 + number % 2} for number in range(1000)]
+    programs = table(spark, "programs", episodes, series_id="s", series_ref=1)
+    claimed = consensus.votes(claims_of(spark, *agreed("tt1", "s", 1), *agreed("tt2", "s", 2)))
+    found, shuffled = rows_shuffled(spark, lambda: tuples(consensus.series_consensus(programs, claimed)))
+    assert found == [("season", "s", "tt2", 500), ("series", "s", "tt1", 1000)]
+    assert shuffled < 1.5 * len(episodes)
+
+
+def test_agreeing_on_ids_shuffles_each_program_only_a_few_times(spark, as_if_huge):
+    refs = range(300)
+    programs = table(spark, "programs", [{"program_id": f"p{ref}", "program_ref": ref} for ref in refs])
+    claimed = consensus.votes(claims_of(spark, *(claim for ref in refs for claim in agreed(f"t{ref}", f"p{ref}", ref))))
+    found, shuffled = rows_shuffled(
+        spark, lambda: tuples(consensus.program_consensus(programs, claimed), "program_id", "external_id")
+    )
+    assert found == sorted((f"p{ref}", f"t{ref}") for ref in refs)
+    assert shuffled < 9 * len(refs)

@@ -126,3 +126,11 @@ def test_shared_values_equal_set_intersection(spark, either_size):
     postings = Postings(spark.createDataFrame([(key, v) for key in values for v in values[key]], "key int, value int"))
     shared = postings.shared_by(spark.createDataFrame(pairs, "a int, b int"), "a", "b")
     assert tuples(shared) == sorted((a, b, v) for a, b in pairs for v in values.get(a, set()) & values.get(b, set()))
+
+
+def test_keys_with_few_and_with_many_values_share_them_alike(spark, either_size):
+    values = {1: {1, 50}, 2: {1, 2}, 3: set(range(16)), 4: set(range(17)), 5: set(range(10, 90)), 6: {99}}
+    postings = Postings(spark.createDataFrame([(key, v) for key in values for v in values[key]], "key int, value int"))
+    pairs = [(a, b) for a in [*values, 1, None] for b in [*values, 7]]
+    shared = postings.shared_by(spark.createDataFrame(pairs, "a int, b int"), "a", "b")
+    assert tuples(shared) == sorted((a, b, v) for a, b in pairs for v in values.get(a, set()) & values.get(b, set()))
