@@ -9,7 +9,7 @@ of characters dropped so far on either side, the one place where that piece woul
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,8 @@ from concilio.operators.signatures import (
     Names,
     check_threshold,
     may_align,
-    meet,
     meet_by_family,
     pairs_may_align,
-    spelled_out,
 )
 from concilio.workspace import Checkpoint, checkpoint, concurrently
 
@@ -96,16 +94,33 @@ def _met_by_bands(left: Names, right: Names, threshold: float, minhash: MinHash)
 
 
 def _met_by_pieces(left: Names, right: Names, threshold: float) -> DataFrame:
-    """Either side may have the longer text, so both are cut, and each looks for the other's pieces."""
+    """Either side may have the longer text, so both are cut, and each looks for the other's pieces.
+
+    A family is the size and the side of the longer text.
+    """
+
+    def families(names: Names, rows: DataFrame, cut: Callable, size: str, is_left: str, signs: str) -> Families:
+        counted = f"IF({_is_cut(size, threshold)}, {signs}, 1) AS signs"
+        return Families(
+            names,
+            rows.selectExpr("*", f"2L * {size} + int({is_left}) AS family", counted),
+            lambda dealt: cut(dealt, threshold).withColumn("sign", F.xxhash64("piece", "sign")),
+        )
+
     sided = left.all.selectExpr("*", "true AS is_left").unionByName(right.all.selectExpr("*", "false AS is_left"))
-    index = left.signed(_pieces(sided, threshold), "is_left, size, piece, sign", "is_left")
+    partner_sizes = f"sequence(size, int(size * {200 - threshold}D / {threshold}D))"
     # Of two texts of one length, only the left one has to look.
-    places = _places(sided, threshold).where("is_left OR partner_size > size")
-    probes = left.signed(places, "NOT is_left, partner_size, piece, sign")
+    looking = sided.withColumn("partner_size", F.explode(F.expr(partner_sizes))).where("is_left OR partner_size > size")
+    kept = _kept(threshold)
+    places = f"greatest(1, (size - {kept} + 1) * (partner_size - {kept} + 1))"
+    index = families(left, sided, _pieces, "size", "is_left", f"{_edits('size', threshold)} + 1")
+    probes = families(right, looking, _places, "partner_size", "NOT is_left", places)
     pieces = 2 * (left.count + right.count) + (left.characters + right.characters) * (100 - threshold) / 50
-    met = meet(index, probes, _reachable(threshold), pieces)
-    ids = met.selectExpr("IF(is_left, a.id, b.id) AS left_id", "IF(is_left, b.id, a.id) AS right_id")
-    return spelled_out(ids, left, right)
+    return meet_by_family(index, probes, _reachable(threshold), pieces, "is_left").selectExpr(
+        *(f"a.{name}" for name in left.block),
+        "IF(is_left, a.name, b.name) AS left_name",
+        "IF(is_left, b.name, a.name) AS right_name",
+    )
 
 
 def _reachable(threshold: float) -> str:
@@ -117,6 +132,11 @@ def _edits(size: str, threshold: float) -> str:
     return f"int({size} * {100 - threshold}D / 50)"
 
 
+def _kept(threshold: float) -> str:
+    """SQL for how many characters two similar texts of ``size`` and ``partner_size`` have in common at least."""
+    return f"int(ceil({threshold}D * (size + partner_size) / 200))"
+
+
 def _is_cut(size: str, threshold: float) -> str:
     """SQL for whether texts of this size are cut at all. Below a threshold of 50, pieces would be empty."""
     return f"{_edits(size, threshold)} < {_MOST_PIECES}" if threshold >= 50 else "false"
@@ -140,15 +160,14 @@ def _pieces(names: DataFrame, threshold: float) -> DataFrame:
 
 
 def _places(names: DataFrame, threshold: float) -> DataFrame:
-    """Where each text, as the shorter one of a pair, could hold a piece of its partner.
+    """Where each text, as the shorter one of a pair, could hold a piece of a partner of ``partner_size``.
 
     The two sizes fix how many characters must be kept. ``own`` and ``theirs`` count those that are dropped before
     the piece, from this text and from its partner.
     """
-    kept = f"int(ceil({threshold}D * (size + partner_size) / 200))"
+    kept = _kept(threshold)
     return (
-        names.selectExpr("*", f"explode(sequence(size, int(size * {200 - threshold}D / {threshold}D))) AS partner_size")
-        .selectExpr("*", f"{_counts_to(f'size - {kept}', 'partner_size', threshold)} AS own")
+        names.selectExpr("*", f"{_counts_to(f'size - {kept}', 'partner_size', threshold)} AS own")
         .selectExpr("*", f"{_counts_to(f'partner_size - {kept}', 'partner_size', threshold)} AS theirs")
         .selectExpr("*", "own + theirs AS piece")
         .selectExpr("*", f"{_piece_text('partner_size', threshold, 'own - theirs')} AS sign")

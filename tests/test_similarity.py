@@ -138,6 +138,14 @@ def test_small_tiles_give_the_pairs_of_a_broadcast(spark, request, monkeypatch,
     assert tuples(indel_join(side, side, 80, ["scope"], minhash)) == expected
 
 
+def test_a_text_is_shuffled_once_per_partner_size_and_not_per_place(spark, as_if_huge):
+    names = anagrams(100, "ABCDEFGHIJKLMNOPQRST")
+    side = named(spark, names)
+    found, shuffled = rows_shuffled(spark, lambda: tuples(indel_join(side, side, 80)))
+    assert found == all_pairs(product(names, names), indel, 80)
+    assert shuffled < 20 * len(names)
+
+
 def test_self_join_gives_each_pair_once(spark):
     names = crowd(2, size=300)
     exact = all_pairs(combinations(sorted(names), 2), token_set, 90)
