@@ -288,11 +288,13 @@ def _on_tiles(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame
         .selectExpr("family", "grid_rows", f"int(ceil({columns})) AS grid_columns")
         .selectExpr("*", "int(sum(grid_rows * grid_columns) OVER (ORDER BY family)) - 1 AS last_tile"),
         tiles="coalesce(max(last_tile), 0) + 1",
+        last_family="coalesce(max(family), 0)",
     )
 
     def dealt(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (
-            side.join(grids.hint(), "family")
+            side.where(F.col("family") <= grids.measures["last_family"])
+            .join(grids.hint(), "family")
             .selectExpr(
                 "*",
                 f"pmod(hash(id), {own_axis}s) AS {own_axis}",
