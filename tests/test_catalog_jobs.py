@@ -7,11 +7,12 @@ from datetime import date
 
 import pytest
 
-from concilio.plans.catalog import consensus, mapping, model, refresh
+from concilio.plans.catalog import consensus, mapping, model, refresh, rules
 from concilio.plans.titles import attribution, registry
 from concilio.plans.viewing import backfill, history
 from concilio.services.search import RecordedSearch
 from concilio.sources.versioned import VersionedTable
+from concilio.workspace import checkpoint
 from tests.helpers import plan_of, rows_shuffled, table, tuples
 
 
@@ -306,3 +307,22 @@ def test_agreeing_on_ids_shuffles_each_program_only_a_few_times(spark, as_if_hug
     )
     assert found == sorted((f"p{ref}", f"t{ref}") for ref in refs)
     assert shuffled < 9 * len(refs)
+
+
+def test_programs_that_no_source_knows_are_not_shuffled(spark, as_if_huge):
+    programs = table(spark, "programs", [{"program_id": f"p{ref}", "program_ref": ref} for ref in range(2000)])
+    claimed = consensus.votes(claims_of(spark, *agreed("tt1", "p0", 0), *agreed("tt2", "p999", 999)))
+    found, shuffled = rows_shuffled(spark, lambda: tuples(consensus.program_consensus(programs, claimed)))
+    assert found == [("p0", None, "tt1"), ("p999", None, "tt2")]
+    assert shuffled < 200
+
+
+def test_films_that_the_registry_lacks_are_not_shuffled(spark, as_if_huge):
+    rows = [{"program_id": f"p{number}", "program_title": f"Sol {number}"} for number in range(2000)]
+    programs = table(spark, "programs", rows, content_class="movie", release_year=2000, main_actor="Ana")
+    work = {"title_id": "tt1", "title_type": "movie", "original_title": "Sol 7", "release_year": 2000}
+    titles = table(spark, "titles", [work], cast_members=json.dumps([{"nameId": "nm1"}]))
+    offers = checkpoint(rules.registry_offers(titles, table(spark, "people", [{"name_id": "nm1", "full_name": "Ana"}])))
+    found, shuffled = rows_shuffled(spark, lambda: tuples(rules.rule_matches(programs, offers)))
+    assert found == [("p7", None, "movie", 1, "tt1")]
+    assert shuffled < len(rows)

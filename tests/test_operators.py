@@ -11,6 +11,7 @@ from concilio.operators.chains import chain_ends
 from concilio.operators.columns import drop_blank, resolve_columns, with_defaults
 from concilio.operators.constraints import Constraints
 from concilio.operators.intersection import Postings
+from concilio.operators.key_filter import KeyFilter
 from concilio.operators.lookup import attach
 from concilio.sources.delimited import Field
 from tests.helpers import plan_of, tuples
@@ -134,3 +135,12 @@ def test_keys_with_few_and_with_many_values_share_them_alike(spark, either_size)
     pairs = [(a, b) for a in [*values, 1, None] for b in [*values, 7]]
     shared = postings.shared_by(spark.createDataFrame(pairs, "a int, b int"), "a", "b")
     assert tuples(shared) == sorted((a, b, v) for a, b in pairs for v in values.get(a, set()) & values.get(b, set()))
+
+
+@pytest.mark.parametrize("count, most_passed", [(1000, 1200), (0, 10_000)], ids=["sized", "overfull"])
+def test_a_key_filter_loses_no_key(spark, count, most_passed):
+    rows = spark.range(10_000).selectExpr("id", "nullif(id, 0) AS key")
+    known = KeyFilter(rows.where("id < 1000").selectExpr("int(key) AS known"), ["known"], count)
+    passed = [number for number, in tuples(known.sift(rows, ["key"]), "id")]
+    assert passed[:1000] == list(range(1000))
+    assert len(passed) <= most_passed
