@@ -64,28 +64,25 @@ def links(programs: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def id_mapping(programs: DataFrame, evidence: Evidence, overrides: DataFrame | Checkpoint) -> DataFrame:
-    """The catalog's distinct films and series, once per id they are linked to, or once with a null id."""
-    overrides = checkpoint(overrides)
-    content = (
-        programs.where(f"{IS_FILM} OR {IS_FIRST_EPISODE}")
-        .selectExpr(
-            f"{IS_FILM} AS is_film",
-            f"IF({IS_FILM}, program_id, series_id) AS content_id",
-            f"IF({IS_FILM}, program_id, NULL) AS program_id",
-            f"IF({IS_FILM}, program_title, series_title) AS title",
-            *(name for name in MAPPING_COLUMNS if name not in ("program_id", "title", "external_id")),
-        )
-        .distinct()
+    """The catalog's distinct films and series, once per id they are linked to, or once with a null id.
+
+    Overrides are applied before repeats are removed, so that joining the distinct ids cannot bring any back.
+    """
+    listed = programs.where(f"{IS_FILM} OR {IS_FIRST_EPISODE}").selectExpr(
+        f"{IS_FILM} AS is_film",
+        f"IF({IS_FILM}, program_id, NULL) AS program_id",
+        f"IF({IS_FILM}, program_title, series_title) AS title",
+        *(name for name in MAPPING_COLUMNS if name not in ("program_id", "title", "external_id")),
     )
+    fixes = {
+        "title": F.expr("IF(NOT is_film AND retitled IS NOT NULL, retitled.value, title)"),
+        "content_id": F.expr("CASE WHEN is_film THEN program_id WHEN clear_id THEN NULL ELSE series_id END"),
+    }
+    content = attach(listed, overrides, ["series_id"]).withColumns(fixes).select(*listed.columns, "content_id")
     ids = (
         links(programs, evidence)
         .selectExpr("stack(2, true, program_id, false, series_id) AS (is_film, content_id)", "external_id")
         .where("content_id IS NOT NULL")
         .distinct()
     )
-    fixes = {
-        "title": F.expr("IF(NOT is_film AND retitled IS NOT NULL, retitled.value, title)"),
-        "external_id": F.expr("IF(NOT is_film AND clear_id, NULL, external_id)"),
-    }
-    linked = attach(content, ids, ["is_film", "content_id"])
-    return attach(linked, overrides, ["series_id"]).withColumns(fixes).select(*MAPPING_COLUMNS).distinct()
+    return attach(content.distinct(), ids, ["is_film", "content_id"], sample_from=content).select(*MAPPING_COLUMNS)

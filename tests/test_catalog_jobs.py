@@ -326,3 +326,26 @@ def test_films_that_the_registry_lacks_are_not_shuffled(spark, as_if_huge):
     found, shuffled = rows_shuffled(spark, lambda: tuples(rules.rule_matches(programs, offers)))
     assert found == [("p7", None, "movie", 1, "tt1")]
     assert shuffled < len(rows)
+
+
+def mapped_by_claims(spark, programs, claims, fixes=""):
+    evidence = mapping.Evidence.gather(table(spark, "titles", []), table(spark, "people", []), claims)
+    files = table(spark, "landing_files", [{"file_text": f"series_id,action,value\n{fixes}"}])
+    return mapping.id_mapping(programs, evidence, mapping.read_overrides(files))
+
+
+def test_the_mapping_is_shuffled_once_to_remove_its_repeats(spark):
+    films = table(spark, "programs", [{"program_id": f"p{number}"} for number in range(1000)], content_class="movie")
+    claims = claims_of(spark, *agreed("tt1", "other", 1))
+    found, shuffled = rows_shuffled(spark, lambda: tuples(mapped_by_claims(spark, films, claims)))
+    assert len(found) == 1000
+    assert shuffled < 1200
+
+
+def test_series_that_overrides_make_equal_are_listed_once(spark, either_size):
+    rows = [{"series_id": name, "series_title": title} for name in ("cleared", "renamed") for title in ("A", "B")]
+    programs = table(spark, "programs", rows, content_class="series", season_number=1, episode_number=1, series_ref=1)
+    claims = [claim for name in ("cleared", "renamed") for given in ("x", "y") for claim in agreed(given, name, 1)]
+    mapped = mapped_by_claims(spark, programs, claims_of(spark, *claims), "cleared,clear_id,\nrenamed,set_title,C")
+    expected = [("cleared", "A", None), ("cleared", "B", None), ("renamed", "C", "x"), ("renamed", "C", "y")]
+    assert tuples(mapped, "series_id", "title", "external_id") == expected
