@@ -349,3 +349,13 @@ def test_series_that_overrides_make_equal_are_listed_once(spark, either_size):
     mapped = mapped_by_claims(spark, programs, claims_of(spark, *claims), "cleared,clear_id,\nrenamed,set_title,C")
     expected = [("cleared", "A", None), ("cleared", "B", None), ("renamed", "C", "x"), ("renamed", "C", "y")]
     assert tuples(mapped, "series_id", "title", "external_id") == expected
+
+
+def test_regional_titles_that_nobody_asks_for_are_not_shuffled(spark, either_size):
+    spellings = [*(f"Sol {number}" for number in range(2000)), " SÓL 7"]
+    rows = [{"title_id": f"tt{n}", "alternate_titles": [{"title": text}]} for n, text in enumerate(spellings)]
+    titles = table(spark, "titles", rows)
+    wanted = table(spark, "viewing", [{"title": text} for text in ("sol 7", "Sól 8", "Sól 8", "Mar", "", None)])
+    found, shuffled = rows_shuffled(spark, lambda: tuples(registry.regional_ids(wanted, titles).drop("folded_title")))
+    assert found == [("", 0, None), ("Mar", 0, None), ("Sól 8", 1, "tt8"), ("sol 7", 2, None)]
+    assert shuffled < 200
