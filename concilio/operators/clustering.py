@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concilio.operators.lookup import attach
-from concilio.operators.signatures import Names
+from concilio.operators.signatures import Names, estimated_holders
 from concilio.operators.token_join import TokenSetSearch, worded
 from concilio.settings import CLUSTER_BLOCK_PAIRS
 from concilio.workspace import Checkpoint, checkpoint
@@ -20,6 +20,8 @@ _RANK = "struct(-weight AS lightness, name)"
 # A signature is crowded if it has more than this many holders for each name that a wave may take from it.
 _CROWDING = 128
 _WAVE_GROWTH = 4
+# Crowds are sought among one name in this many. They decide when a name is compared, never whom it follows.
+_CROWD_SAMPLE_STEP = 4
 
 
 def cluster_similar_names(names: DataFrame, threshold: float) -> DataFrame:
@@ -70,7 +72,7 @@ def _with_leaders(names: Checkpoint, edges: Checkpoint) -> DataFrame:
 
 
 def _crowded(signed: DataFrame, quota: int) -> DataFrame:
-    return signed.groupBy("signature").count().where(f"count > {_CROWDING * quota}").select("signature")
+    return estimated_holders(signed, _CROWD_SAMPLE_STEP).where(f"holders > {_CROWDING * quota}").select("signature")
 
 
 def _crowded_out(signed: DataFrame, crowded: Checkpoint, free: Names, names: Checkpoint, quota: int) -> DataFrame:

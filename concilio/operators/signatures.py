@@ -27,6 +27,7 @@ _NAMES_PER_TASK = 50_000
 _SIGNED_BYTES = 88
 # Probes stream past a tile's index, so a tile takes this many times as much of them.
 _PROBES_PER_INDEX = 8
+_SAMPLED_ROWS_PER_SPLIT = 256
 _CLASSES = 32
 # The letters of names, the most frequent first. The order only balances the masks; any order finds all pairs.
 _COMMON_LETTERS = "AEORINSLTUCDMP BGVFZHJKQYXW"
@@ -47,6 +48,12 @@ _PAIRS = {
     for half in range(2)
 }
 _PAIR_HASHES = "zip_with(array_prepend(codes, 32), array_append(codes, 32), (one, next) -> hash(one, next))"
+# Both sketches of letter pairs in one, for rows that are shuffled once per signature.
+FOLDED_PAIRS = f"{' | '.join(_PAIRS)} AS pairs"
+# Texts of these lengths fill the small sketches but not a wide one.
+_WIDE_FROM, _WIDE_TO = 48, 1024
+# Each word lengthens the join's generated method, and the JVM compiles none of over 8,000 bytes.
+_WIDE_WORDS = 24
 
 
 @dataclass(frozen=True)
@@ -87,6 +94,40 @@ def may_contain(threshold: float) -> str:
     return f"{_most_in_common(_LETTERS)} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
 
 
+def folded_may_align(threshold: float) -> str:
+    """``may_align`` for ``FOLDED_PAIRS``. Each dropped character makes at most three pairs differ."""
+    return f"bit_count(a.pairs ^ b.pairs) <= 3 * floor((a.size + b.size) * {1 - threshold / 100}D + 1e-6)"
+
+
+def folded_may_contain(threshold: float) -> str:
+    """``may_contain`` for ``FOLDED_PAIRS``. An unshared word, with its space, has as many characters as pairs."""
+    return f"{_most_in_common(['pairs'])} * {200 - threshold}D >= {threshold}D * least(a.size, b.size)"
+
+
+def with_wide_sketch(texts: DataFrame) -> DataFrame:
+    """Add ``wide`` to each long ``text``: a bit per occurrence of a letter pair, and the number ``lost`` in clashes."""
+    pairs = "transform(sequence(1, length(text) + 1), start -> hash(substr(' ' || text || ' ', start, 2)))"
+    place = f"pmod(hash(pair, nth - array_position(_pairs, pair)), {64 * _WIDE_WORDS})"
+    word = "aggregate(filter(_places, bit -> bit div 64 = {}), 0L, (seen, bit) -> seen | shiftleft(1L, bit))"
+    words = ", ".join(f"coalesce({word.format(nth)}, 0) AS w{nth}" for nth in range(_WIDE_WORDS))
+    sketch = f"struct({words}, size(_pairs) - size(_places) AS lost)"
+    return (
+        texts.selectExpr("*", f"IF(length(text) BETWEEN {_WIDE_FROM} AND {_WIDE_TO}, sort_array({pairs}), NULL) _pairs")
+        .selectExpr("*", f"array_distinct(transform(_pairs, (pair, nth) -> {place})) AS _places")
+        .selectExpr("* EXCEPT (_pairs, _places)", f"IF(_pairs IS NULL, NULL, {sketch}) AS wide")
+    )
+
+
+def wide_may_match(threshold: float) -> str:
+    """SQL for whether two long texts share enough letter pairs to reach the threshold, aligned or by shared words."""
+    common = " + ".join(f"bit_count(a.wide.w{nth} & b.wide.w{nth})" for nth in range(_WIDE_WORDS))
+    # Either way one pair more is shared than this, which covers any rounding.
+    aligned = f"(a.size + b.size) * {3 * threshold / 200 - 1}D"
+    contained = f"least(a.size, b.size) * {threshold / (200 - threshold)}D"
+    enough = f"{common} + least(a.wide.lost, b.wide.lost) >= least({aligned}, {contained})"
+    return f"(a.wide IS NULL OR b.wide IS NULL OR {enough})"
+
+
 @dataclass(frozen=True)
 class Names:
     """The distinct values of ``name`` on one side of a join, stored so that many joins can use them.
@@ -172,19 +213,27 @@ def tally_masks(edits: int) -> list[tuple[int, int]]:
     return [tuple(bits - (bits >> 63 << 64) for bits in mask) for mask in masks]
 
 
+def estimated_holders(signed: DataFrame, step: int) -> DataFrame:
+    """The ``holders`` of each ``signature``, judged from one name in ``step``. Spark signs only those names."""
+    sample = signed.where(f"pmod(xxhash64(id), {step}) = 0")
+    return sample.groupBy("signature").agg(F.expr(f"count(*) * {step} AS holders"))
+
+
 def meet(index: DataFrame, probes: DataFrame, condition: str, most_index_rows: float) -> DataFrame:
     """Join signed rows, ``index`` as ``a`` and ``probes`` as ``b``, on signature and ``condition``.
 
     A small index is broadcast, and the probes are never shuffled. Otherwise a hot signature's names are
-    dealt into the rows and columns of a grid, one task per cell.
+    dealt into the rows and columns of a grid, one task per cell. A wrong estimate of its heat only costs time.
     """
     spark = index.sparkSession
     keys = ["signature"]
     if fits_broadcast(spark, most_index_rows * 8 * (len(index.columns) + 1)):
         index = F.broadcast(index)
     else:
-        splits = f"int(ceil(count(*) / {HOT_SIGNATURE_ROWS.of(spark)})) AS splits"
-        hot = checkpoint(index.groupBy("signature").agg(F.expr(splits)).where("splits > 1"))
+        hot_rows = HOT_SIGNATURE_ROWS.of(spark)
+        counts = estimated_holders(index, max(1, hot_rows // _SAMPLED_ROWS_PER_SPLIT))
+        splits = counts.selectExpr("signature", f"int(ceil(holders / {hot_rows})) AS splits")
+        hot = checkpoint(splits.where("splits > 1"))
         if hot.rows:
             index = _on_grid(index, hot.hint(), "grid_row", "grid_column")
             probes = _on_grid(probes, hot.hint(), "grid_column", "grid_row")

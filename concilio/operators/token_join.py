@@ -11,6 +11,8 @@ Two names reach a threshold in one of two ways, and each way has its own signatu
 Both filters are exact. With ``MinHash`` the second is swapped for bands that also serve low thresholds and may miss
 a pair; every pair that is returned still carries its true score.
 
+Long names have plenty of every letter and all meet, so a wide sketch of their letter pairs tells them apart.
+
 At low thresholds the exact filters let a large share of all pairs through. There it is cheaper to score slices of
 the two sides against each other inside tasks, so that only the similar pairs become rows.
 """
@@ -32,16 +34,21 @@ from concilio.functions.kernels import token_set_matches
 from concilio.functions.text import word_set
 from concilio.operators.scoring import with_token_set_score
 from concilio.operators.signatures import (
+    FOLDED_PAIRS,
     MOST_MASKS,
     MinHash,
     Names,
     check_threshold,
+    folded_may_align,
+    folded_may_contain,
     may_align,
     may_contain,
     meet,
     spelled_out,
     spread,
     tally_masks,
+    wide_may_match,
+    with_wide_sketch,
 )
 from concilio.workspace import concurrently
 
@@ -88,7 +95,7 @@ def worded(rows: DataFrame, block: Sequence[str] = ()) -> Names:
         .agg(F.expr("sort_array(collect_set(struct(holders, -length(word), word))).word AS words"))
         .withColumn("text", F.expr("array_join(sort_array(words), ' ')"))
     )
-    return Names.of_texts(texts, block)
+    return Names.of_texts(with_wide_sketch(texts), block)
 
 
 @dataclass(frozen=True)
@@ -124,14 +131,22 @@ class TokenSetSearch:
             "letter_signs": self.minhash.of("text") if self.minhash else _tally_signs(self.threshold),
         }
         signs = names.all.withColumns(columns).selectExpr("*", "posexplode(word_signs || letter_signs) AS (nth, sign)")
-        return names.signed(signs, "sign", "nth < size(word_signs) AS by_word")
+        return names.signed(signs, "sign", "nth < size(word_signs) AS by_word", FOLDED_PAIRS, "wide")
 
     def _scored(self, left: Names, right: Names, probes: DataFrame, wanted: str) -> DataFrame:
-        condition = f"{wanted} AND IF(a.by_word, {may_contain(self.threshold)}, {may_align(self.threshold)})"
+        condition = f"{wanted} AND {self._may_be_similar()} AND {wide_may_match(self.threshold)}"
         met = meet(self.signed(left, "left", "right"), probes, condition, self._most_index_rows(left))
         pairs = spelled_out(met.selectExpr("a.id AS left_id", "b.id AS right_id"), left, right)
         return with_token_set_score(pairs, "left_name", "right_name").where(f"score >= {self.threshold}D")
 
+    def _may_be_similar(self) -> str:
+        """SQL for the test of a meeting. Unrelated names often have the letters that it takes, but seldom the pairs."""
+        contains, aligns = folded_may_contain(self.threshold), folded_may_align(self.threshold)
+        if self.minhash:
+            # Two names that the bands miss can still meet on a word.
+            contains = f"({contains} OR {aligns})"
+        return f"IF(a.by_word, {contains} AND {may_contain(self.threshold)}, {may_align(self.threshold)} AND {aligns})"
+
     def _most_index_rows(self, names: Names) -> float:
         bands = 2 * names.count + names.characters * (100 - self.threshold) ** 2 / (25 * self.threshold)
         # A word gives at most two signatures and takes at least two characters.

@@ -3,12 +3,13 @@
 import random
 from dataclasses import replace
 from itertools import combinations, pairwise, product
+from string import ascii_uppercase
 
 import pytest
 
 from concilio.functions import kernels
 from concilio.functions.names import cluster_key
-from concilio.operators import clustering, nearest, signatures
+from concilio.operators import clustering, nearest, signatures, token_join
 from concilio.operators.clustering import leader_clusters
 from concilio.operators.indel_join import _closest_first, _pieces, _sides, best_indel_match, indel_join
 from concilio.operators.scoring import with_indel_score, with_token_set_score
@@ -252,3 +253,49 @@ def test_a_long_chain_is_clustered_in_a_few_passes(spark, monkeypatch):
     found = clustered(spark, dict.fromkeys(chain, 1), pairwise(chain))
     assert found == {name: chain[place - place % 2] for place, name in enumerate(chain)}
     assert len(passes) <= 4
+
+
+def test_names_that_only_share_their_letters_are_not_scored(spark, either_size, monkeypatch):
+    scored = []
+
+    def counting(pairs, *columns):
+        scored.append(pairs.count())
+        return with_token_set_score(pairs, *columns)
+
+    monkeypatch.setattr(token_join, "with_token_set_score", counting)
+    names = sorted([*anagrams(200), "ABCDEFGHIJKLMN", "ABCDEFGHIJKLM", "ABCDEFGHIJKLMN FOODS"])
+    assert tuples(token_set_pairs(named(spark, names), 90)) == all_pairs(combinations(names, 2), token_set, 90)
+    assert scored[0] < len(names)
+
+
+def test_holders_of_a_signature_are_estimated_from_a_share_of_the_names(spark):
+    signed = spark.range(20_000).selectExpr("id", "explode(array(-1, id)) AS signature")
+    counts, shuffled = rows_shuffled(spark, lambda: dict(tuples(signatures.estimated_holders(signed, 16))))
+    assert counts[-1] == pytest.approx(20_000, rel=0.1)
+    assert shuffled < 2000
+
+
+def long_names(count, words=40):
+    """Made-up names of hundreds of characters, each with plenty of every letter."""
+    dice = random.Random(count)
+    return [" ".join("".join(dice.choices(ascii_uppercase[:20], k=6)) for _ in range(words)) for _ in range(count)]
+
+
+def test_unrelated_long_names_do_not_become_pairs(spark):
+    names = long_names(120)
+    side = worded(named(spark, [*names, names[0] + "X"]))
+    search = TokenSetSearch(90)
+    found, shuffled = rows_shuffled(spark, lambda: tuples(search.pairs_within(side), "left_name", "right_name"))
+    assert [sorted(pair) for pair in found] == [[names[0], names[0] + "X"]]
+    assert shuffled < 2 * len(names)
+
+
+@pytest.mark.parametrize("threshold", [100, 90, 80])
+def test_long_names_close_to_the_threshold_are_all_found(spark, either_size, threshold):
+    names = set()
+    for words in (long_names(size, size)[0].split() for size in (7, 20)):
+        for changed in range(0, len(words), 2):
+            names.add(" ".join([f"{word[:3]}É{word[4:]}" for word in words[:changed]] + words[changed:]))
+            names.add(" ".join(words[changed:] + ["Z" * changed]))
+    found = token_set_pairs(named(spark, names), threshold)
+    assert tuples(found) == all_pairs(combinations(sorted(names), 2), token_set, threshold)
